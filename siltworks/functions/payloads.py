@@ -1,31 +1,31 @@
-"""Strict JSON parsing of message payloads, and the rules that give a JSON value a column type.
+"""Strict JSON parsing of message payloads, entirely with Spark's own parser.
 
-A payload counts only if it is exactly one JSON object in valid UTF-8. Members that need a type are parsed as
-VARIANT, which remembers whether a number was quoted and keeps every decimal, and are then converted one by
-one, so that an ill-typed member becomes null without harming the others.
+A payload counts only if it is exactly one JSON object in valid UTF-8. Member names are case-sensitive, unknown
+members are ignored, and of a repeated name the last counts. Nearly every message is parsed once. The few on which
+Spark's parser may have bent a value get a second, slower look.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.times import leading_date
+from siltworks.functions.planning import evaluated_once
+
+# The members to extract, each with a type name or the members of a nested object.
+Members = Mapping[str, str | Mapping[str, str]]
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    # In the default locale the quoted amount "12,5" is read as 125. This one has a decimal point and no commas.
+    "locale": "de-CH",
 }
-_ANY_OBJECT = "map<string,string>"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-
-
-def object_type(members: Iterable[str], value_type: str) -> str:
-    """The type of an object whose members all have one type."""
-    return "struct<" + ",".join(f"`{member}`:{value_type}" for member in members) + ">"
+_FIRST_LOOK = "_frame.items[0]"
 
 
 def payload_text(payload: Column) -> Column:
@@ -35,78 +35,108 @@ def payload_text(payload: Column) -> Column:
 
 def is_blank(payload: Column) -> Column:
     """Whether the payload is null or holds nothing but ASCII white space."""
-    return payload.isNull() | (F.btrim(payload.cast("string"), F.lit(" \t\n\v\f\r")) == "")
+    return F.isnull(payload) | (F.btrim(payload.cast("string"), F.lit(" \t\n\v\f\r")) == "")
+
+
+def _object_type(members: Members, read_as: Callable[[str], str] = str) -> str:
+    fields = (
+        f"`{name}`:{read_as(kind) if isinstance(kind, str) else _object_type(kind, read_as)}"
+        for name, kind in members.items()
+    )
+    return f"struct<{','.join(fields)}>"
+
+
+def _with_object(rows: DataFrame, text: Column, object_type: str, message: Column) -> DataFrame:
+    """Parse ``text`` and, where it is one JSON object, add ``message``, which may use the result and ``_text``."""
+    # The frame around the text is needed because from_json overlooks whatever follows a first value.
+    framed = """concat('{"items":[', _text, '],"complete":true}')"""
+    frame = F.from_json(F.expr(framed), f"items array<{object_type}>, complete boolean, fault string", _STRICT_JSON)
+    # A fault is either broken syntax or a member that does not fit its type. A plain scan tells which.
+    is_one_object = f"""
+        _frame.complete AND size(_frame.items) = 1 AND get(_frame.items, 0) IS NOT NULL
+        AND (_frame.fault IS NULL OR json_object_keys({framed}) IS NOT NULL)
+    """
+    return (
+        rows.withColumn("_text", text)
+        .withColumn("_frame", frame)
+        .withColumn("_frame", evaluated_once("_frame"))
+        .withColumn("message", F.when(F.expr(is_one_object), message))
+        .select(*rows.columns, evaluated_once("message").alias("message"))
+    )
 
 
-def _parse_framed(text: Column, message_type: str) -> Column:
-    """Parse the text inside a frame, because ``from_json`` alone overlooks whatever follows a first value."""
-    frame = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    return F.from_json(frame, f"`values` array<{message_type}>, complete boolean, fault string", _STRICT_JSON)
+def with_variant_message(rows: DataFrame, text: Column, members: Members) -> DataFrame:
+    """Add ``message``: the members as Spark reads them, or null if the text is not one JSON object."""
+    return _with_object(rows, text, _object_type(members), F.expr(_FIRST_LOOK))
 
 
-def with_message(rows: DataFrame, text: Column, message_type: str) -> DataFrame:
-    """Add the column ``message``: the parsed text, or null unless it is exactly one JSON object.
+def with_text_message(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
+    """Add ``message``: the members as text, or null if the text is not one JSON object.
 
-    Member names are case-sensitive, unknown members are ignored, and of a repeated name the last counts.
+    The parser passes a bare fraction through a double, which turns ``39.10`` into ``39.1``. Messages that may hold
+    one are parsed again with their numbers put in quotes, so that every value is spelled as it was sent.
     """
-    # The generator keeps later filters from being pushed below the parse, which would repeat it.
-    parsed = rows.withColumn("message", F.explode(F.array(_parse_framed(text, message_type))))
-    frame = F.col("message")
-    # A fault is either broken syntax or a member of an unexpected shape. Only such rows are parsed again.
-    syntax_holds = frame["fault"].isNull() | _parse_framed(text, _ANY_OBJECT)["fault"].isNull()
-    is_one_object = frame["complete"] & (F.size(frame["values"]) == 1) & syntax_holds
-    return parsed.withColumn("message", F.explode(F.array(F.when(is_one_object, F.get(frame["values"], 0)))))
+    object_type = _object_type(dict.fromkeys(members, "string"))
+    may_be_respelled = " OR ".join(
+        f"""contains({_FIRST_LOOK}.`{name}`, '.') AND NOT contains(_text, '"{name}":"')""" for name in members
+    )
+    quoted = F.regexp_replace("_text", rf'("(?:{"|".join(members)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    exact = F.when(F.expr(may_be_respelled), F.from_json(quoted, object_type)).otherwise(F.expr(_FIRST_LOOK))
+    return _with_object(rows, text, object_type, exact)
+
 
+def _converted(variant: str, data_type: str) -> str:
+    if data_type in ("int", "bigint"):
+        return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS {data_type}), NULL)"
+    return f"try_cast(cast({variant} AS string) AS {data_type})"
 
-def text_as_sent(value: Column, member: str, text: Column) -> Column:
-    """A member that was parsed as a string, with a bare number spelled as in the message's ``text``.
 
-    The parser passes fractions through a double, which turns ``39.10`` into ``39.1``. Two cheap tests keep
-    nearly all rows away from the pattern that recovers the original.
-    """
-    maybe_respelled = value.contains(".") & ~text.contains(f'"{member}":"')
-    original = F.regexp_extract(text, rf'(?s)\A.*"{member}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same_number = (original != "") & (original.try_cast("double") == value.try_cast("double"))
-    return F.when(maybe_respelled, F.when(same_number, original).otherwise(value)).otherwise(value)
+def typed_value(variant: str, data_type: str) -> Column:
+    """The named VARIANT column by the rules of :func:`with_typed_message`."""
+    return F.expr(_converted(variant, data_type))
 
 
-def is_present(value: Column) -> Column:
-    """Whether a VARIANT member exists and is not JSON's null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def _converted_object(variants: str, members: Members) -> str:
+    """SQL that gives each member of an object of VARIANT values its declared type."""
+    fields = []
+    for name, kind in members.items():
+        value = f"{variants}.`{name}`"
+        if isinstance(kind, str):
+            fields.append(f"{_converted(value, kind)} AS `{name}`")
+        else:
+            # Of a repeated name the parser keeps the last object, even if something else follows it.
+            last_is_object = f"startswith(from_json(_text, '`{name}` string').`{name}`, '{{')"
+            inner = _converted_object(value, kind)
+            fields.append(f"if({value} IS NOT NULL AND {last_is_object}, {inner}, NULL) AS `{name}`")
+    return f"struct({', '.join(fields)})"
 
 
-def typed_value(value: Column, data_type: str) -> Column:
-    """A VARIANT member as an integer, decimal or date column; null if it is ill-typed.
+def with_typed_message(rows: DataFrame, text: Column, members: Members) -> DataFrame:
+    """Add ``message``: the members as text, integers or decimals, or null if the text is not one JSON object.
 
-    Integers must be bare, whole and in range. Decimals may be quoted. Dates are text that starts
-    with ``yyyy-MM-dd``.
+    An integer must be bare, whole and in range. A decimal may be quoted, and keeps all its digits. An ill-typed
+    member is null and harms no other. Messages that have one are parsed again as VARIANT, member by member.
     """
-    if data_type in ("int", "bigint"):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
-    if data_type == "date":
-        return leading_date(value.cast("string"))
-    return value.cast("string").try_cast(data_type)
+    as_variants = _object_type(members, lambda kind: kind if kind == "string" else "variant")
+    second_look = f"transform(array(from_json(_text, '{as_variants}')), raw -> {_converted_object('raw', members)})[0]"
+    message = F.expr(f"if(_frame.fault IS NULL, {_FIRST_LOOK}, {second_look})")
+    return _with_object(rows, text, _object_type(members), message)
 
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row for each top-level member of each JSON object, with its ``field_name`` and ``json_type``."""
     # Every string is given a leading "s", so that the first character of a value's text reveals its type.
     tagged = F.regexp_replace(text, _JSON_STRING, '"s$1"')
-    members = (
-        with_message(rows, tagged, _ANY_OBJECT)
+    json_type = """
+        CASE coalesce(left(json, 1), 'n')
+            WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
+        END
+    """
+    return (
+        _with_object(rows, tagged, "map<string,string>", F.expr(_FIRST_LOOK))
         .withColumn("names_from_last", F.reverse(F.map_keys("message")))
-        .select(*rows.columns, "names_from_last", F.posexplode("message").alias("position", "name", "json"))
-    )
-    last_position = F.size("names_from_last") - F.array_position("names_from_last", F.col("name"))
-    initial = F.substring("json", 1, 1)
-    json_type = (
-        F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-    return members.where(F.col("position") == last_position).select(
-        *rows.columns, F.substr("name", F.lit(2)).alias("field_name"), json_type.alias("json_type")
+        .selectExpr("*", "posexplode(message) AS (position, name, json)")
+        .where("position = size(names_from_last) - array_position(names_from_last, name)")
+        .selectExpr(*rows.columns, "substr(name, 2) AS field_name", f"{json_type} AS json_type")
     )

@@ -14,7 +14,7 @@ WEEK = 7 * DAY
 
 _MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_ISO_DATE_TIME = rf"\A({_ISO_DATE}[T ]\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_ISO_DATE_TIME = rf"\A{_ISO_DATE}[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0, second: int = 0) -> datetime:
@@ -72,14 +72,10 @@ def leading_date(text: Column) -> Column:
 
 def iso_timestamp(text: Column) -> Column:
     """An ISO-8601 date and time, to the microsecond. Without a zone it is taken as UTC."""
-    minutes, seconds, zone = (F.regexp_extract(text, _ISO_DATE_TIME, group) for group in (1, 2, 3))
-    spelled_out = F.concat(
-        minutes,
-        F.when(seconds == "", ":00").otherwise(F.translate(seconds, ",", ".")),
-        F.when(zone == "", "Z").otherwise(zone),
-    )
-    complete = text.rlike(rf"\A{_ISO_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?Z\z")
-    return F.when(complete, text).when(minutes != "", spelled_out).try_cast("timestamp")
+    with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"\A(.{16})(?!:)", "$1:00")
+    with_zone = F.regexp_replace(with_seconds, r"\A(.{19}[.0-9]*)\z", "$1Z")
+    usual_form = text.rlike(rf"\A{_ISO_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?Z\z")
+    return F.when(usual_form, text).when(text.rlike(_ISO_DATE_TIME), with_zone).try_cast("timestamp")
 
 
 def canonical_day(text: Column) -> Column:

@@ -30,7 +30,9 @@ def sum_over_ancestors(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     summed = ["depth", *measures]
     # A row covers the stretch from its node up to ``root``; ``parent`` is the first ancestor beyond that.
-    state = nodes.select("node", "parent", F.col("node").alias("root"), F.lit(1).cast("bigint").alias("depth"), *measures)
+    state = nodes.select(
+        "node", "parent", F.col("node").alias("root"), F.lit(1).cast("bigint").alias("depth"), *measures
+    )
     state, unfinished = materialize(state), None
     while unfinished != 0:
         stretches = state.select(F.col("node").alias("parent"), F.struct("parent", "root", *summed).alias("above"))

@@ -15,63 +15,80 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.payloads import (
     is_blank,
-    is_present,
-    object_type,
     payload_text,
     typed_value,
-    with_message,
+    with_text_message,
+    with_typed_message,
+    with_variant_message,
 )
+from siltworks.functions.planning import evaluated_once
 from siltworks.functions.text import any_number, record_key
-from siltworks.functions.times import iso_timestamp, year_and_month
+from siltworks.functions.times import iso_timestamp, leading_date, year_and_month
 from siltworks.schemas import AMOUNT_TYPE, ORDER_LINE_COLUMNS, ORDER_LINE_MEMBERS, ORDER_LINE_TYPES
 
 # The source table of order lines, and the operations that change a row, as envelopes spell them.
 ORDER_LINE_TABLE = "ORDER_LINE"
 ROW_OPERATIONS = ("insert", "update", "delete")
 
-_METADATA_TYPE = """struct<`timestamp`:string, `record-type`:string, operation:string,
-    `schema-name`:string, `table-name`:string, `transaction-id`:variant>"""
+# The columns taken from an envelope's metadata, each with the member that holds it and its type.
+METADATA_FIELDS = {
+    "schema_name": ("schema-name", "string"),
+    "table_name": ("table-name", "string"),
+    "record_type": ("record-type", "string"),
+    "operation": ("operation", "string"),
+    "changed_at": ("timestamp", "timestamp"),
+    "transaction_id": ("transaction-id", "bigint"),
+}
 
+_RECORD_FIELDS = {column: (column.upper(), data_type) for column, data_type in ORDER_LINE_TYPES.items()}
+_SENT_AS_TEXT = {"date": leading_date, "timestamp": iso_timestamp}
 
-def _record_type(columns: Sequence[str]) -> str:
-    return object_type((column.upper() for column in columns), "variant")
 
-
-def _record_fields(record: Column, columns: Sequence[str]) -> dict[str, Column]:
-    return {column: typed_value(record[column.upper()], ORDER_LINE_TYPES[column]) for column in columns}
+def _pick(
+    fields: dict[str, tuple[str, str]], columns: Sequence[str], parent: str
+) -> tuple[dict[str, str], dict[str, Column]]:
+    """For the requested columns among ``fields``: the members to parse below ``parent``, and the columns' values."""
+    members, values = {}, {}
+    for column, (member, data_type) in fields.items():
+        if column in columns:
+            value, from_text = F.col(f"{parent}.`{member}`"), _SENT_AS_TEXT.get(data_type)
+            members[member], values[column] = ("string", from_text(value)) if from_text else (data_type, value)
+    return members, values
 
 
 def parse_flat_records(messages: DataFrame, columns: Sequence[str] = ORDER_LINE_COLUMNS) -> DataFrame:
     """Add the requested order-line columns to every message. Missing and ill-typed fields are null."""
-    parsed = with_message(messages, payload_text(F.col("payload")), _record_type(columns))
-    return parsed.withColumns(_record_fields(F.col("message"), columns)).drop("message")
+    members, values = _pick(_RECORD_FIELDS, columns, "message")
+    return with_typed_message(messages, payload_text(F.col("payload")), members).withColumns(values).drop("message")
 
 
 def parse_envelopes(messages: DataFrame, columns: Sequence[str] = ORDER_LINE_COLUMNS) -> DataFrame:
-    """Add the requested order-line columns, the envelope's metadata and ``has_data`` to every message."""
-    message_type = f"struct<data:{_record_type(columns or ['line_id'])}, metadata:{_METADATA_TYPE}>"
-    data, metadata = F.col("message.data"), F.col("message.metadata")
-    fields = {
-        **_record_fields(data, columns),
-        "schema_name": metadata["schema-name"],
-        "table_name": metadata["table-name"],
-        "record_type": metadata["record-type"],
-        "operation": metadata["operation"],
-        "changed_at": iso_timestamp(metadata["timestamp"]),
-        "transaction_id": typed_value(metadata["transaction-id"], "bigint"),
-        "has_data": data.isNotNull(),
-    }
-    parsed = with_message(messages, payload_text(F.col("payload")), message_type)
-    return parsed.withColumns(fields).drop("message")
+    """Add the requested order-line and metadata columns, and ``has_data``, to every message."""
+    data, data_values = _pick(_RECORD_FIELDS, columns, "message.data")
+    metadata, metadata_values = _pick(METADATA_FIELDS, columns, "message.metadata")
+    return (
+        with_typed_message(messages, payload_text(F.col("payload")), {"data": data, "metadata": metadata})
+        .withColumns({**data_values, **metadata_values, "has_data": F.isnotnull("message.data")})
+        .drop("message")
+    )
+
+
+def parse_file_pointers(messages: DataFrame) -> DataFrame:
+    """Add ``file_path`` to every notice that a change file has landed; null if it names none."""
+    parsed = with_text_message(messages, payload_text(F.col("payload")), ["filePath"])
+    return parsed.withColumn("file_path", F.col("message.filePath")).drop("message")
 
 
 def order_line_changes(messages: DataFrame, columns: Sequence[str] = ORDER_LINE_COLUMNS) -> DataFrame:
-    """The envelopes that can be applied: a timed insert, update or delete of an identified order line."""
-    return parse_envelopes(messages, columns).where(
+    """The envelopes that can be applied: a timed insert, update or delete of an identified order line.
+
+    They have ``line_id``, ``operation`` and ``changed_at`` besides the requested columns.
+    """
+    return parse_envelopes(messages, [*columns, "line_id", "table_name", "operation", "changed_at"]).where(
         (F.col("table_name") == ORDER_LINE_TABLE)
         & F.col("operation").isin(*ROW_OPERATIONS)
-        & F.col("line_id").isNotNull()
-        & F.col("changed_at").isNotNull()
+        & F.isnotnull("line_id")
+        & F.isnotnull("changed_at")
     )
 
 
@@ -92,38 +109,34 @@ def change_table_rows(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _is_absent(column: str) -> Column:
+    member = f"message.{column.upper()}"
+    return F.expr(f"{member} IS NULL OR is_variant_null({member})")
+
+
+def _is_unusable(column: str) -> Column:
+    member, data_type = f"message.{column.upper()}", ORDER_LINE_TYPES[column]
+    from_text = {**_SENT_AS_TEXT, AMOUNT_TYPE: any_number}.get(data_type)
+    return F.isnull(from_text(typed_value(member, "string")) if from_text else typed_value(member, data_type))
+
+
 def faulty_flat_records(messages: DataFrame) -> DataFrame:
     """The messages that the flat load drops or stores with a field missing, each with its first fault.
 
     ``dropped`` tells the two apart. The message's own columns, payload included, are untouched.
     """
-    members = ",".join(f"{member}:variant" for member in ORDER_LINE_MEMBERS)
-    record = F.col("message")
-    fields = _record_fields(record, ORDER_LINE_COLUMNS)
-
-    def ill_typed(column: str) -> Column:
-        value = record[column.upper()]
-        is_amount = ORDER_LINE_TYPES[column] == AMOUNT_TYPE
-        return is_present(value) & (any_number(value.cast("string")) if is_amount else fields[column]).isNull()
-
-    undated = ~is_present(record["ORDER_DATE"])
-    others = [column for column in ORDER_LINE_COLUMNS if column not in ("order_date", "line_id", "order_id")]
+    members = {**dict.fromkeys(ORDER_LINE_MEMBERS, "variant"), "data": {}}
+    optional = [column for column in ORDER_LINE_COLUMNS if column not in ("order_date", "line_id", "order_id")]
     reason = (
-        F.when(record.isNull(), F.when(is_blank(F.col("payload")), "empty").otherwise("malformed"))
-        .when(undated & record["data"].isNotNull(), "enveloped")
-        .when(undated, "no_date")
-        .when(fields["order_date"].isNull(), "bad_date")
-        .when(fields["line_id"].isNull() | fields["order_id"].isNull(), "no_key")
-        .when(reduce(or_, map(ill_typed, others)), "bad_field")
+        F.when(F.isnull("message"), F.when(is_blank(F.col("payload")), "empty").otherwise("malformed"))
+        .when(_is_absent("order_date"), F.when(F.isnull("message.data"), "no_date").otherwise("enveloped"))
+        .when(_is_unusable("order_date"), "bad_date")
+        .when(_is_unusable("line_id") | _is_unusable("order_id"), "no_key")
+        .when(reduce(or_, (~_is_absent(column) & _is_unusable(column) for column in optional)), "bad_field")
     )
     return (
-        with_message(messages, payload_text(F.col("payload")), f"struct<{members},data:map<string,string>>")
-        .select(*messages.columns, reason.alias("reason"), fields["order_date"].isNull().alias("dropped"))
-        .where(F.col("reason").isNotNull())
+        with_variant_message(messages, payload_text(F.col("payload")), members)
+        .select(*messages.columns, evaluated_once(reason).alias("reason"))
+        .where(F.isnotnull("reason"))
+        .withColumn("dropped", ~F.col("reason").isin("no_key", "bad_field"))
     )
-
-
-def parse_file_pointers(messages: DataFrame) -> DataFrame:
-    """Add ``file_path`` to every notice that a change file has landed; null if it names none."""
-    parsed = with_message(messages, payload_text(F.col("payload")), "struct<filePath:string>")
-    return parsed.withColumn("file_path", F.col("message.filePath")).drop("message")

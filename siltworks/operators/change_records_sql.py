@@ -63,4 +63,6 @@ ORDER_LINE_CHANGES = f"""(
         AND line_id IS NOT NULL AND changed_at IS NOT NULL
 )"""
 
-FILE_POINTERS = f"(SELECT *, {member_text('message', 'filePath')} AS file_path FROM {messages('file_pointers', 'data')})"
+FILE_POINTERS = f"""(
+    SELECT *, {member_text("message", "filePath")} AS file_path FROM {messages("file_pointers", "data")}
+)"""

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from siltworks.operators.skew import hot_key_test, join_per_key
+from siltworks.operators.skew import hot_key_test
+from siltworks.session import materialize
 
 _BLOCK_BITS = 22
 
@@ -82,9 +83,9 @@ def order_statistics(
     """For each key its ``row_count`` n and, for each named share, the exact value at position ⌈share · n⌉.
 
     A histogram over ``block``, a coarsening of the value, tells in which block each position falls. Only the
-    distinct values of those blocks are then sorted. ``rows`` is read twice and must not hold nulls.
+    distinct values of those blocks are then sorted. Keys and values must not be null.
     """
-    blocked = rows.select(*keys, value, block.alias("_block"))
+    value_counts = materialize(rows.groupBy(*keys, value).count().withColumn("_block", block))
     whole_key = Window.partitionBy(*keys)
     positions = {name: F.expr(f"(row_count * {s.numerator} - 1) div {s.denominator} + 1") for name, s in shares.items()}
 
@@ -92,8 +93,8 @@ def order_statistics(
         return position.between(F.col("_before") + 1, F.col("_before") + F.col("count"))
 
     chosen_blocks = (
-        blocked.groupBy(*keys, "_block")
-        .count()
+        value_counts.groupBy(*keys, "_block")
+        .agg(F.sum("count").alias("count"))
         .withColumn("_before", _sum_before("count", whole_key.orderBy("_block")))
         .withColumn("row_count", F.sum("count").over(whole_key))
         .where(F.array_max(F.array(*map(covers, positions.values()))))
@@ -101,9 +102,7 @@ def order_statistics(
     )
     in_block = Window.partitionBy(*keys, "_block").orderBy(value)
     return (
-        blocked.groupBy(*keys, "_block", value)
-        .count()
-        .join(chosen_blocks, [*keys, "_block"])
+        value_counts.join(chosen_blocks, [*keys, "_block"])
         .withColumn("_before", F.col("_before") + _sum_before("count", in_block))
         .groupBy(*keys, "row_count")
         .agg(*(F.max(F.when(covers(position), F.col(value))).alias(name) for name, position in positions.items()))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.operators.skew import join_per_key
+from siltworks.session import fits_broadcast
 
 
 def holds(condition: Column) -> Column:
@@ -17,13 +18,8 @@ def holds(condition: Column) -> Column:
 
 
 def updated_rows(rows: DataFrame, assignments: Mapping[str, Column], condition: Column) -> DataFrame:
-    """UPDATE. Every assignment sees the old row, and is cast to the type of its column."""
-    return rows.withColumns(
-        {
-            name: F.when(condition, value.cast(rows.schema[name].dataType)).otherwise(F.col(name))
-            for name, value in assignments.items()
-        }
-    )
+    """UPDATE. Every assignment sees the old row. Rows for which the condition is false or null are unchanged."""
+    return rows.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in assignments.items()})
 
 
 def surviving_rows(rows: DataFrame, condition: Column) -> DataFrame:
@@ -72,8 +68,16 @@ def merged_target_rows(target: DataFrame, source: DataFrame, rule: MergeRule) ->
     return updated_rows(kept, assignments, F.col("_delete").isNotNull()).select(*target.columns)
 
 
+def insertable_rows(source: DataFrame, rule: MergeRule, columns: Sequence[str]) -> DataFrame:
+    """The source rows that a merge would insert if nothing matched."""
+    return surviving_rows(source, rule.deletes()).select(*columns)
+
+
 def unmatched_source_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The source rows that a merge inserts, with the target's columns."""
-    candidates = surviving_rows(source, rule.deletes()).select(*target.columns)
-    known_keys = target.select(*rule.keys).distinct()
-    return join_per_key(candidates, known_keys, rule.keys, "left_anti", rule.nulls_match)
+    candidates = insertable_rows(source, rule, target.columns)
+    known, asked = target.select(*rule.keys), candidates.select(*rule.keys)
+    if not fits_broadcast(known) and fits_broadcast(asked):
+        # A small batch against large partitions: drop the keys that it does not ask about before shuffling any.
+        known = join_per_key(known, asked, rule.keys, "left_semi", rule.nulls_match)
+    return join_per_key(candidates, known.distinct(), rule.keys, "left_anti", rule.nulls_match)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.payloads import is_blank, object_type, payload_text, text_as_sent, with_message
+from siltworks.functions.payloads import is_blank, payload_text, with_text_message
+from siltworks.functions.planning import evaluated_once
 from siltworks.functions.text import price_number, quantity_number, record_key
 from siltworks.functions.times import day_and_hour, epoch_seconds, utc_text
 from siltworks.schemas import TRADE_COLUMNS, TRADE_MEMBERS
@@ -25,11 +26,8 @@ def trade_key() -> Column:
 
 def _with_trade_fields(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     members = [member for member in TRADE_MEMBERS if member.lower() in {"tradeid", *columns}]
-    payload = F.col("payload")
-    parsed = with_message(messages, payload_text(payload), object_type(members, "string"))
-    return parsed.withColumns(
-        {name.lower(): text_as_sent(F.col("message")[name], name, payload.cast("string")) for name in members}
-    )
+    parsed = with_text_message(messages, payload_text(F.col("payload")), members)
+    return parsed.withColumns({name.lower(): F.col(f"message.{name}") for name in members})
 
 
 def parse_trades(messages: DataFrame, columns: Sequence[str] = TRADE_COLUMNS) -> DataFrame:
@@ -38,7 +36,7 @@ def parse_trades(messages: DataFrame, columns: Sequence[str] = TRADE_COLUMNS) ->
     ``payload`` is replaced by ``tradeid`` and the requested trade columns, as unchanged text. The other
     transport columns stay. Asking for fewer columns makes the parse cheaper.
     """
-    trades = _with_trade_fields(messages, columns).where(F.col("message.tradeId").isNotNull())
+    trades = _with_trade_fields(messages, columns).where(F.col("tradeid").isNotNull())
     return trades.drop("payload", "message")
 
 
@@ -73,16 +71,17 @@ def trade_table_rows(trades: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def priced_trades(trades: DataFrame) -> DataFrame:
     """The trades fit for price statistics: id, symbol and event time, with a positive quantity and price."""
-    typed = trades.select(
-        "tradeid",
-        "symbol",
+    numbers = F.struct(
         event_seconds().alias("event_seconds"),
         quantity_number(F.col("quantity")).alias("quantity"),
         price_number(F.col("price")).alias("price"),
     )
-    identified = F.col("tradeid").isNotNull() & F.col("symbol").isNotNull()
-    positive = (F.col("quantity") > 0) & (F.col("price") > 0)
-    return typed.where(identified & F.col("event_seconds").isNotNull() & positive)
+    return (
+        trades.where("tradeid IS NOT NULL AND symbol IS NOT NULL")
+        .select("tradeid", "symbol", evaluated_once(numbers).alias("numbers"))
+        .select("tradeid", "symbol", "numbers.*")
+        .where("event_seconds IS NOT NULL AND quantity > 0 AND price > 0")
+    )
 
 
 def faulty_trade_messages(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ WITH RECURSIVE commits AS (
     SELECT snapshot_id, parent_id, sum(sign) AS files,
         coalesce(sum(sign * record_count), 0) AS records, coalesce(sum(sign * file_size_in_bytes), 0) AS bytes
     FROM (
-        SELECT *, CASE WHEN status = 1 OR status = 0 AND parent_id IS NULL THEN 1 WHEN status = 2 THEN -1 ELSE 0 END AS sign
+        SELECT *,
+            CASE WHEN status = 1 OR status = 0 AND parent_id IS NULL THEN 1 WHEN status = 2 THEN -1 ELSE 0 END AS sign
         FROM commits LEFT JOIN {ENTRIES} USING (snapshot_id)
     )
     GROUP BY ALL
@@ -39,7 +40,8 @@ WITH RECURSIVE heads AS (
         ON parent.snapshot_id = lineage.parent_id AND parent.table_name = lineage.table_name
     WHERE NOT list_contains(visited, parent.snapshot_id)
 )
-SELECT table_name, file_path, snapshot_id AS listed_by, len(visited) - 1 AS commits_ago, record_count, file_size_in_bytes
+SELECT table_name, file_path, snapshot_id AS listed_by, len(visited) - 1 AS commits_ago,
+    record_count, file_size_in_bytes
 FROM lineage JOIN {ENTRIES} USING (snapshot_id)
 WHERE status IN (0, 1, 2)
 QUALIFY row_number() OVER (PARTITION BY table_name, file_path ORDER BY commits_ago) = 1 AND status <> 2

@@ -4,7 +4,9 @@ COMMITS = "(SELECT * REPLACE (make_timestamp(epoch_us(committed_at)) AS committe
 ENTRIES = "(SELECT DISTINCT *, partition_values.dt AS dt, partition_values.hh AS hh FROM commit_files)"
 TABLE_ENTRIES = f"(SELECT * FROM {ENTRIES} JOIN {COMMITS} USING (snapshot_id))"
 
-_LAST_OF_FILE = "row_number() OVER (PARTITION BY table_name, file_path ORDER BY committed_at DESC, snapshot_id DESC) = 1"
+_LAST_OF_FILE = """
+    row_number() OVER (PARTITION BY table_name, file_path ORDER BY committed_at DESC, snapshot_id DESC) = 1
+"""
 _UNDELETED_FILES = f"""(
     SELECT * FROM {TABLE_ENTRIES} WHERE status IN (0, 1, 2)
     QUALIFY {_LAST_OF_FILE} AND max(status) OVER (PARTITION BY table_name, file_path) < 2

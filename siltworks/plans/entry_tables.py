@@ -33,6 +33,7 @@ from siltworks.tables import (
     with_retries,
 )
 from siltworks.tables.audit import record_writes
+from siltworks.tables.versions import changed_rows, unused_files
 
 
 def entry_table_spec() -> TableSpec:
@@ -131,6 +132,20 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a merge added to and took from the stored entries, so that a copy elsewhere can follow it."""
+    table = _stored_entries(spark, data_dir)
+    write = apply_merges(table, read_dataset(spark, data_dir, "entry_statements"))
+    return changed_rows(table, since=write.version - 1, until=write.version)
+
+
+def superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that still hold deleted entries and are no longer part of the table, for a storage clean-up."""
+    table = _stored_entries(spark, data_dir)
+    apply_deletes(table, read_dataset(spark, data_dir, "entry_statements"))
+    return unused_files(table)
+
+
 def update_numeric_text(spark: SparkSession, data_dir: str, day: str = "2024-02-26") -> DataFrame:
     """Set ``name = name + hh`` on one day's entries. Text that is not a number gives null instead of an error."""
     table, on_day = _stored_entries(spark, data_dir), holds(F.col("dt") == day)
@@ -203,7 +218,9 @@ def concurrent_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, statements = Warehouse.scratch(spark), read_dataset(spark, data_dir, "entry_statements")
     table = load_entries(warehouse, read_dataset(spark, data_dir, "entries"))
     changes = {"insert": apply_inserts, "merge": apply_merges, "update": apply_updates, "delete": apply_deletes}
-    outcomes = write_concurrently(table, {name: partial(write, statements=statements) for name, write in changes.items()})
+    outcomes = write_concurrently(
+        table, {name: partial(write, statements=statements) for name, write in changes.items()}
+    )
     return (
         record_writes(table, warehouse.table("audit"))
         .join(outcomes, "sequence_number")

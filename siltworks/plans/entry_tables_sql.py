@@ -45,6 +45,12 @@ EXTERNAL_TABLE_SESSION_SQL = f"SELECT {STORED_COLUMNS} FROM {_renamed(_without_d
 
 MERGE_UPSERT_SQL = f"SELECT {STORED_COLUMNS} FROM {merged('entries')}"
 
+MERGE_CHANGE_FEED_SQL = f"""
+SELECT id, name, dt, hh, sum(sign)::BIGINT AS copies
+FROM (SELECT *, 1 AS sign FROM ({MERGE_UPSERT_SQL}) UNION ALL SELECT {STORED_COLUMNS}, -1 FROM entries)
+GROUP BY ALL HAVING copies <> 0
+"""
+
 UPDATE_NUMERIC_TEXT_SQL = f"""
 SELECT id, dt, hh,
     if(dt = '2024-02-26', NULL, name) AS kept_name,
@@ -77,7 +83,7 @@ SELECT {STORED_COLUMNS} FROM entries
 WHERE id = (SELECT id FROM entries WHERE id IS NOT NULL GROUP BY id ORDER BY count(*) DESC, id LIMIT 1)
 """
 
-REPLACE_TABLE_AND_INSERT_SQL = "SELECT p_partkey::BIGINT AS id, p_name AS data, nullif(p_type, '') AS category FROM part"
+REPLACE_TABLE_AND_INSERT_SQL = "SELECT p_partkey AS id, p_name AS data, nullif(p_type, '') AS category FROM part"
 
 CREATE_TABLE_FROM_RANGE_SQL = "SELECT row_number() OVER () - 1 AS id FROM entries"
 

@@ -29,10 +29,11 @@ def count_side_by_side(key: str, **sides: DataFrame) -> DataFrame:
 
 def disagreeing_lines(file_rows: DataFrame, envelopes: DataFrame, flat_records: DataFrame) -> DataFrame:
     """The order lines for which the three change feeds delivered different numbers of changes."""
+    enveloped = parse_envelopes(envelopes, ["line_id", "table_name"])
     counts = count_side_by_side(
         "line_id",
         file_count=file_rows.where(F.col("op").isNotNull()),
-        shard_count=parse_envelopes(envelopes, ["line_id"]).where(F.col("table_name") == ORDER_LINE_TABLE),
+        shard_count=enveloped.where(F.col("table_name") == ORDER_LINE_TABLE),
         topic_count=parse_flat_records(flat_records, ["line_id"]),
     )
     return counts.where("line_id IS NOT NULL AND (file_count != shard_count OR file_count != topic_count)")
@@ -103,7 +104,9 @@ def change_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_pointer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which change files were announced twice, never announced, or announced without having landed."""
-    return audit_pointers(read_messages(spark, data_dir, "file_pointers"), read_dataset(spark, data_dir, "change_file_rows"))
+    return audit_pointers(
+        read_messages(spark, data_dir, "file_pointers"), read_dataset(spark, data_dir, "change_file_rows")
+    )
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

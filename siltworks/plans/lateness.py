@@ -91,7 +91,7 @@ def cutoff_losses(messages: DataFrame, cutoffs: Sequence[int] = CUTOFF_SECONDS)
 
 def hour_completeness(messages: DataFrame) -> DataFrame:
     """For each event hour, exactly when half, 99% and all of its distinct trades had first arrived."""
-    first_arrivals = materialize(
+    first_arrivals = (
         timed_trades(messages)
         .groupBy("tradeid", "event_seconds")
         .agg(F.min("arrived_at").alias("arrived_at"))

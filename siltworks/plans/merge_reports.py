@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.operators.row_changes import holds
+from siltworks.operators.row_changes import holds, updated_rows
 from siltworks.operators.skew import join_per_key
 from siltworks.plans.entry_tables import entry_table_spec, merge_source, of_kind
 from siltworks.schemas import ENTRY_COLUMNS, ENTRY_PARTITIONS
@@ -57,7 +57,8 @@ def partition_impact(target: DataFrame, source: DataFrame, key: str, partition_b
         return F.sum(F.when(F.col("kind").isin(*kinds), F.col("rows")).otherwise(0))
 
     changes = ("updated", "moved_out", "moved_in", "inserted")
-    before, after = rows_that_are("kept", "updated", "moved_out"), rows_that_are("kept", "updated", "moved_in", "inserted")
+    before = rows_that_are("kept", "updated", "moved_out")
+    after = rows_that_are("kept", "updated", "moved_in", "inserted")
     fate = (
         F.when(before == 0, "created")
         .when(after == 0, "emptied")
@@ -117,15 +118,9 @@ def replay_statements(entries: DataFrame, statements: DataFrame) -> DataFrame:
     )
     merged = comes_later("merged.statement_id")
     renamed = comes_later("updated.statement_id") & ~holds(F.col("updated.statement_id") < F.col("merged.statement_id"))
-    return (
-        alive.where(~by_merge)
-        .unionByName(created_by_merge)
-        .select(
-            "id",
-            F.when(renamed, F.col("updated.name")).when(merged, F.col("merged.name")).otherwise(F.col("name")).alias("name"),
-            *(F.when(merged, F.col("merged")[name]).otherwise(F.col(name)).alias(name) for name in ENTRY_PARTITIONS),
-        )
-    )
+    rows = alive.where(~by_merge).unionByName(created_by_merge)
+    rows = updated_rows(rows, {name: F.col(f"merged.{name}") for name in ("name", *ENTRY_PARTITIONS)}, merged)
+    return updated_rows(rows, {"name": F.col("updated.name")}, renamed).select(*ENTRY_COLUMNS)
 
 
 def merge_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +137,7 @@ def merge_partition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries after the whole statement log, stored as a partitioned table."""
-    rows = replay_statements(read_dataset(spark, data_dir, "entries"), read_dataset(spark, data_dir, "entry_statements"))
+    rows = replay_statements(
+        read_dataset(spark, data_dir, "entries"), read_dataset(spark, data_dir, "entry_statements")
+    )
     return Warehouse.scratch(spark).table("entries").create(entry_table_spec(), rows).read()

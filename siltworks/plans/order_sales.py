@@ -12,23 +12,32 @@ from siltworks.plans.order_history import current_lines
 from siltworks.schemas import AMOUNT_TYPE, ORDER_PARTITIONS
 from siltworks.sources.datasets import read_dataset
 
-_AMOUNTS = {"gross_amount": "unit_price", "discount_amount": "discount", "cost_amount": "supply_cost", "tax_amount": "tax"}
+_AMOUNTS = {
+    "gross_amount": "unit_price",
+    "discount_amount": "discount",
+    "cost_amount": "supply_cost",
+    "tax_amount": "tax",
+}
 _SALE_COLUMNS = ["order_date", "product_id", "quantity", "unit_price"]
 
 
 def sales_totals(lines: DataFrame) -> DataFrame:
     """Lines, orders and amounts of the dated lines: for each month, for each year and overall."""
     nothing = F.lit(0).cast(AMOUNT_TYPE)
-    amounts = {name: F.coalesce(times_quantity(F.col(unit), F.col("quantity")), nothing) for name, unit in _AMOUNTS.items()}
+    amounts = {
+        name: F.coalesce(times_quantity(F.col(unit), F.col("quantity")), nothing) for name, unit in _AMOUNTS.items()
+    }
     sums = [F.sum(name).alias(name) for name in _AMOUNTS]
     level = F.when(F.grouping("year") == 1, "all").when(F.grouping("month") == 1, "year").otherwise("month")
     totals = (
         with_order_partitions(lines.where(F.col("order_date").isNotNull()))
         .withColumns(amounts)
+        .groupBy(*ORDER_PARTITIONS, "order_id")
+        .agg(F.count(F.lit(1)).alias("line_count"), *sums)
         .rollup(*ORDER_PARTITIONS)
         .agg(
             level.alias("level"),
-            F.count(F.lit(1)).alias("line_count"),
+            F.sum("line_count").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
             *sums,
         )

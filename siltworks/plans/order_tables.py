@@ -21,7 +21,9 @@ def _table_rows(file_rows: DataFrame) -> DataFrame:
 def grant_volume_discount(table: Table, year: int, least_quantity: int, percent: int) -> Write:
     """Raise the discount of one year's large lines by a percentage of the unit price. No other year is read."""
     raised = add_percent(F.col("discount"), F.col("unit_price"), percent)
-    return update_where(table, {"discount": raised}, (F.col("year") == str(year)) & (F.col("quantity") >= least_quantity))
+    return update_where(
+        table, {"discount": raised}, (F.col("year") == str(year)) & (F.col("quantity") >= least_quantity)
+    )
 
 
 def append_day_by_day(table: Table, file_rows: DataFrame) -> None:
@@ -37,7 +39,9 @@ def compact_and_report(table: Table) -> DataFrame:
     files_before = table.list_files(table.state()).select(*ORDER_PARTITIONS, F.lit(1).alias("files_before"))
     compact(table)
     files_after = table.list_files(table.state()).select(*ORDER_PARTITIONS, F.lit(1).alias("files_after"))
-    rows = table.read().select(*ORDER_PARTITIONS, F.lit(1).alias("record_count"), F.col("quantity").alias("quantity_sum"))
+    rows = table.read().select(
+        *ORDER_PARTITIONS, F.lit(1).alias("record_count"), F.col("quantity").alias("quantity_sum")
+    )
     measures = ("record_count", "quantity_sum", "files_before", "files_after")
     return (
         rows.unionByName(files_before, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from siltworks.sources.datasets import read_messages
 
 
 def _transaction_changes(messages: DataFrame) -> DataFrame:
-    return order_line_changes(messages, ["line_id"]).where(F.col("transaction_id").isNotNull())
+    return order_line_changes(messages, ["transaction_id"]).where(F.col("transaction_id").isNotNull())
 
 
 def summarize_transactions(messages: DataFrame) -> DataFrame:

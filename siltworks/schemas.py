@@ -45,3 +45,31 @@ ORDER_CHANGE_SCHEMA = (
 ENTRY_PARTITIONS = ("dt", "hh")
 TRADE_PARTITIONS = ("day", "hour")
 ORDER_PARTITIONS = ("year", "month")
+
+SHARD_SCHEMA = "sequence_number bigint, partition_key string, arrived_at timestamp, data binary"
+TOPIC_SCHEMA = "msg_offset bigint, msg_partition int, arrived_at timestamp, msg_key binary, value binary"
+STATEMENT_SCHEMA = f"statement_id bigint, issued_at timestamp, kind string, {ENTRY_SCHEMA}"
+
+_COUNTS = "array<struct<field_id int, value bigint>>"
+_BOUNDS = "array<struct<field_id int, value string>>"
+
+# The datasets of a data folder.
+DATASET_SCHEMAS = {
+    "shard_trades": SHARD_SCHEMA,
+    "shard_changes": SHARD_SCHEMA,
+    "file_pointers": SHARD_SCHEMA,
+    "topic_trades": TOPIC_SCHEMA,
+    "topic_changes": TOPIC_SCHEMA,
+    "stored_trades": ", ".join(f"{column} string" for column in TRADE_COLUMNS),
+    "change_file_rows": f"file_path string, row_no bigint, written_at timestamp, op string, {ORDER_LINE_SCHEMA}",
+    "entries": ENTRY_SCHEMA,
+    "entry_statements": STATEMENT_SCHEMA,
+    "commit_log": "snapshot_id bigint, table_name string, parent_id bigint, committed_at timestamp, app_id string",
+    "commit_files": f"""
+        snapshot_id bigint, status int, file_path string, file_format string,
+        partition_values struct<dt string, hh string>, record_count bigint, file_size_in_bytes bigint,
+        column_sizes {_COUNTS}, value_counts {_COUNTS}, null_value_counts {_COUNTS},
+        lower_bounds {_BOUNDS}, upper_bounds {_BOUNDS}, split_offsets array<bigint>
+    """,
+    "part": "p_partkey bigint, p_name string, p_type string",
+}

@@ -18,7 +18,12 @@ from siltworks.storage import escape_glob
 
 def build_session(app_name: str = "siltworks", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command-line jobs. Master, memory and parallelism are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every expression would slow down the planning of each batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
@@ -68,6 +73,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists many paths in a few tasks per core instead of one task per path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few given tuples. It is built through Arrow, so the planner knows its size."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -75,15 +92,23 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate. It is measured for files and filled caches, and generous after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The planner's figure for the size of everything that the rows are computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_estimated_bytes(leaves.apply(number)) for number in range(leaves.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast limit, so that a join on them needs no shuffle."""
+    """Whether the planner puts the rows within the session's broadcast limit, so that a join needs no shuffle.
+
+    Its figure is measured for files and filled caches, and errs on the large side after a join.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def shuffle_width(spark: SparkSession) -> int:

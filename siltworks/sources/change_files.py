@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
+from siltworks.errors import SchemaMismatch
 from siltworks.functions.times import leading_date, utc_date
 from siltworks.schemas import ORDER_LINE_TYPES
+from siltworks.session import listing_in_few_tasks
 from siltworks.storage import escape_glob
-from siltworks.errors import SchemaMismatch
 
 FILES_PER_SCAN = 20_000
 
@@ -30,12 +31,14 @@ def file_id(path: Column) -> Column:
 def list_parquet_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every Parquet file below a folder."""
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return listing.load(escape_glob(folder)).select("path")
+    with listing_in_few_tasks(spark):
+        return listing.load(escape_glob(folder)).select("path")
 
 
 def _order_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Files of one layout as order lines, matched by name. ``Op`` and other extra columns are dropped."""
-    rows = spark.read.option("recursiveFileLookup", True).parquet(*map(escape_glob, paths))
+    with listing_in_few_tasks(spark):
+        rows = spark.read.option("recursiveFileLookup", True).parquet(*map(escape_glob, paths))
     stored = {field.name.lower(): field for field in rows.schema}
     if missing := [name for name in ORDER_LINE_TYPES if name not in stored]:
         raise SchemaMismatch(f"{paths[0]} lacks the columns {missing}")
@@ -64,7 +67,7 @@ def scan_change_files(
     for number in range(portions):
         portion = files.where(F.pmod(F.xxhash64("data_file"), F.lit(portions)) == number)
         by_layout: dict[str, set[str]] = {}
-        for layout, path in portion.select(F.md5("layout"), "data_file").collect():
+        for layout, path in portion.select("layout", "data_file").collect():
             by_layout.setdefault(layout, set()).add(path)
         scans = [_order_lines(files.sparkSession, sorted(paths)) for paths in by_layout.values()]
         if scans:

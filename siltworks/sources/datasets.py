@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siltworks.schemas import DATASET_SCHEMAS
 from siltworks.storage import escape_glob
 
 # Sharded streams deliver a message's bytes as "data", topics as "value".
@@ -15,7 +16,8 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(escape_glob(dataset_path(data_dir, name)))
+    """A dataset with its declared schema."""
+    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(escape_glob(dataset_path(data_dir, name)))
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,18 +11,17 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any, ClassVar, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltworks.functions.times import utc
+from siltworks.schemas import SHARD_SCHEMA, TOPIC_SCHEMA
 from siltworks.sources.datasets import PAYLOAD_NAMES, dataset_path, stream_parquet
 from siltworks.storage import Folder, escape_glob
 
-SHARD_SCHEMA = "sequence_number bigint, partition_key string, arrived_at timestamp, data binary"
-TOPIC_SCHEMA = "msg_offset bigint, msg_partition int, arrived_at timestamp, msg_key binary, value binary"
-
 # The starting positions that the two kinds of connector understand.
 TRIM_HORIZON, LATEST_RECORD = "TRIM_HORIZON", "LATEST"
 EARLIEST, LATEST = "earliest", "latest"
@@ -98,7 +97,9 @@ class KafkaTopic:
         }
 
     def read(self, spark: SparkSession, job_folder: str) -> DataFrame:
-        records = spark.readStream.format(self.connector).options(**self.reader_options()).load()
+        # With minPartitions the connector splits a busy topic partition among several tasks.
+        reader = spark.readStream.format(self.connector).option("minPartitions", spark.sparkContext.defaultParallelism)
+        records = reader.options(**self.reader_options()).load()
         return records.select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").alias("msg_partition"),
@@ -161,24 +162,29 @@ class Recording(ABC):
 
 @dataclass(frozen=True)
 class RecordedShards(Recording):
-    """A recorded sharded stream, read from ``TRIM_HORIZON``, ``LATEST`` or a sequence number."""
+    """A recorded sharded stream, read from ``TRIM_HORIZON``, ``LATEST`` or a point in time.
+
+    Sequence numbers rise only within a shard, so a position in the whole stream is a time of arrival.
+    """
 
     kind = "shards"
     schema = SHARD_SCHEMA
 
     path: str
-    position: str | int = TRIM_HORIZON
+    position: str | datetime = TRIM_HORIZON
     files_per_batch: int | None = None
 
     def _resolve_start(self, spark: SparkSession) -> int | None:
-        if str(self.position).upper() == TRIM_HORIZON:
+        if isinstance(self.position, datetime):
+            return (self.position - utc(1970, 1, 1)) // timedelta(microseconds=1)
+        if self.position.upper() == TRIM_HORIZON:
             return None
-        if str(self.position).upper() == LATEST_RECORD:
-            return self._recorded(spark).agg(F.max("sequence_number") + 1).first()[0]
-        return int(self.position)
+        if self.position.upper() == LATEST_RECORD:
+            return self._recorded(spark).agg(F.unix_micros(F.max("arrived_at")) + 1).first()[0]
+        raise ValueError(f"unknown starting position: {self.position}")
 
     def _is_at_or_past(self, start: int) -> Column:
-        return F.col("sequence_number") >= start
+        return F.col("arrived_at") >= F.timestamp_micros(F.lit(start))
 
 
 @dataclass(frozen=True)

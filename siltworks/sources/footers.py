@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import sys
@@ -19,21 +20,12 @@ from pyspark.sql.types import StructType
 # that the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Describe = Callable[[fs.FileSystem, str, str], Iterator[dict]]
+_LONGEST_NAME_BYTES = 255
+_LONGEST_PATH_BYTES = 1024
 
+Describe = Callable[[str], Iterator[dict]]
 
-def _split_location(location: str) -> tuple[str, str]:
-    """The ``scheme://authority`` of a location, empty for a local file, and the path that follows."""
-    remote = re.fullmatch(r"(?!file:)([A-Za-z][A-Za-z0-9+.-]*://[^/]*)(.*)", location, re.DOTALL)
-    return remote.groups() if remote else ("", re.sub(r"\A(?:file:)?/+", "/", location))
-
-
-def _file_system(store: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a store, and the prefix (a bucket name) that its paths carry."""
-    if not store:
-        return fs.LocalFileSystem(), ""
-    file_system, prefix = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", store) + "/")
-    return file_system, prefix.rstrip("/")
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def _describe_each(rows: DataFrame, column: str, describe: Describe, facts_schema: str) -> DataFrame:
@@ -42,26 +34,32 @@ def _describe_each(rows: DataFrame, column: str, describe: Describe, facts_schem
     arrow_facts = to_arrow_schema(facts_type)
 
     def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = {}
         for batch in batches:
-            positions, facts = [], []
-            for position, location in enumerate(batch.column(column).to_pylist()):
-                store, path = _split_location(location)
-                if store not in stores:
-                    stores[store] = _file_system(store)
-                file_system, prefix = stores[store]
-                for fact in describe(file_system, prefix + posixpath.normpath(path), store.removesuffix(prefix)):
-                    positions.append(position)
-                    facts.append(fact)
-            repeated = batch.take(pa.array(positions, pa.int64()))
-            described = pa.RecordBatch.from_pylist(facts, arrow_facts)
-            yield pa.record_batch(repeated.columns + described.columns, batch.schema.names + arrow_facts.names)
+            locations = batch.column(column).to_pylist()
+            found = [(row, fact) for row, location in enumerate(locations) for fact in describe(location)]
+            repeated = batch.take(pa.array([row for row, _ in found], pa.int64()))
+            facts = pa.RecordBatch.from_pylist([fact for _, fact in found], arrow_facts)
+            yield pa.record_batch(repeated.columns + facts.columns, batch.schema.names + arrow_facts.names)
 
     spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return spread.mapInArrow(describe_batches, StructType([*rows.schema, *facts_type]).toNullable())
 
 
-def _column_chunks(file_system: fs.FileSystem, path: str, scheme: str) -> Iterator[dict]:
+def _resolve(location: str) -> tuple[fs.FileSystem, str, str]:
+    """A location's Arrow file system, its path there, and what to put before such a path to get a location."""
+    remote = re.fullmatch(r"(?!file:)([A-Za-z][A-Za-z0-9+.-]*://[^/]*)(.*)", location, re.DOTALL)
+    if not remote:
+        return fs.LocalFileSystem(), posixpath.abspath(re.sub(r"\A(?:file:)?/+", "/", location)), "file:"
+    store, path = remote.groups()
+    if store not in _connections:
+        _connections[store] = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", store) + "/")
+    file_system, root = _connections[store]
+    bucket = root.rstrip("/")
+    return file_system, bucket + posixpath.normpath(path), store.removesuffix(bucket)
+
+
+def _column_chunks(location: str) -> Iterator[dict]:
+    file_system, path, _ = _resolve(location)
     footer = pq.read_metadata(path, filesystem=file_system)
     groups = [footer.row_group(number) for number in range(footer.num_row_groups)]
     starts = [group.column(0).dictionary_page_offset or group.column(0).data_page_offset for group in groups]
@@ -81,9 +79,14 @@ def with_column_sizes(files: DataFrame, column: str) -> DataFrame:
     return _describe_each(files, column, _column_chunks, facts)
 
 
+def _could_exist(path: str) -> bool:
+    raw = path.encode()
+    longest_name = max(map(len, raw.split(b"/")))
+    return b"\0" not in raw and len(raw) <= _LONGEST_PATH_BYTES and longest_name <= _LONGEST_NAME_BYTES
+
+
 def _data_files(file_system: fs.FileSystem, path: str) -> list[str]:
-    if "\0" in path or any(len(name.encode()) > 255 for name in path.split("/")) or len(path) > 1024:
-        return []
+    """The files that Spark would read at a path. It skips names that start with an underscore or a dot."""
     found = file_system.get_file_info(path)
     if found.type != fs.FileType.Directory or found.extension != "parquet":
         return [path] if found.is_file and not found.base_name.startswith(("_", ".")) else []
@@ -91,16 +94,20 @@ def _data_files(file_system: fs.FileSystem, path: str) -> list[str]:
     return [file.path for file in below if file.is_file and not re.search(r"/[_.]", file.path[len(path) :])]
 
 
-def _file_layouts(file_system: fs.FileSystem, path: str, scheme: str) -> Iterator[dict]:
-    for file in _data_files(file_system, path):
+def _file_layouts(location: str) -> Iterator[dict]:
+    try:
+        file_system, path, store = _resolve(location)
+    except pa.ArrowInvalid:
+        return
+    for file in _data_files(file_system, path) if _could_exist(path) else ():
         schema = pq.read_metadata(file, filesystem=file_system).schema
         columns = sorted(f"{column.path} {column.physical_type} {column.logical_type}" for column in schema)
-        yield {"data_file": scheme + file, "layout": "\n".join(columns)}
+        yield {"data_file": store + file, "layout": hashlib.sha256("\n".join(columns).encode()).hexdigest()}
 
 
 def with_file_layouts(locations: DataFrame, column: str) -> DataFrame:
     """One row per Parquet file at each location: a file, or a ``*.parquet`` folder of parts. Others give none.
 
-    ``data_file`` is the file's path. Files with the same ``layout`` have the same columns and types.
+    ``data_file`` is the file's location. Files with the same ``layout`` have the same columns and types.
     """
     return _describe_each(locations, column, _file_layouts, "data_file string, layout string")

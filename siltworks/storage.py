@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from functools import partial
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -24,7 +25,8 @@ class Folder:
     """A folder that need not exist yet. Names are relative to it and may contain slashes."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
         path = self._path_class(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(path).toString()
@@ -37,9 +39,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative names that match a pattern, sorted."""
-        found = self._fs.globStatus(self._path_class(f"{escape_glob(self.uri)}/{pattern}")) or []
+        found = self._fs.globStatus(self._path_class(f"{escape_glob(self.uri)}/{pattern}"))
+        if not found:
+            return []
+        # Joining the paths in the JVM saves several calls into it for each one.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def size(self, name: str) -> int:
         """The bytes held by a file, or by everything below a subfolder."""
@@ -48,7 +55,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

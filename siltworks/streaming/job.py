@@ -30,7 +30,7 @@ class JobSite:
         self.name = re.sub(r"[^A-Za-z0-9_.-]", "_", ".".join([purpose, *(feed.label for feed in feeds)]))
         self.feeds = feeds
         self.table = warehouse.table(table_name)
-        self.folder = warehouse.job_folder(table_name, self.name)
+        self.folder = f"{warehouse.jobs_folder(table_name)}/{self.name}"
         self.checkpoint = f"{self.folder}/checkpoint"
         self.progress = f"{self.folder}/progress"
 
@@ -45,13 +45,14 @@ class StreamJob:
 
     Attributes:
         store: writes one batch under the given :class:`Batch`, and returns None if it was there already.
+            Without it, batches go to Spark's own sink for a catalog table.
         interval_seconds: the time between batches; 0 starts each as soon as the previous one ends.
             A batch that takes longer than this, or than a minute if it is 0, draws a warning.
     """
 
     site: JobSite
     rows: DataFrame
-    store: StoreBatch
+    store: StoreBatch | None
     output_mode: str = "append"
     interval_seconds: float = ONE_MINUTE
 
@@ -82,13 +83,13 @@ class StreamJob:
             .outputMode(self.output_mode)
             .option("checkpointLocation", site.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self._store_batch)
         )
         spark.conf.set("spark.sql.streaming.metricsEnabled", "true")
         listener = ProgressLog(Folder(spark, site.progress), site.name, query_name, self.interval_seconds or ONE_MINUTE)
         spark.streams.addListener(listener)
         try:
-            return RunningJob(self.table, writer.start(), listener)
+            query = writer.foreachBatch(self._store_batch).start() if self.store else self.table.start_appending(writer)
+            return RunningJob(self.table, query, listener)
         except BaseException:
             spark.streams.removeListener(listener)
             raise

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.skew import latest_per_key
 from siltworks.sources.feeds import Recording
+from siltworks.storage import Folder
 from siltworks.streaming.job import StreamJob
 from siltworks.streaming.progress import read_events
+from siltworks.tables import Warehouse
+
+
+def table_events(warehouse: Warehouse, table_name: str) -> DataFrame:
+    """The stored events of every job that has filled a table."""
+    jobs = Folder(warehouse.spark, warehouse.jobs_folder(table_name))
+    return read_events(warehouse.spark, *(f"{jobs.uri}/{name}" for name in jobs.glob("*/progress")))
 
 
 def finished_batches(events: DataFrame) -> DataFrame:
@@ -44,9 +52,13 @@ def batch_health(events: DataFrame, *deliveries: DataFrame) -> DataFrame:
     the distance from ``newest_arrival`` to ``finished_at`` shows the lag.
     """
     finished_at = F.timestamp_millis(F.unix_millis("event_time") + F.col("duration_ms"))
-    timeline = finished_batches(events).withColumns({"finished_at": finished_at, "messages": F.lit(None).cast("bigint")})
+    timeline = finished_batches(events).withColumns(
+        {"finished_at": finished_at, "messages": F.lit(None).cast("bigint")}
+    )
     for delivered in deliveries:
-        timeline = timeline.unionByName(delivered.withColumnRenamed("delivered_at", "finished_at"), allowMissingColumns=True)
+        timeline = timeline.unionByName(
+            delivered.withColumnRenamed("delivered_at", "finished_at"), allowMissingColumns=True
+        )
     so_far = Window.partitionBy("job").orderBy("finished_at")
     unread = F.sum("messages").over(so_far) - F.sum("input_rows").over(so_far)
     seconds = F.col("duration_ms") / 1000

@@ -120,11 +120,14 @@ def match_trade_feeds(warehouse: Warehouse, shards: Feed, topic: Feed, table_nam
         _sightings(site.read(topic), "topic"), allowMissingColumns=True
     )
     table = site.table.create_if_absent(TableSpec(_match_sightings(sightings).schema, ["first_date"]))
+    rule = MergeRule(["tradeid"])
 
     def store(rows: DataFrame, batch: Batch) -> Write | None:
+        if not table.state().folders:
+            return merge_into(table, _match_sightings(rows), rule, batch)
         with cached(_match_sightings(rows)) as new:
             combined = _match_sightings(rows_with_keys(table, new, ["tradeid"]).unionByName(new))
-            return merge_into(table, combined, MergeRule(["tradeid"]), batch)
+            return merge_into(table, combined, rule, batch)
 
     return StreamJob(site, sightings, store)
 
@@ -142,7 +145,9 @@ def keep_trader_sessions(
         reach = new.groupBy("tradername").agg(
             (F.min("first") - gap_seconds).alias("since"), (F.max("last") + gap_seconds).alias("until")
         )
-        stored = table.read().select(
+        earliest = new.agg(utc_date(F.min("first") - gap_seconds)).scalar()
+        recent = table.read().where(F.col("end_date") >= earliest)
+        stored = recent.select(
             "tradername",
             F.unix_seconds("session_start").alias("first"),
             F.unix_seconds("session_end").alias("last"),

@@ -10,15 +10,13 @@ from siltworks.operators.change_records import order_line_changes, with_order_pa
 from siltworks.operators.row_changes import MergeRule
 from siltworks.plans.entry_tables import load_entries
 from siltworks.plans.order_history import current_lines
-from siltworks.schemas import ENTRY_COLUMNS, ENTRY_SCHEMA, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, ORDER_PARTITIONS
+from siltworks.schemas import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, ORDER_PARTITIONS, STATEMENT_SCHEMA
 from siltworks.sources.datasets import dataset_path, read_dataset, stream_parquet
 from siltworks.sources.feeds import Feed, RecordedShards
 from siltworks.streaming.job import JobSite, StreamJob
 from siltworks.streaming.ledger import VersionLedger
 from siltworks.tables import Batch, TableSpec, Warehouse, Write, merge_into
 
-STATEMENT_SCHEMA = f"statement_id bigint, issued_at timestamp, kind string, {ENTRY_SCHEMA}"
-
 _CHANGE_ORDER = ("changed_at", "sequence_number")
 
 
@@ -113,4 +111,4 @@ def merge_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load_entries(warehouse, read_dataset(spark, data_dir, "entries"))
     statements = stream_parquet(spark, dataset_path(data_dir, "entry_statements"), STATEMENT_SCHEMA)
-    return merge_statements(warehouse, statements, "entries").drain().read().select(*ENTRY_COLUMNS)
+    return merge_statements(warehouse, statements, "entries").drain().read()

@@ -18,17 +18,18 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.errors import AmbiguousMerge, SchemaMismatch, WriteConflict
 from siltworks.operators.row_changes import (
     MergeRule,
+    insertable_rows,
     merged_target_rows,
     surviving_rows,
     unmatched_source_rows,
     updated_rows,
 )
 from siltworks.operators.skew import join_per_key
-from siltworks.session import cached
+from siltworks.session import cached, fits_broadcast
 from siltworks.tables import layout
-from siltworks.errors import AmbiguousMerge, SchemaMismatch, WriteConflict
 from siltworks.tables.journal import Batch, TableState, Write
 from siltworks.tables.lookup import SearchArea
 from siltworks.tables.table import Staged, Table
@@ -190,7 +191,12 @@ def merge_into(
     _require_columns(spec.columns if rule.insert else [*rule.keys, *updated], source.columns, "source")
     compared = updated if skip_unchanged else None
 
-    with cached(spec.cast(source)) as source:
+    source = spec.cast(source)
+    if rule.insert and not state.folders:
+        write = table.stage(insertable_rows(source, rule, spec.columns), state).as_write("overwrite", batch=batch)
+        return table.publish(state, write, is_outdated=lambda before, after: bool(after.folders))
+
+    with cached(source):
         area = SearchArea.around(source, rule.keys[0], spec.partition_by if same_partition else ())
         search = _Search(
             table, lambda scan: _merge_matches(scan.where(area.key_range), source, rule, compared), area.narrow
@@ -202,8 +208,10 @@ def merge_into(
             old_rows = matched.where(layout.in_folders(found.changed_folders)).select(*spec.columns)
             parts.append(merged_target_rows(old_rows, source, rule))
         if rule.insert:
-            parts.append(unmatched_source_rows(matched.select(*spec.columns), source, rule))
-        staged = table.stage(reduce(DataFrame.unionByName, parts), state) if parts else Staged()
+            parts.append(unmatched_source_rows(matched.where(area.key_range).select(*spec.columns), source, rule))
+        # Rows that are neither joined by a shuffle nor moved are still grouped by partition.
+        in_place = not rule.insert and not set(updated) & set(spec.partition_by) and fits_broadcast(source)
+        staged = table.stage(reduce(DataFrame.unionByName, parts), state, arranged=in_place) if parts else Staged()
         return search.publish(state, found, staged, batch)
 
 

@@ -5,40 +5,50 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from siltworks.errors import TableError, TableExists
 from siltworks.operators.skew import join_per_key
 from siltworks.session import literal_rows, shuffle_width
 from siltworks.tables import layout
-from siltworks.errors import TableError, TableExists
 from siltworks.tables.journal import TableState, Write
 from siltworks.tables.spec import TableSpec
 from siltworks.tables.table import Table
 
 
+def _small_files(table: Table, state: TableState) -> tuple[list[str], dict[tuple, int]]:
+    """The folders worth rewriting, and for each of their partitions the number of files that they should become."""
+    target = state.spec.target_file_bytes
+    partition = Window.partitionBy(layout.partition_column(state.spec.partition_by))
+    crowded = (
+        table.list_files(state)
+        .groupBy(layout.FOLDER_COLUMN, *state.spec.partition_by)
+        .agg(F.count(F.lit(1)).alias("_files"), F.sum("length").alias("_bytes"))
+        .where(F.col("_bytes") / F.col("_files") < target / 2)
+        .withColumn("_needed", F.greatest(F.ceil(F.sum("_bytes").over(partition) / target), F.lit(1)))
+        .withColumn("_files", F.sum("_files").over(partition))
+        .where("_files > _needed")
+    )
+    needed = dict(crowded.select(layout.FOLDER_COLUMN, "_needed").collect())
+    folders = [folder for folder in state.folders if layout.folder_id(folder) in needed]
+    return folders, {layout.partition_of(folder): needed[layout.folder_id(folder)] for folder in folders}
+
+
 def compact(table: Table) -> Write | None:
-    """Rewrite every partition that has more files than its bytes call for into files of the target size.
+    """Rewrite each partition's small files into files of the target size, where that makes them fewer.
 
-    Other partitions keep their files, and appends may continue meanwhile. Each new file is filled by one
+    Files of a good size are not rewritten, and appends may continue meanwhile. Each new file is filled by one
     task, so a hot partition is spread over as many tasks as it needs files. Returns None if there is
     nothing to do.
     """
     state = table.state()
     spec = state.spec
-    partition = layout.partition_column(spec.partition_by).alias("_partition")
-    files_needed = F.greatest(F.ceil(F.sum("length") / spec.target_file_bytes), F.lit(1))
-    crowded = (
-        table.list_files(state)
-        .groupBy(partition)
-        .agg(F.count(F.lit(1)).alias("files"), files_needed.alias("needed"))
-        .where("files > needed")
-    )
-    needed = {tuple(row._partition): row.needed for row in crowded.collect()}
-    if not needed:
+    folders, needed = _small_files(table, state)
+    if not folders:
         return None
 
-    folders = tuple(folder for folder in state.folders if layout.partition_of(folder) in needed)
+    partition = layout.partition_column(spec.partition_by).alias("_partition")
     file_ranges = literal_rows(
         table.spark,
         zip(needed, accumulate(needed.values(), initial=0), needed.values()),
@@ -51,7 +61,7 @@ def compact(table: Table) -> Write | None:
     tasks = max(shuffle_width(table.spark), sum(files for files in needed.values() if files > 1))
     placed = join_per_key(rows, file_ranges, ["_partition"]).repartitionById(tasks, new_file)
     staged = table.stage(placed.select(*spec.columns), state, arranged=True, roll_files=False)
-    return table.publish(state, staged.as_write("compact", retired=folders))
+    return table.publish(state, staged.as_write("compact", retired=tuple(folders)))
 
 
 def _fingerprint(rows: DataFrame, columns: Sequence[str]) -> Row:

@@ -65,6 +65,11 @@ def folder_id_column(partition_by: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("\0", *values))
 
 
+def folder_of_file(path: Column) -> Column:
+    """The folder that holds the data file at a plain path."""
+    return F.regexp_extract(path, rf"(?s)\A.*/({WRITE_COLUMN}=.*)/", 1)
+
+
 def in_folders(folders: Collection[str]) -> Column:
     """Whether a scanned row comes from one of these folders."""
     ids = ", ".join(f"'{folder_id(folder)}'" for folder in sorted(folders))

@@ -73,9 +73,6 @@ class TableSpec:
 
     def match_by_position(self, rows: DataFrame) -> DataFrame:
         """Rows renamed to the table's columns, whatever they were called."""
-        self.check_width(len(rows.columns))
+        if len(rows.columns) != len(self.columns):
+            raise SchemaMismatch(f"the table has {len(self.columns)} columns, the data {len(rows.columns)}")
         return rows.toDF(*self.columns)
-
-    def check_width(self, width: int) -> None:
-        if width != len(self.columns):
-            raise SchemaMismatch(f"the table has {len(self.columns)} columns, the data {width}")

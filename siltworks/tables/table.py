@@ -9,22 +9,23 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from siltworks.session import estimated_bytes, literal_rows
+from siltworks.errors import SchemaMismatch, TableExists, TableNotFound, WriteConflict
+from siltworks.session import input_bytes, listing_in_few_tasks, literal_rows
 from siltworks.storage import Folder, escape_glob
 from siltworks.tables import layout
-from siltworks.errors import TableExists, TableNotFound, WriteConflict
 from siltworks.tables.journal import Batch, Journal, TableState, Write
 from siltworks.tables.spec import TableSpec
 
 _GUESSED_BYTES_PER_VALUE = 16
 _FOLDERS_LISTED_DIRECTLY = 32
-_SMALL_WRITE_BYTES = 32 << 20
+_SMALL_WRITE_BYTES = 8 << 20
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_METADATA = "file_path string, file_size bigint"
 
@@ -135,13 +136,14 @@ class Table:
         schema = StructType([*schema, StructField(layout.WRITE_COLUMN, StringType())])
         paths, unwanted = wanted, []
         if len(wanted) > _FOLDERS_LISTED_DIRECTLY:
-            # Spark would start a task for each path. Listing whole writes and pruning them is cheaper.
+            # Spark would start a job to list that many paths. Listing whole writes and pruning them is cheaper.
             paths = set(map(layout.write_of, wanted))
             known = (*state.folders, *state.retired)
             unwanted = [name for name in known if name not in wanted and layout.write_of(name) in paths]
         if paths:
             reader = self.spark.read.format(source).schema(schema).option("basePath", f"{self.location}/data")
-            rows = reader.load([escape_glob(self.data_path(path)) for path in sorted(paths)])
+            with listing_in_few_tasks(self.spark) if len(paths) > _FOLDERS_LISTED_DIRECTLY else nullcontext():
+                rows = reader.load([escape_glob(self.data_path(path)) for path in sorted(paths)])
         else:
             rows = literal_rows(self.spark, [], schema.add("_metadata", StructType.fromDDL(_FILE_METADATA)))
         rows = rows.withColumn(layout.FOLDER_COLUMN, layout.folder_id_column(state.spec.partition_by))
@@ -168,10 +170,11 @@ class Table:
 
     def insert_values(self, values: Iterable[Sequence]) -> Write:
         """INSERT INTO ... VALUES: add literal rows, given as tuples in the order of the table's columns."""
-        spec, values = self.spec, list(values)
-        for row in values:
-            spec.check_width(len(row))
-        return self.append(literal_rows(self.spark, values, spec.schema))
+        try:
+            rows = literal_rows(self.spark, values, self.spec.schema)
+        except (TypeError, ValueError) as error:
+            raise SchemaMismatch(f"the values do not fit the columns {self.spec.columns}: {error}") from error
+        return self.append(rows)
 
     def overwrite(self, rewrite: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> Write | None:
         """Replace all rows with a function of them. Conflicts with any write that gets in between."""
@@ -252,7 +255,7 @@ def _storable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle rows so that a small partition becomes one file and a hot one is split among many tasks."""
-    if partition_by and estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+    if partition_by and input_bytes(rows) <= _SMALL_WRITE_BYTES:
         # Opening files costs more than filling them here, and rebalancing would leave that to one task.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return rows.hint("rebalance", *partition_by)

@@ -14,7 +14,8 @@ from siltworks.tables.table import Table
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
-def _checked(name: str) -> str:
+def checked_name(name: str) -> str:
+    """The name, if it is safe to use in a path and in SQL."""
     if not _NAME.fullmatch(name):
         raise ValueError(f"not a valid name: {name!r}")
     return name
@@ -34,15 +35,15 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table of this name. It may still have to be created."""
-        return Table(self.spark, f"{self.root}/{_checked(name)}")
+        return Table(self.spark, f"{self.root}/{checked_name(name)}")
 
     def create_from(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Create and fill a table in one step, with the schema of the rows. Fails if the table exists."""
         return self.table(name).create(TableSpec(rows.schema, partition_by), rows)
 
-    def job_folder(self, table_name: str, job_name: str) -> str:
-        """Where a streaming job keeps its checkpoint and progress. Jobs sharing a table do not collide."""
-        return f"{self.root}/_jobs/{_checked(table_name)}/{_checked(job_name)}"
+    def jobs_folder(self, table_name: str) -> str:
+        """The folder in which each streaming job that fills a table has a subfolder of its own."""
+        return f"{self.root}/_jobs/{checked_name(table_name)}"
 
     def sql(self, query: str, **table_names: str) -> DataFrame:
         """Run a SELECT over named tables: ``sql("SELECT * FROM {t} WHERE id = 1", t="sales.entries")``."""
