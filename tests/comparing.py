@@ -50,7 +50,8 @@ def _split_off_floats(rows: list[tuple]) -> tuple[Counter, list[float]]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, only_its_columns: bool = False) -> None:
-    expected = _in_naive_utc(duck(data_dir).execute(sql).to_arrow_table())
+    with duck(data_dir) as connection:
+        expected = _in_naive_utc(connection.sql(sql).to_arrow_table())
     actual = _in_naive_utc((result.select(*expected.column_names) if only_its_columns else result).toArrow())
     assert actual.schema == expected.schema
     actual_rows, actual_floats = _split_off_floats(_tuples(actual))
