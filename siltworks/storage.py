@@ -48,7 +48,7 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         """The bytes held by a file, or by everything below a subfolder."""
         return self._fs.getContentSummary(self._path(name)).getLength()
 
