@@ -5,8 +5,11 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import signal
+import threading
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,11 +103,24 @@ def _add_feeds(command: ArgumentParser, topics: bool) -> None:
         add("topic", "a recorded topic", ["path"], [topic_start], lambda a: RecordedTopic(a.path, a.offsets))
 
 
+@contextmanager
+def _stop_signals() -> Iterator[threading.Event]:
+    """An event that Ctrl-C and SIGTERM set, so that a job can stop cleanly and record that it did."""
+    event = threading.Event()
+    before = {number: signal.signal(number, lambda *_: event.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield event
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def _run_stream(warehouse: Warehouse, args: Namespace) -> None:
     job = args.build(warehouse, args.feed(args), args.table, **{name: getattr(args, name) for name in args.extras})
     if args.interval is not None:
         job = replace(job, interval_seconds=args.interval)
-    job.start(drain=args.drain).wait()
+    with _stop_signals() as stop_requested:
+        job.start(drain=args.drain).wait(stop_requested)
 
 
 def _create(warehouse: Warehouse, args: Namespace) -> None:

@@ -23,7 +23,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     others = [column for column in rows.columns if column not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.select(*(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns))
+    return latest.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in rows.columns))
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

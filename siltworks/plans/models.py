@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siltworks.functions.times import HOUR, WEEK, floor_to, utc, utc_date, utc_hour
+from siltworks.functions.times import HOUR, WEEK, utc, utc_date, utc_hour
 from siltworks.operators.skew import join_per_key
 from siltworks.operators.trades import event_seconds, timed_trades
 from siltworks.plans.commit_reports import ADDED, distinct_entries, read_commits
@@ -25,10 +25,14 @@ _FIRM_PRIOR_TRADES = 2
 _HOUR_PRIOR_TRADES = 100
 # The weight of a week in a forecast, relative to the week after it.
 _WEEKLY_DECAY = 0.9
+# The trades per hour at which an hour's own history counts as much as that of similar hours.
+_SLOT_PRIOR_TRADES = 100
+_SATURDAY = 5
 
 
-def _shrunk(late: Column, trades: Column, prior: Column, prior_trades: int) -> Column:
-    return (late + prior * prior_trades) / (trades + prior_trades)
+def _shrunk(total: Column, evidence: Column, prior: Column, prior_evidence: int) -> Column:
+    """The mean ``total / evidence``, drawn towards ``prior`` as if that had been seen ``prior_evidence`` times."""
+    return (total + prior * prior_evidence) / (evidence + prior_evidence)
 
 
 def score_late_trades(messages: DataFrame, score_from: datetime) -> DataFrame:
@@ -86,62 +90,54 @@ def fit_file_sizes(commits: DataFrame, entries: DataFrame, target_bytes: int = T
     )
 
 
-def _week_profile(history: DataFrame, start: int) -> DataFrame:
-    """The trades of all symbols together that are expected in each ``slot``, or hour, of the coming week.
+def _usual_counts(history: DataFrame) -> DataFrame:
+    """Each symbol's trades in each ``slot``, or hour of the week, as a weighted ``mean`` over the earlier weeks.
 
-    Weeks are averaged with weights that fall with age and rise with volume, so stray old timestamps and the
-    weeks before the feed began count for next to nothing. Weekdays then share one shape, and so do weekends.
+    A week's weight falls with its age and rises with its volume, so that stray old timestamps, and the weeks before
+    the feed began, count for next to nothing.
     """
-    slot_start = F.lit(start).cast("bigint") + F.col("slot") * HOUR
-    hours = history.groupBy("age", "slot").agg(F.sum("count").alias("count"))
-    weighted = hours.withColumn("weight", F.pow(_WEEKLY_DECAY, "age") * F.sum("count").over(Window.partitionBy("age")))
-    total_weight = history.agg(F.sum(F.pow(_WEEKLY_DECAY, "age") * F.col("count"))).scalar()
-    is_weekend = F.weekday(utc_date(slot_start)) >= 5
-    same_kind_of_hour = Window.partitionBy(is_weekend, utc_hour(slot_start))
-    all_slots = history.sparkSession.range(_HOURS_PER_WEEK, numPartitions=1).toDF("slot")
+    history = history.withColumn("age", F.floor((-1 - F.col("slot")) / _HOURS_PER_WEEK))
+    weight = F.sum(F.pow(_WEEKLY_DECAY, "age") * F.col("count"))
+    weeks = history.groupBy("age").agg(weight.alias("weight"))
     return (
-        weighted.unionByName(all_slots, allowMissingColumns=True)
-        .groupBy("slot")
+        join_per_key(history, weeks, ["age"])
+        .groupBy("symbol", F.pmod("slot", F.lit(_HOURS_PER_WEEK)).alias("slot"))
         .agg(F.sum(F.col("weight") * F.col("count")).alias("weighted"))
-        .select("slot", F.zeroifnull(F.try_divide("weighted", total_weight)).alias("expected"))
-        .select("slot", F.avg("expected").over(same_kind_of_hour).alias("expected"))
+        .select("symbol", "slot", F.try_divide("weighted", history.agg(weight).scalar()).alias("mean"))
     )
 
 
 def forecast_week(trades: DataFrame, start: datetime) -> DataFrame:
     """Forecast each symbol's trades in the 168 hours from ``start``, next to the actual counts.
 
-    A single symbol's hourly counts are mostly noise. The forecast is therefore its recent share of all trades
-    times a weekly profile that is pooled over all symbols. Only trades before ``start`` inform it.
+    The forecast is the symbol's usual count at that hour of the week. A small count is mostly noise, so it is shrunk
+    towards the symbol's count at that time on all weekdays, or on both weekend days. Only trades before ``start``
+    inform it.
     """
     first_second = int(start.timestamp())
-    since_start = event_seconds() - first_second
     counts = materialize(
-        trades.select("symbol", (floor_to(since_start, HOUR) / HOUR).cast("bigint").alias("slot"))
-        .dropna()
-        .where(F.col("slot") < _HOURS_PER_WEEK)
+        trades.select("symbol", F.floor((event_seconds() - first_second) / HOUR).alias("slot"))
+        .where(F.isnotnull("symbol") & (F.col("slot") < _HOURS_PER_WEEK))
         .groupBy("symbol", "slot")
         .count()
     )
-    history = counts.where("slot < 0").withColumns(
-        {"age": F.floor((-1 - F.col("slot")) / _HOURS_PER_WEEK), "slot": F.pmod("slot", F.lit(_HOURS_PER_WEEK))}
-    )
-    recent = F.sum(F.pow(_WEEKLY_DECAY, "age") * F.col("count"))
-    shares = (
-        history.groupBy("symbol")
-        .agg(recent.alias("recent"))
-        .select("symbol", F.zeroifnull(F.try_divide("recent", history.agg(recent).scalar())).alias("share"))
-    )
+    history, actual = counts.where("slot < 0"), counts.where("slot >= 0")
+    slots = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_HOURS_PER_WEEK - 1)))
+    slot_start = F.col("slot") * HOUR + first_second
+    similar_hours = Window.partitionBy("symbol", utc_hour(slot_start), F.weekday(utc_date(slot_start)) >= _SATURDAY)
+    own = F.zeroifnull("mean")
+    pooled = F.avg(own).over(similar_hours)
     return (
-        shares.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_HOURS_PER_WEEK - 1))))
-        # The profile has exactly one row for each hour of a week.
-        .join(F.broadcast(_week_profile(history, first_second)), "slot")
-        .join(counts.where("slot >= 0"), ["symbol", "slot"], "left")
+        history.select("symbol")
+        .distinct()
+        .withColumn("slot", slots)
+        .join(_usual_counts(history), ["symbol", "slot"], "left")
+        .join(actual, ["symbol", "slot"], "left")
         .select(
             "symbol",
-            F.timestamp_seconds(F.col("slot") * HOUR + first_second).alias("hour_start"),
+            F.timestamp_seconds(slot_start).alias("hour_start"),
             F.zeroifnull("count").alias("actual_trades"),
-            (F.col("share") * F.col("expected")).alias("forecast_trades"),
+            _shrunk(own * pooled, pooled, pooled, _SLOT_PRIOR_TRADES).alias("forecast_trades"),
         )
     )
 

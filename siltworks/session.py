@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from siltworks.storage import escape_glob
 
+_LEAST_BYTES_PER_TASK = 512 << 10
+
 
 def build_session(app_name: str = "siltworks", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command-line jobs. Master, memory and parallelism are left to ``spark-submit``."""
@@ -102,6 +104,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_estimated_bytes(leaves.apply(number)) for number in range(leaves.size()))
 
 
+def without_idle_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in no more partitions than their input warrants. Spark does not do this for what it caches."""
+    warranted = input_bytes(rows) // _LEAST_BYTES_PER_TASK + 1
+    return rows.coalesce(warranted) if warranted < shuffle_width(rows.sparkSession) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner puts the rows within the session's broadcast limit, so that a join needs no shuffle.
 

@@ -52,7 +52,7 @@ class KinesisStream:
 
     @property
     def label(self) -> str:
-        return f"kinesis-{self.stream}"
+        return f"kinesis-{self.region}-{self.stream}"
 
     def reader_options(self) -> dict[str, str]:
         return {

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import re
+import threading
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from siltworks.sources.feeds import Feed
 from siltworks.storage import Folder
 from siltworks.streaming.progress import ProgressLog, observe_input, observe_output, read_events
-from siltworks.tables import Batch, Table, Warehouse, Write
+from siltworks.tables import Batch, Table, Warehouse, Write, with_retries
+
+log = logging.getLogger(__name__)
 
 ONE_MINUTE = 60.0
 
@@ -84,6 +89,9 @@ class StreamJob:
             .option("checkpointLocation", site.checkpoint)
             .trigger(**trigger)
         )
+        log.info(
+            "%s streams %s, with its checkpoint in %s", site.name, self.rows.schema.simpleString(), site.checkpoint
+        )
         spark.conf.set("spark.sql.streaming.metricsEnabled", "true")
         listener = ProgressLog(Folder(spark, site.progress), site.name, query_name, self.interval_seconds or ONE_MINUTE)
         spark.streams.addListener(listener)
@@ -97,7 +105,8 @@ class StreamJob:
     def _store_batch(self, rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint. A job with a new checkpoint counts its batches afresh.
         query_id = self.table.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        if self.store(rows, Batch(query_id or self.site.checkpoint, number)) is None:
+        write, _ = with_retries(partial(self.store, rows, Batch(query_id or self.site.checkpoint, number)))
+        if write is None:
             # A batch that was stored before must still be computed, to advance Spark's state and metrics.
             rows.write.format("noop").mode("append").save()
 
@@ -110,10 +119,12 @@ class RunningJob:
     query: StreamingQuery
     listener: ProgressLog
 
-    def wait(self) -> Table:
-        """Block until the job ends, and raise its error if it failed."""
+    def wait(self, stop_requested: threading.Event | None = None) -> Table:
+        """Block until the job ends or a stop is requested. Raises the job's error if it failed."""
         with self:
-            self.query.awaitTermination()
+            while not self.query.awaitTermination(timeout=1):
+                if stop_requested and stop_requested.is_set():
+                    break
         return self.table
 
     def catch_up(self) -> None:

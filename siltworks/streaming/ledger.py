@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.operators.skew import latest_per_key
-from siltworks.session import cached
+from siltworks.session import cached, without_idle_tasks
 from siltworks.tables import Batch, Table, TableSpec, Write
 from siltworks.tables.lookup import rows_with_keys
 
@@ -46,7 +46,8 @@ class VersionLedger:
         """
         if self.table.state().has_batch(batch):
             return None
-        with cached(self._newest(changes)) as newest, cached(self._newer_than_recorded(newest)) as winners:
+        newest = without_idle_tasks(self._newest(changes))
+        with cached(newest), cached(self._newer_than_recorded(newest)) as winners:
             applied = apply(winners)
             recorded = self.table.append(winners.select(*self._columns), batch)
         if len(self.table.state().folders) > self._fold_after:

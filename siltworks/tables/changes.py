@@ -28,7 +28,7 @@ from siltworks.operators.row_changes import (
     updated_rows,
 )
 from siltworks.operators.skew import join_per_key
-from siltworks.session import cached, fits_broadcast
+from siltworks.session import cached, fits_broadcast, without_idle_tasks
 from siltworks.tables import layout
 from siltworks.tables.journal import Batch, TableState, Write
 from siltworks.tables.lookup import SearchArea
@@ -67,7 +67,7 @@ class _Search:
             return found
         per_folder = (
             self.matching(self.table.scan(state, folders))
-            .groupBy(layout.WRITE_COLUMN, *state.spec.partition_by)
+            .groupBy(*layout.HIDDEN_LEVELS, *state.spec.partition_by)
             .agg(
                 F.count(F.lit(1)).alias("_rows"),
                 F.count_if("_removed").alias("_removed"),
@@ -196,7 +196,7 @@ def merge_into(
         write = table.stage(insertable_rows(source, rule, spec.columns), state).as_write("overwrite", batch=batch)
         return table.publish(state, write, is_outdated=lambda before, after: bool(after.folders))
 
-    with cached(source):
+    with cached(without_idle_tasks(source)) as source:
         area = SearchArea.around(source, rule.keys[0], spec.partition_by if same_partition else ())
         search = _Search(
             table, lambda scan: _merge_matches(scan.where(area.key_range), source, rule, compared), area.narrow

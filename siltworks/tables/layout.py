@@ -1,8 +1,9 @@
 """How data folders are named.
 
-Each write is one ordinary ``partitionBy`` write into a fresh folder, so the files that it put into one
-partition lie in ``data/_write=<id>/dt=2024-02-26/hh=09``. Such a *folder*, named relative to ``data``, is
-the unit that a table gains or retires. To Spark, ``_write`` is just one more partition column.
+Each write is one ordinary ``partitionBy`` write into a fresh folder. The files that a group of its tasks put into one
+partition lie in ``data/_write=<id>/_group=0/dt=2024-02-26/hh=09``. Such a *folder*, named relative to ``data``, is the
+unit that a table gains, rewrites or retires; the groups keep it to a few gigabytes however large the partition is.
+To Spark, ``_write`` and ``_group`` are just two more partition columns.
 """
 
 from __future__ import annotations
@@ -16,7 +17,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WRITE_COLUMN = "_write"
+GROUP_COLUMN = "_group"
 FOLDER_COLUMN = "_folder"
+HIDDEN_LEVELS = (WRITE_COLUMN, GROUP_COLUMN)
+
+TASKS_PER_GROUP = 32
 
 # Spark names the folder of a null value like this, and skips folders that end like this when it lists them.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -27,9 +32,15 @@ def new_write_folder() -> str:
     return f"{WRITE_COLUMN}={uuid.uuid4().hex}"
 
 
-def write_of(folder: str) -> str:
-    """The folder of the write that made this one."""
-    return folder.partition("/")[0]
+def task_group() -> Column:
+    """The value of ``_group`` for the task that writes a row."""
+    return F.expr(f"spark_partition_id() div {TASKS_PER_GROUP}")
+
+
+def storable_text(name: str) -> Column:
+    """A text partition column as it will read back. A value that Spark would lose fails the write."""
+    reserved = f"`{name}` = '{_NULL_PARTITION}' OR endswith(`{name}`, '{_HIDDEN_SUFFIX}')"
+    return F.expr(f"if({reserved}, raise_error('reserved partition value: ' || `{name}`), nullif(`{name}`, ''))")
 
 
 def _values(folder: str) -> tuple[str | None, ...]:
@@ -37,6 +48,11 @@ def _values(folder: str) -> tuple[str | None, ...]:
     return tuple(None if value == _NULL_PARTITION else unquote(value) for value in spelled)
 
 
+def write_of(folder: str) -> str:
+    """The folder of the write that made this one."""
+    return folder.partition("/")[0]
+
+
 def write_id_of(folder: str) -> str:
     """The value of ``_write`` for the rows in a folder."""
     return _values(folder)[0]
@@ -44,13 +60,13 @@ def write_id_of(folder: str) -> str:
 
 def partition_of(folder: str) -> tuple[str | None, ...]:
     """A folder's partition values, as text."""
-    return _values(folder)[1:]
+    return _values(folder)[len(HIDDEN_LEVELS) :]
 
 
 def partition_column(partition_by: Sequence[str]) -> Column:
     """A row's partition values, as :func:`partition_of` gives them for its folder."""
-    values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in partition_by)
-    return F.array(*values).cast("array<string>")
+    values = ", ".join(f"nullif(string(`{name}`), '')" for name in partition_by)
+    return F.expr(f"cast(array({values}) AS array<string>)")
 
 
 def folder_id(folder: str) -> str:
@@ -61,8 +77,8 @@ def folder_id(folder: str) -> str:
 
 def folder_id_column(partition_by: Sequence[str]) -> Column:
     """The id of a row's folder. It uses only partition columns, so a filter on it prunes the scan."""
-    values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (WRITE_COLUMN, *partition_by))
-    return F.md5(F.concat_ws("\0", *values))
+    values = ", ".join(f"ifnull(string(`{name}`), '')" for name in (*HIDDEN_LEVELS, *partition_by))
+    return F.expr(f"md5(concat_ws(char(0), {values}))")
 
 
 def folder_of_file(path: Column) -> Column:
@@ -74,10 +90,3 @@ def in_folders(folders: Collection[str]) -> Column:
     """Whether a scanned row comes from one of these folders."""
     ids = ", ".join(f"'{folder_id(folder)}'" for folder in sorted(folders))
     return F.expr(f"{FOLDER_COLUMN} IN ({ids})") if folders else F.lit(False)
-
-
-def storable_text(value: Column) -> Column:
-    """A text partition value as it will read back. A value that Spark would lose fails the write."""
-    reserved = (value == _NULL_PARTITION) | value.endswith(_HIDDEN_SUFFIX)
-    refusal = F.raise_error(F.concat(F.lit("reserved partition value: "), value))
-    return F.when(reserved, refusal).when(value != "", value)

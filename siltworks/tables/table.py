@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from siltworks.errors import SchemaMismatch, TableExists, TableNotFound, WriteConflict
-from siltworks.session import input_bytes, listing_in_few_tasks, literal_rows
+from siltworks.session import input_bytes, listing_in_few_tasks, literal_rows, without_idle_tasks
 from siltworks.storage import Folder, escape_glob
 from siltworks.tables import layout
 from siltworks.tables.journal import Batch, Journal, TableState, Write
@@ -131,9 +131,9 @@ class Table:
         schema = StructType([*StructType.fromDDL(_LISTING_SCHEMA), *partition_fields])
         return self._load("binaryFile", schema, state, folders).drop("content")
 
-    def _load(self, source: str, schema: StructType, state: TableState, folders: Collection[str] | None):
+    def _load(self, source: str, schema: StructType, state: TableState, folders: Collection[str] | None) -> DataFrame:
         wanted = set(state.folders if folders is None else folders)
-        schema = StructType([*schema, StructField(layout.WRITE_COLUMN, StringType())])
+        schema = StructType([*schema, *(StructField(name, StringType()) for name in layout.HIDDEN_LEVELS)])
         paths, unwanted = wanted, []
         if len(wanted) > _FOLDERS_LISTED_DIRECTLY:
             # Spark would start a job to list that many paths. Listing whole writes and pruning them is cheaper.
@@ -145,6 +145,7 @@ class Table:
             with listing_in_few_tasks(self.spark) if len(paths) > _FOLDERS_LISTED_DIRECTLY else nullcontext():
                 rows = reader.load([escape_glob(self.data_path(path)) for path in sorted(paths)])
         else:
+            # With no file to scan there is no hidden file metadata either, so it is declared.
             rows = literal_rows(self.spark, [], schema.add("_metadata", StructType.fromDDL(_FILE_METADATA)))
         rows = rows.withColumn(layout.FOLDER_COLUMN, layout.folder_id_column(state.spec.partition_by))
         return rows.where(~layout.in_folders(unwanted)) if unwanted else rows
@@ -199,14 +200,16 @@ class Table:
         bytes_per_row = state.bytes_per_row or _GUESSED_BYTES_PER_VALUE * len(spec.columns)
         rows_per_file = max(1, int(spec.target_file_bytes / bytes_per_row))
         folder, written = layout.new_write_folder(), Observation()
+        levels = (layout.GROUP_COLUMN, *spec.partition_by)
         (
             rows.observe(written, F.count(F.lit(1)).alias("rows"))
+            .withColumn(layout.GROUP_COLUMN, layout.task_group())
             .write.option("maxRecordsPerFile", rows_per_file if roll_files else 0)
-            .partitionBy(*spec.partition_by)
+            .partitionBy(*levels)
             .parquet(self.data_path(folder))
         )
-        made = self._folder.glob("/".join(["data", folder, *["*=*"] * len(spec.partition_by)]))
-        if not made or not written.get["rows"]:
+        made = self._folder.glob("/".join(["data", folder, *(f"{name}=*" for name in levels)]))
+        if not made:
             return Staged()
         folders = tuple(name.removeprefix("data/") for name in made)
         return Staged(folders, written.get["rows"], self._folder.size(f"data/{folder}"))
@@ -250,12 +253,14 @@ class Table:
 
 def _storable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     text_partitions = [name for name in spec.partition_by if spec.schema[name].dataType == StringType()]
-    return spec.match_by_name(rows).withColumns({name: layout.storable_text(F.col(name)) for name in text_partitions})
+    return spec.match_by_name(rows).withColumns({name: layout.storable_text(name) for name in text_partitions})
 
 
 def _gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle rows so that a small partition becomes one file and a hot one is split among many tasks."""
-    if partition_by and input_bytes(rows) <= _SMALL_WRITE_BYTES:
+    if not partition_by:
+        return without_idle_tasks(rows)
+    if input_bytes(rows) <= _SMALL_WRITE_BYTES:
         # Opening files costs more than filling them here, and rebalancing would leave that to one task.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return rows.hint("rebalance", *partition_by)
