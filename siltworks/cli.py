@@ -14,6 +14,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siltworks.jobs import named_jobs
 from siltworks.operators.row_changes import MergeRule
 from siltworks.plans.change_file_loads import backfill_change_files
 from siltworks.session import build_session
@@ -75,32 +76,45 @@ def _offsets(text: str) -> StartingOffsets:
     return {int(partition): offset for partition, offset in json.loads(text).items()} if "{" in text else text.lower()
 
 
-def _shard_feed(args: Namespace) -> Feed:
+def _kinesis(args: Namespace) -> Feed:
+    """A live sharded stream."""
     return KinesisStream(args.stream, args.region, args.position, dict(args.option))
 
 
-def _topic_feed(args: Namespace) -> Feed:
+def _kafka(args: Namespace) -> Feed:
+    """A live topic."""
     return KafkaTopic(args.brokers, args.topic, args.offsets, dict(args.option))
 
 
+def _recorded_shards(args: Namespace) -> Feed:
+    """A sharded stream recorded as Parquet."""
+    return RecordedShards(args.path, args.position, args.files_per_batch)
+
+
+def _recorded_topic(args: Namespace) -> Feed:
+    """A topic recorded as Parquet."""
+    return RecordedTopic(args.path, args.offsets, args.files_per_batch)
+
+
 def _add_feeds(command: ArgumentParser, topics: bool) -> None:
     feeds = command.add_subparsers(title="feeds", required=True, metavar="FEED")
-    shard_start, topic_start, live = (ArgumentParser(add_help=False) for _ in range(3))
+    shard_start, topic_start, live, recorded = (ArgumentParser(add_help=False) for _ in range(4))
     shard_start.add_argument("--position", default=TRIM_HORIZON, help="TRIM_HORIZON or LATEST")
     topic_start.add_argument("--offsets", type=_offsets, default=EARLIEST, help='earliest, latest or {"0": 42, ...}')
     live.add_argument("--option", type=_pair, action="append", default=[], help="NAME=VALUE for the connector")
+    recorded.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
 
-    def add(name: str, summary: str, arguments: Sequence[str], parents: list, feed: Callable[[Namespace], Feed]):
-        parser = feeds.add_parser(name, help=summary, parents=parents)
+    def add(name: str, feed: Callable[[Namespace], Feed], options: list[ArgumentParser], *arguments: str) -> None:
+        parser = feeds.add_parser(name, help=_summary(feed), parents=options)
         parser.set_defaults(feed=feed)
         for argument in arguments:
             parser.add_argument(argument)
 
-    add("kinesis", "a live sharded stream", ["stream", "region"], [shard_start, live], _shard_feed)
-    add("shards", "a recorded sharded stream", ["path"], [shard_start], lambda a: RecordedShards(a.path, a.position))
+    add("kinesis", _kinesis, [shard_start, live], "stream", "region")
+    add("shards", _recorded_shards, [shard_start, recorded], "path")
     if topics:
-        add("kafka", "a live topic", ["brokers", "topic"], [topic_start, live], _topic_feed)
-        add("topic", "a recorded topic", ["path"], [topic_start], lambda a: RecordedTopic(a.path, a.offsets))
+        add("kafka", _kafka, [topic_start, live], "brokers", "topic")
+        add("topic", _recorded_topic, [topic_start, recorded], "path")
 
 
 @contextmanager
@@ -181,12 +195,22 @@ def _progress(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return batch_health(table_events(warehouse, args.table)).orderBy("finished_at", ascending=False)
 
 
+def _run_in_warehouse(spark: SparkSession, args: Namespace) -> DataFrame | Write | None:
+    if args.catalog_format:
+        return args.run(Catalog(spark, args.root, args.catalog_format), args)
+    return args.run(Warehouse(spark, args.root), args)
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.partition("\n")[0].replace("%", "%%")
+
+
 def _add_command(commands, name: str, run: Callable, described_by: Callable | None = None) -> ArgumentParser:
-    summary = (described_by or run).__doc__.partition("\n")[0]
+    summary = _summary(described_by or run)
     command = commands.add_parser(name, help=summary, description=summary)
     command.add_argument("root", help="the storage root that holds tables and checkpoints")
     command.add_argument("table", help="the table's name")
-    command.set_defaults(run=run)
+    command.set_defaults(execute=_run_in_warehouse, run=run, catalog_format=None)
     return command
 
 
@@ -258,12 +282,29 @@ def _add_report_commands(commands) -> None:
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
 
+def _run_job(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    result = args.job(spark, args.data_dir)
+    return result.write.parquet(args.output) if args.output else result
+
+
+def _add_job_command(commands) -> None:
+    summary = "Run a job on a data folder, and show or save its result."
+    jobs = commands.add_parser("job", help=summary, description=summary).add_subparsers(required=True, metavar="JOB")
+    for name, job in named_jobs().items():
+        command = jobs.add_parser(name, help=_summary(job), description=job.__doc__)
+        command.add_argument("data_dir", help="the folder that holds the datasets")
+        command.add_argument("--output", help="a new folder in which to save the result as Parquet")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+        command.set_defaults(execute=_run_job, job=job)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="siltworks", description=__doc__)
     commands = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
     _add_stream_commands(commands)
     _add_write_commands(commands)
     _add_report_commands(commands)
+    _add_job_command(commands)
     return parser
 
 
@@ -272,8 +313,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siltworks").setLevel(logging.INFO)
-    spark, table_format = spark or build_session(f"siltworks {args.table}"), getattr(args, "catalog_format", None)
-    outcome = args.run(Catalog(spark, args.root, table_format) if table_format else Warehouse(spark, args.root), args)
+    outcome = args.execute(spark or build_session(), args)
     if isinstance(outcome, DataFrame):
         outcome.show(args.rows, truncate=False)
     elif isinstance(outcome, Write):

@@ -46,4 +46,4 @@ def folder_name(text: Column) -> Column:
 
 def decoded_path(uri: Column) -> Column:
     """The plain form of a percent-encoded path, such as ``_metadata.file_path``. A plus sign stays one."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)

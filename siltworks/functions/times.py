@@ -66,8 +66,8 @@ def year_and_month(date: Column) -> dict[str, Column]:
 
 
 def leading_date(text: Column) -> Column:
-    """The real ``yyyy-MM-dd`` date with which the text starts. A time after it is ignored."""
-    return F.when(text.rlike(rf"\A{_ISO_DATE}(?!\d)"), F.substring(text, 1, 10).try_cast("date"))
+    """The real ``yyyy-MM-dd`` date with which the text starts. Whatever follows, such as a time, is ignored."""
+    return F.when(text.rlike(rf"\A{_ISO_DATE}"), F.substring(text, 1, 10).try_cast("date"))
 
 
 def iso_timestamp(text: Column) -> Column:

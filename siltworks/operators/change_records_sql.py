@@ -21,7 +21,7 @@ _LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 def _field(record: str, column: str) -> str:
     name, data_type = column.upper(), ORDER_LINE_TYPES[column]
     if data_type == "date":
-        return rf"try_cast(regexp_extract({member_text(record, name)}, '^(\d{{4}}-\d\d-\d\d)(\D|$)', 1) AS DATE)"
+        return rf"try_cast(regexp_extract({member_text(record, name)}, '^(\d{{4}}-\d\d-\d\d)', 1) AS DATE)"
     if data_type != AMOUNT_TYPE:
         return member_integer(record, name, data_type)
     # DuckDB reads a bare fraction as a double, so its digits are taken from the text of the message.

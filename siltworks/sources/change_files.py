@@ -24,8 +24,8 @@ FILES_PER_SCAN = 20_000
 
 
 def file_id(path: Column) -> Column:
-    """A file's path without its scheme, so that ``file:/a``, ``file:///a`` and ``/a`` compare equal."""
-    return F.regexp_replace(path, r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?/+", "")
+    """A file's location without its scheme, so that ``file:/a`` and ``file:///a`` compare equal."""
+    return F.ltrim(F.substr(path, F.instr(path, ":") + 1), F.lit("/"))
 
 
 def list_parquet_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import posixpath
 import re
 import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -94,20 +95,25 @@ def _data_files(file_system: fs.FileSystem, path: str) -> list[str]:
     return [file.path for file in below if file.is_file and not re.search(r"/[_.]", file.path[len(path) :])]
 
 
-def _file_layouts(location: str) -> Iterator[dict]:
+def _file_layouts(location: str, must_exist: bool) -> Iterator[dict]:
     try:
         file_system, path, store = _resolve(location)
+        files = _data_files(file_system, path) if _could_exist(path) else []
     except pa.ArrowInvalid:
-        return
-    for file in _data_files(file_system, path) if _could_exist(path) else ():
+        files = []
+    if must_exist and not files:
+        raise FileNotFoundError(f"PyArrow finds no Parquet file at {location}")
+    for file in files:
         schema = pq.read_metadata(file, filesystem=file_system).schema
         columns = sorted(f"{column.path} {column.physical_type} {column.logical_type}" for column in schema)
         yield {"data_file": store + file, "layout": hashlib.sha256("\n".join(columns).encode()).hexdigest()}
 
 
-def with_file_layouts(locations: DataFrame, column: str) -> DataFrame:
-    """One row per Parquet file at each location: a file, or a ``*.parquet`` folder of parts. Others give none.
+def with_file_layouts(locations: DataFrame, column: str, must_exist: bool) -> DataFrame:
+    """One row per Parquet file at each location: a file, or a ``*.parquet`` folder of parts.
 
-    ``data_file`` is the file's location. Files with the same ``layout`` have the same columns and types.
+    ``data_file`` is the file's location. Files with the same ``layout`` have the same columns and types. A location
+    without a file gives no row, or an error if it ``must_exist``.
     """
-    return _describe_each(locations, column, _file_layouts, "data_file string, layout string")
+    describe = partial(_file_layouts, must_exist=must_exist)
+    return _describe_each(locations, column, describe, "data_file string, layout string")

@@ -64,7 +64,7 @@ def _per_path(notices: DataFrame) -> DataFrame:
 
 def _find_files(announced: DataFrame, locate: Locate) -> DataFrame:
     located = announced.withColumns({"location": locate(F.col("file_path")), SOURCE_FILE: F.col("file_path")})
-    return with_file_layouts(located.where(F.col("location").isNotNull()), "location")
+    return with_file_layouts(located.where(F.col("location").isNotNull()), "location", must_exist=False)
 
 
 def _record_skipped(skipped: Table, announced: DataFrame, files: DataFrame, batch: Batch) -> None:

@@ -13,7 +13,7 @@ from siltworks.session import cached, without_idle_tasks
 from siltworks.tables import Batch, Table, TableSpec, Write
 from siltworks.tables.lookup import rows_with_keys
 
-FOLD_AFTER_BATCHES = 60
+FOLD_ABOVE_WRITES = 60
 
 
 class VersionLedger:
@@ -26,14 +26,11 @@ class VersionLedger:
         version: the columns that order a key's changes.
     """
 
-    def __init__(
-        self, table: Table, schema: StructType, key: str, version: Sequence[str], fold_after: int = FOLD_AFTER_BATCHES
-    ):
+    def __init__(self, table: Table, schema: StructType, key: str, version: Sequence[str]):
         self.table = table.create_if_absent(TableSpec(schema))
         self._columns = schema.names
         self._key = key
         self._version = list(version)
-        self._fold_after = fold_after
 
     def apply_newer(
         self, changes: DataFrame, batch: Batch, apply: Callable[[DataFrame], Write | None]
@@ -50,7 +47,7 @@ class VersionLedger:
         with cached(newest), cached(self._newer_than_recorded(newest)) as winners:
             applied = apply(winners)
             recorded = self.table.append(winners.select(*self._columns), batch)
-        if len(self.table.state().folders) > self._fold_after:
+        if len(set(self.table.state().folders.values())) > FOLD_ABOVE_WRITES:
             self.table.overwrite(self._newest)
         return applied or recorded
 

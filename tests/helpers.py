@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
@@ -107,6 +107,18 @@ def drain_despite_crashes(job: StreamJob, monkeypatch, crash_in_batch: int = 1)
             crashes += 1
 
 
+def overtake_next_write(table: Table, other_write: Callable[[], object]) -> Table:
+    """Let another write happen just before this handle's next write is published."""
+
+    def publish_late(*arguments, **options):
+        del table.publish
+        other_write()
+        return table.publish(*arguments, **options)
+
+    table.publish = publish_late
+    return table
+
+
 def local(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from siltworks.cli import build_parser, main
+from siltworks.jobs import named_jobs
 from siltworks.sources.feeds import KafkaTopic, KinesisStream
 from siltworks.tables import TableExists
 from siltworks.tables.catalog import Catalog
@@ -72,3 +75,15 @@ def test_a_tables_life(run, warehouse):
     assert "dt=y" in run("inspect", "t", "files") and run("history", "t").count("overwrite") == 3
     run("create", "t", *definition, "--replace")
     assert warehouse.table("t").read().isEmpty()
+
+
+def test_a_named_job_saves_its_result(spark, awkward_dir, tmp_path):
+    main(["job", "lateness_cutoff_loss", awkward_dir, "--output", str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 5
+
+
+def test_the_help_and_the_readme_name_every_job(capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "--help"])
+    listing, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_jobs() if name not in listing or f"`{name}`" not in readme] == []

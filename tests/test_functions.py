@@ -52,8 +52,9 @@ def test_calendar_parts_are_utc_also_before_1970(check):
 
 
 def test_leading_date(check):
-    rejected = dict.fromkeys(["2023-02-29", "2024-1-5", " 2024-01-05", "2024-01-051", "0000-01-01", "2024", "", None])
-    check(times.leading_date, {"2024-02-29": date(2024, 2, 29), "2024-01-05T23:00-08:00": date(2024, 1, 5), **rejected})
+    accepted = dict.fromkeys(["2024-02-29", "2024-02-29T23:00-08:00", "2024-02-291200"], date(2024, 2, 29))
+    rejected = dict.fromkeys(["2023-02-29", "2024-1-5", " 2024-01-05", "0000-01-01", "2024", "", None])
+    check(times.leading_date, {**accepted, **rejected})
 
 
 def test_iso_timestamp(check):

@@ -3,32 +3,26 @@
 from __future__ import annotations
 
 import importlib
-import pkgutil
 from collections.abc import Iterator
 
 import pytest
 
-from siltworks import plans, streaming
+from siltworks.jobs import named_jobs
 from tests.comparing import assert_matches_sql
 
 
 def jobs_with_sql() -> Iterator:
     """A job ``name`` in a module is stated by the constant ``NAME_SQL`` in the module's ``_sql`` sibling."""
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            if found.name.endswith("_sql"):
-                jobs = importlib.import_module(found.name.removesuffix("_sql"))
-                for constant, sql in vars(importlib.import_module(found.name)).items():
-                    name = constant.removesuffix("_SQL").lower()
-                    if constant.endswith("_SQL") and hasattr(jobs, name):
-                        yield pytest.param(getattr(jobs, name), sql, id=name)
+    for name, job in named_jobs().items():
+        if sql := getattr(importlib.import_module(f"{job.__module__}_sql"), f"{name.upper()}_SQL", None):
+            yield pytest.param(job, sql, id=name)
 
 
 JOBS = list(jobs_with_sql())
 
 
 def test_the_jobs_are_found():
-    assert len(JOBS) >= 67
+    assert len(JOBS) >= 68
 
 
 @pytest.mark.parametrize(("job", "sql"), JOBS)

@@ -30,7 +30,7 @@ from siltworks.tables import (
     with_retries,
 )
 from tests.comparing import bag, rows_of
-from tests.helpers import files_by_partition
+from tests.helpers import files_by_partition, overtake_next_write
 
 ROWS = [
     (1, "one", "a", "1"),
@@ -151,16 +151,8 @@ def test_random_changes_agree_with_a_list_of_rows(spark, warehouse):
 
 
 def interrupted_by(table: Table, other_write) -> Table:
-    """A handle whose next write is overtaken by another writer just before it is published."""
-    handle = Table(table.spark, table.location)
-
-    def publish_late(*arguments):
-        del handle.publish
-        other_write(table)
-        return handle.publish(*arguments)
-
-    handle.publish = publish_late
-    return handle
+    """A second handle on the table, whose next write is overtaken by ``other_write``."""
+    return overtake_next_write(Table(table.spark, table.location), partial(other_write, table))
 
 
 @pytest.mark.parametrize(

@@ -16,11 +16,30 @@ from siltworks.plans.order_history import current_lines
 from siltworks.schemas import STATEMENT_SCHEMA
 from siltworks.sources.datasets import dataset_path, read_dataset, stream_parquet
 from siltworks.sources.feeds import RecordedShards, RecordedTopic
-from siltworks.streaming import ingest, ingest_sql, quarantine, trade_views, trade_views_sql, upserts, upserts_sql
+from siltworks.streaming import (
+    ingest,
+    ingest_sql,
+    ledger,
+    quarantine,
+    trade_views,
+    trade_views_sql,
+    upserts,
+    upserts_sql,
+)
 from siltworks.streaming.job import StreamJob
 from siltworks.streaming.monitoring import account_for_messages, lag_report
+from siltworks.tables import update_where
 from tests.comparing import assert_matches_sql, bag, rows_of
-from tests.helpers import START, Landing, as_payload, drain_despite_crashes, envelope, files_by_partition, trade
+from tests.helpers import (
+    START,
+    Landing,
+    as_payload,
+    drain_despite_crashes,
+    envelope,
+    files_by_partition,
+    overtake_next_write,
+    trade,
+)
 
 
 class Instalments:
@@ -194,6 +213,26 @@ def test_an_older_change_neither_overwrites_nor_revives_a_line(warehouse, landin
     assert set(files) == {("2024", "1"), ("2023", "6")} and files["2024", "1"] == january
 
 
+def test_a_folded_ledger_still_knows_what_to_ignore_and_what_to_take_back(warehouse, landing, monkeypatch):
+    monkeypatch.setattr(ledger, "FOLD_ABOVE_WRITES", 1)
+    landing.deliver(envelope("insert", 1, 0, QUANTITY=1), envelope("insert", 2, 0, QUANTITY=2))
+    landing.deliver(envelope("update", 1, 20, QUANTITY=10), envelope("delete", 2, 20))
+    landing.deliver(envelope("update", 1, 30, QUANTITY=7, ORDER_DATE=None), envelope("update", 2, 10, QUANTITY=5))
+    job = upserts.keep_monthly_quantities(warehouse, RecordedShards(landing.path, files_per_batch=1), "totals")
+    assert rows_of(job.drain().read()) == [(None, None, 1, 7)]
+    assert warehouse.table("totals.versions").read().count() == 2
+
+
+def test_a_batch_that_loses_to_another_writer_is_tried_again(warehouse, landing):
+    landing.deliver(trade("1"))
+    job = trade_views.keep_hourly_volume(warehouse, RecordedShards(landing.path), "volume")
+    job.drain()
+    landing.deliver(trade("2"))
+    overtake_next_write(job.table, lambda: update_where(warehouse.table("volume"), {"volume": "-1"}))
+    assert rows_of(job.drain().read().select("trade_count", "volume")) == [(2, 20)]
+    assert job.table.state().version == 3
+
+
 def test_quarantined_and_routed_messages_keep_their_payloads(warehouse, landing):
     stock = {"metadata": {"schema-name": "depot", "table-name": "STOCK_LEVEL"}}
     sent = [envelope("insert", 1, 0), stock, {"metadata": {"schema-name": "depot"}}, b"\xff\x00", None]
