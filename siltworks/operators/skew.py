@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     hottest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        rows.selectExpr(f"{key_hash} AS key_hash")
         .sample(fraction, seed=0)
         .groupBy("key_hash")
         .count()
@@ -46,7 +48,20 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .orderBy(F.desc("count"))
         .take(_HOTTEST_KEYS)
     )
-    return F.xxhash64(*keys).isin([row.key_hash for row in hottest]) if hottest else None
+    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hottest)})") if hottest else None
+
+
+def _place_of_row(rows: DataFrame) -> Column:
+    """A number that differs even between identical rows, and is the same when a lost task runs again.
+
+    A random number is not. The task that holds a row is, and so is the row's position in a Parquet file.
+    """
+    try:
+        place = F.spark_partition_id() + F.zeroifnull(rows.metadataColumn("_metadata")["row_index"])
+        rows.select(place)
+    except AnalysisException:
+        place = F.spark_partition_id()
+    return place
 
 
 def join_per_key(
@@ -55,14 +70,13 @@ def join_per_key(
     """Join many rows to a table with one row per key. ``how`` is inner, left, left_semi or left_anti.
 
     If ``per_key`` is within the broadcast limit, Spark does not shuffle ``rows`` at all. Otherwise a hot
-    key's rows are salted with the number of the task that holds them, and its one partner is repeated for
-    every salt. That spreads even identical rows, and a task that runs again salts them the same way.
-    The key columns must have the same types on both sides.
+    key's rows are salted, and its one partner is repeated for every salt. The key columns must have the
+    same types on both sides.
     """
     is_hot = None if fits_broadcast(per_key) else hot_key_test(rows, keys)
     if is_hot is not None:
         salts = 4 * shuffle_width(rows.sparkSession)
-        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        rows = rows.withColumn("_salt", F.when(is_hot, (_place_of_row(rows) % salts).cast("int")).otherwise(0))
         last_salt = F.when(is_hot, salts - 1).otherwise(0)
         per_key = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         keys = [*keys, "_salt"]

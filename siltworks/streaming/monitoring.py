@@ -55,12 +55,14 @@ def batch_health(events: DataFrame, *deliveries: DataFrame) -> DataFrame:
     timeline = finished_batches(events).withColumns(
         {"finished_at": finished_at, "messages": F.lit(None).cast("bigint")}
     )
-    for delivered in deliveries:
+    for arrivals in deliveries:
         timeline = timeline.unionByName(
-            delivered.withColumnRenamed("delivered_at", "finished_at"), allowMissingColumns=True
+            arrivals.withColumnRenamed("delivered_at", "finished_at"), allowMissingColumns=True
         )
-    so_far = Window.partitionBy("job").orderBy("finished_at")
-    unread = F.sum("messages").over(so_far) - F.sum("input_rows").over(so_far)
+    job = Window.partitionBy("job")
+    so_far = job.orderBy("finished_at")
+    delivered = F.when(F.count("messages").over(job) > 0, F.zeroifnull(F.sum("messages").over(so_far)))
+    unread = delivered - F.sum("input_rows").over(so_far)
     seconds = F.col("duration_ms") / 1000
     return (
         timeline.withColumn("backlog_rows", F.coalesce("backlog_rows", unread))

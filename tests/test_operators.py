@@ -16,7 +16,7 @@ from siltworks.operators.ordered import integer_gaps, number_and_look_ahead, ord
 from siltworks.operators.skew import hot_key_test, join_per_key
 from siltworks.plans.merge_reports import replay_statements
 from siltworks.schemas import ENTRY_SCHEMA
-from siltworks.session import literal_rows
+from siltworks.session import literal_rows, materialize
 from tests.comparing import bag, rows_of
 from tests.helpers import settings
 
@@ -39,8 +39,10 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how, nulls_match):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark):
+@pytest.mark.parametrize("in_one_file", [False, True])
+def test_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark, in_one_file):
     rows = spark.range(3200, numPartitions=32).selectExpr("id div 100000 AS key")
+    rows = materialize(rows.coalesce(1)) if in_one_file else rows
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = join_per_key(rows, spark.range(5).toDF("key"), ["key"])
         rows_per_task = bag(joined.select(F.spark_partition_id()))
