@@ -29,19 +29,16 @@ def sum_over_ancestors(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     ``parent`` must be null or another row's ``node``. Where a chain runs into a cycle, all results are null.
     """
     summed = ["depth", *measures]
+    # Sums in a cycle grow without end. They are discarded, so their overflow must not fail the job.
+    additions = [f"if(above IS NULL, {name}, try_add({name}, above.{name})) AS {name}" for name in summed]
     # A row covers the stretch from its node up to ``root``; ``parent`` is the first ancestor beyond that.
-    state = nodes.select(
-        "node", "parent", F.col("node").alias("root"), F.lit(1).cast("bigint").alias("depth"), *measures
-    )
-    state, unfinished = materialize(state), None
+    state = materialize(nodes.selectExpr("node", "parent", "node AS root", "1L AS depth", *measures))
+    unfinished = None
     while unfinished != 0:
         stretches = state.select(F.col("node").alias("parent"), F.struct("parent", "root", *summed).alias("above"))
         for _ in range(_jumps_per_pass(stretches)):
             state = join_per_key(state, stretches, ["parent"], "left").selectExpr(
-                "node",
-                "above.parent AS parent",
-                "coalesce(above.root, root) AS root",
-                *(f"{name} + coalesce(above.{name}, 0) AS {name}" for name in summed),
+                "node", "above.parent AS parent", "coalesce(above.root, root) AS root", *additions
             )
         state, measured = materialize_measured(state, unfinished=F.count("parent"))
         # A pass always finishes the shortest open chain that has a root. If none finished, only cycles remain.
@@ -52,29 +49,33 @@ def sum_over_ancestors(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     return state.select("node", *(F.when(F.isnull("parent"), value).alias(name) for name, value in results.items()))
 
 
+def _pass_distances_on(state: DataFrame, stride: int) -> tuple[DataFrame, int]:
+    """Let each node jump ahead, telling the nodes that it lands on their distance. Returns the new stride too."""
+    links = state.select(F.col("node").alias("parent"), F.col("parent").alias("onward"))
+    jumps = _jumps_per_pass(links)
+    facts = ["struct(node, parent, distance)"]
+    for jump in range(1, jumps + 1):
+        state = join_per_key(state, links, ["parent"], "left")
+        state = state.withColumnsRenamed({"parent": f"landing_{jump}", "onward": "parent"})
+        facts.append(f"struct(landing_{jump} AS node, NULL AS parent, distance + {jump * stride} AS distance)")
+    combined = (
+        state.selectExpr(f"inline(array({', '.join(facts)}))")
+        .where("node IS NOT NULL AND (parent IS NOT NULL OR distance IS NOT NULL)")
+        .groupBy("node")
+        .agg(F.max("parent").alias("parent"), F.min("distance").alias("distance"))
+    )
+    return combined, stride * (jumps + 1)
+
+
 def distances_from_heads(nodes: DataFrame) -> DataFrame:
     """Every ``node`` that is reached from a node marked ``is_head``, with its ``distance`` in links.
 
     ``parent`` must be null or another row's ``node``. A walk ends at a root or where it meets itself.
     """
     # Nodes less than ``stride`` links from a head know their distance; ``parent`` is ``stride`` links away.
-    state = materialize(nodes.select("node", "parent", F.when(F.col("is_head"), 0).cast("bigint").alias("distance")))
-    stride = 1
+    state, stride = materialize(nodes.selectExpr("node", "parent", "if(is_head, 0L, NULL) AS distance")), 1
     while True:
-        links = state.select(F.col("node").alias("parent"), F.col("parent").alias("onward"))
-        visits = []
-        for jump in range(1, _jumps_per_pass(links) + 1):
-            state = join_per_key(state, links, ["parent"], "left")
-            state = state.withColumnsRenamed({"parent": f"visit_{jump}", "onward": "parent"})
-            visits.append(f"visit_{jump}, NULL, distance + {jump * stride}")
-        stride *= len(visits) + 1
-        stacked = f"stack({len(visits) + 1}, node, parent, distance, {', '.join(visits)}) AS (node, parent, distance)"
-        state, measured = materialize_measured(
-            state.selectExpr(stacked)
-            .where("node IS NOT NULL AND (parent IS NOT NULL OR distance IS NOT NULL)")
-            .groupBy("node")
-            .agg(F.max("parent").alias("parent"), F.min("distance").alias("distance")),
-            still_walking=F.count_if(F.col("distance") == stride - 1),
-        )
+        state, stride = _pass_distances_on(state, stride)
+        state, measured = materialize_measured(state, still_walking=F.count_if(F.col("distance") == stride - 1))
         if not measured["still_walking"]:
-            return state.where(F.col("distance").isNotNull()).select("node", "distance")
+            return state.where("distance IS NOT NULL").select("node", "distance")

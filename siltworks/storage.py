@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 import uuid
 from functools import partial
 from pathlib import Path
@@ -15,6 +16,8 @@ from pathlib import Path
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_RENAME_LOCK = threading.Lock()
+
 
 def escape_glob(path: str) -> str:
     """Protect a literal path from the pattern expansion that Spark applies to input paths."""
@@ -62,8 +65,8 @@ class Folder:
     def create_text(self, name: str, text: str) -> bool:
         """Create a file that appears whole or not at all. Returns False if the name is taken.
 
-        Of several processes racing for one name exactly one wins, provided that the file system has hard
-        links (local disks, NFS) or an atomic rename that refuses to overwrite (HDFS, ABFS).
+        Of several threads racing for one name exactly one wins. The same holds for processes if the file system
+        has hard links (local disks, NFS) or an atomic rename that refuses to overwrite (HDFS, ABFS).
         """
         parent, _, leaf = name.rpartition("/")
         draft = f"{parent}/.{leaf}.{uuid.uuid4().hex}.draft".lstrip("/")
@@ -73,7 +76,10 @@ class Folder:
     def _create_by_link(self, draft: str, name: str, content: bytes) -> bool:
         root = Path(self.uri.removeprefix("file:"))
         (root / draft).parent.mkdir(parents=True, exist_ok=True)
-        (root / draft).write_bytes(content)
+        with open(root / draft, "xb") as file:
+            file.write(content)
+            file.flush()
+            os.fsync(file.fileno())
         try:
             os.link(root / draft, root / name)
             return True
@@ -90,8 +96,9 @@ class Folder:
             stream.close()
         failure = None
         try:
-            if not self.exists(name) and self._fs.rename(self._path(draft), self._path(name)):
-                return True
+            with _RENAME_LOCK:
+                if not self.exists(name) and self._fs.rename(self._path(draft), self._path(name)):
+                    return True
         except Py4JJavaError as error:
             failure = error
         lost_the_race = self._fs.delete(self._path(draft), False) and self.exists(name)

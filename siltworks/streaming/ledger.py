@@ -6,31 +6,40 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from siltworks.operators.skew import latest_per_key
 from siltworks.session import cached, without_idle_tasks
-from siltworks.tables import Batch, Table, TableSpec, Write
+from siltworks.tables import Batch, TableSpec, Warehouse, Write
 from siltworks.tables.lookup import rows_with_keys
 
 FOLD_ABOVE_WRITES = 60
 
 
 class VersionLedger:
-    """A table with the version last applied to each key, deleted keys included.
+    """The table ``<table_name>.versions``, with the version last applied to each key, deleted keys included.
 
     Versions are appended batch by batch and now and then folded into one row per key.
 
     Args:
-        schema: the key, the version columns, and any others to be remembered with a version.
+        changes: the stream of changes, which gives the columns their types.
         version: the columns that order a key's changes.
+        remembered: other columns to be kept with a version.
     """
 
-    def __init__(self, table: Table, schema: StructType, key: str, version: Sequence[str]):
-        self.table = table.create_if_absent(TableSpec(schema))
-        self._columns = schema.names
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table_name: str,
+        changes: DataFrame,
+        key: str,
+        version: Sequence[str],
+        remembered: Sequence[str] = (),
+    ):
         self._key = key
-        self._version = list(version)
+        self._version = version
+        self._columns = [key, *version, *remembered]
+        spec = TableSpec(changes.select(*self._columns).schema)
+        self.table = warehouse.table(f"{table_name}.versions").create_if_absent(spec)
 
     def apply_newer(
         self, changes: DataFrame, batch: Batch, apply: Callable[[DataFrame], Write | None]

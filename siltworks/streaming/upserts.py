@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import year_and_month
@@ -18,11 +20,7 @@ from siltworks.streaming.ledger import VersionLedger
 from siltworks.tables import Batch, TableSpec, Warehouse, Write, merge_into
 
 _CHANGE_ORDER = ("changed_at", "sequence_number")
-
-
-def _ledger(warehouse: Warehouse, table_name: str, versions: DataFrame, version: tuple[str, ...]) -> VersionLedger:
-    """The ledger beside a table, for a stream whose first column is the key."""
-    return VersionLedger(warehouse.table(f"{table_name}.versions"), versions.schema, versions.columns[0], version)
+_COUNTED_FIELDS = ("operation", "order_date", "quantity")
 
 
 def apply_changes(warehouse: Warehouse, feed: Feed, table_name: str, full_load: DataFrame | None = None) -> StreamJob:
@@ -35,7 +33,7 @@ def apply_changes(warehouse: Warehouse, feed: Feed, table_name: str, full_load:
     spec = TableSpec(f"{ORDER_LINE_SCHEMA}, year string, month string", ORDER_PARTITIONS)
     table = site.table.create_if_absent(spec, None if full_load is None else with_order_partitions(full_load))
     changes = order_line_changes(site.read(feed)).select(*ORDER_LINE_COLUMNS, "operation", *_CHANGE_ORDER)
-    ledger = _ledger(warehouse, table_name, changes.select("line_id", *_CHANGE_ORDER), _CHANGE_ORDER)
+    ledger = VersionLedger(warehouse, table_name, changes, "line_id", _CHANGE_ORDER)
     rule = MergeRule(["line_id"], delete_when=F.col("operation") == "delete")
 
     def store(rows: DataFrame, batch: Batch) -> Write | None:
@@ -49,7 +47,7 @@ def merge_statements(warehouse: Warehouse, statements: DataFrame, table_name: st
     site = JobSite(warehouse, table_name, "merge-statements")
     merges = statements.where((F.col("kind") == "merge") & F.col("id").isNotNull())
     merges = merges.select("statement_id", *site.table.spec.columns)
-    ledger = _ledger(warehouse, table_name, merges.select("id", "statement_id"), ("statement_id",))
+    ledger = VersionLedger(warehouse, table_name, merges, "id", ["statement_id"])
 
     def store(rows: DataFrame, batch: Batch) -> Write | None:
         return ledger.apply_newer(rows, batch, lambda new: merge_into(site.table, new, MergeRule(["id"]), batch))
@@ -57,38 +55,36 @@ def merge_statements(warehouse: Warehouse, statements: DataFrame, table_name: st
     return StreamJob(site, merges, store)
 
 
-def _monthly_movements(changes: DataFrame) -> DataFrame:
-    """What changes add to their lines' months, and take back from the months where those were counted before."""
+def _counted(line: Column, sign: int) -> Column:
+    """What a version of a line contributes to its month, with a sign; null for a delete or no version."""
+    months = (value.alias(name) for name, value in year_and_month(line["order_date"]).items())
+    quantity = F.zeroifnull(line["quantity"]).cast("bigint") * sign
+    contribution = F.struct(*months, F.lit(sign).alias("line_count"), quantity.alias("quantity_sum"))
+    return F.when(line["operation"] != "delete", contribution)
 
-    def movement(line, sign: int):
-        months = (value.alias(name) for name, value in year_and_month(line["order_date"]).items())
-        quantity = F.zeroifnull(line["quantity"]).cast("bigint") * sign
-        counted = F.struct(*months, F.lit(sign).alias("line_count"), quantity.alias("quantity_sum"))
-        return F.when(line["operation"] != "delete", counted)
 
-    now = F.struct("operation", "order_date", "quantity")
-    return changes.select(F.inline(F.array_compact(F.array(movement(now, 1), movement(F.col("previous"), -1)))))
+def _adjusted_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add each change to its line's month, and take back what the line's previous version had added."""
+    movements = F.array(_counted(F.struct(*_COUNTED_FIELDS), 1), _counted(F.col("previous"), -1))
+    return (
+        totals.unionByName(changes.select(F.inline(F.array_compact(movements))))
+        .groupBy(*ORDER_PARTITIONS)
+        .agg(F.sum("line_count").alias("line_count"), F.sum("quantity_sum").alias("quantity_sum"))
+        .where("line_count > 0")
+    )
 
 
 def keep_monthly_quantities(warehouse: Warehouse, feed: Feed, table_name: str) -> StreamJob:
     """Keep the line count and quantity of each order month right under a sharded stream of enveloped changes."""
     site = JobSite(warehouse, table_name, "monthly-quantity", feed)
     table = site.table.create_if_absent(TableSpec("year string, month string, line_count bigint, quantity_sum bigint"))
-    fields = ["line_id", "order_date", "quantity"]
-    changes = order_line_changes(site.read(feed), fields).select(*fields, "operation", *_CHANGE_ORDER)
-    ledger = _ledger(warehouse, table_name, changes, _CHANGE_ORDER)
+    changes = order_line_changes(site.read(feed), _COUNTED_FIELDS).select("line_id", *_COUNTED_FIELDS, *_CHANGE_ORDER)
+    ledger = VersionLedger(warehouse, table_name, changes, "line_id", _CHANGE_ORDER, remembered=_COUNTED_FIELDS)
 
     def store(rows: DataFrame, batch: Batch) -> Write | None:
-        def adjust_totals(newer: DataFrame) -> Write | None:
-            return table.overwrite(
-                lambda totals: totals.unionByName(_monthly_movements(newer))
-                .groupBy(*ORDER_PARTITIONS)
-                .agg(F.sum("line_count").alias("line_count"), F.sum("quantity_sum").alias("quantity_sum"))
-                .where("line_count > 0"),
-                batch,
-            )
-
-        return ledger.apply_newer(rows, batch, adjust_totals)
+        return ledger.apply_newer(
+            rows, batch, lambda new: table.overwrite(partial(_adjusted_totals, changes=new), batch)
+        )
 
     return StreamJob(site, changes, store)
 
