@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 BOUND_LENGTH = 16
 
-_LAST_CHARACTER = "\U0010ffff"
+_ENDING_WITHOUT_SUCCESSOR = r"\x{10FFFF}+\z"
 _BEFORE_SURROGATES = 0xD7FF
 _AFTER_SURROGATES = 0xE000
 _BYTE_ORDER_MARK = "0000FEFF"
@@ -28,7 +28,7 @@ def short_upper_bound(greatest: Column, length: int = BOUND_LENGTH) -> Column:
 
     A longer text is cut, and the last character that has a successor is replaced by it.
     """
-    stem = F.rtrim(F.substring(greatest, 1, length), F.lit(_LAST_CHARACTER))
+    stem = F.regexp_replace(F.substring(greatest, 1, length), _ENDING_WITHOUT_SUCCESSOR, "")
     last = F.ascii(F.substring(stem, -1, 1))
     successor = F.when(last == _BEFORE_SURROGATES, _AFTER_SURROGATES).otherwise(last + 1)
     raised = F.concat(F.left(stem, F.length(stem) - 1), _character(successor))

@@ -1,8 +1,8 @@
 """Exact arithmetic on ``decimal(38,10)`` amounts.
 
 Spark keeps a result within 38 digits by giving up decimals: the plain product of such an amount has only six.
-Ordinary amounts are therefore narrowed until the result fits. The rare amount too large for that is split
-into its whole and fractional parts, which are worked on separately.
+Ordinary amounts are therefore narrowed until the result fits. The rare amount too large for that is worked on
+as a whole number of *units*, the value of the tenth decimal.
 """
 
 from __future__ import annotations
@@ -16,26 +16,27 @@ _ORDINARY = "decimal(27,10)"
 _WHOLE = "decimal(38,0)"
 
 
-def _whole(amount: Column) -> Column:
-    return (amount - amount % 1).cast(_WHOLE)
-
-
-def _from_parts(whole: Column, rest: Column) -> Column:
-    """``whole + rest``, taken half away from zero to ten decimals, as text that casts to an amount."""
-    carried = F.try_add(whole, F.floor(rest))
-    fraction = rest - F.floor(rest)
-    borrow = (carried < 0).cast("int")
-    last_digits = F.round((fraction - borrow).cast("decimal(14,13)") * 10**10).cast(_WHOLE)
-    units = F.try_add(F.try_multiply(carried + borrow, F.lit(10**10)), last_digits)
-    return F.concat(units.cast("string"), F.lit("E-10"))
+def _from_units(units: Column) -> Column:
+    """Units as an amount; null if it does not fit. Dividing would lose decimals, but text keeps them."""
+    return F.concat(units.cast("string"), F.lit("E-10")).try_cast(AMOUNT_TYPE)
 
 
 def times_quantity(amount: Column, quantity: Column) -> Column:
     """``amount * quantity`` with all ten decimals. Fails if the product does not fit an amount."""
     ordinary = (amount.try_cast(_ORDINARY) * quantity).cast(AMOUNT_TYPE)
-    huge = _from_parts(_whole(amount) * quantity, (amount % 1) * quantity).try_cast(AMOUNT_TYPE)
+    units = F.replace(amount.cast("string"), F.lit(".")).cast(_WHOLE)
+    huge = _from_units(F.try_multiply(units, quantity))
     overflow = F.raise_error(F.lit(f"an amount times its quantity does not fit {AMOUNT_TYPE}"))
-    return F.when(amount.isNotNull() & quantity.isNotNull(), F.coalesce(ordinary, huge, overflow))
+    return F.when(F.isnotnull(amount) & F.isnotnull(quantity), F.coalesce(ordinary, huge, overflow))
+
+
+def _nearest_units(whole: Column, rest: Column) -> Column:
+    """The sum of a huge whole number and a small rest in units, with halves taken away from zero."""
+    carried = F.try_add(whole, F.floor(rest))
+    # Both parts must have the sign of the sum, or a half would go the wrong way.
+    borrow = (carried < 0).cast("int")
+    fraction = (rest - F.floor(rest) - borrow).cast("decimal(14,13)")
+    return F.try_add(F.try_multiply(carried + borrow, F.lit(10**10)), F.round(fraction * 10**10).cast(_WHOLE))
 
 
 def add_percent(amount: Column, base: Column, percent: int) -> Column:
@@ -48,5 +49,5 @@ def add_percent(amount: Column, base: Column, percent: int) -> Column:
     share = F.lit(f"{percent}E-2").cast("decimal(3,2)")
     ordinary = F.round(amount.try_cast(_ORDINARY) + base.try_cast(_ORDINARY) * share, 10).cast(AMOUNT_TYPE)
     hundreds = (base - base % 100).cast("decimal(28,0)")
-    huge = _from_parts(_whole(amount) + (hundreds * share).cast(_WHOLE), amount % 1 + (base % 100) * share)
-    return F.coalesce(ordinary, huge.try_cast(AMOUNT_TYPE))
+    whole = (amount - amount % 1).cast(_WHOLE) + (hundreds * share).cast(_WHOLE)
+    return F.coalesce(ordinary, _from_units(_nearest_units(whole, amount % 1 + (base % 100) * share)))

@@ -14,7 +14,7 @@ from siltworks.session import fits_broadcast
 
 def holds(condition: Column) -> Column:
     """True only where the condition is true: SQL treats a null condition as not met."""
-    return condition.eqNullSafe(True)
+    return F.equal_null(condition, F.lit(True))
 
 
 def updated_rows(rows: DataFrame, assignments: Mapping[str, Column], condition: Column) -> DataFrame:

@@ -25,7 +25,7 @@ FILES_PER_SCAN = 20_000
 
 def file_id(path: Column) -> Column:
     """A file's location without its scheme, so that ``file:/a`` and ``file:///a`` compare equal."""
-    return F.ltrim(F.substr(path, F.instr(path, ":") + 1), F.lit("/"))
+    return F.btrim(F.substr(path, F.instr(path, ":") + 1), F.lit("/"))
 
 
 def list_parquet_files(spark: SparkSession, folder: str) -> DataFrame:
