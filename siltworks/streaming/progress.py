@@ -25,9 +25,9 @@ _INPUT_PREFIX = "input:"
 _OUTPUT = "output"
 
 
-def observe_input(messages: DataFrame, feed_label: str) -> DataFrame:
+def observe_input(messages: DataFrame, feed_label: str, arrival: str = "arrived_at") -> DataFrame:
     """Report each batch's messages, and the arrival time of the newest, in the progress events."""
-    newest = F.unix_micros(F.max("arrived_at"))
+    newest = F.unix_micros(F.max(arrival))
     return messages.observe(_INPUT_PREFIX + feed_label, F.count(F.lit(1)).alias("rows"), newest.alias("newest"))
 
 
@@ -85,7 +85,7 @@ class ProgressLog(StreamingQueryListener):
             "progress",
             progress.timestamp,
             batch_id=progress.batchId,
-            input_rows=sum(seen["rows"] for seen in feeds) if feeds else progress.numInputRows,
+            input_rows=sum(seen["rows"] for seen in feeds),
             output_rows=output["rows"] if output else 0,
             duration_ms=progress.batchDuration,
             allowed_ms=self._allowed_ms,

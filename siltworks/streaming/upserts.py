@@ -17,6 +17,7 @@ from siltworks.sources.datasets import dataset_path, read_dataset, stream_parque
 from siltworks.sources.feeds import Feed, RecordedShards
 from siltworks.streaming.job import JobSite, StreamJob
 from siltworks.streaming.ledger import VersionLedger
+from siltworks.streaming.progress import observe_input
 from siltworks.tables import Batch, TableSpec, Warehouse, Write, merge_into
 
 _CHANGE_ORDER = ("changed_at", "sequence_number")
@@ -45,8 +46,11 @@ def apply_changes(warehouse: Warehouse, feed: Feed, table_name: str, full_load:
 def merge_statements(warehouse: Warehouse, statements: DataFrame, table_name: str) -> StreamJob:
     """Upsert a stream of merge statements into an existing table by id, the greatest ``statement_id`` winning."""
     site = JobSite(warehouse, table_name, "merge-statements")
-    merges = statements.where((F.col("kind") == "merge") & F.col("id").isNotNull())
-    merges = merges.select("statement_id", *site.table.spec.columns)
+    merges = (
+        observe_input(statements, "statements", arrival="issued_at")
+        .where("kind = 'merge' AND id IS NOT NULL")
+        .select("statement_id", *site.table.spec.columns)
+    )
     ledger = VersionLedger(warehouse, table_name, merges, "id", ["statement_id"])
 
     def store(rows: DataFrame, batch: Batch) -> Write | None:

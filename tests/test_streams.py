@@ -14,6 +14,7 @@ import pytest
 from siltworks.plans.entry_tables import load_entries
 from siltworks.plans.order_history import current_lines
 from siltworks.schemas import STATEMENT_SCHEMA
+from siltworks.sources import datasets
 from siltworks.sources.datasets import dataset_path, read_dataset, stream_parquet
 from siltworks.sources.feeds import RecordedShards, RecordedTopic
 from siltworks.streaming import (
@@ -167,6 +168,19 @@ def test_a_batch_that_runs_again_is_counted_once(warehouse, landing, monkeypatch
     assert job.events().where("error LIKE '%crash%'").count() == 1
 
 
+def test_counts_are_right_when_a_spread_batch_is_all_skipped_or_all_dropped(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "_BYTES_WORTH_A_TASK", 1)
+    topic = Landing(tmp_path / "topic", topic=True)
+    topic.deliver(trade("before the start"), trade("also before"))
+    job = ingest.load_trades(warehouse, RecordedTopic(topic.path, "latest"), "trades")
+    job.drain()
+    topic.deliver("heartbeat", None, "heartbeat")
+    assert job.drain().read().isEmpty()
+    assert sorted(
+        rows_of(lag_report(job).select("input_rows", "stored_rows", "backlog_rows"))
+    ) == [(0, 0, 0), (3, 0, 0)]
+
+
 def test_the_lag_report_shows_backlog_and_overruns(warehouse, landing, caplog):
     landing.deliver(trade("before the start"))
     job = ingest.load_trades(warehouse, RecordedShards(landing.path, "LATEST", files_per_batch=1), "trades")
