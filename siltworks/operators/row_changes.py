@@ -77,7 +77,8 @@ def unmatched_source_rows(target: DataFrame, source: DataFrame, rule: MergeRule)
     """The source rows that a merge inserts, with the target's columns."""
     candidates = insertable_rows(source, rule, target.columns)
     known, asked = target.select(*rule.keys), candidates.select(*rule.keys)
-    if not fits_broadcast(known) and fits_broadcast(asked):
-        # A small batch against large partitions: drop the keys that it does not ask about before shuffling any.
-        known = join_per_key(known, asked, rule.keys, "left_semi", rule.nulls_match)
-    return join_per_key(candidates, known.distinct(), rule.keys, "left_anti", rule.nulls_match)
+    few = fits_broadcast(asked)
+    if few:
+        # The keys that the source asks about are no more than the source, however large the target is.
+        known = join_per_key(known, asked, rule.keys, "left_semi", rule.nulls_match, is_small=True)
+    return join_per_key(candidates, known.distinct(), rule.keys, "left_anti", rule.nulls_match, is_small=few)

@@ -15,6 +15,7 @@ HOT_KEY_ROWS_SETTING = "spark.siltworks.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SIGHTINGS_OF_A_HOT_KEY = 200
 _HOTTEST_KEYS = 4096
+_SALTS_PER_TASK = 4
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,8 +35,6 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     never which: a key that is missed takes the ordinary path, and beyond the hottest few thousand no key
     can hold a noticeable share of the rows.
     """
-    if fits_broadcast(rows):
-        return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
@@ -64,25 +63,36 @@ def _place_of_row(rows: DataFrame) -> Column:
     return place
 
 
+def _salted(rows: DataFrame, per_key: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Give a hot key's rows many different salts, and repeat its one partner for each of them."""
+    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    salt = F.when(is_hot, (_place_of_row(rows) % salts).cast("int")).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return rows.withColumn("_salt", salt), per_key.withColumn("_salt", every_salt)
+
+
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Join many rows to a table with one row per key. ``how`` is inner, left, left_semi or left_anti.
 
-    If ``per_key`` is within the broadcast limit, Spark does not shuffle ``rows`` at all. Otherwise a hot
-    key's rows are salted, and its one partner is repeated for every salt. The key columns must have the
-    same types on both sides.
+    ``per_key`` is broadcast if it ``is_small``, which by default means within the session's broadcast limit. Otherwise
+    both sides are shuffled, with hot keys salted. ``rows`` is never broadcast: repeated rows compress so well that
+    its size on disk proves nothing. The key columns must have the same types on both sides.
     """
-    is_hot = None if fits_broadcast(per_key) else hot_key_test(rows, keys)
-    if is_hot is not None:
-        salts = 4 * shuffle_width(rows.sparkSession)
-        rows = rows.withColumn("_salt", F.when(is_hot, (_place_of_row(rows) % salts).cast("int")).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        per_key = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        keys = [*keys, "_salt"]
+    if fits_broadcast(per_key) if is_small is None else is_small:
+        strategy = "broadcast"
+    else:
+        strategy = "merge"
+        if (is_hot := hot_key_test(rows, keys)) is not None:
+            rows, per_key = _salted(rows, per_key, is_hot)
+            keys = [*keys, "_salt"]
     theirs = {key: f"_their_{key}" for key in keys}
-    condition = [
-        F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
-        for key, other in theirs.items()
-    ]
-    return rows.join(per_key.withColumnsRenamed(theirs), condition, how).drop("_salt", *theirs.values())
+    condition = " AND ".join(f"`{key}` {'<=>' if nulls_match else '='} `{other}`" for key, other in theirs.items())
+    joined = rows.join(per_key.withColumnsRenamed(theirs).hint(strategy), F.expr(condition), how)
+    return joined.drop("_salt", *theirs.values())

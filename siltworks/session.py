@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from siltworks.storage import escape_glob
 
 _LEAST_BYTES_PER_TASK = 512 << 10
+_TUNING_LOCKS: WeakKeyDictionary[SparkSession, dict[str, threading.Lock]] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "siltworks", settings: dict[str, str] | None = None) -> SparkSession:
@@ -76,15 +79,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark lists many paths in a few tasks per core instead of one task per path."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))
-    try:
+def tuned(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Change a performance setting for the length of a block.
+
+    Settings belong to the whole session. While one thread has changed a setting, others leave it as it is, so
+    that the session's own value is always what gets restored.
+    """
+    lock = _TUNING_LOCKS.setdefault(spark, {}).setdefault(setting, threading.Lock())
+    if not lock.acquire(blocking=False):
         yield
-    finally:
-        spark.conf.set(setting, before)
+        return
+    with ExitStack() as undo:
+        undo.callback(lock.release)
+        undo.callback(spark.conf.set, setting, spark.conf.get(setting))
+        spark.conf.set(setting, value)
+        yield
+
+
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark lists many paths in a few tasks per core instead of one task per path."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return tuned(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

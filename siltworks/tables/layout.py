@@ -21,7 +21,7 @@ GROUP_COLUMN = "_group"
 FOLDER_COLUMN = "_folder"
 HIDDEN_LEVELS = (WRITE_COLUMN, GROUP_COLUMN)
 
-TASKS_PER_GROUP = 32
+TASKS_PER_GROUP = 16
 
 # Spark names the folder of a null value like this, and skips folders that end like this when it lists them.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from siltworks.errors import SchemaMismatch, TableExists, TableNotFound, WriteConflict
-from siltworks.session import input_bytes, listing_in_few_tasks, literal_rows, without_idle_tasks
+from siltworks.session import listing_in_few_tasks, literal_rows
 from siltworks.storage import Folder, escape_glob
 from siltworks.tables import layout
 from siltworks.tables.journal import Batch, Journal, TableState, Write
 from siltworks.tables.spec import TableSpec
+from siltworks.tables.writing import placed_in_tasks, storable_rows
 
 _GUESSED_BYTES_PER_VALUE = 16
 _FOLDERS_LISTED_DIRECTLY = 32
-_SMALL_WRITE_BYTES = 8 << 20
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_METADATA = "file_path string, file_size bigint"
 
@@ -162,7 +162,7 @@ class Table:
         state = self.state()
         partition_by = state.spec.partition_by
         tasks = self.spark.sparkContext.defaultParallelism if partition_by else 1
-        rows = _storable_rows(rows, state.spec).repartition(tasks, *partition_by)
+        rows = storable_rows(rows, state.spec).repartition(tasks, *partition_by)
         return self.publish(state, self.stage(rows, state, arranged=True, roll_files=False).as_write("append"))
 
     def insert(self, rows: DataFrame) -> Write:
@@ -194,20 +194,18 @@ class Table:
         one reaches about the table's target size.
         """
         spec = state.spec
-        rows = _storable_rows(rows, spec)
-        if not arranged:
-            rows = _gather_partitions(rows, spec.partition_by)
+        rows = storable_rows(rows, spec)
         bytes_per_row = state.bytes_per_row or _GUESSED_BYTES_PER_VALUE * len(spec.columns)
         rows_per_file = max(1, int(spec.target_file_bytes / bytes_per_row))
-        folder, written = layout.new_write_folder(), Observation()
-        levels = (layout.GROUP_COLUMN, *spec.partition_by)
-        (
-            rows.observe(written, F.count(F.lit(1)).alias("rows"))
-            .withColumn(layout.GROUP_COLUMN, layout.task_group())
-            .write.option("maxRecordsPerFile", rows_per_file if roll_files else 0)
-            .partitionBy(*levels)
-            .parquet(self.data_path(folder))
-        )
+        folder, levels, written = layout.new_write_folder(), (layout.GROUP_COLUMN, *spec.partition_by), Observation()
+        with placed_in_tasks(rows, spec, arranged) as placed:
+            (
+                placed.observe(written, F.count(F.lit(1)).alias("rows"))
+                .withColumn(layout.GROUP_COLUMN, layout.task_group())
+                .write.option("maxRecordsPerFile", rows_per_file if roll_files else 0)
+                .partitionBy(*levels)
+                .parquet(self.data_path(folder))
+            )
         made = self._folder.glob("/".join(["data", folder, *(f"{name}=*" for name in levels)]))
         if not made:
             return Staged()
@@ -249,18 +247,3 @@ class Table:
             app_id=self.spark.sparkContext.applicationId,
         )
         return numbered if self.journal.add(previous, numbered) else None
-
-
-def _storable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    text_partitions = [name for name in spec.partition_by if spec.schema[name].dataType == StringType()]
-    return spec.match_by_name(rows).withColumns({name: layout.storable_text(name) for name in text_partitions})
-
-
-def _gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that a small partition becomes one file and a hot one is split among many tasks."""
-    if not partition_by:
-        return without_idle_tasks(rows)
-    if input_bytes(rows) <= _SMALL_WRITE_BYTES:
-        # Opening files costs more than filling them here, and rebalancing would leave that to one task.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    return rows.hint("rebalance", *partition_by)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from siltworks.operators.change_records import order_line_changes
+from siltworks.operators.row_changes import MergeRule, merged_target_rows, unmatched_source_rows
+from siltworks.operators.skew import join_per_key
 from siltworks.operators.trades import faulty_trade_messages
 from siltworks.plans import commit_reports, entry_tables, feed_audits, lateness, order_history, order_sales
 from siltworks.sources.datasets import read_dataset, read_messages
@@ -48,6 +51,18 @@ def test_the_last_row_of_a_key_is_chosen_before_the_shuffle_too(spark, awkward_d
     assert "Window" not in plan and "unit_price" not in plan
 
 
+def test_only_the_side_with_one_row_per_key_is_ever_broadcast(spark):
+    few, many = spark.range(10), spark.range(10**9)
+    assert "BuildRight" in physical_plan(join_per_key(spark.range(3), few, ["id"]))
+    assert "Broadcast" not in physical_plan(join_per_key(few, many, ["id"]))
+
+
+def test_a_small_source_is_merged_without_shuffling_the_target(spark):
+    target, source = (spark.range(size).withColumn("name", F.lit("x")) for size in (10**9, 10))
+    assert "hashpartitioning" not in physical_plan(merged_target_rows(target, source, MergeRule(["id"])))
+    assert "SortMergeJoin" not in physical_plan(unmatched_source_rows(target, source, MergeRule(["id"])))
+
+
 def test_the_top_products_are_limited_before_the_shuffle(spark, awkward_dir):
     assert re.search(
         r"WindowGroupLimit .*Partial", physical_plan(order_sales.top_products_by_month(spark, awkward_dir))

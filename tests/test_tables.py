@@ -23,6 +23,7 @@ from siltworks.tables import (
     Warehouse,
     Write,
     delete_where,
+    writing,
 )
 from siltworks.tables.journal import SUMMARY_INTERVAL, Journal
 from tests.comparing import bag, rows_of
@@ -160,6 +161,19 @@ def test_the_size_target_binds_a_writer_that_knows_only_the_location(spark, tmp_
     assert 80_000 < max(path.stat().st_size for path in files_by_partition(second)[()] - earlier) < 120_000
 
 
+def test_a_hot_partition_is_written_by_many_tasks_and_rewritten_only_in_part(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(writing, "_SMALL_WRITE_BYTES", 0)
+    task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    sessions_own = spark.conf.get(task_size)
+    rows = spark.range(40_000, numPartitions=40).selectExpr("id", "sha(string(id)) AS noise", "id >= 10 AS hot")
+    table = warehouse.table("skewed").create(TableSpec(rows.schema, ["hot"], target_file_bytes=60_000), rows)
+    before = files_by_partition(table)
+    assert len(before["false",]) == 1 and spark.conf.get(task_size) == sessions_own
+    write = delete_where(table, "id = 20000")
+    assert 0 < write.written_rows < 20_000 and before["true",] & files_by_partition(table)["true",]
+    assert table.read().count() == 39_999
+
+
 def test_another_engine_can_read_the_data_folders(table):
     table.insert_values([*ROWS, (3, "gone", "19-Apr-2022", "09")])
     delete_where(table, "id = 3")
