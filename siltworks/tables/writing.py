@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from siltworks.session import input_bytes, tuned, without_idle_tasks
@@ -34,7 +35,14 @@ def _gathered_by_partition(rows: DataFrame, partition_by: Sequence[str], size: i
     if size <= _SMALL_WRITE_BYTES:
         # Opening files costs more than filling them here, and rebalancing would leave that to one task.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    return rows.hint("rebalance", *partition_by)
+    # Spark splits a partition by its compressed bytes, and copies of one row compress to almost nothing. Four bytes of
+    # noise give every row some weight. The filter passes all rows; it keeps the noise from being optimized away.
+    return (
+        rows.withColumn("_noise", F.hash(F.monotonically_increasing_id()))
+        .hint("rebalance", *partition_by)
+        .where("spark_partition_id() >= 0 OR _noise = 0")
+        .drop("_noise")
+    )
 
 
 @contextmanager

@@ -174,6 +174,15 @@ def test_a_hot_partition_is_written_by_many_tasks_and_rewritten_only_in_part(spa
     assert table.read().count() == 39_999
 
 
+def test_copies_of_one_row_are_written_by_many_tasks(spark):
+    copies = spark.range(2_000_000, numPartitions=40).selectExpr(
+        "id div 2000000 AS id", "'a' AS name", "id < 0 AS flag"
+    )
+    with writing.placed_in_tasks(copies, TableSpec(copies.schema, ["flag"], 1 << 20), arranged=False) as placed:
+        tasks = placed.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(task["count"] for task in tasks) == 2_000_000 and max(task["count"] for task in tasks) <= 300_000
+
+
 def test_another_engine_can_read_the_data_folders(table):
     table.insert_values([*ROWS, (3, "gone", "19-Apr-2022", "09")])
     delete_where(table, "id = 3")
