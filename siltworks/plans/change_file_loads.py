@@ -71,6 +71,5 @@ def backfill_change_files(table: Table, folder: str, preview: bool = False) -> W
     """Append every Parquet file below a folder, each by its own schema. The table is created if absent."""
     table.create_if_absent(change_table_spec())
     files = with_file_layouts(list_parquet_files(table.spark, folder), "path", must_exist=True)
-    return append_change_files(
-        table, files.withColumns({SOURCE_FILE: F.col("path"), "copies": F.lit(1)}), None, preview
-    )
+    files = files.withColumns({SOURCE_FILE: F.col("path"), "copies": F.lit(1)})
+    return append_change_files(table, files, preview=preview)

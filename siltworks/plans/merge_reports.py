@@ -109,6 +109,7 @@ def replay_statements(entries: DataFrame, statements: DataFrame) -> DataFrame:
 
     alive = join_per_key(candidates, history, ["id"], "left").where(~comes_later("deleted_at"))
     by_merge = holds(kind == "merge") & F.col("id").isNotNull()
+    # Inside a struct a null sorts first, as the rows that were there from the start must.
     created_by_merge = (
         alive.where(F.col("merged").isNotNull())
         .groupBy("id")

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 Locate = Callable[[Column], Column]
 
 _LEDGER_SCHEMA = "file_path string, pointer_count bigint, first_announced_at timestamp"
-_SKIPPED_SCHEMA = f"{_LEDGER_SCHEMA}, reason string"
+_SKIPPED_SCHEMA = f"{_LEDGER_SCHEMA}, reason string, batch string"
 
 
 def as_named(path: Column) -> Column:
@@ -67,12 +67,21 @@ def _find_files(announced: DataFrame, locate: Locate) -> DataFrame:
     return with_file_layouts(located.where(F.col("location").isNotNull()), "location", must_exist=False)
 
 
-def _record_skipped(skipped: Table, announced: DataFrame, files: DataFrame, batch: Batch) -> None:
+def _files_to_load(skipped: Table, announced: DataFrame, found: DataFrame, batch: Batch) -> DataFrame:
+    """Record the notices for which no file was found, and return the files of the others.
+
+    The first attempt at a batch decides. A file that lands before the batch runs again stays skipped in it.
+    """
+    label = f"{batch.writer}/{batch.number}"
     reason = F.when(F.col("file_path").isNull(), "no_path").otherwise("missing_file")
-    not_found = announced.join(files.select(SOURCE_FILE), F.col("file_path") == F.col(SOURCE_FILE), "left_anti")
-    write = skipped.append(not_found.withColumn("reason", reason), batch)
-    if write and write.written_rows:
+    not_found = announced.join(found.select(SOURCE_FILE), F.col("file_path") == F.col(SOURCE_FILE), "left_anti")
+    write = skipped.append(not_found.withColumns({"reason": reason, "batch": F.lit(label)}), batch)
+    if write and not write.added:
+        return found
+    if write:
         log.warning("batch %d has notices without a file; they are counted in %s", batch.number, skipped.location)
+    recorded = skipped.scan(skipped.state(), write.added if write else None).where(F.col("batch") == label)
+    return found.join(recorded.select("file_path"), "file_path", "left_anti")
 
 
 def load_pointed_files(
@@ -83,8 +92,8 @@ def load_pointed_files(
     table, skipped = site.table.create_if_absent(change_table_spec()), skipped_pointers(warehouse, table_name)
 
     def store(notices: DataFrame, batch: Batch) -> Write | None:
-        with cached(_per_path(notices)) as announced, cached(_find_files(announced, locate)) as files:
-            _record_skipped(skipped, announced, files, batch)
+        with cached(_per_path(notices)) as announced, cached(_find_files(announced, locate)) as found:
+            files = _files_to_load(skipped, announced, found, batch)
             return append_change_files(table, files.withColumnRenamed("pointer_count", "copies"), batch, preview)
 
     return StreamJob(site, _notices(site.read(feed)), store, interval_seconds=0)
@@ -106,9 +115,9 @@ def load_files_once(warehouse: Warehouse, feed: Feed, table_name: str, locate: L
         with cached(_per_path(notices)) as announced:
             known = rows_with_keys(ledger, announced, ["file_path"])
             new = announced.join(known, "file_path", "left_anti")
-            with cached(_find_files(new, locate).withColumn("copies", F.lit(1))) as files:
-                _record_skipped(skipped, new, files, batch)
-                append_change_files(table, files, batch)
+            with cached(_find_files(new, locate)) as found:
+                files = _files_to_load(skipped, new, found, batch)
+                append_change_files(table, files.withColumn("copies", F.lit(1)), batch)
                 loaded = known.select("file_path").union(files.select("file_path"))
                 entries = _per_path(announced.join(loaded, "file_path", "left_semi").unionByName(known))
                 return merge_into(ledger, entries, MergeRule(["file_path"]), batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from siltworks.errors import SchemaMismatch
 
 TARGET_FILE_BYTES = 536_870_912
 
+# Names that start with an underscore are kept for the columns that scans and merges add.
+_COLUMN_NAME = re.compile(r"[^\W\d_]\w*")
 _PARTITION_TYPES = (StringType, IntegralType, DateType, BooleanType)
 
 
@@ -36,6 +39,8 @@ class TableSpec:
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         self.schema = declared.toNullable()
         self.partition_by = tuple(self.partition_by)
+        if unusable := [name for name in self.columns if not _COLUMN_NAME.fullmatch(name)]:
+            raise ValueError(f"column names must be words that start with a letter: {unusable}")
         for name in self.partition_by:
             if name not in self.columns or not isinstance(self.schema[name].dataType, _PARTITION_TYPES):
                 raise ValueError(f"cannot partition by {name}")

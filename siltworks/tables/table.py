@@ -104,11 +104,12 @@ class Table:
         return self.scan(state).select(*state.spec.columns)
 
     def read_partition(self, *values: str | None) -> DataFrame:
-        """The rows of one partition, given as text. No other partition is listed or opened."""
+        """The rows of one partition, given as text. No file of any other partition is opened."""
         state = self.state()
         if len(values) != len(state.spec.partition_by):
             raise ValueError(f"expected a value for each of {state.spec.partition_by}")
-        folders = [folder for folder in state.folders if layout.partition_of(folder) == values]
+        stored_as = tuple(value or None for value in values)
+        folders = [folder for folder in state.folders if layout.partition_of(folder) == stored_as]
         return self.scan(state, folders).select(*state.spec.columns)
 
     def data_folders(self) -> list[str]:

@@ -8,6 +8,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from siltworks.functions.times import utc
 from siltworks.plans import change_file_loads
@@ -15,6 +16,7 @@ from siltworks.plans.change_file_loads import backfill_change_files
 from siltworks.schemas import ORDER_LINE_TYPES
 from siltworks.sources.change_files import scan_change_files
 from siltworks.sources.feeds import RecordedShards
+from siltworks.streaming import file_pointers
 from siltworks.streaming.file_pointers import below, load_files_once, load_pointed_files, loaded_files, skipped_pointers
 from siltworks.tables import SchemaMismatch
 from tests.comparing import bag, rows_of
@@ -115,3 +117,18 @@ def test_a_file_is_loaded_once_however_often_it_is_announced(warehouse, files, t
         ("slow.parquet", 1, 1, 0),
         (CHANGES_NAME, 1, 1, 7),
     ]
+
+
+def test_a_file_that_lands_between_a_crash_and_the_restart_is_not_lost(warehouse, files, tmp_path, monkeypatch):
+    def land_and_crash(*arguments):
+        write_lines(files / "slow.parquet", ORDER_LINE_TYPES, {"line_id": 5})
+        raise RuntimeError("crash")
+
+    landing = Landing(tmp_path / "notices")
+    landing.deliver(*notices("load.parquet", "slow.parquet"))
+    job = load_files_once(warehouse, RecordedShards(landing.path), "changes", below(str(files)))
+    with monkeypatch.context() as before_the_ledger_is_written, pytest.raises(StreamingQueryException):
+        before_the_ledger_is_written.setattr(file_pointers, "merge_into", land_and_crash)
+        job.drain()
+    landing.deliver(*notices("slow.parquet"))
+    assert lines_in(job.drain()) == Counter([*LOAD, (5, None, None)])

@@ -51,11 +51,17 @@ def test_a_missing_table_cannot_be_read_and_a_name_cannot_leave_the_root(warehou
 
 @pytest.mark.parametrize(
     "arguments",
-    [{"partition_by": ["price"]}, {"partition_by": ["other"]}, {"target_file_bytes": 0}, {"file_format": "csv"}],
+    [
+        {"partition_by": ["price"]},
+        {"partition_by": ["other"]},
+        {"target_file_bytes": 0},
+        {"file_format": "csv"},
+        {"schema": "id bigint, _write string"},
+    ],
 )
 def test_impossible_definitions_are_refused(spark, arguments):
     with pytest.raises(ValueError):
-        TableSpec("id bigint, price double", **arguments)
+        TableSpec(**{"schema": "id bigint, price double", **arguments})
 
 
 def test_creating_again_fails_or_keeps_or_replaces(spark, warehouse, table):
