@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.planning import evaluated_once
-from siltworks.llm.batches import map_texts
+from siltworks.llm.batches import PIECE_BYTES, map_texts
 from siltworks.llm.corpus import text_of
 
 
@@ -20,7 +20,14 @@ def training_rows(labelled: DataFrame, label_col: str, id_col: str, text_col: st
     return rows.where("label IN (0, 1)")
 
 
-def with_scores(docs: DataFrame, score: Callable[[pa.Array], pa.Array], threshold: float, text_col: str) -> DataFrame:
+def with_scores(
+    docs: DataFrame,
+    score: Callable[[pa.Array], pa.Array],
+    threshold: float,
+    text_col: str,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
     """Add ``score``, and ``predicted``: 1 if the score reaches the threshold, else 0."""
-    scored = docs.withColumn("score", evaluated_once(map_texts(docs.sparkSession, score, text_col, "double")))
+    scores = map_texts(docs.sparkSession, score, text_col, "double", piece_bytes)
+    scored = docs.withColumn("score", evaluated_once(scores))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

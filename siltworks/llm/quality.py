@@ -19,46 +19,53 @@ from siltworks.llm.characters import Characters, bounds_of, ngrams, runs
 from siltworks.llm.classifying import training_rows, with_scores
 from siltworks.llm.sampling import SampleBound, fit_on_sample
 
-# A text has one indicator for each of these that its number of distinct n-grams is below, and one for each that their
-# share of all its n-grams is below. The infinite step is the intercept.
-_COUNT_STEPS = (8, 16, 32, 64, 128, np.inf)
-_SHARE_STEPS = (0.05, 0.1, 0.2)
-_INDICATOR_VALUE = 0.25
+_DITTO = 1
+_DITTO_REACH = 3
 
 
-@dataclass(frozen=True)
-class HashedNgrams:
-    """The feature space: n-grams of up to ``longest`` tokens in ``2 ** bits`` slots, and a few indicators.
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the text number of each word, and of each run of other visible characters.
 
-    A token is a run of letters and digits, or a run of other visible characters. Case is kept, because shouting is
-    a sign of junk. Scaling to unit length hides how short or repetitive a text is, so the indicators say that.
+    Case is kept, because shouting is a sign of junk. A word that repeats one of the last few tokens becomes a ditto
+    mark, so that what is learnt about repetition holds for every word.
     """
+    characters = Characters(texts)
+    in_word = characters.test(np.strings.isalnum)
+    starts, ends = runs(in_word.view(np.uint8) + ~characters.test(np.strings.isspace))
+    tokens, owner = characters.hashes(starts, ends), characters.text_at(starts)
+    repeats = np.zeros(len(tokens), bool)
+    for back in range(1, _DITTO_REACH + 1):
+        repeats[back:] |= (tokens[back:] == tokens[:-back]) & (owner[back:] == owner[:-back])
+    tokens[repeats & in_word[starts]] = _DITTO
+    return tokens, owner
+
+
+@dataclass(frozen=True)
+class HashedNgrams:
+    """The feature space: n-grams of up to ``longest`` tokens in ``2 ** bits`` slots, and one slot for the intercept."""
 
     bits: int = 20
     longest: int = 2
 
     @property
     def size(self) -> int:
-        return (1 << self.bits) + len(_COUNT_STEPS) + len(_SHARE_STEPS)
+        return (1 << self.bits) + 1
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The non-zero features as (text number, slot, value). A value is the root of the n-gram's share."""
-        characters = Characters(texts)
-        visible = ~characters.test(np.strings.isspace)
-        starts, ends = runs(visible.view(np.uint8) + characters.test(np.strings.isalnum))
-        tokens, owner = characters.hashes(starts, ends), characters.text_at(starts)
+        """The non-zero features as (text number, slot, value).
+
+        A value is the root of the n-gram's share of the text, which gives every text a vector of unit length.
+        """
+        tokens, owner = _tokens(texts)
         found = (ngrams(tokens, owner, length) for length in range(1, self.longest + 1))
         keys = [text << self.bits | (hashes >> (64 - self.bits)).view(np.int64) for hashes, text in found]
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         text, slot = keys >> self.bits, keys & ((1 << self.bits) - 1)
-
-        distinct = np.bincount(text, minlength=len(texts))[:, None]
-        total = np.bincount(text, counts, len(texts))
-        flagged, step = np.nonzero(np.hstack([distinct < _COUNT_STEPS, distinct < total[:, None] * _SHARE_STEPS]))
+        value = np.sqrt(counts / np.bincount(text, counts)[text])
         return (
-            np.concatenate([text, flagged]),
-            np.concatenate([slot, (1 << self.bits) + step]),
-            np.concatenate([np.sqrt(counts / total[text]), np.full(len(step), _INDICATOR_VALUE)]),
+            np.concatenate([text, np.arange(len(texts))]),
+            np.concatenate([slot, np.full(len(texts), self.size - 1)]),
+            np.concatenate([value, np.ones(len(texts))]),
         )
 
 
@@ -70,11 +77,11 @@ def _sigmoid(logits):
 class Ftrl:
     """Follow-the-regularised-leader. A slot's learning rate is ``alpha / (beta + root of its squared gradients)``."""
 
-    alpha: float = 1.0
-    beta: float = 0.1
+    alpha: float = 10.0
+    beta: float = 1.0
     l1: float = 0.1
     l2: float = 0.01
-    epochs: int = 5
+    epochs: int = 6
 
     def _leader(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the linearised losses so far plus the regularisers."""
@@ -138,8 +145,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability that the whole text is good, and ``predicted``: 1 from ``threshold`` up, else 0.
 
-    Each row is scored alone, so repeated rows stay and get the same score. A null text is scored as an empty one,
-    which counts as very short. No rows give no rows, and columns of the two added names are replaced.
+    Each row is scored alone, so repeated rows stay and get the same score. A null or empty text is scored by the
+    intercept alone. No rows give no rows, and columns of the two added names are replaced.
     """
     return with_scores(docs, model.score, threshold, text_col)
 
