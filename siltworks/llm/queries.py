@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from siltworks.llm import bpe
 from siltworks.llm.corpus import read_table
+from siltworks.llm.decontamination import contamination, find_leaks
 from siltworks.llm.exact_dedup import duplicates_but_for_white_space
+from siltworks.llm.near_dedup import near_duplicates
 from siltworks.llm.quality import score_quality, train_quality_model
 
 _VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -56,3 +58,14 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those that equal it but for white space."""
     return duplicates_but_for_white_space(_documents(spark, data_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of similar documents and whether it is the one that stays."""
+    return near_duplicates(_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it contains an item of the benchmark, and which it resembles most."""
+    docs = _documents(spark, data_dir)
+    return contamination(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
