@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,16 @@ from siltworks.llm import bpe
 from siltworks.llm.corpus import read_table
 from siltworks.llm.decontamination import contamination, find_leaks
 from siltworks.llm.exact_dedup import duplicates_but_for_white_space
+from siltworks.llm.language import identify_languages
+from siltworks.llm.language_model import train_language_model
 from siltworks.llm.near_dedup import near_duplicates
+from siltworks.llm.pii import find_personal_data, label_by_patterns, train_tagger
+from siltworks.llm.pii_patterns import PATTERN_KINDS
 from siltworks.llm.quality import score_quality, train_quality_model
+from siltworks.llm.secret_scan import BASE_RULES, find_secrets
+from siltworks.llm.toxicity import score_toxicity, train_toxicity_model
+from siltworks.llm.warc import read_archives, write_archives
+from siltworks.session import scratch_folder
 
 _VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -44,6 +53,56 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(_documents(spark, data_dir), model).select("doc_id", _held_out(), "score", "predicted")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was ``held_out`` from training."""
+    model = train_toxicity_model(training_documents(spark, data_dir))
+    return score_toxicity(_documents(spark, data_dir), model).select("doc_id", _held_out(), "score", "predicted")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, among those that the documents are labelled with."""
+    model = train_language_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the web pages in shared scratch space, and list the records that are read back from the files."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = read_archives(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """Per document: the number of ``spans`` of each base kind, a digest of those, and all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def as_text(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(as_text(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials."""
+    found = find_secrets(_documents(spark, data_dir), spans_col="spans")
+    return _span_report(found, [rule.kind for rule in BASE_RULES])
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data. The tagger adds what only looks like it, such as a mistyped card."""
+    docs = _documents(spark, data_dir)
+    found = find_personal_data(docs, train_tagger(label_by_patterns(docs)), spans_col="spans")
+    return _span_report(found, PATTERN_KINDS)
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens of each document, with digests of its ids and of the text that they decode to."""
     vocabulary = standard_vocabulary(tokenizer_dir)
