@@ -26,6 +26,7 @@ _FRAME_HEADER_BYTES = struct.calcsize(_FRAME_HEADER)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_ADDRESS = "about:blank"
 _LEAST_TRAINING_RECORDS = 16
+_READ_BYTES = 256 << 10
 
 
 def _sha1(content: bytes) -> str:
@@ -125,9 +126,35 @@ def _described(fields: dict[str, str], block: BinaryIO) -> dict:
     }
 
 
+class _Frames(io.RawIOBase):
+    """The content of a file's frames. Unlike the library's own reader, it does not overlook a frame that is cut short."""
+
+    def __init__(self, file: BinaryIO):
+        self._parts = self._decompress(file)
+        self._part = io.BytesIO()
+
+    @staticmethod
+    def _decompress(file: BinaryIO) -> Iterator[bytes]:
+        decompressor, frame, pending = open_decompressor(file), None, b""
+        while pending := pending or file.read(_READ_BYTES):
+            frame = decompressor.decompressobj() if frame is None or frame.eof else frame
+            yield frame.decompress(pending)
+            pending = frame.unused_data
+        if frame is not None and not frame.eof:
+            raise ValueError("damaged WARC file: its last frame is cut short")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not (size := self._part.readinto(buffer)) and (part := next(self._parts, None)) is not None:
+            self._part = io.BytesIO(part)
+        return size
+
+
 def parse_records(file: BinaryIO) -> Iterator[dict]:
     """The responses and revisits of a file, one at a time. A damaged file raises an error."""
-    stream = io.BufferedReader(open_decompressor(file).stream_reader(file, read_across_frames=True))
+    stream = io.BufferedReader(_Frames(file))
     while version := stream.readline():
         fields = _fields(stream)
         block = stream.read(int(fields.get("content-length", 0)))
