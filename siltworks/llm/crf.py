@@ -14,6 +14,8 @@ import numpy as np
 from siltworks.llm.characters import owners
 from siltworks.llm.descent import Adam
 
+_UNSEEN_FEATURE_WEIGHT = 1.0
+
 
 class Sequences:
     """The layout of a batch. ``order`` lists the tokens as laid out, and ``steps`` has the slice of each position."""
@@ -88,7 +90,10 @@ def fit_crf(
     rate: float = 0.2,
     l2: float = 0.1,
 ) -> Crf:
-    """Maximise the likelihood of ``tags`` under a Gaussian prior. ``shape`` is (number of features, number of tags)."""
+    """Maximise the likelihood of ``tags`` under a Gaussian prior. ``shape`` is (number of features, number of tags).
+
+    A feature that training never saw speaks for tag 0, so that unfamiliar text is left untagged.
+    """
     seen, laid_out = np.unique(features[:, sequences.order], return_inverse=True)
     crf = Crf(np.zeros((len(seen), shape[1]), np.float32), np.zeros((shape[1], shape[1]), np.float32))
     wanted = np.eye(shape[1])[:, tags[sequences.order]]
@@ -101,5 +106,6 @@ def fit_crf(
             [np.transpose(errors) + l2 * crf.weights, transitions - wanted_transitions + l2 * crf.transitions]
         )
     weights = np.zeros(shape, np.float32)
+    weights[:, 0] = _UNSEEN_FEATURE_WEIGHT
     weights[seen] = crf.weights
     return Crf(weights, crf.transitions)

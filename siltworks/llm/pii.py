@@ -37,7 +37,7 @@ class Tagger:
     crf: Crf
 
     def tag(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
-        """The spans on the best path through each line, with the number of their text."""
+        """The spans on the best path through each line, with the number of their text. A span needs its beginning."""
         tokens = Tokens(texts)
         tags = self.crf.viterbi(tokens.features(), Sequences(tokens.line_bounds))
         kind = (tags - 1) // 2
@@ -45,6 +45,8 @@ class Tagger:
         goes_on[tokens.line_bounds] = False
         firsts = np.flatnonzero((tags != _OUTSIDE) & ~goes_on[:-1])
         lasts = np.flatnonzero((tags != _OUTSIDE) & ~goes_on[1:])
+        is_begun = tags[firsts] % 2 == 1
+        firsts, lasts = firsts[is_begun], lasts[is_begun]
         for text, first, last in zip(tokens.characters.text_at(tokens.starts[firsts]), firsts, lasts, strict=True):
             offset = tokens.characters.bounds[text]
             yield text, Span(self.kinds[kind[first]], int(tokens.starts[first] - offset), int(tokens.ends[last] - offset))
