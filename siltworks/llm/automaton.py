@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from re import _constants as syntax
 from re import _parser
 
@@ -71,7 +72,7 @@ class _Thompson:
                 exits.append(self.match(exits[-1], inner, any_case))
         return self.follow(*exits)
 
-    def closure(self, states: Iterable[int]) -> frozenset[int]:
+    def closure(self, *states: int) -> frozenset[int]:
         reached = set(states)
         pending = list(reached)
         while pending:
@@ -86,11 +87,12 @@ def _subsets(nfa: _Thompson, finals: list[int], restart: bool) -> tuple[np.ndarr
     sets = {on for moves in nfa.moves for on, _ in moves if on}
     membership = np.array([[byte in on for on in (*sets, ())] for byte in range(256)])
     _, examples, class_of_byte = np.unique(membership, axis=0, return_index=True, return_inverse=True)
-    subsets = [nfa.closure([0])]
+    closure = cache(nfa.closure)
+    subsets = [closure(0)]
     numbers, rows = {subsets[0]: 0}, []
     for subset in subsets:
         moves = [(on, target) for state in subset for on, target in nfa.moves[state] if on]
-        reached = [nfa.closure([target for on, target in moves if byte in on] + [0] * restart) for byte in examples]
+        reached = [closure(*(to for on, to in moves if byte in on), *[0] * restart) for byte in examples.tolist()]
         for successor in reached:
             if numbers.setdefault(successor, len(subsets)) == len(subsets):
                 subsets.append(successor)
