@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import contextmanager
 from typing import Any
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,9 +15,6 @@ from pyspark.sql.types import StructType
 
 from siltworks.storage import escape_glob
 
-_LEAST_BYTES_PER_TASK = 512 << 10
-_TUNING_LOCKS: WeakKeyDictionary[SparkSession, dict[str, threading.Lock]] = WeakKeyDictionary()
-
 
 def build_session(app_name: str = "siltworks", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command-line jobs. Master, memory and parallelism are left to ``spark-submit``."""
@@ -28,6 +23,11 @@ def build_session(app_name: str = "siltworks", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         # Recording the Python call site of every expression would slow down the planning of each batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Adaptive execution sizes the tasks of cached batches too, and spreads a small write's many files over cores.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Otherwise Spark starts a task for every single folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
@@ -78,30 +78,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def tuned(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
-    """Change a performance setting for the length of a block.
-
-    Settings belong to the whole session. While one thread has changed a setting, others leave it as it is, so
-    that the session's own value is always what gets restored.
-    """
-    lock = _TUNING_LOCKS.setdefault(spark, {}).setdefault(setting, threading.Lock())
-    if not lock.acquire(blocking=False):
-        yield
-        return
-    with ExitStack() as undo:
-        undo.callback(lock.release)
-        undo.callback(spark.conf.set, setting, spark.conf.get(setting))
-        spark.conf.set(setting, value)
-        yield
-
-
-def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, Spark lists many paths in a few tasks per core instead of one task per path."""
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    return tuned(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few given tuples. It is built through Arrow, so the planner knows its size."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -109,29 +85,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The planner's figure for the size of everything that the rows are computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_estimated_bytes(leaves.apply(number)) for number in range(leaves.size()))
-
-
-def without_idle_tasks(rows: DataFrame) -> DataFrame:
-    """The rows in no more partitions than their input warrants. Spark does not do this for what it caches."""
-    warranted = input_bytes(rows) // _LEAST_BYTES_PER_TASK + 1
-    return rows.coalesce(warranted) if warranted < shuffle_width(rows.sparkSession) else rows
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner puts the rows within the session's broadcast limit, so that a join needs no shuffle.
 
     Its figure is measured for files and filled caches, and errs on the large side after a join.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.schemas import DATASET_SCHEMAS
-from siltworks.session import input_bytes
 from siltworks.storage import escape_glob
 
 # Sharded streams deliver a message's bytes as "data", topics as "value".
 _PAYLOAD_NAMES = {"data": "payload", "value": "payload"}
-_BYTES_WORTH_A_TASK = 128 << 10
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -23,22 +20,14 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(escape_glob(dataset_path(data_dir, name)))
 
 
-def ready_for_parsing(records: DataFrame, stored_bytes: int) -> DataFrame:
-    """Recorded messages with their bytes in ``payload``.
-
-    Parsing costs far more than reading. A recording too small for Spark to split among the cores is therefore
-    spread over them by its first column, the messages' position. A larger one is not shuffled.
-    """
-    messages = records.withColumnsRenamed(_PAYLOAD_NAMES)
-    tasks = min(records.sparkSession.sparkContext.defaultParallelism, stored_bytes // _BYTES_WORTH_A_TASK)
-    splits = stored_bytes // _SMALLEST_SPLIT_BYTES + 1
-    return messages.repartition(tasks, messages.columns[0]) if tasks >= 2 * splits else messages
+def as_messages(records: DataFrame) -> DataFrame:
+    """Recorded messages with their bytes in ``payload``."""
+    return records.withColumnsRenamed(_PAYLOAD_NAMES)
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A recorded feed as one batch."""
-    records = read_dataset(spark, data_dir, name)
-    return ready_for_parsing(records, input_bytes(records))
+    return as_messages(read_dataset(spark, data_dir, name))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.times import utc
 from siltworks.schemas import SHARD_SCHEMA, TOPIC_SCHEMA
-from siltworks.sources.datasets import dataset_path, ready_for_parsing, stream_parquet
+from siltworks.sources.datasets import as_messages, dataset_path, stream_parquet
 from siltworks.storage import Folder, escape_glob
 
 # The starting positions that the two kinds of connector understand.
@@ -129,7 +129,7 @@ class Recording(ABC):
 
     def read(self, spark: SparkSession, job_folder: str) -> DataFrame:
         records = stream_parquet(spark, self.path, self.schema, self.files_per_batch)
-        return ready_for_parsing(records.where(self._past_start(spark, job_folder)), Folder(spark, self.path).size())
+        return as_messages(records.where(self._past_start(spark, job_folder)))
 
     def deliveries(self, spark: SparkSession, job_folder: str) -> DataFrame:
         """How many ``messages`` past the job's start were ``delivered_at`` each time that a file was written."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.operators.skew import latest_per_key
-from siltworks.session import cached, without_idle_tasks
+from siltworks.session import cached
 from siltworks.tables import Batch, TableSpec, Warehouse, Write
 from siltworks.tables.lookup import rows_with_keys
 
@@ -52,7 +52,7 @@ class VersionLedger:
         """
         if self.table.state().has_batch(batch):
             return None
-        newest = without_idle_tasks(self._newest(changes))
+        newest = self._newest(changes)
         with cached(newest), cached(self._newer_than_recorded(newest)) as winners:
             applied = apply(winners)
             recorded = self.table.append(winners.select(*self._columns), batch)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Collection, Iterable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from siltworks.errors import SchemaMismatch, TableExists, TableNotFound, WriteConflict
-from siltworks.session import listing_in_few_tasks, literal_rows
+from siltworks.session import literal_rows
 from siltworks.storage import Folder, escape_glob
 from siltworks.tables import layout
 from siltworks.tables.journal import Batch, Journal, TableState, Write
 from siltworks.tables.spec import TableSpec
-from siltworks.tables.writing import placed_in_tasks, storable_rows
+from siltworks.tables.writing import gathered_by_partition, storable_rows
 
 _GUESSED_BYTES_PER_VALUE = 16
 _FOLDERS_LISTED_DIRECTLY = 32
@@ -143,8 +142,7 @@ class Table:
             unwanted = [name for name in known if name not in wanted and layout.write_of(name) in paths]
         if paths:
             reader = self.spark.read.format(source).schema(schema).option("basePath", f"{self.location}/data")
-            with listing_in_few_tasks(self.spark) if len(paths) > _FOLDERS_LISTED_DIRECTLY else nullcontext():
-                rows = reader.load([escape_glob(self.data_path(path)) for path in sorted(paths)])
+            rows = reader.load([escape_glob(self.data_path(path)) for path in sorted(paths)])
         else:
             # With no file to scan there is no hidden file metadata either, so it is declared.
             rows = literal_rows(self.spark, [], schema.add("_metadata", StructType.fromDDL(_FILE_METADATA)))
@@ -199,14 +197,14 @@ class Table:
         bytes_per_row = state.bytes_per_row or _GUESSED_BYTES_PER_VALUE * len(spec.columns)
         rows_per_file = max(1, int(spec.target_file_bytes / bytes_per_row))
         folder, levels, written = layout.new_write_folder(), (layout.GROUP_COLUMN, *spec.partition_by), Observation()
-        with placed_in_tasks(rows, spec, arranged) as placed:
-            (
-                placed.observe(written, F.count(F.lit(1)).alias("rows"))
-                .withColumn(layout.GROUP_COLUMN, layout.task_group())
-                .write.option("maxRecordsPerFile", rows_per_file if roll_files else 0)
-                .partitionBy(*levels)
-                .parquet(self.data_path(folder))
-            )
+        (
+            (rows if arranged else gathered_by_partition(rows, spec))
+            .observe(written, F.count(F.lit(1)).alias("rows"))
+            .withColumn(layout.GROUP_COLUMN, layout.task_group())
+            .write.option("maxRecordsPerFile", rows_per_file if roll_files else 0)
+            .partitionBy(*levels)
+            .parquet(self.data_path(folder))
+        )
         made = self._folder.glob("/".join(["data", folder, *(f"{name}=*" for name in levels)]))
         if not made:
             return Staged()

@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from siltworks.session import input_bytes, tuned, without_idle_tasks
 from siltworks.tables import layout
 from siltworks.tables.spec import TableSpec
 
-_SMALL_WRITE_BYTES = 8 << 20
-_LEAST_TASK_BYTES = 16 << 20
-_TASKS_PER_CORE = 4
-# What the planner reports for a source that cannot tell its size, such as a live feed.
-_UNKNOWN_SIZE = 2**60
-_SCAN_TASK_SETTING = "spark.sql.files.maxPartitionBytes"
-_SHUFFLE_TASK_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-
 
 def storable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows in the table's order and types, with partition values as they will read back."""
@@ -28,32 +16,18 @@ def storable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return spec.match_by_name(rows).withColumns({name: layout.storable_text(name) for name in text_partitions})
 
 
-def _gathered_by_partition(rows: DataFrame, partition_by: Sequence[str], size: int) -> DataFrame:
-    """The rows shuffled so that a small partition gets one file and a hot one is split among many tasks."""
-    if not partition_by:
-        return without_idle_tasks(rows)
-    if size <= _SMALL_WRITE_BYTES:
-        # Opening files costs more than filling them here, and rebalancing would leave that to one task.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+def gathered_by_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows shuffled so that a small partition gets one file and a hot one is split among many tasks.
+
+    Adaptive execution sizes the tasks by the bytes that really arrive, up to the session's advisory partition size.
+    """
+    if not spec.partition_by:
+        return rows
     # Spark splits a partition by its compressed bytes, and copies of one row compress to almost nothing. Four bytes of
     # noise give every row some weight. The filter passes all rows; it keeps the noise from being optimized away.
     return (
         rows.withColumn("_noise", F.hash(F.monotonically_increasing_id()))
-        .hint("rebalance", *partition_by)
+        .hint("rebalance", *spec.partition_by)
         .where("spark_partition_id() >= 0 OR _noise = 0")
         .drop("_noise")
     )
-
-
-@contextmanager
-def placed_in_tasks(rows: DataFrame, spec: TableSpec, arranged: bool) -> Iterator[DataFrame]:
-    """The rows to be written within the block: gathered by partition, unless they are ``arranged`` already.
-
-    Each task is given a whole file's worth of rows if that leaves every core several tasks, and less otherwise.
-    """
-    spark, size = rows.sparkSession, input_bytes(rows)
-    fair_share = size // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    task_bytes = min(spec.target_file_bytes, max(_LEAST_TASK_BYTES, fair_share))
-    setting = _SCAN_TASK_SETTING if arranged else _SHUFFLE_TASK_SETTING
-    with tuned(spark, setting, task_bytes) if _SMALL_WRITE_BYTES < size < _UNKNOWN_SIZE else nullcontext():
-        yield rows if arranged else _gathered_by_partition(rows, spec.partition_by, size)

@@ -23,7 +23,6 @@ from siltworks.tables import (
     Warehouse,
     Write,
     delete_where,
-    writing,
 )
 from siltworks.tables.journal import SUMMARY_INTERVAL, Journal
 from tests.comparing import bag, rows_of
@@ -167,26 +166,24 @@ def test_the_size_target_binds_a_writer_that_knows_only_the_location(spark, tmp_
     assert 80_000 < max(path.stat().st_size for path in files_by_partition(second)[()] - earlier) < 120_000
 
 
-def test_a_hot_partition_is_written_by_many_tasks_and_rewritten_only_in_part(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(writing, "_SMALL_WRITE_BYTES", 0)
-    task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    sessions_own = spark.conf.get(task_size)
+def test_a_hot_partition_is_written_by_many_tasks_and_rewritten_only_in_part(spark, warehouse):
     rows = spark.range(40_000, numPartitions=40).selectExpr("id", "sha(string(id)) AS noise", "id >= 10 AS hot")
-    table = warehouse.table("skewed").create(TableSpec(rows.schema, ["hot"], target_file_bytes=60_000), rows)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "60000"}):
+        table = warehouse.table("skewed").create(TableSpec(rows.schema, ["hot"], target_file_bytes=60_000), rows)
     before = files_by_partition(table)
-    assert len(before["false",]) == 1 and spark.conf.get(task_size) == sessions_own
+    assert len(before["false",]) == 1
     write = delete_where(table, "id = 20000")
     assert 0 < write.written_rows < 20_000 and before["true",] & files_by_partition(table)["true",]
     assert table.read().count() == 39_999
 
 
-def test_copies_of_one_row_are_written_by_many_tasks(spark):
-    copies = spark.range(2_000_000, numPartitions=40).selectExpr(
-        "id div 2000000 AS id", "'a' AS name", "id < 0 AS flag"
-    )
-    with writing.placed_in_tasks(copies, TableSpec(copies.schema, ["flag"], 1 << 20), arranged=False) as placed:
-        tasks = placed.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
-    assert sum(task["count"] for task in tasks) == 2_000_000 and max(task["count"] for task in tasks) <= 300_000
+@pytest.mark.parametrize("partition_by", [["flag"], []])
+def test_copies_of_one_row_in_tiny_files_are_written_by_several_tasks(spark, warehouse, tmp_path, partition_by):
+    spark.range(20_000_000, numPartitions=8).selectExpr("'a' AS name", "true AS flag").write.parquet(f"{tmp_path}/in")
+    table = warehouse.create_from("copies", spark.read.parquet(f"{tmp_path}/in"), partition_by)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    rows_per_task = [row["count"] for row in table.scan(table.state()).groupBy(task).count().collect()]
+    assert sum(rows_per_task) == 20_000_000 and max(rows_per_task) <= 10_000_000
 
 
 def test_another_engine_can_read_the_data_folders(table):
