@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.planning import evaluated_once
+from siltworks.functions.text import any_number
 
 # The members to extract, each with a type name or the members of a nested object.
 Members = Mapping[str, str | Mapping[str, str]]
@@ -25,6 +26,8 @@ _STRICT_JSON = {
     "locale": "de-CH",
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_RESPELLABLE_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 _FIRST_LOOK = "_frame.items[0]"
 
 
@@ -51,10 +54,14 @@ def _with_object(rows: DataFrame, text: Column, object_type: str, message: Colum
     # The frame around the text is needed because from_json overlooks whatever follows a first value.
     framed = """concat('{"items":[', _text, '],"complete":true}')"""
     frame = F.from_json(F.expr(framed), f"items array<{object_type}>, complete boolean, fault string", _STRICT_JSON)
-    # A fault is either broken syntax or a member that does not fit its type. A plain scan tells which.
+    # A fault is either broken syntax or a member that does not fit its type, and a text with a bracket may have closed
+    # the frame itself. A plain scan tells: no text can forge a last member that is named after its own digest.
+    sealed = """concat('{"items":[', _text, '],"', md5(_text), '":0}')"""
     is_one_object = f"""
-        _frame.complete AND size(_frame.items) = 1 AND get(_frame.items, 0) IS NOT NULL
-        AND (_frame.fault IS NULL OR json_object_keys({framed}) IS NOT NULL)
+        _frame.complete AND size(_frame.items) = 1 AND get(_frame.items, 0) IS NOT NULL AND (
+            _frame.fault IS NULL AND NOT contains(_text, ']')
+            OR json_object_keys({sealed}) <=> array('items', md5(_text))
+        )
     """
     return (
         rows.withColumn("_text", text)
@@ -70,57 +77,73 @@ def with_variant_message(rows: DataFrame, text: Column, members: Members) -> Dat
     return _with_object(rows, text, _object_type(members), F.expr(_FIRST_LOOK))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once and only when it is needed."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _as_sent(members: Members) -> Column:
+    """The members of ``_text`` as text, with every number, however deep, spelled as it was sent.
+
+    The numbers are made into strings for the parser, between marks that the text cannot contain, and freed afterwards.
+    """
+    mark, quote = F.md5("_text"), F.lit('"')
+    marked = F.regexp_replace("_text", F.lit(_UP_TO_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, quote))
+
+    def unmarked(value: Column, kind: str | Members) -> Column:
+        if isinstance(kind, str):
+            return F.replace(F.replace(F.replace(value, F.concat(quote, mark)), F.concat(mark, quote)), mark)
+        return F.struct(*(unmarked(value[name], inner).alias(name) for name, inner in kind.items()))
+
+    return _let(F.from_json(marked, _object_type(members, lambda kind: "string")), lambda raw: unmarked(raw, members))
+
+
 def with_text_message(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
     """Add ``message``: the members as text, or null if the text is not one JSON object.
 
     The parser passes a bare fraction through a double, which turns ``39.10`` into ``39.1``. Messages that may hold
-    one are parsed again with their numbers put in quotes, so that every value is spelled as it was sent.
+    one are parsed again, so that every value is spelled as it was sent.
     """
-    object_type = _object_type(dict.fromkeys(members, "string"))
-    may_be_respelled = " OR ".join(
-        f"""contains({_FIRST_LOOK}.`{name}`, '.') AND NOT contains(_text, '"{name}":"')""" for name in members
-    )
-    quoted = F.regexp_replace("_text", rf'("(?:{"|".join(members)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
-    exact = F.when(F.expr(may_be_respelled), F.from_json(quoted, object_type)).otherwise(F.expr(_FIRST_LOOK))
-    return _with_object(rows, text, object_type, exact)
+    texts = dict.fromkeys(members, "string")
+    exact = F.when(F.col("_text").rlike(_RESPELLABLE_NUMBER), _as_sent(texts)).otherwise(F.expr(_FIRST_LOOK))
+    return _with_object(rows, text, _object_type(texts), exact)
 
 
-def _converted(variant: str, data_type: str) -> str:
-    if data_type in ("int", "bigint"):
-        return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS {data_type}), NULL)"
-    return f"try_cast(cast({variant} AS string) AS {data_type})"
+def typed_value(variant: Column | str, data_type: str) -> Column:
+    """A VARIANT value as text, or as an integer if it is one that is bare, whole and in range."""
+    variant = F.col(variant) if isinstance(variant, str) else variant
+    converted = variant.try_cast(data_type)
+    return converted if data_type == "string" else F.when(F.schema_of_variant(variant) == "BIGINT", converted)
 
 
-def typed_value(variant: str, data_type: str) -> Column:
-    """The named VARIANT column by the rules of :func:`with_typed_message`."""
-    return F.expr(_converted(variant, data_type))
+def _converted_object(variants: Column, texts: Column, members: Members) -> Column:
+    """Give each member its declared type: an integer by its VARIANT value, a decimal by its exact text."""
 
-
-def _converted_object(variants: str, members: Members) -> str:
-    """SQL that gives each member of an object of VARIANT values its declared type."""
-    fields = []
-    for name, kind in members.items():
-        value = f"{variants}.`{name}`"
-        if isinstance(kind, str):
-            fields.append(f"{_converted(value, kind)} AS `{name}`")
-        else:
+    def converted(name: str, kind: str | Members) -> Column:
+        if not isinstance(kind, str):
             # Of a repeated name the parser keeps the last object, even if something else follows it.
-            last_is_object = f"startswith(from_json(_text, '`{name}` string').`{name}`, '{{')"
-            inner = _converted_object(value, kind)
-            fields.append(f"if({value} IS NOT NULL AND {last_is_object}, {inner}, NULL) AS `{name}`")
-    return f"struct({', '.join(fields)})"
+            last_is_object = F.from_json("_text", f"`{name}` string")[name].startswith("{")
+            inner = _converted_object(variants[name], texts[name], kind)
+            return F.when(variants[name].isNotNull() & last_is_object, inner)
+        if kind.startswith("decimal"):
+            return any_number(texts[name], kind)
+        return typed_value(variants[name], kind) if kind in ("int", "bigint") else variants[name]
+
+    return F.struct(*(converted(name, kind).alias(name) for name, kind in members.items()))
 
 
 def with_typed_message(rows: DataFrame, text: Column, members: Members) -> DataFrame:
-    """Add ``message``: the members as text, integers or decimals, or null if the text is not one JSON object.
+    """Add ``message``: the members as text, integers, decimals or VARIANT, or null if the text is not one JSON object.
 
     An integer must be bare, whole and in range. A decimal may be quoted, and keeps all its digits. An ill-typed
-    member is null and harms no other. Messages that have one are parsed again as VARIANT, member by member.
+    member is null and harms no other. Messages that have one are parsed again, member by member. So are those that
+    are not plain ASCII, because the parser takes some other characters in a quoted amount for digits or separators.
     """
-    as_variants = _object_type(members, lambda kind: kind if kind == "string" else "variant")
-    second_look = f"transform(array(from_json(_text, '{as_variants}')), raw -> {_converted_object('raw', members)})[0]"
-    message = F.expr(f"if(_frame.fault IS NULL, {_FIRST_LOOK}, {second_look})")
-    return _with_object(rows, text, _object_type(members), message)
+    variants = F.from_json("_text", _object_type(members, lambda kind: kind if kind == "string" else "variant"))
+    looks = F.struct(variants.alias("variants"), _as_sent(members).alias("texts"))
+    second_look = _let(looks, lambda both: _converted_object(both["variants"], both["texts"], members))
+    is_plain = F.expr("_frame.fault IS NULL AND octet_length(_text) = length(_text) AND NOT contains(_text, char(92))")
+    return _with_object(rows, text, _object_type(members), F.when(is_plain, F.expr(_FIRST_LOOK)).otherwise(second_look))
 
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:

@@ -27,9 +27,9 @@ def price_number(text: Column) -> Column:
     return _number(text, r"[0-9]{1,9}(?:\.[0-9]{1,4})?", PRICE_TYPE)
 
 
-def any_number(text: Column) -> Column:
-    """Text in decimal or scientific notation as a double. Words such as ``NaN`` are not numbers."""
-    return _number(text, r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?", "double")
+def any_number(text: Column, data_type: str = "double") -> Column:
+    """ASCII text in decimal or scientific notation. Words such as ``NaN`` are not numbers."""
+    return _number(text, r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?", data_type)
 
 
 def numeric_plus(left: Column, right: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.payloads import explode_members, payload_text, with_typed_message
-from siltworks.operators.change_records import change_table_rows, parse_envelopes, parse_flat_records
-from siltworks.operators.trades import parse_trades, trade_table_rows
+from siltworks.operators.change_records import change_table_rows, faulty_flat_records, parse_envelopes, parse_flat_records
+from siltworks.operators.trades import faulty_trade_messages, parse_trades, trade_table_rows
 from siltworks.session import literal_rows
 from tests.awkward_data import BROKEN_PAYLOADS
 from tests.comparing import rows_of
@@ -53,6 +53,45 @@ def test_values_that_are_not_strings_keep_their_text(messages):
     ]
 
 
+def test_a_payload_cannot_close_the_frame_around_it(messages):
+    sound = '{"tradeId":"x","ORDER_DATE":"2024-01-15","list":[1]}'
+    forged = [f"{sound}{ending}" for ending in ('],"z":[1', '],"complete":true} junk', f'],"items":[{sound}')]
+    sent = messages(sound, *forged)
+    assert rows_of(parse_trades(sent).select("number")) == [(0,)]
+    assert rows_of(parse_flat_records(sent).where("order_date IS NOT NULL").select("number")) == [(0,)]
+    for faulty in (faulty_trade_messages, faulty_flat_records):
+        assert rows_of(faulty(sent).where("dropped").select("reason")) == [("malformed",)] * 3
+
+
+def test_a_namesake_elsewhere_in_the_message_changes_no_value(messages):
+    expected = {
+        '"price":39.10,"meta":{"price":"x"}': ("39.10", None),
+        '"price":"1","price":39.10': ("39.10", None),
+        '"price":12345678.5,"old":{"price":"1"}': ("12345678.5", None),
+        '"price":1e400': ("1e400", None),
+        '"pric\\u0065":-0': ("-0", None),
+        '"description":{"price":1.50,"l":[2.0,"3.0"]}': (None, '{"price":1.50,"l":[2.0,"3.0"]}'),
+    }
+    sent = messages(*(f'{{"tradeId":"1","timestamp":5,"quantity":"1",{members}}}' for members in expected))
+    assert rows_of(parse_trades(sent).select("price", "description")) == list(expected.values())
+    assert rows_of(faulty_trade_messages(sent).select("number", "reason")) == [(n, "bad_price") for n in (3, 4, 5)]
+
+
+def test_the_load_and_the_quarantine_agree_on_amounts(messages):
+    exact = Decimal("123456789012345678.9012")
+    expected = {
+        '"TAX":"1’200"': None,
+        '"TAX":"1\\u2019200"': None,
+        '"TAX":"١٢"': None,
+        '"TAX":1.234567890123456789012e17,"QUANTITY":"x"': exact,
+        '"TAX":1.234567890123456789012e17': exact,
+        '"TAX":" 1.5","note":"é"': Decimal("1.5"),
+    }
+    sent = messages(*(f'{{"LINE_ID":1,"ORDER_ID":1,"ORDER_DATE":"2024-01-15",{members}}}' for members in expected))
+    assert rows_of(parse_flat_records(sent).select("tax", "line_id")) == [(tax, 1) for tax in expected.values()]
+    assert rows_of(faulty_flat_records(sent).select("number", "reason")) == [(n, "bad_field") for n in range(4)]
+
+
 def test_of_a_repeated_name_the_last_counts(messages):
     trades = parse_trades(messages('{"tradeId":"1","tradeId":"2"}', '{"tradeId":"3","tradeId":null}'))
     assert rows_of(trades.select("tradeid")) == [("2",)]
