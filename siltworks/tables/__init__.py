@@ -5,11 +5,12 @@ from siltworks.operators.row_changes import MergeRule
 from siltworks.tables.changes import delete_matching, delete_where, merge_into, update_where, with_retries
 from siltworks.tables.compaction import compact, copy_with_partitioning
 from siltworks.tables.journal import Batch, Write
-from siltworks.tables.spec import TARGET_FILE_BYTES, TableSpec
+from siltworks.tables.spec import CLUSTER_DIGITS, TARGET_FILE_BYTES, TableSpec
 from siltworks.tables.table import Table
 from siltworks.tables.warehouse import Warehouse
 
 __all__ = [
+    "CLUSTER_DIGITS",
     "TARGET_FILE_BYTES",
     "AmbiguousMerge",
     "Batch",

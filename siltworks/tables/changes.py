@@ -171,6 +171,7 @@ def merge_into(
     batch: Batch | None = None,
     same_partition: bool = False,
     skip_unchanged: bool = False,
+    no_match_in: Collection[str] = (),
 ) -> Write | None:
     """MERGE INTO. A matched row may move to another partition.
 
@@ -181,6 +182,7 @@ def merge_into(
         batch: makes the merge safe to repeat. One that is already stored is skipped, giving None.
         same_partition: promises that the keys determine the partition, so no others are searched.
         skip_unchanged: also compare the values, and leave folders alone whose matches already hold them.
+        no_match_in: folders that are known to hold no match, and so are not searched.
     """
     state = table.state()
     if state.has_batch(batch):
@@ -197,18 +199,18 @@ def merge_into(
         return table.publish(state, write, is_outdated=lambda before, after: bool(after.folders))
 
     with cached(source):
-        area = SearchArea.around(source, rule.keys[0], spec.partition_by if same_partition else ())
+        area = SearchArea.around(source, rule.keys, spec, same_partition)
         search = _Search(
-            table, lambda scan: _merge_matches(scan.where(area.key_range), source, rule, compared), area.narrow
+            table, lambda scan: _merge_matches(scan.where(area.key_bounds), source, rule, compared), area.narrow
         )
-        found = search.run(state, state.folders)
+        found = search.run(state, state.folders.keys() - no_match_in)
         matched = table.scan(state, found.folders)
         parts = []
         if found.changed_folders:
             old_rows = matched.where(layout.in_folders(found.changed_folders)).select(*spec.columns)
             parts.append(merged_target_rows(old_rows, source, rule))
         if rule.insert:
-            parts.append(unmatched_source_rows(matched.where(area.key_range).select(*spec.columns), source, rule))
+            parts.append(unmatched_source_rows(matched.where(area.key_bounds).select(*spec.columns), source, rule))
         # Rows that are neither joined by a shuffle nor moved are still grouped by partition.
         in_place = not rule.insert and not set(updated) & set(spec.partition_by) and fits_broadcast(source)
         staged = table.stage(reduce(DataFrame.unionByName, parts), state, arranged=in_place) if parts else Staged()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import suppress
 from itertools import accumulate
+from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from siltworks.errors import TableError, TableExists
+from siltworks.errors import TableError, TableExists, WriteConflict
 from siltworks.operators.skew import join_per_key
 from siltworks.session import literal_rows, shuffle_width
 from siltworks.tables import layout
@@ -16,52 +20,81 @@ from siltworks.tables.journal import TableState, Write
 from siltworks.tables.spec import TableSpec
 from siltworks.tables.table import Table
 
+_CHECKS_PER_LIMIT = 10
+
+
+class _FolderFiles(NamedTuple):
+    folder: str
+    files: int
+    small_files: int
+    size: int
+
+
+def _place_of(folder: str) -> tuple:
+    return layout.partition_of(folder), layout.range_of(folder)
 
-def _small_files(table: Table, state: TableState) -> tuple[list[str], dict[tuple, int]]:
-    """The folders worth rewriting, and for each of their partitions the number of files that they should become."""
-    target = state.spec.target_file_bytes
-    partition = Window.partitionBy(layout.partition_column(state.spec.partition_by))
-    crowded = (
-        table.list_files(state)
-        .groupBy(layout.FOLDER_COLUMN, *state.spec.partition_by)
-        .agg(F.count(F.lit(1)).alias("_files"), F.sum("length").alias("_bytes"))
-        .where(F.col("_bytes") / F.col("_files") < target / 2)
-        .withColumn("_needed", F.greatest(F.ceil(F.sum("_bytes").over(partition) / target), F.lit(1)))
-        .withColumn("_files", F.sum("_files").over(partition))
-        .where("_files > _needed")
-    )
-    needed = dict(crowded.select(layout.FOLDER_COLUMN, "_needed").collect())
-    folders = [folder for folder in state.folders if layout.folder_id(folder) in needed]
-    return folders, {layout.partition_of(folder): needed[layout.folder_id(folder)] for folder in folders}
 
+def _crowded(table: Table, state: TableState, folders: Collection[str], limit: int) -> Iterator[tuple[list[str], int]]:
+    """For each partition and key range with too many small files: their folders, and how many files these need."""
+    target, by_id = state.spec.target_file_bytes, {layout.folder_id(folder): folder for folder in folders}
+    measures = F.count("*"), F.count_if(F.col("length") < target / 2).alias("small_files"), F.sum("length")
+    measured = table.list_files(state, folders).groupBy(layout.FOLDER_COLUMN).agg(*measures).where("small_files > 0")
+    places = defaultdict(list)
+    for folder_id, *counts in measured.collect():
+        places[_place_of(by_id[folder_id])].append(_FolderFiles(by_id[folder_id], *counts))
+    for found in places.values():
+        needed = max(1, ceil(sum(each.size for each in found) / target))
+        if sum(each.small_files for each in found) > limit and sum(each.files for each in found) > needed:
+            yield [each.folder for each in found], needed
 
-def compact(table: Table) -> Write | None:
-    """Rewrite each partition's small files into files of the target size, where that makes them fewer.
 
-    Files of a good size are not rewritten, and appends may continue meanwhile. Each new file is filled by one
-    task, so a hot partition is spread over as many tasks as it needs files. Returns None if there is
-    nothing to do.
+def compact(table: Table, most_small_files: int = 1, written_after: int = -1) -> Write | None:
+    """Rewrite a partition's small files, those below half the target size, if it has more than ``most_small_files``.
+
+    In a clustered table each key range counts on its own. Only partitions that got files in a version later than
+    ``written_after`` are looked at. Folders without a small file are not rewritten, and appends may continue meanwhile.
+    Each new file is filled by one task, so a hot partition is spread over as many tasks as it needs files. Returns None
+    if there is nothing to do.
     """
     state = table.state()
-    spec = state.spec
-    folders, needed = _small_files(table, state)
-    if not folders:
+    touched = {_place_of(folder) for folder, version in state.folders.items() if version > written_after}
+    crowded = list(_crowded(table, state, [name for name in state.folders if _place_of(name) in touched], most_small_files))
+    if not crowded:
         return None
 
-    partition = layout.partition_column(spec.partition_by).alias("_partition")
+    firsts = accumulate((needed for _, needed in crowded), initial=0)
+    new_files = {folder: (first, needed) for (names, needed), first in zip(crowded, firsts) for folder in names}
     file_ranges = literal_rows(
         table.spark,
-        zip(needed, accumulate(needed.values(), initial=0), needed.values()),
-        "_partition array<string>, _first_file bigint, _files bigint",
+        ((layout.folder_id(folder), *numbers) for folder, numbers in new_files.items()),
+        f"{layout.FOLDER_COLUMN} string, _first_file bigint, _files bigint",
     )
     # A row's place in its old file is an even and repeatable choice among the new ones, also for equal rows.
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_origin")
-    rows = table.scan(state, folders).select(*spec.columns, partition, origin)
+    rows = table.scan(state, new_files).select(*state.spec.columns, layout.FOLDER_COLUMN, origin)
     new_file = (F.col("_first_file") + F.pmod("_origin", "_files")).cast("int")
-    tasks = max(shuffle_width(table.spark), sum(files for files in needed.values() if files > 1))
-    placed = join_per_key(rows, file_ranges, ["_partition"]).repartitionById(tasks, new_file)
-    staged = table.stage(placed.select(*spec.columns), state, arranged=True, roll_files=False)
-    return table.publish(state, staged.as_write("compact", retired=tuple(folders)))
+    tasks = max(shuffle_width(table.spark), sum(needed for _, needed in crowded if needed > 1))
+    placed = join_per_key(rows, file_ranges, [layout.FOLDER_COLUMN]).repartitionById(tasks, new_file)
+    staged = table.stage(placed.select(*state.spec.columns), state, arranged=True, roll_files=False)
+    return table.publish(state, staged.as_write("compact", retired=tuple(new_files)))
+
+
+class SmallFileWatch:
+    """Keeps the partitions of a table that is being loaded within a limit of small files."""
+
+    def __init__(self, table: Table, most_small_files: int):
+        self._table = table
+        self._limit = most_small_files
+        self._checked_version = -1
+
+    def check(self) -> None:
+        """Compact what has passed the limit. Files are listed about ten times on the way there, not at each write."""
+        version = self._table.state().version
+        if version - self._checked_version > self._limit // _CHECKS_PER_LIMIT:
+            with suppress(WriteConflict):
+                while compact(self._table, self._limit, self._checked_version):
+                    pass
+                self._checked_version = version
 
 
 def _fingerprint(rows: DataFrame, columns: Sequence[str]) -> Row:

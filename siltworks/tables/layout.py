@@ -4,6 +4,9 @@ Each write is one ordinary ``partitionBy`` write into a fresh folder. The files
 partition lie in ``data/_write=<id>/_group=0/dt=2024-02-26/hh=09``. Such a *folder*, named relative to ``data``, is the
 unit that a table gains, rewrites or retires; the groups keep it to a few gigabytes however large the partition is.
 To Spark, ``_write`` and ``_group`` are just two more partition columns.
+
+A text that cannot be a folder's name, because it is too long or means something to Spark, is replaced there by its
+digest. Such rows go into a write of their own, whose files hold the true values.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siltworks.tables.spec import TableSpec
+
 WRITE_COLUMN = "_write"
 GROUP_COLUMN = "_group"
 FOLDER_COLUMN = "_folder"
@@ -23,29 +28,75 @@ HIDDEN_LEVELS = (WRITE_COLUMN, GROUP_COLUMN)
 
 TASKS_PER_GROUP = 16
 
+_RANGE_NUMBERS = 1024
+_RANGE_MARK = "r"
+
 # Spark names the folder of a null value like this, and skips folders that end like this when it lists them.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _HIDDEN_SUFFIX = "._COPYING_"
 
+_LONGEST_NAME_BYTES = 255
+_DIGEST_LENGTH = 40
+_HOLDS_VALUES = ".values"
+
+
+def new_write_folder(holds_values: bool = False) -> str:
+    return f"{WRITE_COLUMN}={uuid.uuid4().hex}{_HOLDS_VALUES * holds_values}"
+
+
+def holds_values(folder: str) -> bool:
+    """Whether a folder's files hold its text partition values themselves, because its name cannot."""
+    return write_of(folder).endswith(_HOLDS_VALUES)
+
+
+def held_value(name: str) -> str:
+    """The column in which such files hold the value of a partition column."""
+    return f"_value_of_{name}"
+
+
+def key_range(spec: TableSpec) -> Column:
+    """The number of the key range that a row of a clustered table belongs to, as text.
+
+    Ranges share a fixed set of numbers, which bounds the folders even if the keys turn out to be random.
+    """
+    key = f"ifnull(string(`{spec.cluster_by}`), '')"
+    return F.expr(f"string(pmod(hash(left({key}, length({key}) - {spec.cluster_digits})), {_RANGE_NUMBERS}))")
+
+
+def group(spec: TableSpec) -> Column:
+    """The value of ``_group`` for a row: the group of the task that writes it, then its key range if it has one."""
+    tasks = F.expr(f"spark_partition_id() div {TASKS_PER_GROUP}")
+    return F.concat_ws(_RANGE_MARK, tasks, key_range(spec)) if spec.cluster_by else tasks
+
+
+def range_of(folder: str) -> str:
+    """A folder's key range; empty if its table is not clustered."""
+    return _values(folder)[1].partition(_RANGE_MARK)[2]
+
 
-def new_write_folder() -> str:
-    return f"{WRITE_COLUMN}={uuid.uuid4().hex}"
+def _longest_value(name: str) -> int:
+    """The bytes that surely fit into a folder's name, even if each has to be escaped."""
+    return (_LONGEST_NAME_BYTES - len(f"{name}=".encode())) // 3
 
 
-def task_group() -> Column:
-    """The value of ``_group`` for the task that writes a row."""
-    return F.expr(f"spark_partition_id() div {TASKS_PER_GROUP}")
+def folder_text(name: str, value: str | None) -> str | None:
+    """What stands for a partition value in a folder's name: itself if it can, else its digest."""
+    if value and (value == NULL_PARTITION or value.endswith(_HIDDEN_SUFFIX) or len(value.encode()) > _longest_value(name)):
+        return f"~{hashlib.sha256(value.encode()).hexdigest()[:_DIGEST_LENGTH]}"
+    return value or None
 
 
-def storable_text(name: str) -> Column:
-    """A text partition column as it will read back. A value that Spark would lose fails the write."""
-    reserved = f"`{name}` = '{_NULL_PARTITION}' OR endswith(`{name}`, '{_HIDDEN_SUFFIX}')"
-    return F.expr(f"if({reserved}, raise_error('reserved partition value: ' || `{name}`), nullif(`{name}`, ''))")
+def folder_text_sql(name: str) -> str:
+    """:func:`folder_text` of a column, in SQL."""
+    text = f"string(`{name}`)"
+    unfit = f"{text} = '{NULL_PARTITION}' OR endswith({text}, '{_HIDDEN_SUFFIX}')"
+    unfit += f" OR octet_length({text}) > {_longest_value(name)}"
+    return f"if({unfit}, '~' || left(sha2({text}, 256), {_DIGEST_LENGTH}), nullif({text}, ''))"
 
 
 def _values(folder: str) -> tuple[str | None, ...]:
     spelled = (level.partition("=")[2] for level in folder.split("/"))
-    return tuple(None if value == _NULL_PARTITION else unquote(value) for value in spelled)
+    return tuple(None if value == NULL_PARTITION else unquote(value) for value in spelled)
 
 
 def write_of(folder: str) -> str:
@@ -65,8 +116,7 @@ def partition_of(folder: str) -> tuple[str | None, ...]:
 
 def partition_column(partition_by: Sequence[str]) -> Column:
     """A row's partition values, as :func:`partition_of` gives them for its folder."""
-    values = ", ".join(f"nullif(string(`{name}`), '')" for name in partition_by)
-    return F.expr(f"cast(array({values}) AS array<string>)")
+    return F.expr(f"cast(array({', '.join(map(folder_text_sql, partition_by))}) AS array<string>)")
 
 
 def folder_id(folder: str) -> str:
@@ -77,7 +127,7 @@ def folder_id(folder: str) -> str:
 
 def folder_id_column(partition_by: Sequence[str]) -> Column:
     """The id of a row's folder. It uses only partition columns, so a filter on it prunes the scan."""
-    values = ", ".join(f"ifnull(string(`{name}`), '')" for name in (*HIDDEN_LEVELS, *partition_by))
+    values = ", ".join([*HIDDEN_LEVELS, *(f"ifnull({folder_text_sql(name)}, '')" for name in partition_by)])
     return F.expr(f"md5(concat_ws(char(0), {values}))")
 
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from siltworks.operators.skew import join_per_key
+from siltworks.session import cached
 from siltworks.tables import layout
+from siltworks.tables.journal import TableState
+from siltworks.tables.spec import TableSpec
 from siltworks.tables.table import Table
 
 
@@ -19,40 +24,59 @@ class SearchArea:
     """Where matches for a batch can lie.
 
     Attributes:
-        key_range: a condition that Parquet checks against row-group statistics before reading any rows.
-        partitions: the only partitions worth listing, or None if a match could be in any.
+        key_bounds: a condition that Parquet checks against row-group statistics before reading any rows.
+        places: the only pairs of key range and partition that are worth listing. None in a pair stands for any.
     """
 
-    key_range: Column
-    partitions: frozenset[tuple] | None
+    key_bounds: Column
+    places: frozenset[tuple[str | None, tuple | None]]
 
     @classmethod
-    def around(cls, batch: DataFrame, key: str, partition_by: Sequence[str] = ()) -> SearchArea:
-        """Measure a batch in one pass: the range of its leading key, and the partitions that it names."""
-        partition = layout.partition_column(partition_by)
-        ranged = isinstance(batch.schema[key].dataType, (IntegralType, StringType))
-        bounded = F.col(key) if ranged else F.lit(None).cast("int")
-        low, high, partitions = batch.agg(F.min(bounded), F.max(bounded), F.collect_set(partition)).first()
-        key_range = F.lit(True) if low is None else F.col(key).between(low, high) | F.col(key).isNull()
-        anywhere = bool(partitions) and not partition_by
-        return cls(key_range, None if anywhere else frozenset(map(tuple, partitions)))
+    def around(cls, batch: DataFrame, keys: Sequence[str], spec: TableSpec, same_partition: bool = False) -> SearchArea:
+        """Measure a batch in one pass. Pass ``same_partition`` if the keys determine the partition."""
+        key, anything = F.col(keys[0]), F.lit(None).cast("int")
+        bounded = key if isinstance(batch.schema[keys[0]].dataType, (IntegralType, StringType)) else anything
+        place = F.struct(
+            layout.key_range(spec) if spec.cluster_by in keys else anything,
+            layout.partition_column(spec.partition_by) if same_partition and spec.partition_by else anything,
+        )
+        low, high, places = batch.agg(F.min(bounded), F.max(bounded), F.collect_set(place)).first()
+        key_bounds = F.lit(True) if low is None else key.between(low, high) | key.isNull()
+        return cls(key_bounds, frozenset((key_range, values and tuple(values)) for key_range, values in places))
 
     def narrow(self, folders: Collection[str]) -> list[str]:
-        if self.partitions is None:
-            return list(folders)
-        return [folder for folder in folders if layout.partition_of(folder) in self.partitions]
+        def is_inside(key_range: str, partition: tuple) -> bool:
+            return any((one, other) in self.places for one in (key_range, None) for other in (partition, None))
 
+        return [folder for folder in folders if is_inside(layout.range_of(folder), layout.partition_of(folder))]
 
-def rows_with_keys(
-    table: Table, batch: DataFrame, keys: Sequence[str], nulls_match: bool = False, same_partition: bool = False
-) -> DataFrame:
-    """The table's rows whose keys occur in ``batch``, which should be cached and hold each key once.
 
-    Pass ``same_partition`` if a key determines its partition. Only the batch's partitions are then searched.
-    """
-    state = table.state()
+def _scan_for_keys(table: Table, state: TableState, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not state.folders:
-        return table.scan(state).select(*state.spec.columns)
-    area = SearchArea.around(batch, keys[0], state.spec.partition_by if same_partition else ())
-    stored = table.scan(state, area.narrow(state.folders)).where(area.key_range).select(*state.spec.columns)
-    return join_per_key(stored, batch.select(*keys), keys, "left_semi", nulls_match)
+        return table.scan(state)
+    area = SearchArea.around(batch, keys, state.spec)
+    stored = table.scan(state, area.narrow(state.folders)).where(area.key_bounds)
+    return join_per_key(stored, batch.select(*keys), keys, "left_semi")
+
+
+def rows_with_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's rows whose keys occur in ``batch``, which should be cached and hold each key once."""
+    state = table.state()
+    return _scan_for_keys(table, state, batch, keys).select(*state.spec.columns)
+
+
+class Lookup(NamedTuple):
+    """The ``rows`` that were found, and the table's ``other_folders``, which a merge of the same keys can skip."""
+
+    rows: DataFrame
+    other_folders: frozenset[str]
+
+
+@contextmanager
+def look_up(table: Table, batch: DataFrame, keys: Sequence[str]) -> Iterator[Lookup]:
+    """Like :func:`rows_with_keys`, for rows that are then merged back. They stay cached within the block."""
+    state = table.state()
+    with cached(_scan_for_keys(table, state, batch, keys)) as rows:
+        found = set(rows.agg(F.collect_set(layout.FOLDER_COLUMN)).first()[0]) if state.folders else set()
+        others = frozenset(folder for folder in state.folders if layout.folder_id(folder) not in found)
+        yield Lookup(rows.select(*state.spec.columns), others)

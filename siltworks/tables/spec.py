@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, S
 from siltworks.errors import SchemaMismatch
 
 TARGET_FILE_BYTES = 536_870_912
+CLUSTER_DIGITS = 6
 
 # Names that start with an underscore are kept for the columns that scans and merges add.
 _COLUMN_NAME = re.compile(r"[^\W\d_]\w*")
@@ -28,12 +29,17 @@ class TableSpec:
         partition_by: text, integer, date or boolean columns. Empty text in one of them is stored as null.
         target_file_bytes: the size at which writers start a new file and for which compaction aims.
         file_format: always ``parquet``.
+        cluster_by: an integer or text key that counts up. Keys that differ only in their last ``cluster_digits``
+            characters form a *range*, which gets folders of its own in each partition. A merge or lookup by that key
+            reads and rewrites only the ranges that it names.
     """
 
     schema: StructType | str
     partition_by: Sequence[str] = ()
     target_file_bytes: int = TARGET_FILE_BYTES
     file_format: str = "parquet"
+    cluster_by: str | None = None
+    cluster_digits: int = CLUSTER_DIGITS
 
     def __post_init__(self) -> None:
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -46,6 +52,8 @@ class TableSpec:
                 raise ValueError(f"cannot partition by {name}")
         if len(self.partition_by) == len(self.columns):
             raise ValueError("a table needs a column that is not a partition column")
+        if self.cluster_by is not None and (self.cluster_by not in self.columns or self.cluster_by in self.partition_by):
+            raise ValueError(f"cannot cluster by {self.cluster_by}")
         if self.target_file_bytes <= 0:
             raise ValueError("the target file size must be positive")
         if self.file_format != "parquet":
@@ -55,6 +63,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def text_partitions(self) -> list[str]:
+        return [name for name in self.partition_by if self.schema[name].dataType == StringType()]
+
     def to_json(self) -> dict:
         return {**vars(self), "schema": self.schema.jsonValue()}
 

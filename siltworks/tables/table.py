@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,18 @@ from siltworks.storage import Folder, escape_glob
 from siltworks.tables import layout
 from siltworks.tables.journal import Batch, Journal, TableState, Write
 from siltworks.tables.spec import TableSpec
-from siltworks.tables.writing import gathered_by_partition, storable_rows
+from siltworks.tables.writing import fits_folder_names, gathered_by_partition, holding_their_values, storable_rows
 
 _GUESSED_BYTES_PER_VALUE = 16
 _FOLDERS_LISTED_DIRECTLY = 32
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_METADATA = "file_path string, file_size bigint"
+_FILE_METADATA = "file_path string, file_size bigint, row_index bigint"
+
+
+def _with_plain_metadata(rows: DataFrame) -> DataFrame:
+    """The rows with their file's metadata as an ordinary column, which survives a union."""
+    facts = (F.col("_metadata")[name].alias(name) for name in StructType.fromDDL(_FILE_METADATA).names)
+    return rows.withColumn("_metadata", F.struct(*facts))
 
 
 @dataclass(frozen=True)
@@ -107,9 +114,12 @@ class Table:
         state = self.state()
         if len(values) != len(state.spec.partition_by):
             raise ValueError(f"expected a value for each of {state.spec.partition_by}")
-        stored_as = tuple(value or None for value in values)
-        folders = [folder for folder in state.folders if layout.partition_of(folder) == stored_as]
-        return self.scan(state, folders).select(*state.spec.columns)
+        wanted = dict(zip(state.spec.partition_by, values))
+        stored_as = tuple(layout.folder_text(name, value) for name, value in wanted.items())
+        rows = self.scan(state, [folder for folder in state.folders if layout.partition_of(folder) == stored_as])
+        for name in state.spec.text_partitions:
+            rows = rows.where(F.col(name).eqNullSafe(wanted[name] or None))
+        return rows.select(*state.spec.columns)
 
     def data_folders(self) -> list[str]:
         """The folders whose Parquet files make up the table now. Other engines can read exactly these."""
@@ -123,7 +133,16 @@ class Table:
 
         The declared schema is always imposed, so that the partition value ``'09'`` does not become 9.
         """
-        return self._load("parquet", state.spec.schema, state, folders)
+        spec, folders = state.spec, set(state.folders if folders is None else folders)
+        holding = set(filter(layout.holds_values, folders))
+        rows = self._load("parquet", spec.schema, state, folders - holding)
+        if not holding:
+            return rows
+        held = {name: layout.held_value(name) for name in spec.text_partitions}
+        schema = StructType([*spec.schema, *(StructField(name, StringType()) for name in held.values())])
+        columns = [*spec.columns, *layout.HIDDEN_LEVELS, layout.FOLDER_COLUMN, "_metadata"]
+        restored = self._load("parquet", schema, state, holding).select(*(held.get(name, name) for name in columns))
+        return reduce(DataFrame.union, (_with_plain_metadata(part) for part in (rows.select(*columns), restored)))
 
     def list_files(self, state: TableState, folders: Collection[str] | None = None) -> DataFrame:
         """Like :meth:`scan`, but one row per file, with its ``path`` and ``length``. No file is opened."""
@@ -151,10 +170,15 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Write | None:
         """Add rows, matching columns by name. A ``batch`` that is already stored is skipped, giving None."""
+        return self.append_all([rows], batch)
+
+    def append_all(self, portions: Iterable[DataFrame], batch: Batch | None = None) -> Write | None:
+        """Like :meth:`append`, for rows that come in portions and must appear together."""
         state = self.state()
         if state.has_batch(batch):
             return None
-        return self.publish(state, self.stage(rows, state).as_write("append", batch=batch))
+        staged = sum((self.stage(rows, state) for rows in portions), Staged())
+        return self.publish(state, staged.as_write("append", batch=batch))
 
     def append_whole_files(self, rows: DataFrame) -> Write:
         """Add rows as exactly one file per partition. One task writes each file, however large it gets."""
@@ -176,13 +200,19 @@ class Table:
             raise SchemaMismatch(f"the values do not fit the columns {self.spec.columns}: {error}") from error
         return self.append(rows)
 
-    def overwrite(self, rewrite: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> Write | None:
-        """Replace all rows with a function of them. Conflicts with any write that gets in between."""
+    def overwrite(
+        self,
+        rewrite: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+        key_ranges: Collection[str] | None = None,
+    ) -> Write | None:
+        """Replace all rows, or those of some key ranges, with a function of them. Conflicts with any other write."""
         state = self.state()
         if state.has_batch(batch):
             return None
-        staged = self.stage(rewrite(self.scan(state).select(*state.spec.columns)), state)
-        write = staged.as_write("replace", retired=tuple(state.folders), batch=batch)
+        folders = tuple(name for name in state.folders if key_ranges is None or layout.range_of(name) in key_ranges)
+        staged = self.stage(rewrite(self.scan(state, folders).select(*state.spec.columns)), state)
+        write = staged.as_write("replace", retired=folders, batch=batch)
         return self.publish(state, write, lambda before, after: before.folders != after.folders)
 
     def stage(self, rows: DataFrame, state: TableState, arranged: bool = False, roll_files: bool = True) -> Staged:
@@ -196,20 +226,22 @@ class Table:
         rows = storable_rows(rows, spec)
         bytes_per_row = state.bytes_per_row or _GUESSED_BYTES_PER_VALUE * len(spec.columns)
         rows_per_file = max(1, int(spec.target_file_bytes / bytes_per_row))
-        folder, levels, written = layout.new_write_folder(), (layout.GROUP_COLUMN, *spec.partition_by), Observation()
-        (
-            (rows if arranged else gathered_by_partition(rows, spec))
-            .observe(written, F.count(F.lit(1)).alias("rows"))
-            .withColumn(layout.GROUP_COLUMN, layout.task_group())
-            .write.option("maxRecordsPerFile", rows_per_file if roll_files else 0)
-            .partitionBy(*levels)
-            .parquet(self.data_path(folder))
-        )
+        rows = rows if arranged else gathered_by_partition(rows, spec)
+        fits, seen = fits_folder_names(spec), Observation()
+        counted = rows.observe(seen, F.count_if(fits).alias("fitting"), F.count_if(~fits).alias("others"))
+        write = partial(self._write, spec=spec, rows_per_file=rows_per_file if roll_files else 0)
+        staged = write(counted.where(fits), layout.new_write_folder())
+        if seen.get["others"]:
+            staged += write(holding_their_values(rows.where(~fits), spec), layout.new_write_folder(holds_values=True))
+        return replace(staged, rows=sum(seen.get.values()))
+
+    def _write(self, rows: DataFrame, folder: str, spec: TableSpec, rows_per_file: int) -> Staged:
+        levels = (layout.GROUP_COLUMN, *spec.partition_by)
+        rows = rows.withColumn(layout.GROUP_COLUMN, layout.group(spec))
+        rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*levels).parquet(self.data_path(folder))
         made = self._folder.glob("/".join(["data", folder, *(f"{name}=*" for name in levels)]))
-        if not made:
-            return Staged()
         folders = tuple(name.removeprefix("data/") for name in made)
-        return Staged(folders, written.get["rows"], self._folder.size(f"data/{folder}"))
+        return Staged(folders, size=self._folder.size(f"data/{folder}") if made else 0)
 
     def publish(
         self,

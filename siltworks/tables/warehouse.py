@@ -37,6 +37,10 @@ class Warehouse:
         """The table of this name. It may still have to be created."""
         return Table(self.spark, f"{self.root}/{checked_name(name)}")
 
+    def side_table(self, table_name: str, purpose: str) -> Table:
+        """A table in which the jobs that fill another keep their records. It always lies below the root."""
+        return Table(self.spark, f"{self.root}/{checked_name(f'{table_name}.{purpose}')}")
+
     def create_from(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Create and fill a table in one step, with the schema of the rows. Fails if the table exists."""
         return self.table(name).create(TableSpec(rows.schema, partition_by), rows)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from siltworks.tables import layout
 from siltworks.tables.spec import TableSpec
@@ -12,8 +11,18 @@ from siltworks.tables.spec import TableSpec
 
 def storable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows in the table's order and types, with partition values as they will read back."""
-    text_partitions = [name for name in spec.partition_by if spec.schema[name].dataType == StringType()]
-    return spec.match_by_name(rows).withColumns({name: layout.storable_text(name) for name in text_partitions})
+    return spec.match_by_name(rows).withColumns({name: F.nullif(name, F.lit("")) for name in spec.text_partitions})
+
+
+def fits_folder_names(spec: TableSpec) -> Column:
+    """Whether all partition values of a storable row can be the names of folders."""
+    return F.expr(" AND ".join(["true", *(f"{layout.folder_text_sql(name)} <=> `{name}`" for name in spec.text_partitions)]))
+
+
+def holding_their_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows with partition values that fit folder names, and the true ones in columns of their own."""
+    held = {layout.held_value(name): F.col(name) for name in spec.text_partitions}
+    return rows.withColumns(held | {name: F.expr(layout.folder_text_sql(name)) for name in spec.text_partitions})
 
 
 def gathered_by_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -21,13 +30,14 @@ def gathered_by_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Adaptive execution sizes the tasks by the bytes that really arrive, up to the session's advisory partition size.
     """
-    if not spec.partition_by:
+    ranges = {"_range": layout.key_range(spec)} if spec.cluster_by else {}
+    if not spec.partition_by and not ranges:
         return rows
     # Spark splits a partition by its compressed bytes, and copies of one row compress to almost nothing. Four bytes of
     # noise give every row some weight. The filter passes all rows; it keeps the noise from being optimized away.
     return (
-        rows.withColumn("_noise", F.hash(F.monotonically_increasing_id()))
-        .hint("rebalance", *spec.partition_by)
+        rows.withColumns({**ranges, "_noise": F.hash(F.monotonically_increasing_id())})
+        .hint("rebalance", *spec.partition_by, *ranges)
         .where("spark_partition_id() >= 0 OR _noise = 0")
-        .drop("_noise")
+        .drop("_noise", *ranges)
     )

@@ -15,6 +15,7 @@ from siltworks.session import literal_rows, scratch_folder
 from siltworks.storage import Folder
 from siltworks.tables import (
     Batch,
+    MergeRule,
     SchemaMismatch,
     Table,
     TableExists,
@@ -22,8 +23,12 @@ from siltworks.tables import (
     TableSpec,
     Warehouse,
     Write,
+    compact,
     delete_where,
+    merge_into,
+    update_where,
 )
+from siltworks.tables.inspection import TableFiles
 from siltworks.tables.journal import SUMMARY_INTERVAL, Journal
 from tests.comparing import bag, rows_of
 from tests.helpers import files_by_partition, settings
@@ -116,11 +121,19 @@ def test_free_text_survives_as_a_partition_value_and_as_a_location(spark, tmp_pa
     assert bag(table.read().drop("copy")) == Counter(rows[len(values) :])
 
 
-@pytest.mark.parametrize("value", ["__HIVE_DEFAULT_PARTITION__", "x._COPYING_"])
-def test_a_partition_value_that_would_be_lost_is_refused(table, value):
-    with pytest.raises(Exception, match="reserved partition value"):
-        table.insert_values([(1, "a", value, "09")])
-    assert table.state().version == 0
+def test_text_that_cannot_name_a_folder_survives_every_change(spark, table):
+    values = ["é/" * 3500, "__HIVE_DEFAULT_PARTITION__", "x._COPYING_", "plain", None]
+    table.insert_values([(number, "old", value, "09") for number, value in enumerate(values * 2)])
+    moved = [(0, "merged", values[1], "09"), (20, "merged", values[0], values[2])]
+    merge_into(table, literal_rows(spark, moved, ENTRY_SCHEMA), MergeRule(["id"]))
+    update_where(table, {"name": "'new'"}, "id BETWEEN 5 AND 9")
+    delete_where(table, "name = 'old'")
+    table.insert_values([(21, "late", values[0], "09")])
+    assert compact(table)
+    updated = [(5 + number, "new", value, "09") for number, value in enumerate(values)]
+    assert bag(table.read()) == Counter([*moved, *updated, (21, "late", values[0], "09")])
+    assert sorted(row.id for row in table.read_partition(values[0], "09").collect()) == [5, 21]
+    assert TableFiles.at(spark, table.location).totals().first().total_records == 8
 
 
 def test_typed_partitions_can_be_changed_too(warehouse):
