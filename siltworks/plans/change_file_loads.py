@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.errors import SchemaMismatch
 from siltworks.functions.text import decoded_path
 from siltworks.operators.change_records import change_table_rows
 from siltworks.operators.skew import join_per_key
 from siltworks.schemas import ORDER_CHANGE_SCHEMA, ORDER_PARTITIONS
-from siltworks.session import cached, shuffle_width
-from siltworks.sources.change_files import file_id, list_parquet_files, scan_change_files
-from siltworks.sources.footers import with_file_layouts
+from siltworks.session import cached, literal_rows, shuffle_width
+from siltworks.sources.change_files import change_files_at, file_id, scan_change_files
+from siltworks.sources.footers import OTHER_COLUMNS
+from siltworks.storage import Folder
 from siltworks.tables import Batch, Table, TableSpec, Write
-from siltworks.tables.table import Staged
+
+log = logging.getLogger(__name__)
 
 SOURCE_FILE = "source_file"
 
@@ -37,24 +43,23 @@ def append_change_files(
             ``source_file``, and the number of ``copies`` to append.
         preview: print the schema and a few rows of what is loaded.
     """
-    state = table.state()
-    if state.has_batch(batch):
-        return None
-    keep = [SOURCE_FILE] if SOURCE_FILE in state.spec.columns else []
-    staged = Staged()
+    keep = [SOURCE_FILE] if SOURCE_FILE in table.spec.columns else []
     with cached(files):
-        file_count, distinct_files, most_copies = files.agg(
-            F.count(F.lit(1)), F.count_distinct("data_file"), F.max("copies")
-        ).first()
-        for portion, lines in scan_change_files(files, file_count):
-            if keep or most_copies > 1 or distinct_files < file_count:
-                lines = _once_per_copy(lines, portion, spread=most_copies > _COPIES_MADE_IN_PLACE)
-            rows = change_table_rows(lines, keep)
-            if preview:
-                rows.printSchema()
-                rows.show(_PREVIEW_ROWS)
-            staged += table.stage(rows, state)
-    return table.publish(state, staged.as_write("append", batch=batch))
+        return table.append_all(_portions(files, keep, preview), batch)
+
+
+def _portions(files: DataFrame, keep: list[str], preview: bool) -> Iterator[DataFrame]:
+    file_count, distinct_files, most_copies = files.agg(
+        F.count(F.lit(1)), F.count_distinct("data_file"), F.max("copies")
+    ).first()
+    for portion, lines in scan_change_files(files, file_count):
+        if keep or most_copies > 1 or distinct_files < file_count:
+            lines = _once_per_copy(lines, portion, spread=most_copies > _COPIES_MADE_IN_PLACE)
+        rows = change_table_rows(lines, keep)
+        if preview:
+            rows.printSchema()
+            rows.show(_PREVIEW_ROWS)
+        yield rows
 
 
 def _once_per_copy(lines: DataFrame, files: DataFrame, spread: bool) -> DataFrame:
@@ -68,8 +73,22 @@ def _once_per_copy(lines: DataFrame, files: DataFrame, spread: bool) -> DataFram
 
 
 def backfill_change_files(table: Table, folder: str, preview: bool = False) -> Write:
-    """Append every Parquet file below a folder, each by its own schema. The table is created if absent."""
+    """Append every Parquet file below a folder, whatever its name, each by its own schema.
+
+    The table is created if it is absent. Nothing is appended if a file has another table's columns, or is named
+    ``*.parquet`` without being one. Other files are left out with a warning.
+    """
+    spark, source = table.spark, Folder(table.spark, folder)
+    if not source.exists():
+        raise FileNotFoundError(folder)
     table.create_if_absent(change_table_spec())
-    files = with_file_layouts(list_parquet_files(table.spark, folder), "path", must_exist=True)
-    files = files.withColumns({SOURCE_FILE: F.col("path"), "copies": F.lit(1)})
-    return append_change_files(table, files, preview=preview)
+    with cached(change_files_at(literal_rows(spark, [(source.uri,)], "folder string"), "folder", True)) as files:
+        is_fatal = (F.col("fault") == OTHER_COLUMNS) | F.lower("data_file").endswith(".parquet")
+        faulty = files.where(F.isnotnull("fault")).withColumn("about", F.concat_ws(": ", "data_file", "fault"))
+        fatal, count, example = faulty.agg(F.min(F.when(is_fatal, F.col("about"))), F.count("*"), F.min("about")).first()
+        if fatal:
+            raise SchemaMismatch(fatal)
+        if count:
+            log.warning("%d files are left out, such as %s", count, example)
+        sound = files.where(F.isnull("fault")).withColumns({SOURCE_FILE: F.col("data_file"), "copies": F.lit(1)})
+        return append_change_files(table, sound, preview=preview)

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from siltworks.errors import SchemaMismatch
 from siltworks.functions.times import leading_date, utc_date
-from siltworks.schemas import ORDER_LINE_TYPES
+from siltworks.schemas import ORDER_LINE_COLUMNS, ORDER_LINE_TYPES
+from siltworks.sources.footers import with_files, with_layouts
 from siltworks.storage import escape_glob
 
 FILES_PER_SCAN = 20_000
@@ -27,18 +27,15 @@ def file_id(path: Column) -> Column:
     return F.btrim(F.substr(path, F.instr(path, ":") + 1), F.lit("/"))
 
 
-def list_parquet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every Parquet file below a folder."""
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return listing.load(escape_glob(folder)).select("path")
+def change_files_at(locations: DataFrame, column: str, any_folder: bool = False) -> DataFrame:
+    """One row per ``data_file`` at the locations, with its ``layout``, or the ``fault`` that makes it no change file."""
+    return with_layouts(with_files(locations, column, any_folder), ORDER_LINE_COLUMNS)
 
 
 def _order_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Files of one layout as order lines, matched by name. ``Op`` and other extra columns are dropped."""
     rows = spark.read.option("recursiveFileLookup", True).parquet(*map(escape_glob, paths))
     stored = {field.name.lower(): field for field in rows.schema}
-    if missing := [name for name in ORDER_LINE_TYPES if name not in stored]:
-        raise SchemaMismatch(f"{paths[0]} lacks the columns {missing}")
 
     def convert(name: str, data_type: str) -> Column:
         value = rows[stored[name].name]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import posixpath
 import re
 import sys
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -14,19 +16,22 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# These are the library's only functions that run in Python workers. Sending them with the task means
-# that the package need not be installed there.
+from siltworks.session import scratch_folder
+from siltworks.sources.arrow_files import resolve
+
+# Sending this module with the task means that the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LONGEST_NAME_BYTES = 255
-_LONGEST_PATH_BYTES = 1024
+NOT_PARQUET, OTHER_COLUMNS = "not_parquet", "other_columns"
 
-Describe = Callable[[str], Iterator[dict]]
+_MAGIC = b"PAR1"
+_MARKER = re.compile(r"_SUCCESS|_(common_)?metadata|\..*\.crc|.*\._COPYING_", re.DOTALL)
 
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+Describe = Callable[[str], Iterator[dict]]
 
 
 def _describe_each(rows: DataFrame, column: str, describe: Describe, facts_schema: str) -> DataFrame:
@@ -46,21 +51,8 @@ def _describe_each(rows: DataFrame, column: str, describe: Describe, facts_schem
     return spread.mapInArrow(describe_batches, StructType([*rows.schema, *facts_type]).toNullable())
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str, str]:
-    """A location's Arrow file system, its path there, and what to put before such a path to get a location."""
-    remote = re.fullmatch(r"(?!file:)([A-Za-z][A-Za-z0-9+.-]*://[^/]*)(.*)", location, re.DOTALL)
-    if not remote:
-        return fs.LocalFileSystem(), posixpath.abspath(re.sub(r"\A(?:file:)?/+", "/", location)), "file:"
-    store, path = remote.groups()
-    if store not in _connections:
-        _connections[store] = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", store) + "/")
-    file_system, root = _connections[store]
-    bucket = root.rstrip("/")
-    return file_system, bucket + posixpath.normpath(path), store.removesuffix(bucket)
-
-
 def _column_chunks(location: str) -> Iterator[dict]:
-    file_system, path, _ = _resolve(location)
+    file_system, path, _ = resolve(location)
     footer = pq.read_metadata(path, filesystem=file_system)
     groups = [footer.row_group(number) for number in range(footer.num_row_groups)]
     starts = [group.column(0).dictionary_page_offset or group.column(0).data_page_offset for group in groups]
@@ -80,40 +72,81 @@ def with_column_sizes(files: DataFrame, column: str) -> DataFrame:
     return _describe_each(files, column, _column_chunks, facts)
 
 
-def _could_exist(path: str) -> bool:
-    raw = path.encode()
-    longest_name = max(map(len, raw.split(b"/")))
-    return b"\0" not in raw and len(raw) <= _LONGEST_PATH_BYTES and longest_name <= _LONGEST_NAME_BYTES
+def _is_hidden(name: str) -> bool:
+    """Whether Spark takes a file or folder of this name for bookkeeping and refuses to read it."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
 
 
-def _data_files(file_system: fs.FileSystem, path: str) -> list[str]:
-    """The files that Spark would read at a path. It skips names that start with an underscore or a dot."""
-    found = file_system.get_file_info(path)
-    if found.type != fs.FileType.Directory or found.extension != "parquet":
-        return [path] if found.is_file and not found.base_name.startswith(("_", ".")) else []
-    below = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-    return [file.path for file in below if file.is_file and not re.search(r"/[_.]", file.path[len(path) :])]
-
-
-def _file_layouts(location: str, must_exist: bool) -> Iterator[dict]:
+def _files_at(location: str, any_folder: bool) -> Iterator[dict]:
     try:
-        file_system, path, store = _resolve(location)
-        files = _data_files(file_system, path) if _could_exist(path) else []
+        file_system, path, store = resolve(location)
+        found = file_system.get_file_info(path)
     except pa.ArrowInvalid:
-        files = []
-    if must_exist and not files:
-        raise FileNotFoundError(f"PyArrow finds no Parquet file at {location}")
-    for file in files:
-        schema = pq.read_metadata(file, filesystem=file_system).schema
-        columns = sorted(f"{column.path} {column.physical_type} {column.logical_type}" for column in schema)
-        yield {"data_file": store + file, "layout": hashlib.sha256("\n".join(columns).encode()).hexdigest()}
+        return
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return
+    if found.is_file:
+        yield {"data_file": store + path}
+    elif found.type == fs.FileType.Directory and (any_folder or found.extension.lower() == "parquet"):
+        for file in file_system.get_file_info(fs.FileSelector(path, recursive=True)):
+            *folders, name = file.path[len(path) :].split("/")
+            is_bookkeeping = any(_is_hidden(folder) and "=" not in folder for folder in folders) or _MARKER.fullmatch(name)
+            if file.is_file and not is_bookkeeping:
+                yield {"data_file": store + file.path}
+
+
+def with_files(locations: DataFrame, column: str, any_folder: bool = False) -> DataFrame:
+    """One row, with ``data_file``, per file at each location: a file of any name, or a ``*.parquet`` folder of parts.
+
+    With ``any_folder``, a folder may have any name. Below a folder, the markers, checksums and unfinished work that
+    Hadoop's writers leave are not files of their own.
+    """
+    return _describe_each(locations, column, partial(_files_at, any_folder=any_folder), "data_file string")
 
 
-def with_file_layouts(locations: DataFrame, column: str, must_exist: bool) -> DataFrame:
-    """One row per Parquet file at each location: a file, or a ``*.parquet`` folder of parts.
+def _stored_columns(file_system: fs.FileSystem, path: str) -> dict[str, str] | None:
+    """The type of each column, or None if the file has no sound footer.
 
-    ``data_file`` is the file's location. Files with the same ``layout`` have the same columns and types. A location
-    without a file gives no row, or an error if it ``must_exist``.
+    The footer is fetched before it is parsed, so that a failure of the storage is not taken for a fault of the file.
+    """
+    with file_system.open_input_file(path) as file:
+        size = file.size()
+        ending = file.read_at(min(size, 8), max(size - 8, 0))
+        footer_size = int.from_bytes(ending[:4], "little") + len(ending)
+        if ending[4:] != _MAGIC or footer_size > size:
+            return None
+        footer = file.read_at(footer_size, size - footer_size)
+    try:
+        schema = pq.read_metadata(pa.BufferReader(_MAGIC + footer)).schema
+    except (pa.ArrowException, OSError):
+        return None
+    return {column.path: f"{column.physical_type} {column.logical_type}" for column in schema}
+
+
+def _layout(location: str, required: Collection[str], copies: str) -> Iterator[dict]:
+    file_system, path, _ = resolve(location)
+    columns = _stored_columns(file_system, path)
+    if columns is None or not set(required) <= set(map(str.lower, columns)):
+        yield {"fault": NOT_PARQUET if columns is None else OTHER_COLUMNS}
+        return
+    if _is_hidden(posixpath.basename(path)):
+        copy = resolve(f"{copies}/{uuid.uuid4().hex}.parquet")
+        copy.file_system.create_dir(posixpath.dirname(copy.path))
+        fs.copy_files(path, copy.path, source_filesystem=file_system, destination_filesystem=copy.file_system)
+        final = f"{posixpath.dirname(copy.path)}/{hashlib.sha256(location.encode()).hexdigest()}.parquet"
+        copy.file_system.move(copy.path, final)
+        location = copy.store + final
+    yield {"readable_file": location, "layout": hashlib.sha256(repr(sorted(columns.items())).encode()).hexdigest()}
+
+
+def with_layouts(files: DataFrame, required: Collection[str]) -> DataFrame:
+    """Judge each ``data_file`` by its footer, not by its name. Files with the same ``layout`` have the same columns.
+
+    ``fault`` is null for a Parquet file that has the ``required`` columns, in any case. If Spark would refuse its name,
+    such as ``_b.parquet``, ``data_file`` then names a copy in scratch space. A failure of the storage raises an error.
     """
-    describe = partial(_file_layouts, must_exist=must_exist)
-    return _describe_each(locations, column, describe, "data_file string, layout string")
+    describe = partial(_layout, required=required, copies=scratch_folder(files.sparkSession, "renamed"))
+    judged = _describe_each(files, "data_file", describe, "readable_file string, layout string, fault string")
+    return judged.withColumn("data_file", F.coalesce("readable_file", "data_file")).drop("readable_file")

@@ -16,11 +16,11 @@ from siltworks.operators.change_records import parse_file_pointers
 from siltworks.operators.row_changes import MergeRule
 from siltworks.plans.change_file_loads import SOURCE_FILE, append_change_files, change_table_spec
 from siltworks.session import cached
+from siltworks.sources.change_files import change_files_at
 from siltworks.sources.feeds import Feed
-from siltworks.sources.footers import with_file_layouts
 from siltworks.streaming.job import JobSite, StreamJob
 from siltworks.tables import Batch, Table, TableSpec, Warehouse, Write, merge_into
-from siltworks.tables.lookup import rows_with_keys
+from siltworks.tables.lookup import look_up
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,8 @@ Locate = Callable[[Column], Column]
 
 _LEDGER_SCHEMA = "file_path string, pointer_count bigint, first_announced_at timestamp"
 _SKIPPED_SCHEMA = f"{_LEDGER_SCHEMA}, reason string, batch string"
+# Replication tasks name a file after the time of writing, so the ledger keeps the files of one day together.
+_CHARACTERS_AFTER_THE_DATE = len("235959999.parquet")
 
 
 def as_named(path: Column) -> Column:
@@ -41,13 +43,17 @@ def below(root: str) -> Locate:
 
 
 def skipped_pointers(warehouse: Warehouse, table_name: str) -> Table:
-    """The table that counts a load's skipped notices, by path and reason: ``no_path`` or ``missing_file``."""
-    return warehouse.table(f"{table_name}.skipped_pointers").create_if_absent(TableSpec(_SKIPPED_SCHEMA))
+    """The table that counts a load's skipped notices by path and reason.
+
+    The reasons are ``no_path``, ``missing_file``, ``not_parquet`` and ``other_columns``.
+    """
+    return warehouse.side_table(table_name, "skipped_pointers").create_if_absent(TableSpec(_SKIPPED_SCHEMA))
 
 
 def file_ledger(warehouse: Warehouse, table_name: str) -> Table:
     """The table that lists the files which :func:`load_files_once` has loaded."""
-    return warehouse.table(f"{table_name}.loaded_files").create_if_absent(TableSpec(_LEDGER_SCHEMA))
+    spec = TableSpec(_LEDGER_SCHEMA, cluster_by="file_path", cluster_digits=_CHARACTERS_AFTER_THE_DATE)
+    return warehouse.side_table(table_name, "loaded_files").create_if_absent(spec)
 
 
 def _notices(messages: DataFrame) -> DataFrame:
@@ -64,24 +70,28 @@ def _per_path(notices: DataFrame) -> DataFrame:
 
 def _find_files(announced: DataFrame, locate: Locate) -> DataFrame:
     located = announced.withColumns({"location": locate(F.col("file_path")), SOURCE_FILE: F.col("file_path")})
-    return with_file_layouts(located.where(F.col("location").isNotNull()), "location", must_exist=False)
+    return change_files_at(located.where(F.col("location").isNotNull()), "location")
 
 
 def _files_to_load(skipped: Table, announced: DataFrame, found: DataFrame, batch: Batch) -> DataFrame:
-    """Record the notices for which no file was found, and return the files of the others.
+    """Record the notices that cannot be followed, and return the files of the others.
 
-    The first attempt at a batch decides. A file that lands before the batch runs again stays skipped in it.
+    The first attempt at a batch decides, which is why even an empty record is kept. A file that lands before the batch
+    runs again stays skipped in it. A folder with one bad part is skipped whole.
     """
     label = f"{batch.writer}/{batch.number}"
-    reason = F.when(F.col("file_path").isNull(), "no_path").otherwise("missing_file")
-    not_found = announced.join(found.select(SOURCE_FILE), F.col("file_path") == F.col(SOURCE_FILE), "left_anti")
-    write = skipped.append(not_found.withColumns({"reason": reason, "batch": F.lit(label)}), batch)
+    faults = found.groupBy(SOURCE_FILE).agg(F.max("fault").alias("fault"))
+    reason = F.when(F.isnull("file_path"), "no_path").when(F.isnull(SOURCE_FILE), "missing_file").otherwise(F.col("fault"))
+    judged = announced.join(faults, F.col("file_path") == F.col(SOURCE_FILE), "left")
+    unusable = judged.select(*announced.columns, reason.alias("reason"), F.lit(label).alias("batch"))
+    write = skipped.append(unusable.where(F.isnotnull("reason")), batch)
+    sound = found.where(F.isnull("fault"))
     if write and not write.added:
-        return found
+        return sound
     if write:
-        log.warning("batch %d has notices without a file; they are counted in %s", batch.number, skipped.location)
+        log.warning("batch %d skips some notices; they are counted in %s", batch.number, skipped.location)
     recorded = skipped.scan(skipped.state(), write.added if write else None).where(F.col("batch") == label)
-    return found.join(recorded.select("file_path"), "file_path", "left_anti")
+    return sound.join(recorded.select("file_path"), "file_path", "left_anti")
 
 
 def load_pointed_files(
@@ -112,15 +122,14 @@ def load_files_once(warehouse: Warehouse, feed: Feed, table_name: str, locate: L
     def store(notices: DataFrame, batch: Batch) -> Write | None:
         if ledger.state().has_batch(batch):
             return None
-        with cached(_per_path(notices)) as announced:
-            known = rows_with_keys(ledger, announced, ["file_path"])
+        with cached(_per_path(notices)) as announced, look_up(ledger, announced, ["file_path"]) as (known, others):
             new = announced.join(known, "file_path", "left_anti")
             with cached(_find_files(new, locate)) as found:
                 files = _files_to_load(skipped, new, found, batch)
                 append_change_files(table, files.withColumn("copies", F.lit(1)), batch)
                 loaded = known.select("file_path").union(files.select("file_path"))
                 entries = _per_path(announced.join(loaded, "file_path", "left_semi").unionByName(known))
-                return merge_into(ledger, entries, MergeRule(["file_path"]), batch)
+                return merge_into(ledger, entries, MergeRule(["file_path"]), batch, no_match_in=others)
 
     return StreamJob(site, _notices(site.read(feed)), store, interval_seconds=0)
 

@@ -91,6 +91,36 @@ def test_every_notice_loads_its_file_and_the_others_are_counted(warehouse, files
     assert dict(rows_of(skipped)) == {"missing_file": 6, "no_path": 3}
 
 
+def test_a_file_is_known_by_its_footer_whatever_its_name(warehouse, tmp_path, caplog):
+    folder = tmp_path / "files"
+    names = ["/".join(["d" * 200] * 6) + ".parquet", "_b.parquet", ".c", "d.PARQUET", "e"]
+    for number, name in enumerate(names):
+        write_lines(folder / name, ORDER_LINE_TYPES, {"line_id": number})
+    write_lines(folder / "_temporary" / "unfinished.parquet", ORDER_LINE_TYPES, {"line_id": 99})
+    (folder / "notes.txt").write_text("not data")
+    landing = Landing(tmp_path / "notices")
+    landing.deliver(*notices(*names))
+    pointed = load_files_once(warehouse, RecordedShards(landing.path), "pointed", below(str(folder))).drain()
+    assert sorted(rows_of(pointed.read().select("line_id", "source_file"))) == list(enumerate(names))
+    backfill_change_files(warehouse.table("backfilled"), str(folder))
+    assert lines_in(warehouse.table("backfilled")) == lines_in(pointed) and "notes.txt" in caplog.text
+
+
+def test_files_that_cannot_be_loaded_are_counted_and_stop_nothing(warehouse, files, tmp_path):
+    sound = (files / "load.parquet").read_bytes()
+    # The contents are damaged on purpose.
+    damaged = {"zero.parquet": b"", "cut.parquet": sound[:-20], "footer.parquet": sound[:4] + b"\xff" * 9000 + sound[-8:]}
+    for name, content in damaged.items():
+        (files / name).write_bytes(content)
+    write_lines(files / "stock.parquet", {"product_id": "bigint"}, {"product_id": 1})
+    landing = Landing(tmp_path / "notices")
+    landing.deliver(*notices(*damaged, "stock.parquet", "load.parquet"))
+    table = load_pointed_files(warehouse, RecordedShards(landing.path), "changes", below(str(files))).drain()
+    assert lines_in(table) == Counter(LOAD)
+    reasons = dict(rows_of(skipped_pointers(warehouse, "changes").read().select("file_path", "reason")))
+    assert reasons == {**dict.fromkeys(damaged, "not_parquet"), "stock.parquet": "other_columns"}
+
+
 def test_notices_may_give_full_locations_and_loads_can_be_previewed(warehouse, files, tmp_path, capsys):
     landing = Landing(tmp_path / "notices")
     landing.deliver(
@@ -120,7 +150,7 @@ def test_a_file_is_loaded_once_however_often_it_is_announced(warehouse, files, t
 
 
 def test_a_file_that_lands_between_a_crash_and_the_restart_is_not_lost(warehouse, files, tmp_path, monkeypatch):
-    def land_and_crash(*arguments):
+    def land_and_crash(*arguments, **options):
         write_lines(files / "slow.parquet", ORDER_LINE_TYPES, {"line_id": 5})
         raise RuntimeError("crash")
 
