@@ -28,8 +28,8 @@ from siltworks.sources.feeds import (
     RecordedTopic,
     StartingOffsets,
 )
-from siltworks.streaming import file_pointers, ingest, quarantine, trade_views, upserts
-from siltworks.streaming.job import StreamJob
+from siltworks.streaming import file_pointers, ingest, orders, quarantine, trade_views, upserts
+from siltworks.streaming.job import MOST_SMALL_FILES, StreamJob
 from siltworks.streaming.monitoring import batch_health, table_events
 from siltworks.tables import Table, TableSpec, Warehouse, Write, compact, delete_where, merge_into, update_where
 from siltworks.tables.audit import record_writes
@@ -56,6 +56,7 @@ _JOBS_FOR_SHARDS: dict[str, BuildJob] = {
     "latest-trades": trade_views.keep_latest_trades,
     "apply-changes": upserts.apply_changes,
     "monthly-quantities": upserts.keep_monthly_quantities,
+    "whole-orders": orders.keep_whole_orders,
 }
 _FILE_REPORTS: dict[str, Callable[[TableFiles], DataFrame]] = {
     "totals": TableFiles.totals,
@@ -131,6 +132,7 @@ def _stop_signals() -> Iterator[threading.Event]:
 
 def _run_stream(warehouse: Warehouse, args: Namespace) -> None:
     job = args.build(warehouse, args.feed(args), args.table, **{name: getattr(args, name) for name in args.extras})
+    job = replace(job, most_small_files=args.most_small_files)
     if args.interval is not None:
         job = replace(job, interval_seconds=args.interval)
     with _stop_signals() as stop_requested:
@@ -219,6 +221,7 @@ def _add_stream_commands(commands) -> None:
         command = _add_command(commands, name, _run_stream, build)
         command.add_argument("--drain", action="store_true", help="stop once the waiting messages are stored")
         command.add_argument("--interval", type=float, help="seconds between batches")
+        command.add_argument("--most-small-files", type=int, default=MOST_SMALL_FILES, help="per partition")
         command.set_defaults(build=build, extras=extras)
         _add_feeds(command, topics)
         return command

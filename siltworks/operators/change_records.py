@@ -26,7 +26,8 @@ from siltworks.functions.text import any_number, record_key
 from siltworks.functions.times import iso_timestamp, leading_date, year_and_month
 from siltworks.schemas import AMOUNT_TYPE, ORDER_LINE_COLUMNS, ORDER_LINE_MEMBERS, ORDER_LINE_TYPES
 
-# The source table of order lines, and the operations that change a row, as envelopes spell them.
+# The source tables of orders, and the operations that change a row, as envelopes spell them.
+ORDER_HEAD_TABLE = "ORDER_HEAD"
 ORDER_LINE_TABLE = "ORDER_LINE"
 ROW_OPERATIONS = ("insert", "update", "delete")
 
@@ -92,6 +93,26 @@ def order_line_changes(messages: DataFrame, columns: Sequence[str] = ORDER_LINE_
     )
 
 
+def order_changes(messages: DataFrame) -> DataFrame:
+    """The timed inserts, updates and deletes of identified order heads and order lines.
+
+    ``row_key`` joins the source table and the row's id in it. ``carrier`` is null unless it was sent as a string.
+    """
+    data, data_values = _pick(_RECORD_FIELDS, ["line_id", "order_id", "quantity"], "message.data")
+    metadata, metadata_values = _pick(METADATA_FIELDS, ["table_name", "operation", "changed_at"], "message.metadata")
+    members = {"data": {**data, "CARRIER": "variant"}, "metadata": metadata}
+    carrier = F.when(F.schema_of_variant("message.data.CARRIER") == "STRING", F.col("message.data.CARRIER"))
+    table_name = F.col("table_name")
+    row_id = F.when(table_name == ORDER_HEAD_TABLE, F.col("order_id")).when(table_name == ORDER_LINE_TABLE, F.col("line_id"))
+    return (
+        with_typed_message(messages, payload_text(F.col("payload")), members)
+        .withColumns({**data_values, **metadata_values, "carrier": carrier.cast("string")})
+        .withColumn("row_key", record_key(table_name, row_id))
+        .where(F.col("operation").isin(*ROW_OPERATIONS) & F.isnotnull("row_key") & F.isnotnull("changed_at"))
+        .drop("message")
+    )
+
+
 def with_order_partitions(lines: DataFrame) -> DataFrame:
     """Add ``year`` and ``month`` of the order date."""
     return lines.withColumns(year_and_month(F.col("order_date")))

@@ -69,13 +69,13 @@ def apply_inserts(table: Table, statements: DataFrame) -> Write:
 
 def apply_merges(table: Table, statements: DataFrame) -> Write:
     """Upsert the merge statements by id."""
-    return merge_into(table, merge_source(statements), MergeRule(["id"]))
+    return merge_into(table, merge_source(statements), MergeRule(["id"]), skip_unchanged=True)
 
 
 def apply_updates(table: Table, statements: DataFrame) -> Write:
     """Give rows the name, even null, of their id's last update statement."""
     names = latest_per_key(of_kind(statements, "update").select("id", "name", "statement_id"), ["id"], ["statement_id"])
-    return merge_into(table, names, MergeRule(["id"], update=["name"], insert=False))
+    return merge_into(table, names, MergeRule(["id"], update=["name"], insert=False), skip_unchanged=True)
 
 
 def apply_deletes(table: Table, statements: DataFrame) -> Write:

@@ -17,10 +17,12 @@ from siltworks.sources.feeds import Feed
 from siltworks.storage import Folder
 from siltworks.streaming.progress import ProgressLog, observe_input, observe_output, read_events
 from siltworks.tables import Batch, Table, Warehouse, Write, with_retries
+from siltworks.tables.compaction import SmallFileWatch
 
 log = logging.getLogger(__name__)
 
 ONE_MINUTE = 60.0
+MOST_SMALL_FILES = 60
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _LAST_EVENT_TIMEOUT_SECONDS = 60
@@ -53,6 +55,7 @@ class StreamJob:
             Without it, batches go to Spark's own sink for a catalog table.
         interval_seconds: the time between batches; 0 starts each as soon as the previous one ends.
             A batch that takes longer than this, or than a minute if it is 0, draws a warning.
+        most_small_files: a partition of a warehouse table that gets more is compacted between batches.
     """
 
     site: JobSite
@@ -60,6 +63,7 @@ class StreamJob:
     store: StoreBatch | None
     output_mode: str = "append"
     interval_seconds: float = ONE_MINUTE
+    most_small_files: int = MOST_SMALL_FILES
 
     @property
     def table(self) -> Table:
@@ -95,20 +99,24 @@ class StreamJob:
         spark.conf.set("spark.sql.streaming.metricsEnabled", "true")
         listener = ProgressLog(Folder(spark, site.progress), site.name, query_name, self.interval_seconds or ONE_MINUTE)
         spark.streams.addListener(listener)
+        watch = SmallFileWatch(self.table, self.most_small_files) if isinstance(self.table, Table) else None
+        store = partial(self._store_batch, watch)
         try:
-            query = writer.foreachBatch(self._store_batch).start() if self.store else self.table.start_appending(writer)
+            query = writer.foreachBatch(store).start() if self.store else self.table.start_appending(writer)
             return RunningJob(self.table, query, listener)
         except BaseException:
             spark.streams.removeListener(listener)
             raise
 
-    def _store_batch(self, rows: DataFrame, number: int) -> None:
+    def _store_batch(self, watch: SmallFileWatch | None, rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint. A job with a new checkpoint counts its batches afresh.
         query_id = self.table.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         write, _ = with_retries(partial(self.store, rows, Batch(query_id or self.site.checkpoint, number)))
         if write is None:
             # A batch that was stored before must still be computed, to advance Spark's state and metrics.
             rows.write.format("noop").mode("append").save()
+        if watch:
+            watch.check()
 
 
 @dataclass(frozen=True, eq=False)

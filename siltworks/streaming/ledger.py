@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.skew import latest_per_key
 from siltworks.session import cached
-from siltworks.tables import Batch, TableSpec, Warehouse, Write
+from siltworks.tables import CLUSTER_DIGITS, Batch, TableSpec, Warehouse, Write, layout
 from siltworks.tables.lookup import rows_with_keys
 
 FOLD_ABOVE_WRITES = 60
@@ -18,7 +19,8 @@ FOLD_ABOVE_WRITES = 60
 class VersionLedger:
     """The table ``<table_name>.versions``, with the version last applied to each key, deleted keys included.
 
-    Versions are appended batch by batch and now and then folded into one row per key.
+    It is clustered by the key, so a batch reads only its own key ranges. Versions are appended batch by batch, and a
+    range that has been written to many times is folded into one row per key.
 
     Args:
         changes: the stream of changes, which gives the columns their types.
@@ -34,12 +36,13 @@ class VersionLedger:
         key: str,
         version: Sequence[str],
         remembered: Sequence[str] = (),
+        cluster_digits: int = CLUSTER_DIGITS,
     ):
         self._key = key
         self._version = version
         self._columns = [key, *version, *remembered]
-        spec = TableSpec(changes.select(*self._columns).schema)
-        self.table = warehouse.table(f"{table_name}.versions").create_if_absent(spec)
+        spec = TableSpec(changes.select(*self._columns).schema, cluster_by=key, cluster_digits=cluster_digits)
+        self.table = warehouse.side_table(table_name, "versions").create_if_absent(spec)
 
     def apply_newer(
         self, changes: DataFrame, batch: Batch, apply: Callable[[DataFrame], Write | None]
@@ -56,10 +59,15 @@ class VersionLedger:
         with cached(newest), cached(self._newer_than_recorded(newest)) as winners:
             applied = apply(winners)
             recorded = self.table.append(winners.select(*self._columns), batch)
-        if len(set(self.table.state().folders.values())) > FOLD_ABOVE_WRITES:
-            self.table.overwrite(self._newest)
+        self._fold_busiest_ranges()
         return applied or recorded
 
+    def _fold_busiest_ranges(self) -> None:
+        writes = {(layout.range_of(folder), version) for folder, version in self.table.state().folders.items()}
+        per_range = Counter(key_range for key_range, _ in writes)
+        if due := {key_range for key_range, count in per_range.items() if count > FOLD_ABOVE_WRITES}:
+            self.table.overwrite(self._newest, key_ranges=due)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self._key], self._version)
 

@@ -7,6 +7,8 @@ the state: a batch looks up the rows it refers to and merges the result back.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,17 @@ from siltworks.schemas import TRADE_COLUMNS
 from siltworks.session import cached
 from siltworks.sources.feeds import Feed, RecordedShards, RecordedTopic
 from siltworks.streaming.job import JobSite, StreamJob
-from siltworks.tables import Batch, TableSpec, Warehouse, Write, merge_into
-from siltworks.tables.lookup import rows_with_keys
+from siltworks.tables import CLUSTER_DIGITS, Batch, TableSpec, Warehouse, Write, layout, merge_into
+from siltworks.tables.journal import TableState
+from siltworks.tables.lookup import look_up
 
 SESSION_GAP_SECONDS = 300
 
-_SESSION_SCHEMA = "tradername string, session_start timestamp, session_end timestamp, trade_count bigint, end_date date"
+_SESSION_SCHEMA = """
+    tradername string, session_start timestamp, session_end timestamp, trade_count bigint,
+    start_date date, end_date date
+"""
+_SESSION_PARTITIONS = ("start_date", "end_date")
 
 
 def _aggregate_job(site: JobSite, totals: DataFrame, keys: list[str], partition_by: list[str]) -> StreamJob:
@@ -110,63 +117,78 @@ def _match_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
-def match_trade_feeds(warehouse: Warehouse, shards: Feed, topic: Feed, table_name: str) -> StreamJob:
+def match_trade_feeds(
+    warehouse: Warehouse, shards: Feed, topic: Feed, table_name: str, cluster_digits: int = CLUSTER_DIGITS
+) -> StreamJob:
     """Keep, for each trade id, which feeds delivered it and how far apart. A match has no time limit.
 
-    The table is partitioned by the day of the first sighting, so a batch rewrites only recent partitions.
+    The table is clustered by trade id and partitioned by the day of the first sighting. A batch searches only its own
+    ranges of ids, once, and rewrites only the days on which it finds them.
     """
     site = JobSite(warehouse, table_name, "feed-match", shards, topic)
     sightings = _sightings(site.read(shards), "shard").unionByName(
         _sightings(site.read(topic), "topic"), allowMissingColumns=True
     )
-    table = site.table.create_if_absent(TableSpec(_match_sightings(sightings).schema, ["first_date"]))
-    rule = MergeRule(["tradeid"])
+    schema = _match_sightings(sightings).schema
+    spec = TableSpec(schema, ["first_date"], cluster_by="tradeid", cluster_digits=cluster_digits)
+    table, rule = site.table.create_if_absent(spec), MergeRule(["tradeid"])
 
     def store(rows: DataFrame, batch: Batch) -> Write | None:
-        if not table.state().folders:
-            return merge_into(table, _match_sightings(rows), rule, batch)
-        with cached(_match_sightings(rows)) as new:
-            combined = _match_sightings(rows_with_keys(table, new, ["tradeid"]).unionByName(new))
-            return merge_into(table, combined, rule, batch)
+        with cached(_match_sightings(rows)) as new, look_up(table, new, ["tradeid"]) as known:
+            combined = _match_sightings(known.rows.unionByName(new))
+            return merge_into(table, combined, rule, batch, no_match_in=known.other_folders)
 
     return StreamJob(site, sightings, store)
 
 
+def _folders_within_reach(state: TableState, new: DataFrame, gap_seconds: int) -> set[str]:
+    """The folders whose span of dates holds a date on which a new burst, widened by the gap, lies."""
+    dates = F.sequence(utc_date(F.col("first") - gap_seconds), utc_date(F.col("last") + gap_seconds))
+    days = sorted(day for (day,) in new.select(F.explode(dates.cast("array<string>"))).distinct().collect())
+    spans = {folder: layout.partition_of(folder) for folder in state.folders}
+    return {folder for folder, (start, end) in spans.items() if bisect_left(days, start) < bisect_right(days, end)}
+
+
+def _sessions_within_reach(sessions: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
+    reach = new.groupBy("tradername").agg(
+        (F.min("first") - gap_seconds).alias("since"), (F.max("last") + gap_seconds).alias("until")
+    )
+    stored = sessions.select(
+        "tradername",
+        F.unix_seconds("session_start").alias("first"),
+        F.unix_seconds("session_end").alias("last"),
+        F.col("trade_count").alias("events"),
+    )
+    return join_per_key(stored, reach, ["tradername"]).where("last >= since AND first <= until").select(*stored.columns)
+
+
 def keep_trader_sessions(
     warehouse: Warehouse, feed: Feed, table_name: str, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> StreamJob:
-    """Keep each trader's bursts of activity by event time. A late trade may extend a session or join two."""
+    """Keep each trader's bursts of activity by event time. A late trade may extend a session or join two.
+
+    The table is partitioned by the dates on which sessions start and end, and a batch reads only those of its own days.
+    """
     site = JobSite(warehouse, table_name, "trader-sessions", feed)
-    table = site.table.create_if_absent(TableSpec(_SESSION_SCHEMA, ["end_date"]))
+    table = site.table.create_if_absent(TableSpec(_SESSION_SCHEMA, _SESSION_PARTITIONS))
     trades = timed_trades(site.read(feed), ["tradername"]).select("tradername", "event_seconds").dropna()
     rule = MergeRule(["tradername", "session_start"], delete_when=F.col("absorbed"))
 
-    def sessions_within_reach(new: DataFrame) -> DataFrame:
-        reach = new.groupBy("tradername").agg(
-            (F.min("first") - gap_seconds).alias("since"), (F.max("last") + gap_seconds).alias("until")
-        )
-        earliest = new.agg(utc_date(F.min("first") - gap_seconds)).scalar()
-        recent = table.read().where(F.col("end_date") >= earliest)
-        stored = recent.select(
-            "tradername",
-            F.unix_seconds("session_start").alias("first"),
-            F.unix_seconds("session_end").alias("last"),
-            F.col("trade_count").alias("events"),
-        )
-        near = join_per_key(stored, reach, ["tradername"]).where("last >= since AND first <= until")
-        return near.select(*stored.columns)
-
     def store(rows: DataFrame, batch: Batch) -> Write | None:
+        state = table.state()
         with cached(bursts(rows, "tradername", "event_seconds", gap_seconds)) as new:
-            changes = session_changes(sessions_within_reach(new), new, "tradername", gap_seconds).select(
+            near = _folders_within_reach(state, new, gap_seconds)
+            stored = _sessions_within_reach(table.scan(state, near), new, gap_seconds)
+            changes = session_changes(stored, new, "tradername", gap_seconds).select(
                 "tradername",
                 F.timestamp_seconds("first").alias("session_start"),
                 F.timestamp_seconds("last").alias("session_end"),
                 F.col("events").alias("trade_count"),
+                utc_date(F.col("first")).alias("start_date"),
                 utc_date(F.col("last")).alias("end_date"),
                 "absorbed",
             )
-            return merge_into(table, changes, rule, batch)
+            return merge_into(table, changes, rule, batch, no_match_in=state.folders.keys() - near)
 
     return StreamJob(site, trades, store)
 
@@ -198,4 +220,4 @@ def trade_feed_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def trader_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traders' sessions in the recorded stream."""
     job = keep_trader_sessions(Warehouse.scratch(spark), RecordedShards.of(data_dir, "shard_trades"), "sessions")
-    return job.drain().read().drop("end_date")
+    return job.drain().read().drop(*_SESSION_PARTITIONS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,53 +11,64 @@ from pyspark.sql import functions as F
 from siltworks.functions.times import year_and_month
 from siltworks.operators.change_records import order_line_changes, with_order_partitions
 from siltworks.operators.row_changes import MergeRule
-from siltworks.plans.entry_tables import load_entries
+from siltworks.plans.entry_tables import entry_table_spec
 from siltworks.plans.order_history import current_lines
 from siltworks.schemas import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, ORDER_PARTITIONS, STATEMENT_SCHEMA
 from siltworks.sources.datasets import dataset_path, read_dataset, stream_parquet
 from siltworks.sources.feeds import Feed, RecordedShards
-from siltworks.streaming.job import JobSite, StreamJob
+from siltworks.streaming.job import JobSite, StoreBatch, StreamJob
 from siltworks.streaming.ledger import VersionLedger
 from siltworks.streaming.progress import observe_input
-from siltworks.tables import Batch, TableSpec, Warehouse, Write, merge_into
+from siltworks.tables import CLUSTER_DIGITS, Batch, Table, TableSpec, Warehouse, Write, merge_into
 
-_CHANGE_ORDER = ("changed_at", "sequence_number")
+CHANGE_ORDER = ("changed_at", "sequence_number")
 _COUNTED_FIELDS = ("operation", "order_date", "quantity")
 
 
-def apply_changes(warehouse: Warehouse, feed: Feed, table_name: str, full_load: DataFrame | None = None) -> StreamJob:
+def _merging(ledger: VersionLedger, table: Table, rule: MergeRule) -> StoreBatch:
+    def store(rows: DataFrame, batch: Batch) -> Write | None:
+        return ledger.apply_newer(rows, batch, lambda new: merge_into(table, new, rule, batch, skip_unchanged=True))
+
+    return store
+
+
+def apply_changes(
+    warehouse: Warehouse,
+    feed: Feed,
+    table_name: str,
+    full_load: DataFrame | None = None,
+    cluster_digits: int = CLUSTER_DIGITS,
+) -> StreamJob:
     """Keep the current order lines under a sharded stream of enveloped inserts, updates and deletes.
 
     If the table is absent it starts from ``full_load``, one row per line. A line whose month changes moves to
-    its new partition, and an older change that arrives later neither overwrites nor revives a line.
+    its new partition, and an older change that arrives later neither overwrites nor revives a line. A batch touches
+    only the ranges of ``10 ** cluster_digits`` line ids that it has changes for.
     """
     site = JobSite(warehouse, table_name, "apply-changes", feed)
-    spec = TableSpec(f"{ORDER_LINE_SCHEMA}, year string, month string", ORDER_PARTITIONS)
+    schema = f"{ORDER_LINE_SCHEMA}, year string, month string"
+    spec = TableSpec(schema, ORDER_PARTITIONS, cluster_by="line_id", cluster_digits=cluster_digits)
     table = site.table.create_if_absent(spec, None if full_load is None else with_order_partitions(full_load))
-    changes = order_line_changes(site.read(feed)).select(*ORDER_LINE_COLUMNS, "operation", *_CHANGE_ORDER)
-    ledger = VersionLedger(warehouse, table_name, changes, "line_id", _CHANGE_ORDER)
+    changes = order_line_changes(site.read(feed)).select(*ORDER_LINE_COLUMNS, "operation", *CHANGE_ORDER)
+    ledger = VersionLedger(warehouse, table_name, changes, "line_id", CHANGE_ORDER, cluster_digits=cluster_digits)
     rule = MergeRule(["line_id"], delete_when=F.col("operation") == "delete")
-
-    def store(rows: DataFrame, batch: Batch) -> Write | None:
-        return ledger.apply_newer(rows, batch, lambda new: merge_into(table, with_order_partitions(new), rule, batch))
-
-    return StreamJob(site, changes, store)
+    return StreamJob(site, with_order_partitions(changes), _merging(ledger, table, rule))
 
 
 def merge_statements(warehouse: Warehouse, statements: DataFrame, table_name: str) -> StreamJob:
-    """Upsert a stream of merge statements into an existing table by id, the greatest ``statement_id`` winning."""
+    """Upsert a stream of merge statements into an existing table by id, the greatest ``statement_id`` winning.
+
+    Cluster the table by ``id``, or every batch searches all of it.
+    """
     site = JobSite(warehouse, table_name, "merge-statements")
+    spec = site.table.spec
     merges = (
         observe_input(statements, "statements", arrival="issued_at")
         .where("kind = 'merge' AND id IS NOT NULL")
-        .select("statement_id", *site.table.spec.columns)
+        .select("statement_id", *spec.columns)
     )
-    ledger = VersionLedger(warehouse, table_name, merges, "id", ["statement_id"])
-
-    def store(rows: DataFrame, batch: Batch) -> Write | None:
-        return ledger.apply_newer(rows, batch, lambda new: merge_into(site.table, new, MergeRule(["id"]), batch))
-
-    return StreamJob(site, merges, store)
+    ledger = VersionLedger(warehouse, table_name, merges, "id", ["statement_id"], cluster_digits=spec.cluster_digits)
+    return StreamJob(site, merges, _merging(ledger, site.table, MergeRule(["id"])))
 
 
 def _counted(line: Column, sign: int) -> Column:
@@ -78,12 +90,14 @@ def _adjusted_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def keep_monthly_quantities(warehouse: Warehouse, feed: Feed, table_name: str) -> StreamJob:
+def keep_monthly_quantities(
+    warehouse: Warehouse, feed: Feed, table_name: str, cluster_digits: int = CLUSTER_DIGITS
+) -> StreamJob:
     """Keep the line count and quantity of each order month right under a sharded stream of enveloped changes."""
     site = JobSite(warehouse, table_name, "monthly-quantity", feed)
     table = site.table.create_if_absent(TableSpec("year string, month string, line_count bigint, quantity_sum bigint"))
-    changes = order_line_changes(site.read(feed), _COUNTED_FIELDS).select("line_id", *_COUNTED_FIELDS, *_CHANGE_ORDER)
-    ledger = VersionLedger(warehouse, table_name, changes, "line_id", _CHANGE_ORDER, remembered=_COUNTED_FIELDS)
+    changes = order_line_changes(site.read(feed), _COUNTED_FIELDS).select("line_id", *_COUNTED_FIELDS, *CHANGE_ORDER)
+    ledger = VersionLedger(warehouse, table_name, changes, "line_id", CHANGE_ORDER, _COUNTED_FIELDS, cluster_digits)
 
     def store(rows: DataFrame, batch: Batch) -> Write | None:
         return ledger.apply_newer(
@@ -109,6 +123,7 @@ def monthly_quantity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries after streaming every merge statement into them."""
     warehouse = Warehouse.scratch(spark)
-    load_entries(warehouse, read_dataset(spark, data_dir, "entries"))
+    spec = replace(entry_table_spec(), cluster_by="id")
+    warehouse.table("entries").create(spec, read_dataset(spark, data_dir, "entries"))
     statements = stream_parquet(spark, dataset_path(data_dir, "entry_statements"), STATEMENT_SCHEMA)
     return merge_statements(warehouse, statements, "entries").drain().read()

@@ -14,13 +14,14 @@ import pytest
 from siltworks.plans.entry_tables import load_entries
 from siltworks.plans.order_history import current_lines
 from siltworks.schemas import STATEMENT_SCHEMA
-from siltworks.sources import datasets
 from siltworks.sources.datasets import dataset_path, read_dataset, stream_parquet
 from siltworks.sources.feeds import RecordedShards, RecordedTopic
 from siltworks.streaming import (
     ingest,
     ingest_sql,
     ledger,
+    orders,
+    orders_sql,
     quarantine,
     trade_views,
     trade_views_sql,
@@ -103,6 +104,7 @@ JOBS = {
     "match": (matching_feeds, trade_views_sql.TRADE_FEED_MATCH_STREAM_SQL),
     "apply": (applying_changes, upserts_sql.APPLY_CHANGES_STREAM_SQL),
     "monthly": (on_shards(upserts.keep_monthly_quantities, "shard_changes"), upserts_sql.MONTHLY_QUANTITY_STREAM_SQL),
+    "orders": (on_shards(orders.keep_whole_orders, "shard_changes"), orders_sql.WHOLE_ORDERS_STREAM_SQL),
     "merge": (merging_statements, upserts_sql.MERGE_ROWS_STREAM_SQL),
 }
 
@@ -168,8 +170,7 @@ def test_a_batch_that_runs_again_is_counted_once(warehouse, landing, monkeypatch
     assert job.events().where("error LIKE '%crash%'").count() == 1
 
 
-def test_counts_are_right_when_a_spread_batch_is_all_skipped_or_all_dropped(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(datasets, "_BYTES_WORTH_A_TASK", 1)
+def test_counts_are_right_when_a_batch_is_all_skipped_or_all_dropped(warehouse, tmp_path, monkeypatch):
     topic = Landing(tmp_path / "topic", topic=True)
     topic.deliver(trade("before the start"), trade("also before"))
     job = ingest.load_trades(warehouse, RecordedTopic(topic.path, "latest"), "trades")
@@ -237,6 +238,38 @@ def test_a_folded_ledger_still_knows_what_to_ignore_and_what_to_take_back(wareho
     assert warehouse.table("totals.versions").read().count() == 2
 
 
+def test_orders_follow_their_heads_and_lines(warehouse, landing):
+    def head(operation: str, order_id: int, second: int, carrier=None) -> dict:
+        message = envelope(operation, 1, second, ORDER_ID=order_id, CARRIER=carrier)
+        return message | {"metadata": message["metadata"] | {"table-name": "ORDER_HEAD"}}
+
+    def after(*messages: dict) -> list[tuple]:
+        landing.deliver(*messages)
+        return sorted(rows_of(orders.keep_whole_orders(warehouse, RecordedShards(landing.path), "o").drain().read()))
+
+    lines = [envelope("insert", 1, 0, QUANTITY=5), envelope("insert", 2, 0, ORDER_ID=2)]
+    assert after(*lines, head("insert", 2, 5, "Cart"), head("insert", 3, 0, 17)) == [
+        (1, "lines_only", None, 1, 5),
+        (2, "both", "Cart", 1, 0),
+        (3, "head_only", None, 0, 0),
+    ]
+    moved = envelope("update", 1, 9, ORDER_ID=2, QUANTITY=7)
+    assert after(moved, head("update", 2, 1, "Older"), head("delete", 3, 9)) == [(2, "both", "Cart", 2, 7)]
+    assert after(head("delete", 2, 20, "Cart")) == [(2, "lines_only", None, 2, 7)]
+
+
+def test_a_running_load_compacts_only_the_partitions_that_pass_the_limit(warehouse, landing, monkeypatch):
+    landing.deliver(trade("quiet hour", 3600), trade("0"))
+    job = ingest.load_trades(warehouse, RecordedShards(landing.path, files_per_batch=1), "trades")
+    job = replace(job, most_small_files=2)
+    quiet = files_by_partition(job.drain())["26", "9"]
+    for number in range(1, 6):
+        landing.deliver(trade(str(number)), trade("0"))
+    assert drain_despite_crashes(job, monkeypatch, crash_in_batch=2) == 1
+    assert sorted(rows_of(ingest.trades_and_files(job.table))) == [("26", "8", 11, 6, 2, 2), ("26", "9", 1, 1, 1, 1)]
+    assert files_by_partition(job.table)["26", "9"] == quiet
+
+
 def test_a_batch_that_loses_to_another_writer_is_tried_again(warehouse, landing):
     landing.deliver(trade("1"))
     job = trade_views.keep_hourly_volume(warehouse, RecordedShards(landing.path), "volume")
