@@ -33,7 +33,7 @@ from siltworks.tables import (
     with_retries,
 )
 from siltworks.tables.audit import record_writes
-from siltworks.tables.versions import changed_rows, unused_files
+from siltworks.tables.versions import changed_rows
 
 
 def entry_table_spec() -> TableSpec:
@@ -142,8 +142,14 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that still hold deleted entries and are no longer part of the table, for a storage clean-up."""
     table = _stored_entries(spark, data_dir)
-    apply_deletes(table, read_dataset(spark, data_dir, "entry_statements"))
-    return unused_files(table)
+    before = table.list_files(table.state())
+    write = apply_deletes(table, read_dataset(spark, data_dir, "entry_statements"))
+    return before.join(table.list_files(table.state()), "path", "left_anti").select(
+        F.col("path").alias("file_path"),
+        F.col("length").alias("file_size_in_bytes"),
+        F.lit(write.version).alias("retired_by"),
+        F.timestamp_micros(F.lit(write.committed_micros)).alias("unused_since"),
+    )
 
 
 def update_numeric_text(spark: SparkSession, data_dir: str, day: str = "2024-02-26") -> DataFrame:

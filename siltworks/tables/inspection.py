@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,7 +116,8 @@ def _read_plain_folder(spark: SparkSession, location: str) -> tuple[DataFrame, l
     """Read a folder with its partition values as text, where inference would turn ``'09'`` into 9."""
     root = Folder(spark, location).uri
     inferred = spark.read.parquet(escape_glob(root))
-    stored = spark.read.parquet(escape_glob(unquote(inferred.inputFiles()[0]))).schema
+    any_file = spark.read.format("binaryFile").load(escape_glob(root)).select("path").first().path
+    stored = spark.read.parquet(escape_glob(any_file)).schema
     partition_by = [name for name in inferred.columns if name not in stored.names]
     schema = StructType([*stored, *(StructField(name, StringType()) for name in partition_by)])
     return spark.read.schema(schema).parquet(escape_glob(root)), partition_by

@@ -1,16 +1,10 @@
-"""What earlier versions of a table are good for, and what they cost."""
+"""The rows that writes have added to and taken from a table."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.operators.skew import join_per_key
-from siltworks.session import literal_rows
-from siltworks.storage import Folder, escape_glob
-from siltworks.tables import layout
 from siltworks.tables.table import Table
 
 
@@ -25,40 +19,3 @@ def changed_rows(table: Table, since: int, until: int | None = None) -> DataFram
     lost = table.scan(old, old.folders.keys() - new.folders.keys()).select(*columns, F.lit(-1).alias("copies"))
     gained = table.scan(new, new.folders.keys() - old.folders.keys()).select(*columns, F.lit(1).alias("copies"))
     return lost.union(gained).groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
-
-
-def unused_files(table: Table, unused_since: datetime | None = None) -> DataFrame:
-    """The data files below a table that are not part of it, for a storage clean-up to act on.
-
-    ``retired_by`` is the write that replaced a file. It is null for the files of a write that failed, lost a conflict
-    or is still running, so pass an ``unused_since`` older than any running write or query. Nothing is removed.
-    """
-    spark, state = table.spark, table.state()
-    writes = map(table.journal.write, range(state.version + 1))
-    fates = literal_rows(
-        spark,
-        [
-            *((folder, True, None, None) for folder in state.folders),
-            *((folder, False, write.version, write.committed_micros) for write in writes for folder in write.retired),
-        ],
-        "folder string, is_live boolean, retired_by int, retired_micros bigint",
-    )
-    files = _all_data_files(table).withColumn("folder", layout.folder_of_file(F.col("path")))
-    unused = (
-        join_per_key(files, fates, ["folder"], "left")
-        .where("is_live IS NOT TRUE")
-        .select(
-            F.col("path").alias("file_path"),
-            F.col("length").alias("file_size_in_bytes"),
-            "retired_by",
-            F.coalesce(F.timestamp_micros("retired_micros"), "modificationTime").alias("unused_since"),
-        )
-    )
-    return unused if unused_since is None else unused.where(F.col("unused_since") <= F.lit(unused_since))
-
-
-def _all_data_files(table: Table) -> DataFrame:
-    spark, data = table.spark, table.data_path("")
-    if not Folder(spark, data).exists():
-        return literal_rows(spark, [], "path string, length bigint, modificationTime timestamp")
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(data))

@@ -20,9 +20,9 @@ from siltworks.sources.datasets import read_dataset
 from siltworks.tables import compact, delete_where, update_where
 from siltworks.tables.audit import record_writes
 from siltworks.tables.inspection import TableFiles
-from siltworks.tables.versions import changed_rows, unused_files
+from siltworks.tables.versions import changed_rows
 from tests.comparing import assert_matches_sql, bag, rows_of
-from tests.helpers import START, files_by_partition, local, write_parquet
+from tests.helpers import files_by_partition, local, write_parquet
 
 
 def test_the_inventory_describes_the_stored_files(spark, awkward_dir):
@@ -123,18 +123,10 @@ def test_the_audit_trail_grows_write_by_write_and_ends_at_the_true_totals(spark,
     assert trail.collect()[-1].total_bytes == only_file.stat().st_size
 
 
-def test_unused_files_are_the_retired_and_the_never_published(spark, warehouse):
+def test_rows_that_were_only_rewritten_are_not_changes(warehouse):
     table = warehouse.table("entries").create(entry_table_spec())
-    assert unused_files(table).isEmpty()
     table.insert_values([(1, "a", "x y/%", "1"), (2, "b", "x y/%", "1"), (3, "c", None, "1")])
-    (retired,) = files_by_partition(table)["x y/%", "1"]
     delete_where(table, "id = 1")
-    (abandoned,) = table.stage(table.read().where("id = 3"), table.state()).folders
-    (orphan,) = local(table.data_path(abandoned)).glob("*.parquet")
-    assert {
-        local(file.file_path): file.retired_by for file in unused_files(table).collect()
-    } == {retired: 2, orphan: None}
-    assert unused_files(table, unused_since=START).isEmpty()
     assert rows_of(changed_rows(table, since=1)) == [(1, "a", "x y/%", "1", -1)]
 
 

@@ -31,7 +31,7 @@ from siltworks.tables import (
 from siltworks.tables.inspection import TableFiles
 from siltworks.tables.journal import SUMMARY_INTERVAL, Journal
 from tests.comparing import bag, rows_of
-from tests.helpers import files_by_partition, settings
+from tests.helpers import files_by_partition, local, settings
 
 ROWS = [(1, "first", "19-Apr-2022", "09"), (2, None, "19-Apr-2022", "9")]
 
@@ -199,10 +199,12 @@ def test_copies_of_one_row_in_tiny_files_are_written_by_several_tasks(spark, war
     assert sum(rows_per_task) == 20_000_000 and max(rows_per_task) <= 10_000_000
 
 
-def test_another_engine_can_read_the_data_folders(table):
+def test_another_engine_needs_only_the_location_to_read_the_live_rows(table):
     table.insert_values([*ROWS, (3, "gone", "19-Apr-2022", "09")])
     delete_where(table, "id = 3")
-    files = [f"{folder.removeprefix('file:')}/*.parquet" for folder in table.data_folders()]
+    location = local(table.location)
+    folders = max(location.glob("_live_folders/*.txt")).read_text().splitlines()
+    files = [f"{location}/{folder}/*.parquet" for folder in folders]
     query = "SELECT id, name, dt, hh FROM read_parquet(?, hive_partitioning = true, hive_types_autocast = false)"
     assert sorted(duckdb.execute(query, [files]).fetchall()) == ROWS
 
