@@ -84,7 +84,7 @@ def _kinesis(args: Namespace) -> Feed:
 
 def _kafka(args: Namespace) -> Feed:
     """A live topic."""
-    return KafkaTopic(args.brokers, args.topic, args.offsets, dict(args.option))
+    return KafkaTopic(args.brokers, args.topic, args.offsets, dict(args.option), cluster=args.cluster)
 
 
 def _recorded_shards(args: Namespace) -> Feed:
@@ -114,7 +114,9 @@ def _add_feeds(command: ArgumentParser, topics: bool) -> None:
     add("kinesis", _kinesis, [shard_start, live], "stream", "region")
     add("shards", _recorded_shards, [shard_start, recorded], "path")
     if topics:
-        add("kafka", _kafka, [topic_start, live], "brokers", "topic")
+        named = ArgumentParser(add_help=False)
+        named.add_argument("--cluster", help="a name that keeps the checkpoint when the brokers change")
+        add("kafka", _kafka, [topic_start, live, named], "brokers", "topic")
         add("topic", _recorded_topic, [topic_start, recorded], "path")
 
 

@@ -173,7 +173,7 @@ def long_deleted_files(commits: DataFrame, entries: DataFrame, grace_seconds: in
     deleted = latest_per_key(listed, ["table_name", "file_path"], COMMIT_ORDER).where(F.col("status") == DELETED)
     latest = commits.groupBy("table_name").agg(F.max("committed_at").alias("latest_at"))
     return (
-        join_per_key(deleted, latest, ["table_name"])
+        join_per_key(deleted, materialize(latest), ["table_name"])
         .where(F.unix_micros("latest_at") - F.unix_micros("committed_at") > grace_seconds * 1_000_000)
         .select(
             "table_name",

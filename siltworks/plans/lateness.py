@@ -78,7 +78,7 @@ def cutoff_losses(messages: DataFrame, cutoffs: Sequence[int] = CUTOFF_SECONDS)
         for name, cutoff in lost.items()
     )
     return (
-        join_per_key(arrivals, _high_marks(arrivals), ["minute"])
+        join_per_key(arrivals, materialize(_high_marks(arrivals)), ["minute"])
         .groupBy(floor_to(F.col("event_seconds"), HOUR))
         .agg(
             F.sum("count").alias("count"),

@@ -100,7 +100,7 @@ def _usual_counts(history: DataFrame) -> DataFrame:
     weight = F.sum(F.pow(_WEEKLY_DECAY, "age") * F.col("count"))
     weeks = history.groupBy("age").agg(weight.alias("weight"))
     return (
-        join_per_key(history, weeks, ["age"])
+        join_per_key(history, materialize(weeks), ["age"])
         .groupBy("symbol", F.pmod("slot", F.lit(_HOURS_PER_WEEK)).alias("slot"))
         .agg(F.sum(F.col("weight") * F.col("count")).alias("weighted"))
         .select("symbol", "slot", F.try_divide("weighted", history.agg(weight).scalar()).alias("mean"))

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.decimals import add_percent
-from siltworks.functions.times import DAY
 from siltworks.operators.change_records import with_order_partitions
 from siltworks.plans.order_history import written_on
 from siltworks.schemas import ORDER_LINE_COLUMNS, ORDER_PARTITIONS
+from siltworks.session import scratch_folder
 from siltworks.sources.datasets import read_dataset
+from siltworks.storage import Folder, escape_glob
 from siltworks.tables import Table, TableSpec, Warehouse, Write, compact, update_where
 
 
-def _table_rows(file_rows: DataFrame) -> DataFrame:
-    return with_order_partitions(file_rows.select(*ORDER_LINE_COLUMNS))
+def _table_rows(file_rows: DataFrame, *extra: Column) -> DataFrame:
+    return with_order_partitions(file_rows.select(*ORDER_LINE_COLUMNS, *extra))
 
 
 def grant_volume_discount(table: Table, year: int, least_quantity: int, percent: int) -> Write:
@@ -27,11 +28,15 @@ def grant_volume_discount(table: Table, year: int, least_quantity: int, percent:
 
 
 def append_day_by_day(table: Table, file_rows: DataFrame) -> None:
-    """Append the rows of change files in one write for each UTC date on which files were written."""
-    day_starts = file_rows.select(F.unix_date(written_on()).cast("bigint") * DAY).distinct()
-    for (start,) in sorted(day_starts.collect()):
-        since, until = (F.timestamp_seconds(F.lit(second)) for second in (start, start + DAY))
-        table.append(_table_rows(file_rows.where((F.col("written_at") >= since) & (F.col("written_at") < until))))
+    """Append the rows of change files in one write for each UTC date on which files were written.
+
+    The source is scanned once, into a folder for each date, and each write reads only its own.
+    """
+    spark, rows = table.spark, _table_rows(file_rows, written_on().alias("written_on"))
+    dated = Folder(spark, scratch_folder(spark, "by-date"))
+    rows.write.partitionBy("written_on").parquet(dated.uri)
+    for day in dated.glob("written_on=*"):
+        table.append(spark.read.schema(table.spec.schema).parquet(escape_glob(f"{dated.uri}/{day}")))
 
 
 def compact_and_report(table: Table) -> DataFrame:

@@ -8,6 +8,7 @@ class path. A starting position matters only the first time a job runs; after th
 from __future__ import annotations
 
 import json
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -75,17 +76,23 @@ class KinesisStream:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A live topic, read from ``earliest``, ``latest`` or an offset for each partition."""
+    """A live topic, read from ``earliest``, ``latest`` or an offset for each partition.
+
+    Topics of one name on two clusters get separate checkpoints. A cluster is known by its brokers, so give it a name
+    in ``cluster`` if their list may change.
+    """
 
     brokers: str
     topic: str
     offsets: StartingOffsets = EARLIEST
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
+    cluster: str | None = None
 
     @property
     def label(self) -> str:
-        return f"kafka-{self.topic}"
+        brokers = ",".join(sorted(self.brokers.replace(" ", "").split(",")))
+        return f"kafka-{self.cluster or f'{zlib.crc32(brokers.encode()):08x}'}-{self.topic}"
 
     def reader_options(self) -> dict[str, str]:
         start = self.offsets if isinstance(self.offsets, str) else json.dumps({self.topic: dict(self.offsets)})

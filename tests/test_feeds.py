@@ -101,3 +101,9 @@ def test_a_topics_backlog_comes_from_its_offsets():
     assert offsets_behind('{"t": {"0": 10}}', '{"t": {"0": 15, "1": 2}}') == 7
     assert offsets_behind('{"logOffset": 3}', '{"logOffset": 4}') is None
     assert offsets_behind('{"logOffset": 3}', None) is None
+
+
+def test_topics_of_one_name_on_two_clusters_are_different_feeds():
+    assert KafkaTopic("a:9092", "trades").label != KafkaTopic("b:9092", "trades").label
+    assert KafkaTopic("a:9092,b:9092", "trades").label == KafkaTopic("b:9092, a:9092", "trades").label
+    assert KafkaTopic("a:9092", "trades", cluster="east").label == KafkaTopic("b:9092", "trades", cluster="east").label
