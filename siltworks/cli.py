@@ -31,7 +31,7 @@ from siltworks.sources.feeds import (
 from siltworks.streaming import file_pointers, ingest, orders, quarantine, trade_views, upserts
 from siltworks.streaming.job import MOST_SMALL_FILES, StreamJob
 from siltworks.streaming.monitoring import batch_health, table_events
-from siltworks.tables import Table, TableSpec, Warehouse, Write, compact, delete_where, merge_into, update_where
+from siltworks.tables import TableSpec, Warehouse, Write, compact, delete_where, merge_into, update_where
 from siltworks.tables.audit import record_writes
 from siltworks.tables.catalog import Catalog
 from siltworks.tables.inspection import TableFiles
@@ -143,7 +143,7 @@ def _run_stream(warehouse: Warehouse, args: Namespace) -> None:
 
 def _create(warehouse: Warehouse, args: Namespace) -> None:
     """Create an empty table."""
-    args.how(warehouse.table(args.table), TableSpec(args.schema, args.partition_by, args.target_file_bytes))
+    getattr(warehouse.table(args.table), args.how)(TableSpec(args.schema, args.partition_by, args.target_file_bytes))
 
 
 def _insert(warehouse: Warehouse, args: Namespace) -> Write:
@@ -218,6 +218,11 @@ def _add_command(commands, name: str, run: Callable, described_by: Callable | No
     return command
 
 
+def _allow_catalog(*commands: ArgumentParser) -> None:
+    for command in commands:
+        command.add_argument("--catalog-format", help="use a table of a Spark catalog; a new one gets this format")
+
+
 def _add_stream_commands(commands) -> None:
     def add(name: str, build: BuildJob, extras: Sequence[str] = (), topics: bool = True) -> ArgumentParser:
         command = _add_command(commands, name, _run_stream, build)
@@ -231,10 +236,9 @@ def _add_stream_commands(commands) -> None:
     appending = [add(name, build) for name, build in _APPENDING_JOBS.items()]
     changes = add("load-changes", ingest.load_changes, ["enveloped"])
     changes.add_argument("--enveloped", action=argparse.BooleanOptionalAction, required=True)
-    for command in (*appending, changes):
-        command.add_argument("--catalog-format", help="write to a table of a Spark catalog, in this installed format")
     every_time = add("load-files", file_pointers.load_pointed_files, ["locate", "preview"])
     every_time.add_argument("--preview", action="store_true", help="show the schema and a few rows of each load")
+    _allow_catalog(*appending, changes, every_time)
     for command in (every_time, add("load-files-once", file_pointers.load_files_once, ["locate"])):
         command.add_argument(
             "--files-below",
@@ -256,9 +260,9 @@ def _add_write_commands(commands) -> None:
     create.add_argument("--partition-by", nargs="+", default=())
     create.add_argument("--target-file-bytes", type=int, default=TableSpec.target_file_bytes)
     if_present = create.add_mutually_exclusive_group()
-    if_present.add_argument("--if-absent", dest="how", action="store_const", const=Table.create_if_absent)
-    if_present.add_argument("--replace", dest="how", action="store_const", const=Table.create_or_replace)
-    create.set_defaults(how=Table.create)
+    if_present.add_argument("--if-absent", dest="how", action="store_const", const="create_if_absent")
+    if_present.add_argument("--replace", dest="how", action="store_const", const="create_or_replace")
+    create.set_defaults(how="create")
 
     insert, merge = _add_command(commands, "insert", _insert), _add_command(commands, "merge", _merge)
     for command in (insert, merge):
@@ -268,10 +272,13 @@ def _add_write_commands(commands) -> None:
 
     update = _add_command(commands, "update", _update)
     update.add_argument("--set", type=_pair, action="append", required=True, metavar="COLUMN=EXPRESSION")
-    for command in (update, _add_command(commands, "delete", _delete)):
+    delete = _add_command(commands, "delete", _delete)
+    for command in (update, delete):
         command.add_argument("--where", required=True)
     _add_command(commands, "compact", _compact)
-    _add_command(commands, "backfill-files", _backfill).add_argument("folder")
+    backfill = _add_command(commands, "backfill-files", _backfill)
+    backfill.add_argument("folder")
+    _allow_catalog(create, insert, merge, update, delete, backfill)
 
 
 def _add_report_commands(commands) -> None:
@@ -322,4 +329,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if isinstance(outcome, DataFrame):
         outcome.show(args.rows, truncate=False)
     elif isinstance(outcome, Write):
-        log.info("version %d: %d rows matched, %d written", outcome.version, outcome.matched_rows, outcome.written_rows)
+        log.info("%d rows matched, %d written", outcome.matched_rows, outcome.written_rows)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,3 +84,25 @@ def unmatched_source_rows(target: DataFrame, source: DataFrame, rule: MergeRule)
         # The keys that the source asks about are no more than the source, however large the target is.
         known = join_per_key(known, asked, rule.keys, "left_semi", rule.nulls_match, is_small=True)
     return join_per_key(candidates, known.distinct(), rule.keys, "left_anti", rule.nulls_match, is_small=few)
+
+
+def any_differs(new_values: Mapping[str, Column]) -> Column:
+    """Whether any of the named columns does not hold its new value yet."""
+    return reduce(or_, (~F.col(name).eqNullSafe(value) for name, value in new_values.items()), F.lit(False))
+
+
+def merge_matches(target: DataFrame, source: DataFrame, rule: MergeRule, compared: Sequence[str] | None) -> DataFrame:
+    """The matched target rows, with their number of ``_partners``, and whether they are ``_removed``.
+
+    ``_changes`` is false for a row that stays and already has the source's values in the ``compared`` columns, if given.
+    """
+    per_key = source.groupBy(*rule.keys).agg(
+        F.count(F.lit(1)).alias("_partners"),
+        F.bool_or(rule.deletes()).alias("_removed"),
+        *(F.first(name).alias(f"_new_{name}") for name in compared or ()),
+    )
+    matches = join_per_key(target, per_key, rule.keys, "inner", rule.nulls_match)
+    if compared is None:
+        return matches.withColumn("_changes", F.lit(True))
+    differs = any_differs({name: F.col(f"_new_{name}") for name in compared})
+    return matches.withColumn("_changes", F.col("_removed") | differs)

@@ -33,6 +33,11 @@ def change_table_spec(with_source_file: bool = False) -> TableSpec:
     return TableSpec(ORDER_CHANGE_SCHEMA + extra, ORDER_PARTITIONS)
 
 
+def append_full_load(table: Table, lines: DataFrame) -> Write | None:
+    """Append the order lines that a replication starts from, once. The table is created if it is absent."""
+    return table.create_if_absent(change_table_spec()).append(change_table_rows(lines), Batch("full load", 0))
+
+
 def append_change_files(
     table: Table, files: DataFrame, batch: Batch | None = None, preview: bool = False
 ) -> Write | None:

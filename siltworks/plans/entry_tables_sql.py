@@ -26,22 +26,22 @@ def merged(table: str, source: str = MERGE_SOURCE) -> str:
     )"""
 
 
-def _renamed(table: str) -> str:
+def renamed(table: str) -> str:
     return f"""(
         SELECT old.id, if(new.id IS NULL, old.name, new.name) AS name, old.dt, old.hh
         FROM {table} AS old LEFT JOIN {last_statements("update")} AS new ON old.id = new.id
     )"""
 
 
-def _without_deleted(table: str) -> str:
+def without_deleted(table: str) -> str:
     return f"(SELECT old.* FROM {table} AS old ANTI JOIN {last_statements('delete')} USING (id))"
 
 
 _WITH_INSERTS = f"(SELECT id, name, dt, hh FROM entries UNION ALL FROM {INSERTED_ROWS})"
 
-TABLE_CHANGE_SESSION_SQL = f"SELECT {STORED_COLUMNS} FROM {_without_deleted(_renamed(merged(_WITH_INSERTS)))}"
+TABLE_CHANGE_SESSION_SQL = f"SELECT {STORED_COLUMNS} FROM {without_deleted(renamed(merged(_WITH_INSERTS)))}"
 
-EXTERNAL_TABLE_SESSION_SQL = f"SELECT {STORED_COLUMNS} FROM {_renamed(_without_deleted(_WITH_INSERTS))}"
+EXTERNAL_TABLE_SESSION_SQL = f"SELECT {STORED_COLUMNS} FROM {renamed(without_deleted(_WITH_INSERTS))}"
 
 MERGE_UPSERT_SQL = f"SELECT {STORED_COLUMNS} FROM {merged('entries')}"
 

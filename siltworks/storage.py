@@ -55,6 +55,17 @@ class Folder:
         """The bytes held by a file, or by everything below a subfolder."""
         return self._fs.getContentSummary(self._path(name)).getLength()
 
+    def make(self, name: str = "") -> None:
+        """Create a subfolder, and those above it."""
+        self._fs.mkdirs(self._path(name))
+
+    def move(self, name: str, destination: str) -> None:
+        """Move a file to a full location on the same file system that nothing occupies yet."""
+        target = self._path_class(destination)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(name), target):
+            raise OSError(f"could not move {self.uri}/{name} to {destination}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

@@ -2,6 +2,8 @@
 
 from siltworks.errors import AmbiguousMerge, SchemaMismatch, TableExists, TableNotFound, WriteConflict
 from siltworks.operators.row_changes import MergeRule
+from siltworks.tables import catalog_changes
+from siltworks.tables.catalog import Catalog, CatalogTable
 from siltworks.tables.changes import delete_matching, delete_where, merge_into, update_where, with_retries
 from siltworks.tables.compaction import compact, copy_with_partitioning
 from siltworks.tables.journal import Batch, Write
@@ -14,6 +16,8 @@ __all__ = [
     "TARGET_FILE_BYTES",
     "AmbiguousMerge",
     "Batch",
+    "Catalog",
+    "CatalogTable",
     "MergeRule",
     "SchemaMismatch",
     "Table",
@@ -23,6 +27,7 @@ __all__ = [
     "Warehouse",
     "Write",
     "WriteConflict",
+    "catalog_changes",
     "compact",
     "copy_with_partitioning",
     "delete_matching",

@@ -4,6 +4,8 @@ Each runs in two passes. The first reads only the columns it needs to find the f
 rows. The second rewrites those folders; all others keep their files. If other writers got in between, the
 first pass is repeated on just the folders they added, and the change is refused only if it would have
 treated those too. The outcome is always that of running the writes one after another.
+
+The same functions take a catalog table; see :mod:`siltworks.tables.catalog_changes`.
 """
 
 from __future__ import annotations
@@ -11,23 +13,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
+from functools import reduce, singledispatch
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.errors import AmbiguousMerge, SchemaMismatch, WriteConflict
+from siltworks.errors import AmbiguousMerge, WriteConflict
 from siltworks.operators.row_changes import (
     MergeRule,
+    any_differs,
     insertable_rows,
+    merge_matches,
     merged_target_rows,
     surviving_rows,
     unmatched_source_rows,
     updated_rows,
 )
-from siltworks.operators.skew import join_per_key
 from siltworks.session import cached, fits_broadcast
 from siltworks.tables import layout
 from siltworks.tables.journal import Batch, TableState, Write
@@ -103,19 +105,10 @@ class _Search:
         return self.table.publish(state, write, is_outdated)
 
 
-def _expression(value: Column | str) -> Column:
+def as_column(value: Column | str) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
-def _any_differs(new_values: Mapping[str, Column]) -> Column:
-    return reduce(or_, (~F.col(name).eqNullSafe(value) for name, value in new_values.items()), F.lit(False))
-
-
-def _require_columns(needed: Collection[str], present: Collection[str], owner: str) -> None:
-    if missing := sorted(set(needed) - set(present)):
-        raise SchemaMismatch(f"the {owner} lacks the columns {missing}")
-
-
 def _rewrite_where(
     table: Table,
     state: TableState,
@@ -132,29 +125,30 @@ def _rewrite_where(
     return search.publish(state, found, staged, None)
 
 
+@singledispatch
 def update_where(table: Table, assignments: Mapping[str, Column | str], where: Column | str = "true") -> Write:
     """UPDATE ... SET ... WHERE. Strings are SQL expressions over the old row.
 
     Nothing is shuffled unless a partition column is assigned. Folders in which no value would change are
     left alone, so repeating an update that is already in effect writes nothing.
     """
-    state, condition = table.state(), _expression(where)
+    state, condition = table.state(), as_column(where)
     spec = state.spec
-    _require_columns(assignments, spec.columns, "table")
-    values = {name: _expression(value).cast(spec.schema[name].dataType) for name, value in assignments.items()}
+    values = spec.assigned({name: as_column(value) for name, value in assignments.items()})
     return _rewrite_where(
         table,
         state,
         condition,
-        flags={"_changes": _any_differs(values), "_removed": F.lit(False)},
+        flags={"_changes": any_differs(values), "_removed": F.lit(False)},
         rewrite=lambda rows: updated_rows(rows, values, condition),
         moves_rows=any(name in spec.partition_by for name in values),
     )
 
 
+@singledispatch
 def delete_where(table: Table, where: Column | str) -> Write:
     """DELETE FROM ... WHERE. Rows for which the condition is null stay. Nothing is shuffled."""
-    condition = _expression(where)
+    condition = as_column(where)
     return _rewrite_where(
         table,
         table.state(),
@@ -164,6 +158,7 @@ def delete_where(table: Table, where: Column | str) -> Write:
     )
 
 
+@singledispatch
 def merge_into(
     table: Table,
     source: DataFrame,
@@ -189,11 +184,9 @@ def merge_into(
         return None
     spec = state.spec
     updated = rule.updated_columns(spec.columns)
-    _require_columns([*rule.keys, *updated], spec.columns, "table")
-    _require_columns(spec.columns if rule.insert else [*rule.keys, *updated], source.columns, "source")
     compared = updated if skip_unchanged else None
 
-    source = spec.cast(source)
+    source = spec.merge_source(source, rule)
     if rule.insert and not state.folders:
         write = table.stage(insertable_rows(source, rule, spec.columns), state).as_write("overwrite", batch=batch)
         return table.publish(state, write, is_outdated=lambda before, after: bool(after.folders))
@@ -201,7 +194,7 @@ def merge_into(
     with cached(source):
         area = SearchArea.around(source, rule.keys, spec, same_partition)
         search = _Search(
-            table, lambda scan: _merge_matches(scan.where(area.key_bounds), source, rule, compared), area.narrow
+            table, lambda scan: merge_matches(scan.where(area.key_bounds), source, rule, compared), area.narrow
         )
         found = search.run(state, state.folders.keys() - no_match_in)
         matched = table.scan(state, found.folders)
@@ -217,21 +210,6 @@ def merge_into(
         return search.publish(state, found, staged, batch)
 
 
-def _merge_matches(
-    scan: DataFrame, source: DataFrame, rule: MergeRule, compared: Sequence[str] | None
-) -> DataFrame:
-    per_key = source.groupBy(*rule.keys).agg(
-        F.count(F.lit(1)).alias("_partners"),
-        F.bool_or(rule.deletes()).alias("_removed"),
-        *(F.first(name).alias(f"_new_{name}") for name in compared or ()),
-    )
-    matches = join_per_key(scan, per_key, rule.keys, "inner", rule.nulls_match)
-    if compared is None:
-        return matches.withColumn("_changes", F.lit(True))
-    differs = _any_differs({name: F.col(f"_new_{name}") for name in compared})
-    return matches.withColumn("_changes", F.col("_removed") | differs)
-
-
 def delete_matching(table: Table, source: DataFrame, keys: Sequence[str]) -> Write:
     """DELETE FROM ... WHERE keys IN (SELECT keys FROM source). Null keys never match."""
     rule = MergeRule(keys, update=(), insert=False, delete_when=F.lit(True))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, StructType
 
 from siltworks.errors import SchemaMismatch
+from siltworks.operators.row_changes import MergeRule
 
 TARGET_FILE_BYTES = 536_870_912
 CLUSTER_DIGITS = 6
@@ -93,3 +94,20 @@ class TableSpec:
         if len(rows.columns) != len(self.columns):
             raise SchemaMismatch(f"the table has {len(self.columns)} columns, the data {len(rows.columns)}")
         return rows.toDF(*self.columns)
+
+    def assigned(self, values: Mapping[str, Column]) -> dict[str, Column]:
+        """The new values of an update, in the types of their columns."""
+        _require_columns(values, self.columns, "table")
+        return {name: value.cast(self.schema[name].dataType) for name, value in values.items()}
+
+    def merge_source(self, source: DataFrame, rule: MergeRule) -> DataFrame:
+        """The source of a merge in the table's types. Both sides must have the columns that the rule needs."""
+        named = [*rule.keys, *rule.updated_columns(self.columns)]
+        _require_columns(named, self.columns, "table")
+        _require_columns(self.columns if rule.insert else named, source.columns, "source")
+        return self.cast(source)
+
+
+def _require_columns(needed: Collection[str], present: Collection[str], owner: str) -> None:
+    if missing := sorted(set(needed) - set(present)):
+        raise SchemaMismatch(f"the {owner} lacks the columns {missing}")

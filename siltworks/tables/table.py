@@ -8,9 +8,11 @@ nothing and a running query keeps reading the version that it started with.
 from __future__ import annotations
 
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,14 @@ from siltworks.storage import Folder, escape_glob
 from siltworks.tables import layout
 from siltworks.tables.journal import Batch, Journal, TableState, Write
 from siltworks.tables.spec import TableSpec
-from siltworks.tables.writing import fits_folder_names, gathered_by_partition, holding_their_values, storable_rows
+from siltworks.tables.writing import (
+    fits_folder_names,
+    gathered_by_partition,
+    holding_their_values,
+    rows_per_file,
+    storable_rows,
+)
 
-_GUESSED_BYTES_PER_VALUE = 16
 _FOLDERS_LISTED_DIRECTLY = 32
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_METADATA = "file_path string, file_size bigint, row_index bigint"
@@ -51,7 +58,45 @@ class Staged:
         return Write(operation, added=self.folders, written_rows=self.rows, written_bytes=self.size, **details)
 
 
-class Table:
+class Appendable(ABC):
+    """What warehouse tables and catalog tables have in common."""
+
+    spark: SparkSession
+    spec: TableSpec
+
+    @abstractmethod
+    def create(self, spec: TableSpec, rows: DataFrame | None = None) -> Self:
+        """CREATE TABLE, empty or filled in the same step. Fails if the table exists."""
+
+    @abstractmethod
+    def append_all(self, portions: Iterable[DataFrame], batch: Batch | None = None) -> Write | None:
+        """Like :meth:`append`, for rows that come in portions and belong to one write."""
+
+    def create_if_absent(self, spec: TableSpec, rows: DataFrame | None = None, **options) -> Self:
+        """CREATE TABLE IF NOT EXISTS. An existing table keeps its definition and rows."""
+        try:
+            return self.create(spec, rows, **options)
+        except TableExists:
+            return self
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> Write | None:
+        """Add rows, matching columns by name. A ``batch`` that is already stored is skipped, giving None."""
+        return self.append_all([rows], batch)
+
+    def insert(self, rows: DataFrame) -> Write:
+        """INSERT INTO ... SELECT: add rows, matching columns by position and ignoring their names."""
+        return self.append(self.spec.match_by_position(rows))
+
+    def insert_values(self, values: Iterable[Sequence]) -> Write:
+        """INSERT INTO ... VALUES: add literal rows, given as tuples in the order of the table's columns."""
+        try:
+            rows = literal_rows(self.spark, values, self.spec.schema)
+        except (TypeError, ValueError) as error:
+            raise SchemaMismatch(f"the values do not fit the columns {self.spec.columns}: {error}") from error
+        return self.append(rows)
+
+
+class Table(Appendable):
     """The table at a location. Everything else about it is read from there."""
 
     def __init__(self, spark: SparkSession, location: str):
@@ -89,13 +134,6 @@ class Table:
             raise TableExists(self.location)
         return self
 
-    def create_if_absent(self, spec: TableSpec, rows: DataFrame | None = None) -> Table:
-        """CREATE TABLE IF NOT EXISTS. An existing table keeps its definition and rows."""
-        try:
-            return self.create(spec, rows)
-        except TableExists:
-            return self
-
     def create_or_replace(self, spec: TableSpec) -> Table:
         """CREATE OR REPLACE TABLE: afterwards the table is empty and has this definition."""
         while True:
@@ -168,12 +206,7 @@ class Table:
         rows = rows.withColumn(layout.FOLDER_COLUMN, layout.folder_id_column(state.spec.partition_by))
         return rows.where(~layout.in_folders(unwanted)) if unwanted else rows
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> Write | None:
-        """Add rows, matching columns by name. A ``batch`` that is already stored is skipped, giving None."""
-        return self.append_all([rows], batch)
-
     def append_all(self, portions: Iterable[DataFrame], batch: Batch | None = None) -> Write | None:
-        """Like :meth:`append`, for rows that come in portions and must appear together."""
         state = self.state()
         if state.has_batch(batch):
             return None
@@ -188,18 +221,6 @@ class Table:
         rows = storable_rows(rows, state.spec).repartition(tasks, *partition_by)
         return self.publish(state, self.stage(rows, state, arranged=True, roll_files=False).as_write("append"))
 
-    def insert(self, rows: DataFrame) -> Write:
-        """INSERT INTO ... SELECT: add rows, matching columns by position and ignoring their names."""
-        return self.append(self.spec.match_by_position(rows))
-
-    def insert_values(self, values: Iterable[Sequence]) -> Write:
-        """INSERT INTO ... VALUES: add literal rows, given as tuples in the order of the table's columns."""
-        try:
-            rows = literal_rows(self.spark, values, self.spec.schema)
-        except (TypeError, ValueError) as error:
-            raise SchemaMismatch(f"the values do not fit the columns {self.spec.columns}: {error}") from error
-        return self.append(rows)
-
     def overwrite(
         self,
         rewrite: Callable[[DataFrame], DataFrame],
@@ -224,21 +245,19 @@ class Table:
         """
         spec = state.spec
         rows = storable_rows(rows, spec)
-        bytes_per_row = state.bytes_per_row or _GUESSED_BYTES_PER_VALUE * len(spec.columns)
-        rows_per_file = max(1, int(spec.target_file_bytes / bytes_per_row))
         rows = rows if arranged else gathered_by_partition(rows, spec)
         fits, seen = fits_folder_names(spec), Observation()
         counted = rows.observe(seen, F.count_if(fits).alias("fitting"), F.count_if(~fits).alias("others"))
-        write = partial(self._write, spec=spec, rows_per_file=rows_per_file if roll_files else 0)
+        write = partial(self._write, spec=spec, most_rows=rows_per_file(spec, state.bytes_per_row) * roll_files)
         staged = write(counted.where(fits), layout.new_write_folder())
         if seen.get["others"]:
             staged += write(holding_their_values(rows.where(~fits), spec), layout.new_write_folder(holds_values=True))
         return replace(staged, rows=sum(seen.get.values()))
 
-    def _write(self, rows: DataFrame, folder: str, spec: TableSpec, rows_per_file: int) -> Staged:
+    def _write(self, rows: DataFrame, folder: str, spec: TableSpec, most_rows: int) -> Staged:
         levels = (layout.GROUP_COLUMN, *spec.partition_by)
         rows = rows.withColumn(layout.GROUP_COLUMN, layout.group(spec))
-        rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*levels).parquet(self.data_path(folder))
+        rows.write.option("maxRecordsPerFile", most_rows).partitionBy(*levels).parquet(self.data_path(folder))
         made = self._folder.glob("/".join(["data", folder, *(f"{name}=*" for name in levels)]))
         folders = tuple(name.removeprefix("data/") for name in made)
         return Staged(folders, size=self._folder.size(f"data/{folder}") if made else 0)

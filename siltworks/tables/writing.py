@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from siltworks.tables import layout
 from siltworks.tables.spec import TableSpec
 
+_GUESSED_BYTES_PER_VALUE = 16
+
 
 def storable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows in the table's order and types, with partition values as they will read back."""
@@ -41,3 +43,8 @@ def gathered_by_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
         .where("spark_partition_id() >= 0 OR _noise = 0")
         .drop("_noise", *ranges)
     )
+
+
+def rows_per_file(spec: TableSpec, bytes_per_row: float | None = None) -> int:
+    """The rows that make a file of the table's target size. Without a measured size of a row, it is guessed."""
+    return max(1, int(spec.target_file_bytes / (bytes_per_row or _GUESSED_BYTES_PER_VALUE * len(spec.columns))))

@@ -170,7 +170,7 @@ def test_a_batch_that_runs_again_is_counted_once(warehouse, landing, monkeypatch
     assert job.events().where("error LIKE '%crash%'").count() == 1
 
 
-def test_counts_are_right_when_a_batch_is_all_skipped_or_all_dropped(warehouse, tmp_path, monkeypatch):
+def test_counts_are_right_when_a_batch_is_all_skipped_or_all_dropped(warehouse, tmp_path):
     topic = Landing(tmp_path / "topic", topic=True)
     topic.deliver(trade("before the start"), trade("also before"))
     job = ingest.load_trades(warehouse, RecordedTopic(topic.path, "latest"), "trades")
