@@ -88,7 +88,8 @@ def _as_sent(members: Members) -> Column:
     The numbers are made into strings for the parser, between marks that the text cannot contain, and freed afterwards.
     """
     mark, quote = F.md5("_text"), F.lit('"')
-    marked = F.regexp_replace("_text", F.lit(_UP_TO_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, quote))
+    as_string = F.concat(F.lit("$1"), quote, mark, F.lit("$2"), mark, quote)
+    marked = F.regexp_replace("_text", F.lit(_UP_TO_NEXT_NUMBER), as_string)
 
     def unmarked(value: Column, kind: str | Members) -> Column:
         if isinstance(kind, str):

@@ -102,12 +102,12 @@ def order_changes(messages: DataFrame) -> DataFrame:
     metadata, metadata_values = _pick(METADATA_FIELDS, ["table_name", "operation", "changed_at"], "message.metadata")
     members = {"data": {**data, "CARRIER": "variant"}, "metadata": metadata}
     carrier = F.when(F.schema_of_variant("message.data.CARRIER") == "STRING", F.col("message.data.CARRIER"))
-    table_name = F.col("table_name")
-    row_id = F.when(table_name == ORDER_HEAD_TABLE, F.col("order_id")).when(table_name == ORDER_LINE_TABLE, F.col("line_id"))
+    table = F.col("table_name")
+    row_id = F.when(table == ORDER_HEAD_TABLE, F.col("order_id")).when(table == ORDER_LINE_TABLE, F.col("line_id"))
     return (
         with_typed_message(messages, payload_text(F.col("payload")), members)
         .withColumns({**data_values, **metadata_values, "carrier": carrier.cast("string")})
-        .withColumn("row_key", record_key(table_name, row_id))
+        .withColumn("row_key", record_key(table, row_id))
         .where(F.col("operation").isin(*ROW_OPERATIONS) & F.isnotnull("row_key") & F.isnotnull("changed_at"))
         .drop("message")
     )

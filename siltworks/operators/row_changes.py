@@ -94,7 +94,7 @@ def any_differs(new_values: Mapping[str, Column]) -> Column:
 def merge_matches(target: DataFrame, source: DataFrame, rule: MergeRule, compared: Sequence[str] | None) -> DataFrame:
     """The matched target rows, with their number of ``_partners``, and whether they are ``_removed``.
 
-    ``_changes`` is false for a row that stays and already has the source's values in the ``compared`` columns, if given.
+    ``_changes`` is false for a row that stays and has the source's values in the ``compared`` columns, if given.
     """
     per_key = source.groupBy(*rule.keys).agg(
         F.count(F.lit(1)).alias("_partners"),

@@ -90,7 +90,8 @@ def backfill_change_files(table: Table, folder: str, preview: bool = False) -> W
     with cached(change_files_at(literal_rows(spark, [(source.uri,)], "folder string"), "folder", True)) as files:
         is_fatal = (F.col("fault") == OTHER_COLUMNS) | F.lower("data_file").endswith(".parquet")
         faulty = files.where(F.isnotnull("fault")).withColumn("about", F.concat_ws(": ", "data_file", "fault"))
-        fatal, count, example = faulty.agg(F.min(F.when(is_fatal, F.col("about"))), F.count("*"), F.min("about")).first()
+        first_fatal = F.min(F.when(is_fatal, F.col("about")))
+        fatal, count, example = faulty.agg(first_fatal, F.count("*"), F.min("about")).first()
         if fatal:
             raise SchemaMismatch(fatal)
         if count:

@@ -28,7 +28,7 @@ def file_id(path: Column) -> Column:
 
 
 def change_files_at(locations: DataFrame, column: str, any_folder: bool = False) -> DataFrame:
-    """One row per ``data_file`` at the locations, with its ``layout``, or the ``fault`` that makes it no change file."""
+    """One row per ``data_file`` at the locations, with its ``layout``, or the ``fault`` that rules it out."""
     return with_layouts(with_files(locations, column, any_folder), ORDER_LINE_COLUMNS)
 
 

@@ -31,8 +31,8 @@ def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file, or a folder that keeps receiving files, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """A Parquet file, or a folder that keeps receiving files, also in subfolders, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches only that file.

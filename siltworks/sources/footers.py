@@ -92,8 +92,8 @@ def _files_at(location: str, any_folder: bool) -> Iterator[dict]:
     elif found.type == fs.FileType.Directory and (any_folder or found.extension.lower() == "parquet"):
         for file in file_system.get_file_info(fs.FileSelector(path, recursive=True)):
             *folders, name = file.path[len(path) :].split("/")
-            is_bookkeeping = any(_is_hidden(folder) and "=" not in folder for folder in folders) or _MARKER.fullmatch(name)
-            if file.is_file and not is_bookkeeping:
+            is_unfinished = any(_is_hidden(folder) and "=" not in folder for folder in folders)
+            if file.is_file and not is_unfinished and not _MARKER.fullmatch(name):
                 yield {"data_file": store + file.path}
 
 

@@ -81,7 +81,8 @@ def _files_to_load(skipped: Table, announced: DataFrame, found: DataFrame, batch
     """
     label = f"{batch.writer}/{batch.number}"
     faults = found.groupBy(SOURCE_FILE).agg(F.max("fault").alias("fault"))
-    reason = F.when(F.isnull("file_path"), "no_path").when(F.isnull(SOURCE_FILE), "missing_file").otherwise(F.col("fault"))
+    no_file = F.when(F.isnull("file_path"), "no_path").when(F.isnull(SOURCE_FILE), "missing_file")
+    reason = F.coalesce(no_file, "fault")
     judged = announced.join(faults, F.col("file_path") == F.col(SOURCE_FILE), "left")
     unusable = judged.select(*announced.columns, reason.alias("reason"), F.lit(label).alias("batch"))
     write = skipped.append(unusable.where(F.isnotnull("reason")), batch)

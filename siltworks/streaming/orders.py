@@ -50,9 +50,10 @@ def _moved(orders: DataFrame, movements: DataFrame) -> DataFrame:
     """The orders after the movements. One that has neither a head nor lines any more gets a null ``status``."""
     has_head = F.zeroifnull((F.col("status") != "lines_only").cast("int")) + F.col("heads") > 0
     lines = F.zeroifnull("line_count") + F.col("lines")
+    status = F.when(has_head & (lines > 0), "both").when(has_head, "head_only").when(lines > 0, "lines_only")
     return movements.join(orders, "order_id", "left").select(
         "order_id",
-        F.when(has_head & (lines > 0), "both").when(has_head, "head_only").when(lines > 0, "lines_only").alias("status"),
+        status.alias("status"),
         F.when(F.isnull("new_head"), F.col("carrier")).otherwise(F.col("new_head.carrier")).alias("carrier"),
         lines.alias("line_count"),
         (F.zeroifnull("quantity_sum") + F.col("units")).alias("quantity_sum"),

@@ -71,7 +71,9 @@ def _delete(table: CatalogTable, where: Column | str) -> Write:
 
 
 @merge_into.register
-def _merge(table: CatalogTable, source: DataFrame, rule: MergeRule, batch: Batch | None = None, **hints) -> Write | None:
+def _merge(
+    table: CatalogTable, source: DataFrame, rule: MergeRule, batch: Batch | None = None, **hints
+) -> Write | None:
     """The ``hints`` that narrow the search of a warehouse table are not needed for a right result, and are ignored."""
     spec = table.spec
     source = spec.merge_source(source, rule)

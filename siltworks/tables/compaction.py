@@ -58,7 +58,8 @@ def compact(table: Table, most_small_files: int = 1, written_after: int = -1) ->
     """
     state = table.state()
     touched = {_place_of(folder) for folder, version in state.folders.items() if version > written_after}
-    crowded = list(_crowded(table, state, [name for name in state.folders if _place_of(name) in touched], most_small_files))
+    suspects = [folder for folder in state.folders if _place_of(folder) in touched]
+    crowded = list(_crowded(table, state, suspects, most_small_files))
     if not crowded:
         return None
 

@@ -81,9 +81,11 @@ def _longest_value(name: str) -> int:
 
 def folder_text(name: str, value: str | None) -> str | None:
     """What stands for a partition value in a folder's name: itself if it can, else its digest."""
-    if value and (value == NULL_PARTITION or value.endswith(_HIDDEN_SUFFIX) or len(value.encode()) > _longest_value(name)):
+    if not value:
+        return None
+    if value == NULL_PARTITION or value.endswith(_HIDDEN_SUFFIX) or len(value.encode()) > _longest_value(name):
         return f"~{hashlib.sha256(value.encode()).hexdigest()[:_DIGEST_LENGTH]}"
-    return value or None
+    return value
 
 
 def folder_text_sql(name: str) -> str:

@@ -53,7 +53,7 @@ class TableSpec:
                 raise ValueError(f"cannot partition by {name}")
         if len(self.partition_by) == len(self.columns):
             raise ValueError("a table needs a column that is not a partition column")
-        if self.cluster_by is not None and (self.cluster_by not in self.columns or self.cluster_by in self.partition_by):
+        if self.cluster_by not in (None, *self.columns) or self.cluster_by in self.partition_by:
             raise ValueError(f"cannot cluster by {self.cluster_by}")
         if self.target_file_bytes <= 0:
             raise ValueError("the target file size must be positive")

@@ -18,7 +18,8 @@ def storable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def fits_folder_names(spec: TableSpec) -> Column:
     """Whether all partition values of a storable row can be the names of folders."""
-    return F.expr(" AND ".join(["true", *(f"{layout.folder_text_sql(name)} <=> `{name}`" for name in spec.text_partitions)]))
+    conditions = (f"{layout.folder_text_sql(name)} <=> `{name}`" for name in spec.text_partitions)
+    return F.expr(" AND ".join(conditions) or "true")
 
 
 def holding_their_values(rows: DataFrame, spec: TableSpec) -> DataFrame:

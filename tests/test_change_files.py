@@ -109,7 +109,8 @@ def test_a_file_is_known_by_its_footer_whatever_its_name(warehouse, tmp_path, ca
 def test_files_that_cannot_be_loaded_are_counted_and_stop_nothing(warehouse, files, tmp_path):
     sound = (files / "load.parquet").read_bytes()
     # The contents are damaged on purpose.
-    damaged = {"zero.parquet": b"", "cut.parquet": sound[:-20], "footer.parquet": sound[:4] + b"\xff" * 9000 + sound[-8:]}
+    garbled_footer = sound[:4] + b"\xff" * 9000 + sound[-8:]
+    damaged = {"zero.parquet": b"", "cut.parquet": sound[:-20], "footer.parquet": garbled_footer}
     for name, content in damaged.items():
         (files / name).write_bytes(content)
     write_lines(files / "stock.parquet", {"product_id": "bigint"}, {"product_id": 1})

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.payloads import explode_members, payload_text, with_typed_message
-from siltworks.operators.change_records import change_table_rows, faulty_flat_records, parse_envelopes, parse_flat_records
+from siltworks.operators.change_records import (
+    change_table_rows,
+    faulty_flat_records,
+    parse_envelopes,
+    parse_flat_records,
+)
 from siltworks.operators.trades import faulty_trade_messages, parse_trades, trade_table_rows
 from siltworks.session import literal_rows
 from tests.awkward_data import BROKEN_PAYLOADS

@@ -288,3 +288,11 @@ def test_quarantined_and_routed_messages_keep_their_payloads(warehouse, landing)
         table = build(warehouse, RecordedShards(landing.path), build.__name__).drain()
         assert bag(table.read().select("payload")) == Counter((as_payload(message),) for message in sent)
     assert set(files_by_partition(table)) == {("depot", "ORDER_LINE"), ("depot", "STOCK_LEVEL"), (None, None)}
+
+
+def test_a_newer_change_to_the_same_values_keeps_the_files(warehouse, landing):
+    landing.deliver(envelope("insert", 1, 0, QUANTITY=5))
+    job = upserts.apply_changes(warehouse, RecordedShards(landing.path), "lines")
+    before = files_by_partition(job.drain())
+    landing.deliver(envelope("update", 1, 10, QUANTITY=5))
+    assert files_by_partition(job.drain()) == before
