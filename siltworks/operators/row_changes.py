@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.operators.skew import join_per_key
+from siltworks.operators.skew import HotKeys, join_per_key
 from siltworks.session import fits_broadcast
 
 
@@ -55,7 +55,9 @@ class MergeRule:
         return F.lit(False) if self.delete_when is None else holds(self.delete_when)
 
 
-def merged_target_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+def merged_target_rows(
+    target: DataFrame, source: DataFrame, rule: MergeRule, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The target after its matches were updated or deleted. Repeated target rows all change alike.
 
     No target row may match more than one source row.
@@ -64,7 +66,7 @@ def merged_target_rows(target: DataFrame, source: DataFrame, rule: MergeRule) ->
     changes = source.select(
         *rule.keys, rule.deletes().alias("_delete"), *(F.col(name).alias(f"_new_{name}") for name in updated)
     )
-    joined = join_per_key(target, changes, rule.keys, "left", rule.nulls_match)
+    joined = join_per_key(target, changes, rule.keys, "left", rule.nulls_match, hot_keys=hot_keys)
     assignments = {name: F.col(f"_new_{name}") for name in updated}
     kept = surviving_rows(joined, F.col("_delete"))
     return updated_rows(kept, assignments, F.col("_delete").isNotNull()).select(*target.columns)
@@ -91,7 +93,13 @@ def any_differs(new_values: Mapping[str, Column]) -> Column:
     return reduce(or_, (~F.col(name).eqNullSafe(value) for name, value in new_values.items()), F.lit(False))
 
 
-def merge_matches(target: DataFrame, source: DataFrame, rule: MergeRule, compared: Sequence[str] | None) -> DataFrame:
+def merge_matches(
+    target: DataFrame,
+    source: DataFrame,
+    rule: MergeRule,
+    compared: Sequence[str] | None,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
     """The matched target rows, with their number of ``_partners``, and whether they are ``_removed``.
 
     ``_changes`` is false for a row that stays and has the source's values in the ``compared`` columns, if given.
@@ -101,7 +109,7 @@ def merge_matches(target: DataFrame, source: DataFrame, rule: MergeRule, compare
         F.bool_or(rule.deletes()).alias("_removed"),
         *(F.first(name).alias(f"_new_{name}") for name in compared or ()),
     )
-    matches = join_per_key(target, per_key, rule.keys, "inner", rule.nulls_match)
+    matches = join_per_key(target, per_key, rule.keys, "inner", rule.nulls_match, hot_keys=hot_keys)
     if compared is None:
         return matches.withColumn("_changes", F.lit(True))
     differs = any_differs({name: F.col(f"_new_{name}") for name in compared})

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ _SIGHTINGS_OF_A_HOT_KEY = 200
 _HOTTEST_KEYS = 4096
 _SALTS_PER_TASK = 4
 
+HotKeys = Callable[[], Column | None]
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by the ``order`` columns.
@@ -50,6 +53,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hottest)})") if hottest else None
 
 
+def hot_keys_of(rows: Callable[[], DataFrame], keys: Sequence[str]) -> HotKeys:
+    """:func:`hot_key_test` for several joins of the same rows. It runs at most once, and only if a join needs it."""
+    return cache(lambda: hot_key_test(rows(), keys))
+
+
 def _place_of_row(rows: DataFrame) -> Column:
     """A number that differs even between identical rows, and is the same when a lost task runs again.
 
@@ -78,6 +86,7 @@ def join_per_key(
     how: str = "inner",
     nulls_match: bool = False,
     is_small: bool | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join many rows to a table with one row per key. ``how`` is inner, left, left_semi or left_anti.
 
@@ -89,7 +98,7 @@ def join_per_key(
         strategy = "broadcast"
     else:
         strategy = "merge"
-        if (is_hot := hot_key_test(rows, keys)) is not None:
+        if (is_hot := hot_keys() if hot_keys else hot_key_test(rows, keys)) is not None:
             rows, per_key = _salted(rows, per_key, is_hot)
             keys = [*keys, "_salt"]
     theirs = {key: f"_their_{key}" for key in keys}

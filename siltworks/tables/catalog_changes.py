@@ -21,6 +21,7 @@ from siltworks.operators.row_changes import (
     unmatched_source_rows,
     updated_rows,
 )
+from siltworks.operators.skew import hot_keys_of
 from siltworks.session import cached
 from siltworks.tables import statements
 from siltworks.tables.catalog import CatalogTable
@@ -83,14 +84,15 @@ def _merge(
         return Write("overwrite")
 
     rows = _current_rows(table)
+    hot = hot_keys_of(lambda: rows, rule.keys)
     with cached(source):
-        matches = merge_matches(rows, source, rule, rule.updated_columns(spec.columns))
+        matches = merge_matches(rows, source, rule, rule.updated_columns(spec.columns), hot)
         measures = F.count("*").alias("rows"), F.bool_or("_changes").alias("changes"), F.max("_partners").alias("most")
         found = matches.groupBy(partition_values(spec).alias("values")).agg(*measures).collect()
         if any(partition.most > 1 for partition in found):
             raise AmbiguousMerge(f"several source rows match one row of {table.name}")
         changed = [tuple(partition["values"]) for partition in found if partition.changes]
-        new_rows = merged_target_rows(rows.where(_in_partitions(spec, changed)), source, rule)
+        new_rows = merged_target_rows(rows.where(_in_partitions(spec, changed)), source, rule, hot)
         if rule.insert:
             matched = rows.where(_in_partitions(spec, [partition["values"] for partition in found]))
             new_rows = new_rows.unionByName(unmatched_source_rows(matched, source, rule))

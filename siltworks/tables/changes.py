@@ -30,6 +30,7 @@ from siltworks.operators.row_changes import (
     unmatched_source_rows,
     updated_rows,
 )
+from siltworks.operators.skew import hot_keys_of
 from siltworks.session import cached, fits_broadcast
 from siltworks.tables import layout
 from siltworks.tables.journal import Batch, TableState, Write
@@ -193,15 +194,17 @@ def merge_into(
 
     with cached(source):
         area = SearchArea.around(source, rule.keys, spec, same_partition)
+        suspects = area.narrow(state.folders.keys() - no_match_in)
+        hot = hot_keys_of(lambda: table.scan(state, suspects).where(area.key_bounds), rule.keys)
         search = _Search(
-            table, lambda scan: merge_matches(scan.where(area.key_bounds), source, rule, compared), area.narrow
+            table, lambda scan: merge_matches(scan.where(area.key_bounds), source, rule, compared, hot), area.narrow
         )
-        found = search.run(state, state.folders.keys() - no_match_in)
+        found = search.run(state, suspects)
         matched = table.scan(state, found.folders)
         parts = []
         if found.changed_folders:
             old_rows = matched.where(layout.in_folders(found.changed_folders)).select(*spec.columns)
-            parts.append(merged_target_rows(old_rows, source, rule))
+            parts.append(merged_target_rows(old_rows, source, rule, hot))
         if rule.insert:
             parts.append(unmatched_source_rows(matched.where(area.key_bounds).select(*spec.columns), source, rule))
         # Rows that are neither joined by a shuffle nor moved are still grouped by partition.

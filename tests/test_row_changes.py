@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from siltworks.errors import TableError
 from siltworks.functions.text import numeric_plus
+from siltworks.operators import skew
 from siltworks.operators.row_changes import MergeRule
 from siltworks.plans.entry_tables import entry_table_spec, write_concurrently
 from siltworks.schemas import ENTRY_SCHEMA
@@ -120,8 +121,9 @@ def test_unknown_columns_are_refused(spark, table):
 
 
 def test_a_change_that_fails_while_writing_leaves_the_table_as_it_was(table):
-    with pytest.raises(Exception, match="reserved partition value"):
-        update_where(table, {"dt": "if(id = 3, '__HIVE_DEFAULT_PARTITION__', 'z')"})
+    """The first pass stops at the first value that differs, so only the rewrite meets the error."""
+    with pytest.raises(Exception, match="no such hour"):
+        update_where(table, {"name": "'new'", "hh": "raise_error('no such hour')"}, "id = 2")
     assert bag(table.read()) == Counter(ROWS)
 
 
@@ -231,3 +233,11 @@ def test_a_faulty_copy_never_becomes_a_table(warehouse, table, monkeypatch):
     with pytest.raises(TableError, match="same rows"):
         copy_with_partitioning(table, new, {"parity": F.col("id") % 2})
     assert not new.exists() and bag(table.read()) == Counter(ROWS)
+
+
+def test_a_large_merge_looks_for_the_tables_hot_keys_once(table, as_if_large, monkeypatch):
+    searches, search = [], skew.hot_key_test
+    monkeypatch.setattr(skew, "hot_key_test", lambda *arguments: searches.append(1) or search(*arguments))
+    source = literal_rows(table.spark, [(2, "new")], "id bigint, name string")
+    assert merge_into(table, source, MergeRule(["id"], update=["name"], insert=False)).matched_rows == 2
+    assert len(searches) == 1
