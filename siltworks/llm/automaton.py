@@ -125,8 +125,8 @@ class Automaton:
     @classmethod
     def compile(cls, patterns: Sequence[str], *, anywhere: bool = False, backwards: bool = False) -> Automaton:
         """With ``anywhere``, a match may begin at any byte. With ``backwards``, it is read from its last byte on."""
-        nfa = _Thompson(backwards)
-        finals = [nfa.match(nfa.follow(0), tree, bool(tree.state.flags & re.I)) for tree in map(_parser.parse, patterns)]
+        nfa, trees = _Thompson(backwards), map(_parser.parse, patterns)
+        finals = [nfa.match(nfa.follow(0), tree, bool(tree.state.flags & re.I)) for tree in trees]
         return _minimised(*_subsets(nfa, finals, anywhere))
 
     def states(self, data: bytes) -> np.ndarray:
@@ -143,12 +143,12 @@ class Automaton:
             current = by_step[step] = flat.take(current << 8 | column)
 
         states = by_step.T.ravel()[: len(data)]
-        known, table, position = memoryview(states), memoryview(flat), 0
+        known, table, at = memoryview(states), memoryview(flat), 0
         for lane_start in range(_LANE_BYTES, len(data), _LANE_BYTES):
-            position = max(position, lane_start)
-            while position < len(data) and (state := table[known[position - 1] << 8 | data[position]]) != known[position]:
-                known[position] = state
-                position += 1
+            at = max(at, lane_start)
+            while at < len(data) and (state := table[known[at - 1] << 8 | data[at]]) != known[at]:
+                known[at] = state
+                at += 1
         return states
 
     def can_still_accept(self) -> np.ndarray:

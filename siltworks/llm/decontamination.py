@@ -14,6 +14,7 @@ is the same as if all windows had been fingerprinted. The corpus is scanned and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -60,10 +61,8 @@ def _positions(search: LeakSearch) -> str:
     return f"sequence(0, size(words) - {search.shingle_words})"
 
 
-def _as_shingle_set(rows: DataFrame, key: str, search: LeakSearch) -> DataFrame:
-    """The distinct rows of ``key``, the ``size`` of ``words``, and their sorted distinct ``shingles``."""
-    shingles = f"sort_array(array_distinct(transform({_positions(search)}, p -> {_shingle_at('p', search)})))"
-    return rows.selectExpr(key, "size(words) AS size", f"{shingles} AS shingles").distinct()
+def _shingles(search: LeakSearch) -> Column:
+    return F.expr(f"transform({_positions(search)}, p -> {_shingle_at('p', search)})")
 
 
 def _with_words(rows: DataFrame, key: Column, text_col: str, search: LeakSearch) -> DataFrame:
@@ -78,11 +77,11 @@ def _rarity(items_with_it: Column, items: int) -> Column:
 
 def _weighted_items(benchmark: DataFrame, id_col: str, text_col: str, search: LeakSearch) -> tuple[DataFrame, int, int]:
     """One row per item and shingle, with its ``weight``; then the numbers of items and of their words."""
-    items = _as_shingle_set(_with_words(benchmark, F.col(id_col).alias("item_id"), text_col, search), "item_id", search)
+    worded = _with_words(benchmark, F.col(id_col).alias("item_id"), text_col, search)
+    items = worded.select("item_id", F.size("words").alias("size"), _shingles(search).alias("shingles")).distinct()
     items, totals = materialize_measured(items, items=F.count("*"), words=F.zeroifnull(F.sum("size")))
-    entries = items.select(
-        F.xxhash64("item_id", "size", "shingles").alias("item"), "item_id", "size", F.explode("shingles").alias("shingle")
-    )
+    shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
+    entries = items.select(F.xxhash64(*items.columns).alias("item"), "item_id", "size", shingle)
     weights = materialize(entries.groupBy("shingle").agg(_rarity(F.count("*"), totals["items"]).alias("weight")))
     return materialize(join_per_key(entries, weights, ["shingle"])), totals["items"], totals["words"]
 
@@ -103,17 +102,18 @@ def _anchored_windows(docs: DataFrame, anchors: DataFrame, search: LeakSearch) -
     around = hits.select(
         "id", "size", F.slice("words", first + 1, F.col("position") + F.col("size") - first).alias("words")
     )
-    in_order = F.expr(f"transform({_positions(search)}, p -> {_shingle_at('p', search)})")
     per_window = F.col("size") - search.shingle_words + 1
     return (
-        around.select("id", "size", in_order.alias("around"))
+        around.select("id", "size", _shingles(search).alias("around"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.size("around") - per_window + 1, F.lit(1)))))
         .select("id", "size", F.slice("around", "start", per_window).alias("shingles"))
         .distinct()
     )
 
 
-def _matches(docs: DataFrame, entries: DataFrame, weigh, search: LeakSearch) -> DataFrame:
+def _matches(
+    docs: DataFrame, entries: DataFrame, weigh: Callable[[DataFrame], DataFrame], search: LeakSearch
+) -> DataFrame:
     """``id``, ``item_id`` and the best ``similarity`` for the items of a part that is small enough to broadcast."""
     items = entries.groupBy("item", "item_id", "size").agg(
         simhash("shingle", "weight").alias("indexed_fingerprint"),
@@ -129,7 +129,7 @@ def _matches(docs: DataFrame, entries: DataFrame, weigh, search: LeakSearch) ->
     )
     near = search.index.within_radius(fingerprinted, items.select("item", "size", "indexed_fingerprint"), ["size"])
     candidates = near.distinct().join(F.broadcast(items.drop("size", "indexed_fingerprint")), "item")
-    shared = F.expr("aggregate(item_shingles, 0L, (sum, x) -> sum + if(array_contains(shingles, x.shingle), x.weight, 0))")
+    shared = F.expr("aggregate(item_shingles, 0L, (s, x) -> s + if(array_contains(shingles, x.shingle), x.weight, 0))")
     similarity = F.col("shared") / (F.col("item_weight") + F.col("window_weight") - F.col("shared"))
     best = candidates.withColumn("shared", shared).groupBy("id", "item_id").agg(F.max(similarity).alias("similarity"))
     return materialize(best.where(F.col("similarity") >= search.threshold))

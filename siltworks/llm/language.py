@@ -114,7 +114,8 @@ def _posterior(corpus_votes: list[float], languages: Sequence[str], fusion: Fusi
     corpus = F.lit([(votes + 1) / (sum(corpus_votes) + len(languages)) for votes in corpus_votes])
 
     def hinted(is_hint: Sequence[Column]) -> Column:
-        return _normalised(_times(corpus, F.array(*(F.when(hint, fusion.hint_odds).otherwise(1.0) for hint in is_hint))))
+        odds = F.array(*(F.when(hint, fusion.hint_odds).otherwise(1.0) for hint in is_hint))
+        return _normalised(_times(corpus, odds))
 
     def given(level: str, wider: Column) -> Column:
         """P(language | the page's value of ``level``), from the other pages with that value and a Dirichlet prior."""

@@ -48,8 +48,8 @@ class Tagger:
         is_begun = tags[firsts] % 2 == 1
         firsts, lasts = firsts[is_begun], lasts[is_begun]
         for text, first, last in zip(tokens.characters.text_at(tokens.starts[firsts]), firsts, lasts, strict=True):
-            offset = tokens.characters.bounds[text]
-            yield text, Span(self.kinds[kind[first]], int(tokens.starts[first] - offset), int(tokens.ends[last] - offset))
+            start, end = np.array([tokens.starts[first], tokens.ends[last]]) - tokens.characters.bounds[text]
+            yield text, Span(self.kinds[kind[first]], int(start), int(end))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         spans = [checked_spans(text) for text in texts.to_pylist()]
@@ -126,9 +126,9 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the spans of personal data in each whole text, by start and then by kind.
 
-    They are the checked matches of the kinds ``email``, ``ip``, ``card`` and ``phone``, and every other stretch that the
-    tagger marks, under its own kinds. A null or empty text has none. Repeated rows stay, no rows give no rows, and a
-    column named like ``spans_col`` is replaced.
+    They are the checked matches of the kinds ``email``, ``ip``, ``card`` and ``phone``, and every other stretch that
+    the tagger marks, under its own kinds. A null or empty text has none. Repeated rows stay, no rows give no rows, and
+    a column named like ``spans_col`` is replaced.
     """
     spans = map_texts(docs.sparkSession, tagger, text_col, SPANS_TYPE, _PIECE_BYTES)
     return docs.withColumn(spans_col, evaluated_once(spans))

@@ -60,7 +60,7 @@ def checked_spans(text: str) -> list[Span]:
 
 
 def lookalike_spans(text: str) -> list[Span]:
-    """The matches that pass or lack only the right check digit, under the kinds ``emaillike``, ``cardlike`` and so on."""
+    """The matches that pass or lack only the right check digit, under kinds such as ``cardlike``."""
     return [
         span._replace(kind=f"{span.kind}like")
         for span, is_valid in candidates(text)

@@ -40,7 +40,7 @@ class HammingIndex:
             raise ValueError(f"an index needs 2 to {BITS} blocks and a radius of at least 0")
 
     def _keys(self, fingerprint: str, flipped_bits: int) -> tuple[Column, Column]:
-        """A generator of each ``change`` (a block's number, above the bits to flip in it), and the key that it gives."""
+        """A generator of each ``change`` (a block's number, above the bits to flip in it), and its key."""
         width = -(-BITS // self.blocks)
         changes = [
             f"{block << width | sum(1 << bit for bit in bits)}L"

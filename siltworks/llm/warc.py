@@ -60,7 +60,7 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 
 
 def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Add ``original_id`` and ``original_url`` to revisits. SHA-256 decides equality, as SHA-1 can be made to collide."""
+    """Add ``original_id`` and ``original_url`` to revisits. SHA-256 decides equality, as SHA-1 can collide."""
     hashed = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = (
         hashed.where(F.octet_length("payload") >= least_bytes)
@@ -78,7 +78,9 @@ def _fit_dictionary(sample: pa.Table, date: str, form: ArchiveFormat) -> bytes:
     return train_dictionary([*records, revisit], form.dictionary_bytes, form.level)
 
 
-def _write_file(batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes, date: str, level: int):
+def _write_file(
+    batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes, date: str, level: int
+) -> Iterator[dict]:
     pages = chain.from_iterable(batch.to_pylist() for batch in batches)
     if (first := next(pages, None)) is None:
         return
@@ -109,8 +111,8 @@ def write_archives(
     """Write one record per row into a shared folder without archives. Returns ``page_id, file, offset, length``.
 
     The payload is the whole HTML in UTF-8, and empty for null. Of rows with equal payloads, that with the smallest
-    integer id is a ``response``, as is any repetition of it, and the others ``revisit`` it. A row without an id is never
-    revisited. A null or empty address is written as ``about:blank``, and spaces and control characters in one are
+    integer id is a ``response``, as is any repetition of it, and the others ``revisit`` it. A row without an id is
+    never revisited. A null or empty address is written as ``about:blank``, and spaces and control characters in one are
     percent-encoded. No rows give no files, and other columns are not read. Executors reach the folder through PyArrow.
     """
     target = Folder(pages.sparkSession, folder)
@@ -138,8 +140,8 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per response or revisit in the ``.warc.zst`` files of a folder, which are streamed, each by one task.
 
-    The columns are ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``, ``payload_digest`` (SHA-1 in
-    base 32) and, if wanted, ``payload``. Size and digest are computed from a response's payload; a revisit has none,
+    The columns are ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``, ``payload_digest`` (SHA-1
+    in base 32) and, if wanted, ``payload``. Size and digest are computed from a response's payload; a revisit has none,
     and gives what its headers say of the original. A folder that does not exist gives no rows.
     """
     columns = _RECORD_SCHEMA + ", payload binary" * payloads

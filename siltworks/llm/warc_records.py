@@ -127,7 +127,7 @@ def _described(fields: dict[str, str], block: BinaryIO) -> dict:
 
 
 class _Frames(io.RawIOBase):
-    """The content of a file's frames. Unlike the library's own reader, it does not overlook a frame that is cut short."""
+    """The content of a file's frames. Unlike the library's own reader, it notices a frame that is cut short."""
 
     def __init__(self, file: BinaryIO):
         self._parts = self._decompress(file)

@@ -61,7 +61,8 @@ def labelled_line(seed: int) -> tuple[str, list[tuple]]:
 @pytest.fixture(scope="module")
 def tagger(spark):
     odd = [(None, None), ("", []), ("plain", [None, ("name", None, 3), ("name", 90, 99)]), labelled_line(0)]
-    return train_tagger(with_clashing_columns(documents(spark, [*map(labelled_line, range(60)), *odd], LABELLED_SCHEMA)))
+    rows = [*map(labelled_line, range(60)), *odd]
+    return train_tagger(with_clashing_columns(documents(spark, rows, LABELLED_SCHEMA)))
 
 
 def test_the_sample_documents(spark, sample_dir):

@@ -105,5 +105,6 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (9, f"{long_text} {'0' * 16}")]))
     rows = find_secrets(docs).select("doc_id", "secrets").collect()
     assert len(rows) == len(odd_rows()) + 1
-    assert [tuple(row) for row in rows if row.secrets != []] == [(9, [("hex", len(long_text) + 1, len(long_text) + 17)])]
+    at_the_end = ("hex", len(long_text) + 1, len(long_text) + 17)
+    assert [tuple(row) for row in rows if row.secrets != []] == [(9, [at_the_end])]
     assert find_secrets(documents(spark, [])).collect() == [] and scanned([""]) == [[]]
