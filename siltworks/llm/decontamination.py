@@ -34,18 +34,22 @@ _WEIGHT_UNIT = 1000
 class LeakSearch:
     """A benchmark of more than ``broadcast_words`` words is searched in parts of that size, with a scan for each.
 
-    With the default index, over 99% of the windows at a similarity of 0.8 are within the radius, and an unchanged
-    copy always is.
+    An item of more than ``longest_item_words`` words is cut into equal pieces within that length, and a document that
+    contains any of them contains the item. With the default index, over 99% of the windows at a similarity of 0.8 are
+    within the radius, and an unchanged copy always is.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     index: HammingIndex = HammingIndex()
+    longest_item_words: int = 200
     broadcast_words: int = 2_000_000
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
+        if self.longest_item_words < 2 * self.shingle_words:
+            raise ValueError("the pieces of a long item must be able to hold a shingle")
 
 
 def _words(text: Column | str) -> Column:
@@ -70,6 +74,13 @@ def _with_words(rows: DataFrame, key: Column, text_col: str, search: LeakSearch)
     return worded.where(F.size("words") >= search.shingle_words)
 
 
+def _in_pieces(items: DataFrame, search: LeakSearch) -> DataFrame:
+    pieces = f"ceil(size(words) / {search.longest_item_words})"
+    first, end = (f"int((piece + {step}) * size(words) div {pieces})" for step in (0, 1))
+    numbered = items.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece")
+    return numbered.selectExpr("item_id", f"slice(words, {first} + 1, {end} - {first}) AS words")
+
+
 def _rarity(items_with_it: Column, items: int) -> Column:
     """Smoothed inverse document frequency, as a whole number."""
     return F.round(_WEIGHT_UNIT * (1 + F.ln((1 + items) / (1 + items_with_it)))).cast("bigint")
@@ -77,7 +88,7 @@ def _rarity(items_with_it: Column, items: int) -> Column:
 
 def _weighted_items(benchmark: DataFrame, id_col: str, text_col: str, search: LeakSearch) -> tuple[DataFrame, int, int]:
     """One row per item and shingle, with its ``weight``; then the numbers of items and of their words."""
-    worded = _with_words(benchmark, F.col(id_col).alias("item_id"), text_col, search)
+    worded = _in_pieces(_with_words(benchmark, F.col(id_col).alias("item_id"), text_col, search), search)
     items = worded.select("item_id", F.size("words").alias("size"), _shingles(search).alias("shingles")).distinct()
     items, totals = materialize_measured(items, items=F.count("*"), words=F.zeroifnull(F.sum("size")))
     shingle = F.explode(F.array_distinct("shingles")).alias("shingle")

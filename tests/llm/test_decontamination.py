@@ -100,6 +100,13 @@ def test_odd_rows(spark):
     )
 
 
+def test_a_very_long_item_is_found_by_any_of_its_pieces(spark):
+    item = prose(3001, 1)
+    docs = [(1, f"{prose(50, 2)} {item} {prose(50, 3)}"), (2, " ".join(item.split()[-190:])), (3, prose(3000, 4))]
+    leaks = find_leaks(documents(spark, docs), documents(spark, [(7, item)], ITEM_SCHEMA))
+    assert bag(leaks) == Counter([(1, 7, 1.0), (2, 7, 1.0)])
+
+
 def test_an_empty_side_gives_no_leaks(spark):
     rows = [(1, prose(20, 1))]
     assert find_leaks(documents(spark, rows), documents(spark, [], ITEM_SCHEMA)).collect() == []
