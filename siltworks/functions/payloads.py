@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.planning import evaluated_once
-from siltworks.functions.text import any_number
+from siltworks.functions.text import any_number_sql
 
 # The members to extract, each with a type name or the members of a nested object.
 Members = Mapping[str, str | Mapping[str, str]]
@@ -77,26 +77,26 @@ def with_variant_message(rows: DataFrame, text: Column, members: Members) -> Dat
     return _with_object(rows, text, _object_type(members), F.expr(_FIRST_LOOK))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once and only when it is needed."""
-    return F.transform(F.array(value), use)[0]
+def _struct(fields: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS `{name}`' for name, value in fields.items())})"
 
 
-def _as_sent(members: Members) -> Column:
-    """The members of ``_text`` as text, with every number, however deep, spelled as it was sent.
+def _as_sent(members: Members) -> str:
+    """SQL for the members of ``_text`` as text, with every number, however deep, spelled as it was sent.
 
     The numbers are made into strings for the parser, between marks that the text cannot contain, and freed afterwards.
     """
-    mark, quote = F.md5("_text"), F.lit('"')
-    as_string = F.concat(F.lit("$1"), quote, mark, F.lit("$2"), mark, quote)
-    marked = F.regexp_replace("_text", F.lit(_UP_TO_NEXT_NUMBER), as_string)
+    mark = "md5(_text)"
+    opening, closing = f"""'"' || {mark}""", f"""{mark} || '"'"""
 
-    def unmarked(value: Column, kind: str | Members) -> Column:
+    def unmarked(value: str, kind: str | Members) -> str:
         if isinstance(kind, str):
-            return F.replace(F.replace(F.replace(value, F.concat(quote, mark)), F.concat(mark, quote)), mark)
-        return F.struct(*(unmarked(value[name], inner).alias(name) for name, inner in kind.items()))
+            return f"replace(replace(replace({value}, {opening}), {closing}), {mark})"
+        return _struct({name: unmarked(f"{value}.`{name}`", inner) for name, inner in kind.items()})
 
-    return _let(F.from_json(marked, _object_type(members, lambda kind: "string")), lambda raw: unmarked(raw, members))
+    marked = f"regexp_replace(_text, r'{_UP_TO_NEXT_NUMBER}', '$1' || {opening} || '$2' || {closing})"
+    parsed = f"from_json({marked}, '{_object_type(members, lambda kind: 'string')}')"
+    return f"transform(array({parsed}), sent -> {unmarked('sent', members)})[0]"
 
 
 def with_text_message(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
@@ -106,31 +106,32 @@ def with_text_message(rows: DataFrame, text: Column, members: Sequence[str]) ->
     one are parsed again, so that every value is spelled as it was sent.
     """
     texts = dict.fromkeys(members, "string")
-    exact = F.when(F.col("_text").rlike(_RESPELLABLE_NUMBER), _as_sent(texts)).otherwise(F.expr(_FIRST_LOOK))
+    exact = F.expr(f"if(_text RLIKE r'{_RESPELLABLE_NUMBER}', {_as_sent(texts)}, {_FIRST_LOOK})")
     return _with_object(rows, text, _object_type(texts), exact)
 
 
-def typed_value(variant: Column | str, data_type: str) -> Column:
-    """A VARIANT value as text, or as an integer if it is one that is bare, whole and in range."""
-    variant = F.col(variant) if isinstance(variant, str) else variant
-    converted = variant.try_cast(data_type)
-    return converted if data_type == "string" else F.when(F.schema_of_variant(variant) == "BIGINT", converted)
+def _converted(variant: str, data_type: str) -> str:
+    converted = f"try_cast({variant} AS {data_type})"
+    return f"if(schema_of_variant({variant}) = 'BIGINT', {converted}, NULL)" if data_type.endswith("int") else converted
 
 
-def _converted_object(variants: Column, texts: Column, members: Members) -> Column:
-    """Give each member its declared type: an integer by its VARIANT value, a decimal by its exact text."""
+def typed_value(variant: str, data_type: str) -> Column:
+    """The named VARIANT column as text, or as an integer if it is one that is bare, whole and in range."""
+    return F.expr(_converted(variant, data_type))
 
-    def converted(name: str, kind: str | Members) -> Column:
-        if not isinstance(kind, str):
-            # Of a repeated name the parser keeps the last object, even if something else follows it.
-            last_is_object = F.from_json("_text", f"`{name}` string")[name].startswith("{")
-            inner = _converted_object(variants[name], texts[name], kind)
-            return F.when(variants[name].isNotNull() & last_is_object, inner)
-        if kind.startswith("decimal"):
-            return any_number(texts[name], kind)
-        return typed_value(variants[name], kind) if kind in ("int", "bigint") else variants[name]
 
-    return F.struct(*(converted(name, kind).alias(name) for name, kind in members.items()))
+def _converted_object(variants: str, texts: str, members: Members) -> str:
+    """SQL that gives each member its declared type: an integer by its VARIANT value, a decimal by its exact text."""
+
+    def converted(name: str, kind: str | Members) -> str:
+        variant, text = f"{variants}.`{name}`", f"{texts}.`{name}`"
+        if isinstance(kind, str):
+            return any_number_sql(text, kind) if kind.startswith("decimal") else _converted(variant, kind)
+        # Of a repeated name the parser keeps the last object, even if something else follows it.
+        last_is_object = f"startswith(from_json(_text, '`{name}` string').`{name}`, '{{')"
+        return f"if({variant} IS NOT NULL AND {last_is_object}, {_converted_object(variant, text, kind)}, NULL)"
+
+    return _struct({name: converted(name, kind) for name, kind in members.items()})
 
 
 def with_typed_message(rows: DataFrame, text: Column, members: Members) -> DataFrame:
@@ -140,11 +141,11 @@ def with_typed_message(rows: DataFrame, text: Column, members: Members) -> DataF
     member is null and harms no other. Messages that have one are parsed again, member by member. So are those that
     are not plain ASCII, because the parser takes some other characters in a quoted amount for digits or separators.
     """
-    variants = F.from_json("_text", _object_type(members, lambda kind: kind if kind == "string" else "variant"))
-    looks = F.struct(variants.alias("variants"), _as_sent(members).alias("texts"))
-    second_look = _let(looks, lambda both: _converted_object(both["variants"], both["texts"], members))
-    is_plain = F.expr("_frame.fault IS NULL AND octet_length(_text) = length(_text) AND NOT contains(_text, char(92))")
-    return _with_object(rows, text, _object_type(members), F.when(is_plain, F.expr(_FIRST_LOOK)).otherwise(second_look))
+    as_variants = _object_type(members, lambda kind: kind if kind == "string" else "variant")
+    both = _struct({"variants": f"from_json(_text, '{as_variants}')", "texts": _as_sent(members)})
+    second_look = f"transform(array({both}), raw -> {_converted_object('raw.variants', 'raw.texts', members)})[0]"
+    is_plain = "_frame.fault IS NULL AND octet_length(_text) = length(_text) AND NOT contains(_text, char(92))"
+    return _with_object(rows, text, _object_type(members), F.expr(f"if({is_plain}, {_FIRST_LOOK}, {second_look})"))
 
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(13,4)"
 
+_ANY_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+
+def _whole_text(pattern: str) -> str:
+    return rf"\A *+(?:{pattern}) *+\z"
+
 
 def _number(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A *+(?:{pattern}) *+\z"), F.trim(text).try_cast(data_type))
+    return F.when(text.rlike(_whole_text(pattern)), F.trim(text).try_cast(data_type))
 
 
 def record_key(first: Column, second: Column) -> Column:
@@ -27,9 +33,14 @@ def price_number(text: Column) -> Column:
     return _number(text, r"[0-9]{1,9}(?:\.[0-9]{1,4})?", PRICE_TYPE)
 
 
-def any_number(text: Column, data_type: str = "double") -> Column:
+def any_number(text: Column) -> Column:
     """ASCII text in decimal or scientific notation. Words such as ``NaN`` are not numbers."""
-    return _number(text, r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?", data_type)
+    return _number(text, _ANY_NUMBER, "double")
+
+
+def any_number_sql(text: str, data_type: str) -> str:
+    """The rule of :func:`any_number` in SQL, for any numeric type."""
+    return f"if({text} RLIKE r'{_whole_text(_ANY_NUMBER)}', try_cast(trim({text}) AS {data_type}), NULL)"
 
 
 def numeric_plus(left: Column, right: Column) -> Column:
