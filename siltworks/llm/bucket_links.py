@@ -25,14 +25,27 @@ from siltworks.session import materialize, materialize_measured
 _ROUNDING = 1e-9
 
 
-def _members(vectors: DataFrame) -> DataFrame:
-    """``bucket``, ``id`` and ``bytes`` of the members of shared buckets, with the bucket's ``pivot`` and ``size``."""
-    members = vectors.select(F.explode("buckets").alias("bucket"), "id", "private_share", "bytes")
+def _members(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``bucket``, ``id`` and ``bytes`` of the members of shared buckets, with the bucket's ``pivot`` and ``size``.
+
+    A similarity is at most ``1 / (1 + a + b)``, where a and b are the two vectors' odds of private to shared weight.
+    The pivot has the lowest odds, so a member that this rules out for the pivot has no link in the bucket at all.
+    """
+    members = vectors.select(F.explode("buckets").alias("bucket"), "id", "private_odds", "bytes")
     buckets = members.groupBy("bucket").agg(
-        F.min_by("id", F.struct("private_share", "id")).alias("pivot"), F.count("*").alias("size")
+        F.min_by("id", F.struct("private_odds", "id")).alias("pivot"),
+        F.min("private_odds").alias("pivot_odds"),
+        F.count("*").alias("size"),
     )
-    shared = materialize(buckets.where("size > 1"))
-    return materialize(join_per_key(members.drop("private_share"), shared, ["bucket"]))
+    joined = join_per_key(members, materialize(buckets.where("size > 1")), ["bucket"]).where("id != pivot")
+    hopeful = joined.where(1 / (1 + F.col("private_odds") + F.col("pivot_odds")) >= threshold - _ROUNDING)
+    return materialize(hopeful.drop("private_odds", "pivot_odds"))
+
+
+def _with_vectors(rows: DataFrame, vectors: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the vector of each row's ``key``. Only the vectors that are asked for are shuffled."""
+    asked = join_per_key(vectors.select("id", "vector").toDF(key, name), materialize(rows.select(key).distinct()), [key])
+    return join_per_key(rows, asked, [key], is_small=False)
 
 
 def _links_to_pivots(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -42,9 +55,8 @@ def _links_to_pivots(members: DataFrame, vectors: DataFrame, threshold: float) -
             similarities = (Vector.unpack(one.as_py()).similarity(Vector.unpack(other.as_py())) for one, other in pairs)
             yield batch.select(["id", "pivot"]).filter(np.fromiter(similarities, float) >= threshold - _ROUNDING)
 
-    pairs = materialize(members.where("id != pivot").select("id", "pivot").distinct())
-    pivots = vectors.select(F.col("id").alias("pivot"), F.col("vector").alias("pivot_vector"))
-    both = join_per_key(pairs, pivots, ["pivot"]).join(vectors.select("id", "vector").hint("merge"), "id")
+    pairs = materialize(members.select("id", "pivot").distinct())
+    both = _with_vectors(_with_vectors(pairs, vectors, "pivot", "pivot_vector"), vectors, "id", "vector")
     return both.mapInArrow(verify, "id bigint, pivot bigint")
 
 
@@ -53,7 +65,7 @@ def _tiles(members: DataFrame, classes: DataFrame, chunk_bytes: int) -> DataFram
 
     The members outside the pivot's class fill the first chunks of a bucket, and those inside it the others.
     """
-    others = members.where("size > 2 AND id != pivot")
+    others = members.where("size > 2")
     for node, class_name in (("id", "class"), ("pivot", "pivot_class")):
         known = join_per_key(others, classes.toDF(node, class_name), [node], "left")
         others = known.withColumn(class_name, F.coalesce(class_name, node))
@@ -106,16 +118,16 @@ def _joining_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int]
 def similar_classes(vectors: DataFrame, threshold: float, chunk_bytes: int) -> DataFrame:
     """``node`` and ``component``, the least id that verified links connect it to. That id itself has no row.
 
-    ``vectors`` is a stored table of ``id``, ``buckets``, ``private_share``, and the packed ``vector`` with its ``bytes``.
+    ``vectors`` is a stored table of ``id``, ``buckets``, ``private_odds``, and the packed ``vector`` with its ``bytes``.
     """
 
     def join_classes(tile: pa.Table) -> pa.Table:
         links = np.array(list(_joining_links(tile, threshold - _ROUNDING)), np.int64).reshape(-1, 2)
         return pa.table({"node": links[:, 0], "component": links[:, 1]})
 
-    members = _members(vectors)
+    members = _members(vectors, threshold)
     classes = connected_components(_links_to_pivots(members, vectors, threshold), "id", "pivot")
-    tiles = _tiles(members, classes, chunk_bytes).join(vectors.select("id", "vector").hint("merge"), "id")
+    tiles = _with_vectors(materialize(_tiles(members, classes, chunk_bytes)), vectors, "id", "vector")
     links = tiles.groupBy("bucket", "low", "high").applyInArrow(join_classes, "node bigint, component bigint")
     links, found = materialize_measured(links, links=F.count("*"))
     return connected_components(classes.union(links), "node", "component") if found["links"] else classes

@@ -30,7 +30,7 @@ from siltworks.llm.weighted_minhash import Banding, Sampler, Vector
 from siltworks.operators.skew import join_per_key
 from siltworks.session import materialize, materialize_measured
 
-_VECTOR_SCHEMA = "id bigint, buckets array<bigint>, private_share double, bytes bigint, vector binary"
+_VECTOR_SCHEMA = "id bigint, buckets array<bigint>, private_odds double, bytes bigint, vector binary"
 _BYTES_PER_ROW = 64
 _ROUNDING = 1e-6
 
@@ -66,12 +66,11 @@ def _identical_texts(texts: DataFrame) -> tuple[DataFrame, dict]:
 def _sampled(texts: Iterator[Weighted], sampler: Sampler, threshold: float) -> Iterator[dict]:
     for id_, shingles, weights, is_shared in texts:
         private = float(weights[~is_shared].sum(dtype=np.float64))
-        private_share = private / weights.sum(dtype=np.float64)
-        if private_share <= 1 - threshold + _ROUNDING:
+        if private / weights.sum(dtype=np.float64) <= 1 - threshold + _ROUNDING:
             vector = Vector(shingles[is_shared], weights[is_shared], private)
             buckets = sampler.band_keys(vector, shingles[is_shared.argmin()] if private else None)
-            packed = vector.pack()
-            yield {"id": id_, "buckets": buckets, "private_share": private_share, "bytes": len(packed), "vector": packed}
+            packed, odds = vector.pack(), private / vector.shared
+            yield {"id": id_, "buckets": buckets, "private_odds": odds, "bytes": len(packed), "vector": packed}
 
 
 def _vectors(texts: DataFrame, identical: DataFrame, totals: dict, search: NearSearch) -> DataFrame:

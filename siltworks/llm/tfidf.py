@@ -20,11 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siltworks.llm.batches import pieces
 from siltworks.llm.characters import Characters, bounds_of, mix, ngrams
+from siltworks.session import shuffle_width
 
 # The range stands for the high bytes of a hash, so only the low ones are sent.
 _SENT_HASH_BYTES = 6
@@ -102,8 +103,8 @@ def _questions(number: int, block: _Block, ranges: int) -> pa.Table:
     counts = np.bincount(block.column, block.copies[block.row]).astype(np.float32)
     return pa.table(
         {
-            "asker": np.full(len(used), number),
-            "range": used,
+            "asker": np.full(len(used), number, np.int32),
+            "range": used.astype(np.int32),
             "hashes": _packed(low_bytes, bounds, _SENT_HASH_BYTES),
             "counts": _packed(counts, bounds, _COUNT_BYTES),
         }
@@ -145,8 +146,12 @@ def map_weighted(
         frequencies = np.frombuffer(b"".join(answers.sort_by("range")["totals"].to_pylist()), np.float32)
         return describe(_Block(rows, words).weighted(frequencies, documents))
 
+    def dealt_by(number: str, rows: DataFrame) -> GroupedData:
+        """Dealing the numbers out in turn loads the tasks more evenly than hashing them."""
+        return rows.repartitionById(min(blocks, shuffle_width(rows.sparkSession)), number).groupBy(number)
+
     rows = texts.unionByName(copies, allowMissingColumns=True)
-    by_block = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("block")
-    questions = by_block.applyInArrow(ask, "asker bigint, range bigint, hashes binary, counts binary")
-    answers = questions.groupBy("range").applyInArrow(_answers, "asker bigint, range bigint, totals binary")
-    return by_block.cogroup(answers.groupBy("asker")).applyInArrow(weigh, schema)
+    by_block = dealt_by("block", rows.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks))))
+    questions = by_block.applyInArrow(ask, "asker int, range int, hashes binary, counts binary")
+    answers = dealt_by("range", questions).applyInArrow(_answers, "asker int, range int, totals binary")
+    return by_block.cogroup(dealt_by("asker", answers)).applyInArrow(weigh, schema)

@@ -72,9 +72,9 @@ def test_links_that_pass_the_pivot_by_are_found(spark):
     for number in range(60):
         first = chance.randrange(150)
         vectors[number] = Counter({feature: 1 + feature % 3 for feature in range(first, first + 40)})
-        packed = Vector(np.array(list(vectors[number]), np.uint64), np.float32(list(vectors[number].values())), 0).pack()
+        packed = Vector(np.uint64([*vectors[number]]), np.float32([*vectors[number].values()]), 0).pack()
         rows.append((number, [7], 0.0, len(packed), packed))
-    table = literal_rows(spark, rows, "id long, buckets array<long>, private_share double, bytes long, vector binary")
+    table = literal_rows(spark, rows, "id long, buckets array<long>, private_odds double, bytes long, vector binary")
     expected = {node: label for node, label in classes_of_vectors(vectors).items() if node != label}
     assert len(set(expected.values())) > 3
     assert dict(similar_classes(table, 0.8, chunk_bytes=5000).collect()) == expected
