@@ -8,26 +8,26 @@ A word of n bytes thus takes O(n log n) steps, and each worker remembers the wor
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.batches import map_texts, share
+from siltworks.llm.bpe_words import split_words
 
-# How byte-level tokenizers cut a text into words: contractions, letters, digits, other signs, white space.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_250_000
 _LONGEST_REMEMBERED_WORD = 32
+_PIECE_BYTES = 4 << 20
 _ID_BYTES = 4
+_POSITION_BITS = 32
 _ROWS_DECODED_AT_ONCE = 256
 _GONE = -1
 
@@ -54,11 +54,12 @@ def _check_supported(definition: dict) -> None:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``strings`` are the bytes of each id. ``merges`` maps two neighbouring ids to (rank, merged id)."""
+    """``strings`` are the bytes of each id. ``ranks[left][right]`` is the rank of a merge, which gives ``merged[rank]``."""
 
     strings: list[bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    ranks: list[dict[int, int]]
+    merged: list[int]
     special_ids: dict[str, int]
 
     @classmethod
@@ -71,46 +72,58 @@ class Vocabulary:
         special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         strings = {id_: bytes(map(byte_of.get, token)) for token, id_ in ids.items() if token not in special_ids}
         strings |= {id_: token.encode() for token, id_ in special_ids.items()}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
+        # The entry after the last id belongs to symbols that are gone, which merge with nothing.
+        ranks = [{} for _ in range(max(strings) + 2)]
+        for rank, (left, right) in enumerate(pairs):
+            ranks[ids[left]][ids[right]] = rank
         return cls(
             strings=[strings.get(id_, b"") for id_ in range(max(strings) + 1)],
             byte_ids=[ids[spelling] for spelling in spellings],
-            merges={(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)},
+            ranks=ranks,
+            merged=[ids[left + right] for left, right in pairs],
             special_ids=special_ids,
         )
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word. Of merges with the same rank, the leftmost goes first."""
-        merge_of = self.merges.get
+        ranks = self.ranks
         # The extra symbol ends the list on both sides: position -1 reaches it too.
         symbols = [*map(self.byte_ids.__getitem__, word), _GONE]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        queue = [(*found, at) for at, found in enumerate(map(merge_of, pairwise(symbols))) if found]
+        before, after = [*range(-1, len(word))], [*range(1, len(word) + 2)]
+        queue = [
+            rank << _POSITION_BITS | at
+            for at in range(len(word) - 1)
+            if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ]
         heapify(queue)
         while queue:
-            rank, merged, at = heappop(queue)
+            entry = heappop(queue)
+            rank = entry >> _POSITION_BITS
+            at = entry - (rank << _POSITION_BITS)
             right = after[at]
-            if merge_of((symbols[at], symbols[right])) != (rank, merged):
+            if ranks[symbols[at]].get(symbols[right]) != rank:
                 continue
-            symbols[at], symbols[right] = merged, _GONE
+            symbols[at], symbols[right] = self.merged[rank], _GONE
             left, right = before[at], after[right]
             after[at], before[right] = right, at
-            if found := merge_of((symbols[left], merged)):
-                heappush(queue, (*found, left))
-            if found := merge_of((merged, symbols[right])):
-                heappush(queue, (*found, at))
+            if (rank := ranks[symbols[left]].get(symbols[at])) is not None:
+                heappush(queue, rank << _POSITION_BITS | left)
+            if (rank := ranks[symbols[at]].get(symbols[right])) is not None:
+                heappush(queue, rank << _POSITION_BITS | at)
         return [symbol for symbol in symbols if symbol != _GONE]
 
 
 class _PackedWords(dict):
     """Maps a word to its ids, packed as bytes. It starts afresh when it is full, which bounds a worker's memory."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, special_ids: dict[str, int]):
         super().__init__()
         self._vocabulary = vocabulary
+        self._specials = {token.encode(): [id_] for token, id_ in special_ids.items()}
 
-    def __missing__(self, word: str) -> bytes:
-        packed = array("i", self._vocabulary.merge(word.encode())).tobytes()
+    def __missing__(self, word: bytes) -> bytes:
+        packed = array("i", self._specials.get(word) or self._vocabulary.merge(word)).tobytes()
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         if len(word) <= _LONGEST_REMEMBERED_WORD:
@@ -119,27 +132,24 @@ class _PackedWords(dict):
 
 
 class Encoder:
-    """Turns batches of texts into lists of ids."""
+    """Turns batches of texts into lists of ids. Python only sees the distinct words of a batch."""
 
     def __init__(self, vocabulary: Vocabulary, match_special: bool = True):
-        self._words = _PackedWords(vocabulary)
-        self._special_ids = vocabulary.special_ids if match_special else {}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
-
-    def _packed(self, text: str) -> bytes:
-        parts = self._specials.split(text) if self._special_ids else [text]
-        return b"".join(
-            array("i", [self._special_ids[part]]).tobytes()
-            if number % 2
-            else b"".join(map(self._words.__getitem__, _WORDS.findall(part, concurrent=False)))
-            for number, part in enumerate(parts)
-        )
+        special_ids = vocabulary.special_ids if match_special else {}
+        self._words = _PackedWords(vocabulary, special_ids)
+        longest_first = "|".join(map(re.escape, sorted(special_ids, key=len, reverse=True)))
+        self._specials = re.compile(f"({longest_first})") if special_ids else None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        packed = [self._packed(text) for text in texts.to_pylist()]
-        bounds = np.cumsum([0, *(len(ids) // _ID_BYTES for ids in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        parts = [self._specials.split(text) if self._specials else [text] for text in texts.to_pylist()]
+        is_special = [number % 2 == 1 for own in parts for number in range(len(own))]
+        words, part_bounds = split_words([part for own in parts for part in own], is_special)
+        words = words.dictionary_encode()
+        packed = pa.array([self._words[word] for word in words.dictionary.to_numpy(False)], pa.binary())
+        word_bounds = part_bounds[np.cumsum([0, *map(len, parts)])].astype(np.int32)
+        per_text = pc.binary_join(pa.ListArray.from_arrays(word_bounds, packed.take(words.indices)), pa.scalar(b""))
+        bounds = np.cumsum([0, *pc.binary_length(per_text).to_numpy() // _ID_BYTES], dtype=np.int32)
+        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(per_text.to_pylist()), np.int32))
 
 
 def encode(
@@ -156,7 +166,7 @@ def encode(
     text has no ids. Repeated rows stay, no rows give no rows, and a column named like ``ids_col`` is replaced.
     """
     encoder = Encoder(vocabulary, match_special)
-    return docs.withColumn(ids_col, map_texts(docs.sparkSession, encoder, text_col, "array<int>"))
+    return docs.withColumn(ids_col, map_texts(docs.sparkSession, encoder, text_col, "array<int>", _PIECE_BYTES))
 
 
 def _concatenated(id_lists: pa.ListArray, strings: pa.Array) -> pa.Array:
