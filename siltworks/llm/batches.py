@@ -49,11 +49,16 @@ def map_texts(
     result_type: str,
     piece_bytes: int = PIECE_BYTES,
 ) -> Column:
-    """A column that holds ``function`` of each text. Only the text leaves the JVM, and it is never null."""
+    """A column that holds ``function`` of each text. Only the text leaves the JVM, and it is never null.
+
+    Results go back piece by piece, so neither side holds those of a whole batch.
+    """
     shared = share(spark, function)
 
     @F.arrow_udf(result_type)
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(piece) for piece in pieces(texts, piece_bytes)])
+    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(shared.value, pieces(texts, piece_bytes))
+        pa.default_memory_pool().release_unused()
 
     return of_texts(text_of(column))

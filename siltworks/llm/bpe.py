@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -20,12 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.functions.planning import evaluated_once
 from siltworks.llm.batches import map_texts, share
 from siltworks.llm.bpe_words import split_words
 
-_REMEMBERED_WORDS = 1_250_000
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED_WORD = 32
-_PIECE_BYTES = 4 << 20
+_PIECE_BYTES = 1 << 20
 _ID_BYTES = 4
 _POSITION_BITS = 32
 _ROWS_DECODED_AT_ONCE = 256
@@ -165,8 +167,8 @@ def encode(
     The string of a special token inside a text becomes that token, unless ``match_special`` is off. A null or empty
     text has no ids. Repeated rows stay, no rows give no rows, and a column named like ``ids_col`` is replaced.
     """
-    encoder = Encoder(vocabulary, match_special)
-    return docs.withColumn(ids_col, map_texts(docs.sparkSession, encoder, text_col, "array<int>", _PIECE_BYTES))
+    ids = map_texts(docs.sparkSession, Encoder(vocabulary, match_special), text_col, "array<int>", _PIECE_BYTES)
+    return docs.withColumn(ids_col, evaluated_once(ids))
 
 
 def _concatenated(id_lists: pa.ListArray, strings: pa.Array) -> pa.Array:
@@ -187,9 +189,23 @@ def decode(
     strings = share(docs.sparkSession, pa.array(vocabulary.strings, pa.binary()))
 
     @F.arrow_udf("binary")
-    def spelled(id_lists: pa.Array) -> pa.Array:
-        firsts = range(0, len(id_lists), _ROWS_DECODED_AT_ONCE)
-        slices = (id_lists.slice(first, _ROWS_DECODED_AT_ONCE) for first in firsts)
-        return pa.concat_arrays([_concatenated(rows, strings.value) for rows in slices])
+    def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            for first in range(0, len(id_lists), _ROWS_DECODED_AT_ONCE):
+                yield _concatenated(id_lists.slice(first, _ROWS_DECODED_AT_ONCE), strings.value)
 
     return docs.withColumn(text_col, F.make_valid_utf8(spelled(ids_col).cast("string")))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one worker, adding ``token_ids`` and the ``decoded`` text."""
+    encoder, strings = Encoder(vocabulary), pa.array(vocabulary.strings, pa.binary())
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, _concatenated(ids, strings)], ["ids", "bytes"])
+
+    both = map_texts(docs.sparkSession, there_and_back, text_col, "ids array<int>, bytes binary", _PIECE_BYTES)
+    return docs.withColumn("decoded", evaluated_once(both)).withColumns(
+        {"token_ids": F.col("decoded.ids"), "decoded": F.make_valid_utf8(F.col("decoded.bytes").cast("string"))}
+    )

@@ -42,7 +42,7 @@ class NearSearch:
     threshold: float = 0.8
     shingle_words: int = 5
     banding: Banding = Banding()
-    block_bytes: int = 8 << 20
+    block_bytes: int = 5 << 20
     chunk_bytes: int = 2 << 20
 
     def __post_init__(self):

@@ -105,8 +105,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens of each document, with digests of its ids and of the text that they decode to."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(_documents(spark, data_dir), standard_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
