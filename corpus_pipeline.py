@@ -41,9 +41,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every row. A null or empty text has no tokens."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), standard_vocabulary())
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"))
+    """The ``token_ids`` of every row, their number, and whether they decode to the text. A null text has none."""
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), standard_vocabulary()).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
 
 
 STAGES = [
@@ -51,7 +55,7 @@ STAGES = [
     ("exact_dedup", drop_exact_copies),
     ("minhash_near_dedup", drop_near_copies),
     ("benchmark_decontamination", drop_benchmark_leaks),
-    ("bpe_encoding", tokenize),
+    ("bpe_encoding_and_decoding", tokenize),
 ]
 
 
