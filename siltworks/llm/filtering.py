@@ -20,12 +20,12 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     return _matched(docs, materialize(ids.distinct()), id_col, "left_anti")
 
 
-def only_kept(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows that ``verdicts``, with one row of id and ``kept`` for each of them, keeps. Columns are unchanged.
+def only_kept(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows that ``decisions``, with one row of id and ``kept`` for each of them, keeps. Columns are unchanged.
 
     Of an id that is both kept and dropped, as that of a repeated row is, one row stays.
     """
-    per_id = verdicts.groupBy(id_col).agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("any_kept"))
+    per_id = decisions.groupBy(id_col).agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("any_kept"))
     affected, found = materialize_measured(per_id.where("NOT all_kept"), repeated=F.count_if("any_kept"))
     unaffected = _matched(docs, affected, id_col, "left_anti")
     if not found["repeated"]:

@@ -5,7 +5,7 @@
 The host's prior is smoothed towards that of its domain, the domain's towards that of its address suffix, and the
 suffix's towards the whole corpus. So a well-known host speaks for itself, and for a new one the suffix does. How much
 suffixes and declarations tell is estimated from all pages: a declaration that templates put on everything counts for
-little. Each page adds its text's verdict to these counts, and is left out of them when it is judged itself.
+little. Each page adds its text's vote to these counts, and is left out of them when it is judged itself.
 
 Pages are read once. What is grouped and joined afterwards is a few numbers per page.
 """

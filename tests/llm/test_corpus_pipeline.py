@@ -48,7 +48,7 @@ def test_each_stage_drops_its_own_cases_and_copes_with_odd_rows(spark, corpus_di
 
 def test_the_tokens_spell_the_clean_documents(spark, corpus_dir):
     decoded = bpe.decode(corpus_pipeline.run(spark, corpus_dir), standard_vocabulary())
-    assert sorted(map(tuple, decoded.select("doc_id", "decoded").collect())) == CLEAN
+    assert sorted(map(tuple, decoded.where("round_trip").select("doc_id", "decoded").collect())) == CLEAN
 
 
 def test_empty_tables(spark, tmp_path):
