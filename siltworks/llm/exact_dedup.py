@@ -34,7 +34,7 @@ def without_white_space(text: Column | str) -> Column:
 
 def _place(content: Column, id_: Column) -> Column:
     def part(number: Column) -> Column:
-        return F.unhex(F.lpad(F.hex(number), 2 * _PART_BYTES, "0"))
+        return F.unhex(F.lpad(F.hex(F.pmod(number, F.lit(256**_PART_BYTES))), 2 * _PART_BYTES, "0"))
 
     return F.concat(F.rpad(content, _PREFIX_BYTES, F.lit(b"\0")), part(F.crc32(content)), part(F.hash(id_)))
 
