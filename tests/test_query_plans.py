@@ -11,8 +11,18 @@ from siltworks.operators.change_records import order_line_changes
 from siltworks.operators.row_changes import MergeRule, merged_target_rows, unmatched_source_rows
 from siltworks.operators.skew import join_per_key
 from siltworks.operators.trades import faulty_trade_messages
-from siltworks.plans import commit_reports, entry_tables, feed_audits, lateness, order_history, order_sales
+from siltworks.plans import (
+    commit_reports,
+    entry_tables,
+    feed_audits,
+    lateness,
+    order_history,
+    order_sales,
+    order_tables,
+)
+from siltworks.schemas import ORDER_LINE_SCHEMA, ORDER_PARTITIONS
 from siltworks.sources.datasets import read_dataset, read_messages
+from siltworks.tables import TableSpec
 from tests.helpers import physical_plan, settings
 
 
@@ -79,3 +89,12 @@ def test_the_top_products_are_limited_before_the_shuffle(spark, awkward_dir):
 )
 def test_wide_columns_are_not_read_unless_needed(spark, awkward_dir, job, unread):
     assert unread not in physical_plan(job(spark, awkward_dir))
+
+
+def test_a_day_by_day_load_reads_its_source_once(spark, warehouse, awkward_dir):
+    stored, rows_read = read_dataset(spark, awkward_dir, "change_file_rows"), spark.sparkContext.accumulator(0)
+    counted = stored.mapInArrow(lambda batches: (rows_read.add(len(each)) or each for each in batches), stored.schema)
+    spec = TableSpec(f"{ORDER_LINE_SCHEMA}, year string, month string", ORDER_PARTITIONS)
+    table = warehouse.table("lines").create(spec)
+    order_tables.append_day_by_day(table, counted)
+    assert table.state().version > 1 and rows_read.value == stored.count() == table.read().count()
