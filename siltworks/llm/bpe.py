@@ -56,7 +56,7 @@ def _check_supported(definition: dict) -> None:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``strings`` are the bytes of each id. ``ranks[left][right]`` is the rank of a merge, which gives ``merged[rank]``."""
+    """``strings`` are the bytes of each id. ``ranks[left][right]`` ranks a merge, which gives ``merged[rank]``."""
 
     strings: list[bytes]
     byte_ids: list[int]

@@ -44,7 +44,8 @@ def _members(vectors: DataFrame, threshold: float) -> DataFrame:
 
 def _with_vectors(rows: DataFrame, vectors: DataFrame, key: str, name: str) -> DataFrame:
     """Add the vector of each row's ``key``. Only the vectors that are asked for are shuffled."""
-    asked = join_per_key(vectors.select("id", "vector").toDF(key, name), materialize(rows.select(key).distinct()), [key])
+    keys = materialize(rows.select(key).distinct())
+    asked = join_per_key(vectors.select("id", "vector").toDF(key, name), keys, [key])
     return join_per_key(rows, asked, [key], is_small=False)
 
 
@@ -84,7 +85,8 @@ def _tiles(members: DataFrame, classes: DataFrame, chunk_bytes: int) -> DataFram
     return (
         join_per_key(others, materialize(unsettled.where("is_mixed")), ["bucket"])
         .selectExpr("bucket", "id", "class", f"{chunk} AS chunk", f"explode({partners}) AS partner")
-        .selectExpr("bucket", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high", "chunk", "id", "class")
+        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
+        .drop("partner")
     )
 
 
@@ -118,7 +120,7 @@ def _joining_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int]
 def similar_classes(vectors: DataFrame, threshold: float, chunk_bytes: int) -> DataFrame:
     """``node`` and ``component``, the least id that verified links connect it to. That id itself has no row.
 
-    ``vectors`` is a stored table of ``id``, ``buckets``, ``private_odds``, and the packed ``vector`` with its ``bytes``.
+    ``vectors`` is a stored table of ``id``, ``buckets``, ``private_odds``, the packed ``vector`` and its ``bytes``.
     """
 
     def join_classes(tile: pa.Table) -> pa.Table:

@@ -134,7 +134,7 @@ def map_weighted(
 ) -> DataFrame:
     """The rows that ``describe`` makes of the vectors of each block, which are too many to store.
 
-    ``texts`` has ``id`` and ``text``, neither null; of several texts with one id, that with the greatest SHA-256 counts.
+    ``texts`` has ``id`` and ``text``, neither null; of texts that share an id, that with the greatest SHA-256 counts.
     ``copies`` says for some ids how many of the ``documents`` they stand for, if not 1; those with 0 are skipped.
     A weight is ``occurrences * (1 + ln((1 + documents) / (1 + documents with the shingle)))``.
     """
