@@ -37,10 +37,16 @@ _ROUNDING = 1e-6
 
 @dataclass(frozen=True)
 class NearSearch:
-    """``block_bytes`` of text, or two ``chunk_bytes`` of vectors, are what a task holds. Neither affects the result."""
+    """The rarest shingle weighs up to ``1 + idf_weight`` times as much as the commonest.
+
+    With the defaults, texts with an unweighted similarity of 8/9 thus reach the threshold in a group of any size, and
+    those below 2/3 never do. ``block_bytes`` of text, or two ``chunk_bytes`` of vectors, are what a task holds; neither
+    affects the result.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_weight: float = 1.0
     banding: Banding = Banding()
     block_bytes: int = 5 << 20
     chunk_bytes: int = 2 << 20
@@ -48,6 +54,8 @@ class NearSearch:
     def __post_init__(self):
         if not _ROUNDING < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
+        if self.idf_weight < 0:
+            raise ValueError("the weight of the inverse document frequency must not be negative")
 
 
 def _identical_texts(texts: DataFrame) -> tuple[DataFrame, dict]:
@@ -83,6 +91,7 @@ def _vectors(texts: DataFrame, identical: DataFrame, totals: dict, search: NearS
         _VECTOR_SCHEMA,
         words=search.shingle_words,
         documents=totals["documents"],
+        idf_weight=search.idf_weight,
         blocks=totals["bytes"] // search.block_bytes + 1,
     )
     return materialize(vectors)

@@ -58,6 +58,15 @@ def shingles_of(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def rarity(frequencies: np.ndarray, documents: int, idf_weight: float) -> np.ndarray:
+    """The inverse document frequency, scaled from 1 for a shingle in every document to ``1 + idf_weight`` for none.
+
+    Unscaled, it would grow with the corpus for an edit but not for a much-copied text, so that the largest groups of
+    near copies would be the first to fall apart.
+    """
+    return 1 + idf_weight * np.log((1 + documents) / (1 + frequencies.astype(np.float64))) / np.log(1 + documents)
+
+
 class _Block:
     """The documents of a block as a sparse matrix of counts, whose columns are the ascending ``shingles``."""
 
@@ -81,9 +90,9 @@ class _Block:
         cells, self.counts = np.unique(np.concatenate(owner) << 32 | column, return_counts=True)
         self.row, self.column = cells >> 32, cells & 0xFFFFFFFF
 
-    def weighted(self, frequencies: np.ndarray, documents: int) -> Iterator[Weighted]:
+    def weighted(self, frequencies: np.ndarray, documents: int, idf_weight: float) -> Iterator[Weighted]:
         frequency = frequencies[self.column]
-        weights = (self.counts * (1 + np.log((1 + documents) / (1 + frequency.astype(np.float64))))).astype(np.float32)
+        weights = (self.counts * rarity(frequency, documents, idf_weight)).astype(np.float32)
         shingles, is_shared = self.shingles[self.column], frequency > self.copies[self.row]
         for id_, (first, end) in zip(self.ids, pairwise(bounds_of(self.row, len(self.ids)))):
             yield Weighted(id_, shingles[first:end], weights[first:end], is_shared[first:end])
@@ -130,13 +139,14 @@ def map_weighted(
     *,
     words: int,
     documents: int,
+    idf_weight: float,
     blocks: int,
 ) -> DataFrame:
     """The rows that ``describe`` makes of the vectors of each block, which are too many to store.
 
     ``texts`` has ``id`` and ``text``, neither null; of texts that share an id, that with the greatest SHA-256 counts.
     ``copies`` says for some ids how many of the ``documents`` they stand for, if not 1; those with 0 are skipped.
-    A weight is ``occurrences * (1 + ln((1 + documents) / (1 + documents with the shingle)))``.
+    A weight is the number of a shingle's occurrences times its :func:`rarity`.
     """
 
     def ask(rows: pa.Table) -> pa.Table:
@@ -144,7 +154,7 @@ def map_weighted(
 
     def weigh(rows: pa.Table, answers: pa.Table) -> pa.Table:
         frequencies = np.frombuffer(b"".join(answers.sort_by("range")["totals"].to_pylist()), np.float32)
-        return describe(_Block(rows, words).weighted(frequencies, documents))
+        return describe(_Block(rows, words).weighted(frequencies, documents, idf_weight))
 
     def dealt_by(number: str, rows: DataFrame) -> GroupedData:
         """Dealing the numbers out in turn loads the tasks more evenly than hashing them."""

@@ -43,7 +43,7 @@ def brute_force(rows) -> Counter:
         words = re.findall(r"[^\W_]+", text.lower()) or [text.lower()]
         counts[doc_id] = Counter(tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4)))
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + found)) for shingle, found in frequency.items()}
+    rarity = {shingle: 2 - math.log(1 + found, 1 + len(counts)) for shingle, found in frequency.items()}
     classes = classes_of_vectors({i: Counter({s: n * rarity[s] for s, n in own.items()}) for i, own in counts.items()})
     sizes = Counter(classes.values())
     return Counter((doc_id, label, sizes[label], doc_id == label) for doc_id, label in classes.items())
@@ -66,6 +66,14 @@ def test_tight_and_loose_groups_chains_and_copies_in_many_blocks(spark, as_if_la
     assert bag(near_duplicates(documents(spark, rows), NearSearch(block_bytes=30_000, chunk_bytes=40_000))) == expected
 
 
+def test_near_copies_stay_one_class_when_they_are_a_third_of_the_corpus(spark):
+    base = prose(100, 1)
+    copies = [base, *(edited(base, [5 + number % 90], f"m{number}") for number in range(199))]
+    rows = list(enumerate(copies + [prose(100, seed) for seed in range(100, 500)]))
+    classes = dict(near_duplicates(documents(spark, rows)).select("doc_id", "class_id").collect())
+    assert classes == {doc_id: 0 if doc_id < len(copies) else doc_id for doc_id, _ in rows}
+
+
 def test_links_that_pass_the_pivot_by_are_found(spark):
     """All vectors share one bucket, and only a few are like its pivot."""
     chance, vectors, rows = random.Random(0), {}, []
