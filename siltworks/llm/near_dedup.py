@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siltworks.functions.planning import evaluated_once
 from siltworks.llm.batches import share
 from siltworks.llm.bucket_links import similar_classes
 from siltworks.llm.corpus import text_of
@@ -58,17 +59,33 @@ class NearSearch:
             raise ValueError("the weight of the inverse document frequency must not be negative")
 
 
-def _identical_texts(texts: DataFrame) -> tuple[DataFrame, dict]:
-    """``id``, ``original`` and ``copies`` of the texts that occur repeatedly; and the totals of all texts."""
-    digests = texts.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("bytes"))
-    digests, totals = materialize_measured(
-        digests.groupBy("id").agg(F.max("digest").alias("digest"), F.max("bytes").alias("bytes")),
+def _digests(texts: DataFrame) -> tuple[DataFrame, dict]:
+    """The ``digest`` and the number of ``rows`` of each id; and the totals of all ids."""
+    # The generator keeps the hashing below the aggregate, whose sort would otherwise carry the whole texts.
+    summary = F.struct(F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("bytes"))
+    by_id = texts.select("id", evaluated_once(summary).alias("summary")).groupBy("id")
+    per_id = by_id.agg(F.max("summary").alias("summary"), F.count("*").alias("rows")).select("id", "summary.*", "rows")
+    return materialize_measured(
+        per_id,
         documents=F.count("*"),
+        repeated_ids=F.count_if(F.col("rows") > 1),
         bytes=F.zeroifnull(F.sum(F.col("bytes") + _BYTES_PER_ROW)),
     )
+
+
+def _one_per_id(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """Reduce the rows of each repeated id by an aggregate, so that they never meet in one task."""
+    repeated = materialize(digests.where("rows > 1").select("id"))
+    rivals = join_per_key(texts, repeated, ["id"], "left_semi").groupBy("id")
+    chosen = rivals.agg(F.max_by("text", F.sha2("text", 256)).alias("text"))
+    return join_per_key(texts, repeated, ["id"], "left_anti").union(chosen)
+
+
+def _identical_texts(digests: DataFrame) -> DataFrame:
+    """``id``, ``original`` and ``copies`` of the texts that occur repeatedly."""
     groups = digests.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
     repeated = join_per_key(digests, materialize(groups.where("copies > 1")), ["digest"])
-    return materialize(repeated.select("id", "original", "copies")), totals
+    return materialize(repeated.select("id", "original", "copies"))
 
 
 def _sampled(texts: Iterator[Weighted], sampler: Sampler, threshold: float) -> Iterator[dict]:
@@ -103,7 +120,9 @@ def followers(
     """The documents that :func:`near_duplicates` does not keep, as ``id`` and ``class_id``."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
-    identical, totals = _identical_texts(texts)
+    digests, totals = _digests(texts)
+    texts = _one_per_id(texts, digests) if totals["repeated_ids"] else texts
+    identical = _identical_texts(digests)
     similar = similar_classes(_vectors(texts, identical, totals, search), search.threshold, search.chunk_bytes)
     copies = join_per_key(identical.where("id != original"), similar.toDF("original", "class_id"), ["original"], "left")
     return materialize(copies.select("id", F.coalesce("class_id", "original").alias("class_id")).union(similar))

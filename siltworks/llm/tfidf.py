@@ -8,11 +8,12 @@ Instead, documents are dealt into *blocks*, and the hashes of shingles into as m
 3. Each block lines the answers up with its shingles.
 
 That moves about seven bytes per shingle. A shingle that is in every document costs one entry per block.
+Counts travel as 32-bit floats, which round above 2 ** 24. That is nothing to a weight, but could hide one text beside
+the copies of another. So a count is negative if a single text accounts for all of it.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -71,17 +72,13 @@ class _Block:
     """The documents of a block as a sparse matrix of counts, whose columns are the ascending ``shingles``."""
 
     def __init__(self, rows: pa.Table, words: int):
-        texts, stated = {}, {}
-        for id_, text, copies in zip(*(rows[name].to_pylist() for name in ("id", "text", "copies"))):
-            if text is None:
-                stated[id_] = copies
-            elif texts.setdefault(id_, text) != text:
-                texts[id_] = max(texts[id_], text, key=lambda rival: hashlib.sha256(rival.encode()).digest())
-        self.ids = [id_ for id_ in texts if stated.get(id_) != 0]
-        self.copies = np.array([stated.get(id_, 1) for id_ in self.ids], np.float32)
+        texts, stated = rows.filter(pc.is_valid(rows["text"])), rows.filter(pc.is_null(rows["text"]))
+        copies = stated["copies"].take(pc.index_in(texts["id"], stated["id"])).fill_null(1).to_numpy()
+        texts, self.copies = texts.filter(copies > 0), copies[copies > 0]
+        self.ids = texts["id"].to_pylist()
 
         hashes, owner, first = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
-        for piece in pieces(pa.array([texts.pop(id_) for id_ in self.ids], pa.string())):
+        for piece in pieces(texts["text"]):
             found, text = shingles_of(piece, words)
             hashes.append(found)
             owner.append(first + text)
@@ -92,8 +89,8 @@ class _Block:
 
     def weighted(self, frequencies: np.ndarray, documents: int, idf_weight: float) -> Iterator[Weighted]:
         frequency = frequencies[self.column]
-        weights = (self.counts * rarity(frequency, documents, idf_weight)).astype(np.float32)
-        shingles, is_shared = self.shingles[self.column], frequency > self.copies[self.row]
+        weights = (self.counts * rarity(np.abs(frequency), documents, idf_weight)).astype(np.float32)
+        shingles, is_shared = self.shingles[self.column], frequency > 0
         for id_, (first, end) in zip(self.ids, pairwise(bounds_of(self.row, len(self.ids)))):
             yield Weighted(id_, shingles[first:end], weights[first:end], is_shared[first:end])
 
@@ -104,12 +101,18 @@ def _packed(values: np.ndarray, bounds: np.ndarray, width: int) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def _totals(shingle: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Add up signed counts by the number of their shingle. A total stays negative only if it has no other part."""
+    is_alone = np.bincount(shingle) == 1
+    return np.where(is_alone, np.bincount(shingle, counts), np.bincount(shingle, np.abs(counts))).astype(np.float32)
+
+
 def _questions(number: int, block: _Block, ranges: int) -> pa.Table:
     in_range = (((block.shingles >> 32) * ranges) >> 32).view(np.int64)
     used, firsts = np.unique(in_range, return_index=True)
     bounds = np.append(firsts, len(in_range))
     low_bytes = block.shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_HASH_BYTES]
-    counts = np.bincount(block.column, block.copies[block.row]).astype(np.float32)
+    counts = _totals(block.column, -block.copies[block.row])
     return pa.table(
         {
             "asker": np.full(len(used), number, np.int32),
@@ -126,7 +129,7 @@ def _answers(questions: pa.Table) -> pa.Table:
     sent = np.frombuffer(b"".join(questions["hashes"].to_pylist()), np.uint8)
     hashes[:, :_SENT_HASH_BYTES] = sent.reshape(-1, _SENT_HASH_BYTES)
     _, which = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)
-    totals = np.bincount(which, counts).astype(np.float32)[which]
+    totals = _totals(which, counts)[which]
     bounds = np.append(0, np.cumsum(pc.binary_length(questions["counts"]).to_numpy() // _COUNT_BYTES))
     return questions.select(["asker", "range"]).append_column("totals", _packed(totals, bounds, _COUNT_BYTES))
 
@@ -144,7 +147,7 @@ def map_weighted(
 ) -> DataFrame:
     """The rows that ``describe`` makes of the vectors of each block, which are too many to store.
 
-    ``texts`` has ``id`` and ``text``, neither null; of texts that share an id, that with the greatest SHA-256 counts.
+    ``texts`` has a unique ``id`` and a ``text``, neither null.
     ``copies`` says for some ids how many of the ``documents`` they stand for, if not 1; those with 0 are skipped.
     A weight is the number of a shingle's occurrences times its :func:`rarity`.
     """

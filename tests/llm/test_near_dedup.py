@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from siltworks.llm.bucket_links import similar_classes
@@ -16,6 +17,7 @@ from siltworks.llm.characters import mix
 from siltworks.llm.corpus import read_table
 from siltworks.llm.near_dedup import NearSearch, near_duplicates
 from siltworks.llm.queries import near_copies
+from siltworks.llm.tfidf import map_weighted
 from siltworks.llm.weighted_minhash import Banding, Sampler, Vector
 from siltworks.session import literal_rows
 from tests.comparing import bag
@@ -74,6 +76,25 @@ def test_near_copies_stay_one_class_when_they_are_a_third_of_the_corpus(spark):
     assert classes == {doc_id: 0 if doc_id < len(copies) else doc_id for doc_id, _ in rows}
 
 
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_one_text_is_noticed_beside_billions_of_copies_of_another(spark, blocks):
+    def shared_counts(block) -> pa.Table:
+        rows = [{"id": text.id, "shared": int(text.is_shared.sum())} for text in block]
+        return pa.Table.from_pylist(rows, pa.schema({"id": pa.int64(), "shared": pa.int64()}))
+
+    texts = literal_rows(spark, [(1, "a b c d e f g"), (3, "a b c d e f x")], "id bigint, text string")
+    copies = literal_rows(spark, [(1, 10**10)], "id bigint, copies bigint")
+    sizes = {"words": 5, "documents": 10**10 + 1, "idf_weight": 1.0, "blocks": blocks}
+    assert dict(map_weighted(texts, copies, shared_counts, "id long, shared long", **sizes).collect()) == {1: 2, 3: 2}
+
+
+def test_an_id_on_most_rows_is_one_document(spark, as_if_large):
+    base = prose(200, 1)
+    rows = [(2, base)] * 500 + [(1, edited(base, [100], "new")), (3, prose(200, 2))]
+    expected = Counter([(2, 1, 2, False)] * 500 + [(1, 1, 2, True), (3, 3, 1, True)])
+    assert bag(near_duplicates(documents(spark, rows))) == expected
+
+
 def test_links_that_pass_the_pivot_by_are_found(spark):
     """All vectors share one bucket, and only a few are like its pivot."""
     chance, vectors, rows = random.Random(0), {}, []
