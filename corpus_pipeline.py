@@ -31,13 +31,21 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of similar texts, keep the document with the smallest id. Rows without an id stay."""
+    """Of each class of similar texts, keep the document with the smallest id.
+
+    Rows without an id stay, and those that share one stay or go together.
+    """
     return without_ids(docs, followers(docs).select("id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no item of the folder's benchmark, as null and empty ones never do."""
-    return without_ids(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id"))
+    """Keep the documents that contain no item of the folder's benchmark, as null and empty ones never do.
+
+    Rows that share an id, or have none, are each judged by their own text.
+    """
+    row_id = F.xxhash64("doc_id", "text").alias("row_id")
+    leaks = find_leaks(docs.select(row_id, "text"), read_table(spark, sf_dir, "benchmark"), id_col="row_id")
+    return without_ids(docs, leaks.select("row_id"), row_id)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

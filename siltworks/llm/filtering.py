@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.operators.skew import join_per_key
+from siltworks.llm.exact_dedup import without_white_space
+from siltworks.operators.skew import join_per_key, latest_per_key
 from siltworks.session import materialize, materialize_measured
 
 
-def _matched(docs: DataFrame, ids: DataFrame, id_col: str, how: str) -> DataFrame:
-    packed = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+def _matched(docs: DataFrame, ids: DataFrame, id_: Column | str, how: str) -> DataFrame:
+    packed = docs.select(id_, F.struct("*")).toDF("id", "row")
     ids = ids.select(ids[0].cast(packed.schema["id"].dataType).alias("id"))
     return join_per_key(packed, ids, ["id"], how, nulls_match=True).select("row.*")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def without_ids(docs: DataFrame, ids: DataFrame, id_: Column | str = "doc_id") -> DataFrame:
     """The rows whose id is not in the one column of ``ids``, where null is an id like others. Columns are unchanged."""
-    return _matched(docs, materialize(ids.distinct()), id_col, "left_anti")
+    return _matched(docs, materialize(ids.distinct()), id_, "left_anti")
 
 
-def only_kept(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows that ``decisions``, with one row of id and ``kept`` for each of them, keeps. Columns are unchanged.
+def only_kept(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows that the ``decisions`` of :func:`duplicates_but_for_white_space` keep. Columns are unchanged.
 
-    Of an id that is both kept and dropped, as that of a repeated row is, one row stays.
+    Rows are found by their ids. Where an id, null included, is both kept and dropped, their texts tell them apart.
     """
     per_id = decisions.groupBy(id_col).agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("any_kept"))
-    affected, found = materialize_measured(per_id.where("NOT all_kept"), repeated=F.count_if("any_kept"))
+    affected, found = materialize_measured(per_id.where("NOT all_kept"), mixed=F.count_if("any_kept"))
     unaffected = _matched(docs, affected, id_col, "left_anti")
-    if not found["repeated"]:
+    if not found["mixed"]:
         return unaffected
-    return unaffected.union(_matched(docs, affected.where("any_kept"), id_col, "left_semi").dropDuplicates([id_col]))
+
+    mixed, text, keys = affected.where("any_kept"), F.coalesce(text_col, F.lit("")), ["id", "digest"]
+    winners = _matched(decisions.where("kept"), mixed, id_col, "left_semi").select(id_col, "text_sha256").toDF(*keys)
+    rivals = (
+        _matched(docs, mixed, id_col, "left_semi")
+        .select(id_col, F.sha2(without_white_space(text), 256), F.length(text), F.xxhash64(text_col), F.struct("*"))
+        .toDF(*keys, "length", "tie_break", "row")
+    )
+    hopeful = join_per_key(rivals, materialize(winners), keys, "left_semi", nulls_match=True)
+    return unaffected.union(latest_per_key(hopeful, keys, ["length", "tie_break"]).select("row.*"))
