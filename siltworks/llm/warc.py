@@ -150,3 +150,18 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     files = spark.read.format("binaryFile").load(escape_glob(str(folder)), pathGlobFilter=f"*{_SUFFIX}").select("path")
     schema = to_arrow_schema(StructType.fromDDL(columns))
     return files.mapInArrow(lambda batches: _batched(_read_files(batches), schema), columns)
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of each record in a folder: the inverse of :func:`write_archives`.
+
+    A revisit gets the payload of the response that it refers to, or null if the folder lacks that response.
+    """
+    keys = ["refers_to", "payload_digest"]
+    responses = read_archives(spark, folder).where("record_type = 'response'")
+    revisits = materialize(read_archives(spark, folder, payloads=False).where("record_type = 'revisit'"))
+    offered = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload")
+    revisited = join_per_key(offered, materialize(revisits.select(keys).distinct()), keys, nulls_match=True)
+    restored = join_per_key(revisits, revisited.dropDuplicates(keys), keys, "left", nulls_match=True, is_small=False)
+    html = F.make_valid_utf8(F.col("payload").cast("string"))
+    return responses.unionByName(restored).select("page_id", "url", html.alias("html"))

@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from siltworks.llm.queries import archived_pages
 from siltworks.llm.queries_sql import ARCHIVED_PAGES_SQL
-from siltworks.llm.warc import ArchiveFormat, read_archives, write_archives
+from siltworks.llm.warc import ArchiveFormat, read_archives, read_pages, write_archives
 from tests.comparing import assert_matches_sql, bag
 from tests.llm.texts import documents, prose, with_clashing_columns
 
@@ -83,3 +83,13 @@ def test_archives_are_neither_overwritten_nor_read_in_part(spark, tmp_path):
     file.write_bytes(file.read_bytes()[:-12])
     with pytest.raises(PythonException, match="damaged"):
         read_archives(spark, tmp_path).collect()
+
+
+def test_revisited_pages_are_read_back_whole(spark, tmp_path, as_if_large):
+    bodies = ["<p>the same é</p>"] * 30 + ["<p>alone</p>", "", None]
+    rows = [(number, f"http://example.org/{number}", html) for number, html in enumerate(bodies)]
+    rows += [rows[0], (None, "http://example.org/none", bodies[0])]
+    write_archives(documents(spark, rows, "page_id bigint, url string, html string"), str(tmp_path / "archives"))
+    expected = Counter((page_id, url, html or "") for page_id, url, html in rows)
+    assert bag(read_pages(spark, str(tmp_path / "archives"))) == expected
+    assert read_pages(spark, str(tmp_path / "absent")).collect() == []
