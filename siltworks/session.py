@@ -26,6 +26,8 @@ def build_session(app_name: str = "siltworks", settings: dict[str, str] | None =
         # Adaptive execution sizes the tasks of cached batches too, and spreads a small write's many files over cores.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # This is also the smallest split of a file. Compressed messages are slow to parse, so 4 MB of them is a lot.
+        "spark.sql.files.openCostInBytes": "1m",
         # Otherwise Spark starts a task for every single folder that it lists.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     }
