@@ -227,6 +227,21 @@ def test_compaction_gives_a_large_partition_as_many_even_files_as_it_needs(spark
     assert len(files_by_partition(table)[()] - well_sized) == 1 and files_by_partition(table)[()] > well_sized
 
 
+def test_compaction_spares_a_much_larger_file_only_while_the_limit_has_room(spark, warehouse):
+    table = warehouse.table("noise").create(TableSpec("noise string", target_file_bytes=1_000_000))
+    table.append(spark.range(2_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("noise")))
+    (larger,) = files_by_partition(table)[()]
+    table.insert_values([("late",)])
+    table.insert_values([("late",)])
+    before = bag(table.read())
+    assert compact(table, most_small_files=2).written_rows == 2
+    assert len(files_by_partition(table)[()]) == 2 and larger in files_by_partition(table)[()]
+    assert bag(table.read()) == before and compact(table, most_small_files=2) is None
+
+    assert compact(table).written_rows == 2_002
+    assert len(files_by_partition(table)[()]) == 1 and bag(table.read()) == before
+
+
 def test_a_faulty_copy_never_becomes_a_table(warehouse, table, monkeypatch):
     new = warehouse.table("by_parity")
     monkeypatch.setattr(new, "stage", lambda rows, state: Table.stage(new, rows.replace("one", "damaged"), state))
