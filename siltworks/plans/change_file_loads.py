@@ -67,11 +67,15 @@ def _portions(files: DataFrame, keep: list[str], preview: bool) -> Iterator[Data
         yield rows
 
 
-def _once_per_copy(lines: DataFrame, files: DataFrame, spread: bool) -> DataFrame:
-    """Give each line its file's name and repeat it. With ``spread``, many tasks share the repeating."""
-    details = files.select(file_id(F.col("data_file")).alias("file_id"), SOURCE_FILE, "copies")
+def _once_per_copy(lines: DataFrame, portion: DataFrame, spread: bool) -> DataFrame:
+    """Give each line its file's name and repeat it. With ``spread``, many tasks share the repeating.
+
+    A portion names a bounded number of files, however large the load, so it is always broadcast. The lines then stay in
+    the tasks that read them, and a large file needs no salting.
+    """
+    details = portion.select(file_id(F.col("data_file")).alias("file_id"), SOURCE_FILE, "copies")
     lines = lines.withColumn("file_id", file_id(decoded_path(F.col("scanned_file")))).drop("scanned_file")
-    lines = join_per_key(lines, details, ["file_id"]).drop("file_id")
+    lines = join_per_key(lines, details, ["file_id"], is_small=True).drop("file_id")
     if spread:
         lines = lines.repartition(shuffle_width(lines.sparkSession))
     return lines.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))

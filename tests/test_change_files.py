@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from siltworks.functions.times import utc
+from siltworks.operators import skew
 from siltworks.plans import change_file_loads
 from siltworks.plans.change_file_loads import backfill_change_files
 from siltworks.schemas import ORDER_LINE_TYPES
@@ -18,9 +19,9 @@ from siltworks.sources.change_files import scan_change_files
 from siltworks.sources.feeds import RecordedShards
 from siltworks.streaming import file_pointers
 from siltworks.streaming.file_pointers import below, load_files_once, load_pointed_files, loaded_files, skipped_pointers
-from siltworks.tables import SchemaMismatch
+from siltworks.tables import SchemaMismatch, Table
 from tests.comparing import bag, rows_of
-from tests.helpers import Landing, drain_despite_crashes, write_parquet
+from tests.helpers import Landing, drain_despite_crashes, physical_plan, write_parquet
 
 # What each file holds, as (line_id, order_date, record_partition_key).
 LOAD = [(1, date(2024, 3, 1), "year=2024/month=3"), (2, None, None)]
@@ -163,3 +164,33 @@ def test_a_file_that_lands_between_a_crash_and_the_restart_is_not_lost(warehouse
         job.drain()
     landing.deliver(*notices("slow.parquet"))
     assert lines_in(job.drain()) == Counter([*LOAD, (5, None, None)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lines_get_their_file_name_without_a_second_scan_or_a_shuffle(warehouse, files, tmp_path, monkeypatch):
+    stage, plans, searches = Table.stage, [], []
+
+    def watched_stage(table, rows, *arguments, **options):
+        if "line_id" in rows.columns:
+            plans.append(physical_plan(rows))
+        return stage(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "stage", watched_stage)
+    monkeypatch.setattr(skew, "hot_key_test", lambda rows, keys: searches.append(keys))
+    landing = Landing(tmp_path / "notices")
+    landing.deliver(*notices("load.parquet", CHANGES_NAME))
+    load_files_once(warehouse, RecordedShards(landing.path), "changes", below(str(files))).drain()
+    (plan,) = plans
+    assert not searches and "BroadcastHashJoin [file_id" in plan and "hashpartitioning(file_id" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_null_and_repeated_lines_keep_their_file_name_in_every_portion(warehouse, files, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_file_loads, "scan_change_files", partial(scan_change_files, files_per_scan=2))
+    write_lines(files / "odd.parquet", ORDER_LINE_TYPES, {}, {"line_id": 1}, {"line_id": 1})
+    held = {"odd.parquet": [None, 1, 1], "./odd.parquet": [None, 1, 1], "empty.parquet": [], CHANGES_NAME: [3]}
+    landing = Landing(tmp_path / "notices")
+    landing.deliver(*notices(*held, "odd.parquet", None), None)
+    table = load_files_once(warehouse, RecordedShards(landing.path), "changes", below(str(files))).drain()
+    expected = Counter((name, line_id) for name, line_ids in held.items() for line_id in line_ids)
+    assert bag(table.read().select("source_file", "line_id")) == expected
