Decode lines in short stretches in the personal_data_spans query

Symptom: Finding personal data took 387 CPU seconds a GB, 355 of them in Python.
Evidence: The tagging stage took 188 s of task time on 0.51 GB. Most of it went to the Viterbi recursion, which took a Python step per token of a batch's longest line and weighed every pair of tags at every token.
Fix: Every token is still scored. Where no transition can outweigh a token's lead for "outside", its tag is certain, so the line is cut there and Viterbi runs over the stretches in between. The best path is the same, for any model.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 379 -> 232 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1996 -> 1116 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 196 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,6 +15,8 @@ from siltworks.llm.characters import owners
 from siltworks.llm.descent import Adam
 
 _UNSEEN_FEATURE_WEIGHT = 1.0
+# Far more than single precision can lose in adding up a token's score.
+_ROUNDING_MARGIN = 0.01
 
 
 class Sequences:
@@ -62,6 +64,30 @@ class Crf(NamedTuple):
         in_text_order[sequences.order] = tags
         return in_text_order
 
+    def leads(self) -> np.ndarray:
+        """For each feature, the least by which it favours tag 0 over any other tag."""
+        return self.weights[:, 0] - self.weights[:, 1:].max(axis=1, initial=-np.inf)
+
+    def _greatest_pull(self) -> float:
+        """The most that the transitions into and out of a token can favour another tag over tag 0."""
+        into = (self.transitions - self.transitions[:, :1]).max(axis=0, initial=0)
+        out_of = (self.transitions - self.transitions[:1]).max(axis=1, initial=0)
+        return (into + out_of).max()
+
+    def best_tags(self, features: np.ndarray, bounds: np.ndarray, leads: np.ndarray) -> np.ndarray:
+        """What :meth:`viterbi` gives for the whole sequences between ``bounds``. Pass the model's :meth:`leads`.
+
+        Where tag 0 leads by more than any neighbours can make up, every best path has tag 0. Such tokens cut a sequence
+        into stretches that do not depend on each other, so the recursion is only as long as the longest of those.
+        """
+        is_open = sum(leads.take(template) for template in features) <= self._greatest_pull() + _ROUNDING_MARGIN
+        # A stretch needs a settled token at each end. With a second in front, it rounds as the whole sequence does.
+        needed = np.flatnonzero(is_open | np.roll(is_open, 1) | np.roll(is_open, -1) | np.roll(is_open, -2))
+        firsts = np.flatnonzero((np.diff(needed, prepend=-1) > 1) | np.isin(needed, bounds))
+        tags = np.zeros(len(is_open), np.int64)
+        tags[needed] = self.viterbi(features[:, needed], Sequences(np.append(firsts, len(needed))))
+        return tags
+
     def expectations(self, laid_out: np.ndarray, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each tag at each token, and the expected number of each transition: forward-backward."""
         scores = self.emissions(laid_out).astype(np.float64)

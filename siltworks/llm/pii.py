@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,14 @@ class Tagger:
     kinds: tuple[str, ...]
     crf: Crf
 
+    @cached_property
+    def _leads(self) -> np.ndarray:
+        return self.crf.leads()
+
     def tag(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         """The spans on the best path through each line, with the number of their text. A span needs its beginning."""
         tokens = Tokens(texts)
-        tags = self.crf.viterbi(tokens.features(), Sequences(tokens.line_bounds))
+        tags = self.crf.best_tags(tokens.features(), tokens.line_bounds, self._leads)
         kind = (tags - 1) // 2
         goes_on = np.append((tags % 2 == 0) & (kind == np.roll(kind, 1)), False)
         goes_on[tokens.line_bounds] = False

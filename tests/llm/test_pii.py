@@ -109,6 +109,36 @@ def test_viterbi_and_forward_backward_equal_trying_every_path():
     assert np.allclose(transitions, moves, atol=1e-4)
 
 
+@pytest.mark.parametrize("tag_count", [1, 3, 7])
+def test_decoding_by_stretches_gives_the_best_path_of_the_whole_sequence(tag_count):
+    chance = np.random.default_rng(0)
+    for head_start, sequence_count, decimals, _ in product([0, 2, 4, 6, 50], [0, 1, 9], [0, 1, 6], range(10)):
+        # Round numbers make ties.
+        weights = (2 * chance.normal(size=(20, tag_count))).round(decimals).astype(np.float32)
+        weights[3:, 0] += head_start
+        crf = Crf(weights, (2 * chance.normal(size=(tag_count, tag_count))).round(decimals).astype(np.float32))
+        bounds = np.cumsum([0, *chance.integers(1, 30, size=sequence_count)])
+        features = chance.integers(20, size=(3, bounds[-1]))
+        assert np.array_equal(crf.best_tags(features, bounds, crf.leads()), crf.viterbi(features, Sequences(bounds)))
+
+
+def test_a_long_line_does_not_take_a_step_of_the_recursion_per_token(tagger, monkeypatch):
+    viterbi, steps = Crf.viterbi, []
+    monkeypatch.setattr(Crf, "viterbi", lambda *given: steps.extend(given[2].steps) or viterbi(*given))
+    opening = f"{prose(5000, 1)} "
+    found = list(tagger.tag(pa.array([f"{opening}123-45-6789 {prose(5000, 2)}"])))
+    assert found == [(0, ("member", len(opening), len(opening) + 11))] and len(steps) < 100
+
+
+def test_odd_texts_are_tagged_as_by_decoding_whole_lines(tagger, monkeypatch):
+    lines = [labelled_line(seed)[0] for seed in range(2000, 2100)]
+    odd = ["123-45-6789", "", " ", "\n\n", "😀", "Dr\nKalo Mina", "123-45\n-6789", "7" * 999, "123-45-6789"]
+    texts = pa.array([*odd, *lines, "".join(lines), "\n".join(lines), *odd])
+    found = tagger(texts)
+    monkeypatch.setattr(Crf, "best_tags", lambda crf, features, bounds, _: crf.viterbi(features, Sequences(bounds)))
+    assert found == tagger(texts)
+
+
 def test_held_out_names_and_numbers_are_tagged(tagger):
     texts, expected = zip(*map(labelled_line, range(1000, 1200)))
     found = [[tuple(span.values()) for span in spans] for spans in tagger(pa.array(texts)).to_pylist()]
