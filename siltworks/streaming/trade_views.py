@@ -81,12 +81,14 @@ def load_distinct_trades(warehouse: Warehouse, feed: Feed, table_name: str) -> S
     """
     site = JobSite(warehouse, table_name, "distinct-trades", feed)
     partitions = {"trade_date": utc_date(event_seconds()), "hour": utc_hour(event_seconds())}
-    trades = parse_trades(site.read(feed)).select(*TRADE_COLUMNS).withColumns(partitions)
-    table = site.table.create_if_absent(TableSpec(trades.schema, list(partitions)))
+    trades = parse_trades(site.read(feed)).select(*TRADE_COLUMNS)
+    table = site.table.create_if_absent(TableSpec(trades.withColumns(partitions).schema, list(partitions)))
     insert_only = MergeRule(TRADE_COLUMNS, update=(), nulls_match=True)
 
     def store(rows: DataFrame, batch: Batch) -> Write | None:
-        return merge_into(table, rows.distinct(), insert_only, batch, same_partition=True, skip_unchanged=True)
+        # Made distinct on exactly the merge's keys, the trades need no further shuffle to be grouped by them.
+        distinct = rows.distinct().withColumns(partitions)
+        return merge_into(table, distinct, insert_only, batch, same_partition=True, skip_unchanged=True)
 
     return StreamJob(site, trades, store)
 

@@ -13,7 +13,7 @@ import pytest
 
 from siltworks.plans.entry_tables import load_entries
 from siltworks.plans.order_history import current_lines
-from siltworks.schemas import STATEMENT_SCHEMA
+from siltworks.schemas import STATEMENT_SCHEMA, TRADE_COLUMNS
 from siltworks.sources.datasets import dataset_path, read_dataset, stream_parquet
 from siltworks.sources.feeds import RecordedShards, RecordedTopic
 from siltworks.streaming import (
@@ -40,6 +40,7 @@ from tests.helpers import (
     envelope,
     files_by_partition,
     overtake_next_write,
+    physical_plan,
     trade,
 )
 
@@ -133,6 +134,32 @@ def test_a_late_trade_joins_its_own_partition_and_a_restart_adds_nothing(warehou
     assert bag(rows) == Counter({("on time", "26", "8"): 2, ("a month late", "27", "8"): 1})
 
 
+def test_one_shuffle_both_drops_repeated_trades_and_groups_them_for_the_merge(warehouse, landing, monkeypatch):
+    plans = []
+
+    def watched_merge(table, source, rule, *arguments, **options):
+        plans.append(physical_plan(source.groupBy(*rule.keys).count()))
+
+    monkeypatch.setattr(trade_views, "merge_into", watched_merge)
+    landing.deliver(trade("1"))
+    landing.deliver(trade("1"))
+    trade_views.load_distinct_trades(warehouse, RecordedShards(landing.path), "trades").drain()
+    (plan,) = plans
+    assert plan.count("Exchange") == 1 and "trade_date" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_trades_with_null_or_empty_fields_are_stored_once_in_their_own_partition(warehouse, landing):
+    odd = [{"tradeId": "1"}, {"tradeId": "1", "symbol": ""}, trade("1", timestamp="soon"), trade("1"), trade("1", 3600)]
+    job = trade_views.load_distinct_trades(warehouse, RecordedShards(landing.path, files_per_batch=1), "trades")
+    landing.deliver(*odd, *odd, {"tradeId": None}, None)
+    landing.deliver(*odd, trade("1", price=None), "")
+    rows = job.drain().read()
+    assert set(bag(rows.select(*TRADE_COLUMNS)).values()) == {1}
+    places = bag(rows.selectExpr("string(trade_date)", "hour"))
+    assert places == Counter({(None, None): 3, ("2024-02-26", 8): 2, ("2024-02-26", 9): 1})
+
+
 def test_a_replayed_batch_of_one_feed_leaves_the_others_rows_alone(warehouse, landing, tmp_path, monkeypatch):
     topic = Landing(tmp_path / "topic", topic=True)
     topic.deliver(trade("topic"))
