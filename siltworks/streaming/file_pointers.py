@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.change_records import parse_file_pointers
@@ -68,7 +68,17 @@ def _per_path(notices: DataFrame) -> DataFrame:
     )
 
 
+def _list_with_one_task_per_core(batch_session: SparkSession) -> None:
+    """By default Spark starts a task for each file that it lists, which costs more than reading a small one.
+
+    A stream runs its batches in a copy of the session, so the caller's settings stay as they are.
+    """
+    tasks = batch_session.sparkContext.defaultParallelism
+    batch_session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 def _find_files(announced: DataFrame, locate: Locate) -> DataFrame:
+    _list_with_one_task_per_core(announced.sparkSession)
     located = announced.withColumns({"location": locate(F.col("file_path")), SOURCE_FILE: F.col("file_path")})
     return change_files_at(located.where(F.col("location").isNotNull()), "location")
 

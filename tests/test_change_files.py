@@ -21,7 +21,7 @@ from siltworks.streaming import file_pointers
 from siltworks.streaming.file_pointers import below, load_files_once, load_pointed_files, loaded_files, skipped_pointers
 from siltworks.tables import SchemaMismatch, Table
 from tests.comparing import bag, rows_of
-from tests.helpers import Landing, drain_despite_crashes, physical_plan, write_parquet
+from tests.helpers import Landing, drain_despite_crashes, physical_plan, settings, write_parquet
 
 # What each file holds, as (line_id, order_date, record_partition_key).
 LOAD = [(1, date(2024, 3, 1), "year=2024/month=3"), (2, None, None)]
@@ -194,3 +194,22 @@ def test_null_and_repeated_lines_keep_their_file_name_in_every_portion(warehouse
     table = load_files_once(warehouse, RecordedShards(landing.path), "changes", below(str(files))).drain()
     expected = Counter((name, line_id) for name, line_ids in held.items() for line_id in line_ids)
     assert bag(table.read().select("source_file", "line_id")) == expected
+
+
+def test_files_are_not_listed_by_a_task_each_and_the_callers_setting_stays(spark, warehouse, tmp_path):
+    folder, setting = tmp_path / "files", "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    names = [f"{number}.parquet" for number in range(spark.sparkContext.defaultParallelism + 40)]
+    for number, name in enumerate(names):
+        write_lines(folder / name, ORDER_LINE_TYPES, {"line_id": number})
+    landing = Landing(tmp_path / "notices")
+    landing.deliver(*notices(*names))
+    job = load_files_once(warehouse, RecordedShards(landing.path), "changes", below(str(folder)))
+    with settings(spark, {setting: "10000"}):
+        running = job.start(drain=True)
+        running.wait()
+        assert spark.conf.get(setting) == "10000"
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(running.query.runId))
+    stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < len(names)
+    assert sorted(rows_of(job.table.read().select("line_id", "source_file"))) == list(enumerate(names))
