Build word shapes in fewer passes in the personal_data_spans query

Symptom: Finding personal data still took 127 Python seconds a GB.
Evidence: The tagging stage took 69 s of task time on 0.51 GB, most of it for features. Each character was classified three times, digits and signs were tallied over all tokens, and all templates were held at once as 64-bit arrays.
Fix: Classify characters once, tally digits and signs only where they occur, and hash one template at a time. The feature numbers are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 379 -> 232 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1996 -> 1116 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 196 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from siltworks.llm.characters import Characters, mix, owners
+from siltworks.llm.characters import Characters, mix
 
 FEATURE_BITS = 18
 
 _SPACE, _SIGN, _LETTER, _DIGIT = range(4)
 _LONGEST_NUMBER = 20
-_REACH = 2
+_TEMPLATES = 10
+
+
+def _kinds_of(characters: np.ndarray) -> np.ndarray:
+    is_visible = ~np.strings.isspace(characters)
+    return is_visible.view(np.uint8) + np.strings.isalnum(characters) + np.strings.isdigit(characters)
 
 
 class Tokens:
@@ -19,12 +26,14 @@ class Tokens:
 
     def __init__(self, texts: pa.Array):
         self.characters = characters = Characters(texts)
-        kinds = (~characters.test(np.strings.isspace)).view(np.uint8) + characters.test(np.strings.isalnum)
-        kinds += characters.test(np.strings.isdigit)
-        edges = np.flatnonzero(np.concatenate(([True], (kinds[1:] != kinds[:-1]) | (kinds[1:] == _SIGN))))
-        visible = np.flatnonzero(kinds[edges[:-1]])
-        self.starts, self.ends = edges[visible], edges[visible + 1]
-        self._kinds = kinds[self.starts]
+        kinds = characters.test(_kinds_of)
+        is_edge = np.concatenate(([True], (kinds[1:] != kinds[:-1]) | (kinds[1:] == _SIGN)))
+        is_visible = kinds != _SPACE
+        self.starts, self.ends = np.flatnonzero(is_edge & is_visible), np.flatnonzero(is_edge[1:] & is_visible[:-1]) + 1
+        self._kinds = kinds.take(self.starts)
+        self._numbers, self._signs = np.flatnonzero(self._kinds == _DIGIT), np.flatnonzero(self._kinds == _SIGN)
+        self._number_lengths = self.ends[self._numbers] - self.starts[self._numbers]
+        self._sign_codes = characters.codes[self.starts[self._signs]]
         line_ends = np.searchsorted(self.starts, np.flatnonzero(characters.codes == ord("\n")))
         self.line_bounds = np.unique(np.append(0, line_ends))
 
@@ -33,26 +42,55 @@ class Tokens:
 
         A shape also says on which sides the token touches its neighbours.
         """
-        lengths, upper = self.ends - self.starts, self.characters.test(np.strings.isupper)
-        of_word = np.minimum(lengths, 4) * 4 + upper[self.starts] * 2 + upper[self.ends - 1]
-        of_number, of_sign = np.minimum(lengths, _LONGEST_NUMBER), self.characters.codes[self.starts]
-        detail = np.where(self._kinds == _LETTER, of_word, np.where(self._kinds == _DIGIT, of_number, of_sign))
-        return ((detail * 4 + self._kinds) * 4 + is_glued * 2 + np.roll(is_glued, -1)).astype(np.uint64)
+        upper = self.characters.test(np.strings.isupper)
+        rough_length = np.minimum(self.ends - self.starts, 4).astype(np.uint32)
+        detail = (rough_length * 2 + upper.take(self.starts)) * 2 + upper.take(self.ends - 1)
+        detail[self._numbers] = np.minimum(self._number_lengths, _LONGEST_NUMBER)
+        detail[self._signs] = self._sign_codes
+        return (((detail * 4 + self._kinds) * 2 + is_glued) * 2 + np.roll(is_glued, -1)).astype(np.uint64)
 
     def _chunk_shapes(self, is_glued: np.ndarray) -> np.ndarray:
         """For each token, what the whole run between white space around it holds: digits, inner dots, an at sign."""
-        firsts = np.flatnonzero(~is_glued)
-        signs = np.where(self._kinds == _SIGN, self.characters.codes[self.starts], 0)
+        chunk = np.cumsum(~is_glued) - 1
+        is_inner = np.roll(is_glued, -1)[self._signs]
         tallies = (
-            ((self.ends - self.starts) * (self._kinds == _DIGIT), 12, 4),
-            ((signs == ord(".")) & np.roll(is_glued, -1), 4, 1),
-            (signs == ord("@"), 1, 1),
+            (np.repeat(self._numbers, self._number_lengths), 12, 4),
+            (self._signs[(self._sign_codes == ord(".")) & is_inner], 4, 1),
+            (self._signs[self._sign_codes == ord("@")], 1, 1),
             (self._kinds == _LETTER, 1, 1),
         )
-        shapes = np.zeros(len(firsts), np.int64)
-        for counts, most, per_level in tallies:
-            shapes = shapes * 8 + np.minimum(np.add.reduceat(counts, firsts, dtype=np.int64), most) // per_level
-        return shapes[np.cumsum(~is_glued) - 1].astype(np.uint64)
+        shapes = np.zeros(np.count_nonzero(~is_glued), np.uint16)
+        for counted, most, per_level in tallies:
+            counts = np.bincount(chunk[counted], minlength=len(shapes))
+            shapes = shapes * 8 + np.minimum(counts, most).astype(np.uint16) // per_level
+        return shapes.take(chunk).astype(np.uint64)
+
+    def _before(self, values: np.ndarray) -> np.ndarray:
+        """For each token, the value of the one before it. That is blank at the start of a line."""
+        shifted = np.roll(values, 1)
+        shifted[self.line_bounds[:-1]] = 0
+        return shifted
+
+    def _after(self, values: np.ndarray) -> np.ndarray:
+        shifted = np.roll(values, -1)
+        shifted[self.line_bounds[1:] - 1] = 0
+        return shifted
+
+    def _templates(self) -> Iterator[np.ndarray]:
+        """The values of one template after the other, so that only a few are held at a time."""
+        is_glued = self.starts == np.append(-1, self.ends)[:-1]
+        shape, chunk = self._shapes(is_glued), self._chunk_shapes(is_glued)
+        last, following = self._before(shape), self._after(shape)
+        yield np.zeros(1, np.uint64)
+        yield self._before(last)
+        yield last
+        yield shape
+        yield following
+        yield self._after(following)
+        yield (last << 40) + (shape << 20) + following
+        yield chunk * 2 + is_glued
+        yield (chunk << 32) + shape
+        yield self._before(self.characters.hashes(self.starts, self.ends))
 
     def features(self) -> np.ndarray:
         """One row of hashed feature numbers per template, with a column per token.
@@ -60,30 +98,8 @@ class Tokens:
         The templates are the shapes of the token and its neighbours, alone and together, the shape of its run, and the
         spelling of the token before, which may be a cue such as a title.
         """
-        count = len(self.starts)
-        is_glued = self.starts == np.append(-1, self.ends)[:count]
-        # Leaving gaps between the lines gives tokens near their ends blank neighbours.
-        places = np.arange(count) + _REACH * (owners(self.line_bounds) + 1)
-
-        def around(values: np.ndarray, *offsets: int) -> list[np.ndarray]:
-            padded = np.zeros(count + _REACH * len(self.line_bounds), np.uint64)
-            padded[places] = values
-            return [padded[places + offset] for offset in offsets]
-
-        shape, chunk = self._shapes(is_glued), self._chunk_shapes(is_glued)
-        second_last, last, following, second_following = around(shape, -2, -1, 1, 2)
-        templates = [
-            np.zeros(count, np.uint64),
-            second_last,
-            last,
-            shape,
-            following,
-            second_following,
-            (last << 40) + (shape << 20) + following,
-            chunk * 2 + is_glued,
-            (chunk << 32) + shape,
-            *around(self.characters.hashes(self.starts, self.ends), -1),
-        ]
-        multipliers = mix(np.arange(1, len(templates) + 1, dtype=np.uint64)) | 1
-        hashed = [(values + 1) * odd >> (64 - FEATURE_BITS) for values, odd in zip(templates, multipliers)]
-        return np.array(hashed, np.int32)
+        hashed = np.empty((_TEMPLATES, len(self.starts)), np.int32)
+        multipliers = mix(np.arange(1, _TEMPLATES + 1, dtype=np.uint64)) | 1
+        for row, values, odd in zip(hashed, self._templates(), multipliers, strict=True):
+            row[:] = (values + 1) * odd >> (64 - FEATURE_BITS)
+        return hashed

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
@@ -17,6 +18,7 @@ from siltworks.llm.pii import find_personal_data, train_tagger
 from siltworks.llm.pii_patterns import checked_spans
 from siltworks.llm.queries import personal_data_spans
 from siltworks.llm.spans import SPANS_TYPE
+from siltworks.llm.word_shapes import Tokens
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns
 
 LABELLED_SCHEMA = f"text string, spans {SPANS_TYPE}"
@@ -139,6 +141,24 @@ def test_odd_texts_are_tagged_as_by_decoding_whole_lines(tagger, monkeypatch):
     assert found == tagger(texts)
 
 
+def test_odd_texts_keep_the_feature_numbers_that_trained_models_rely_on():
+    texts = ["", "Dr KALO x.y@z.org.", " \n\n", "a\nb", f"1.2.3.4.5.6 {'7' * 25}", "é٣² 😀\t", "Dr KALO x.y@z.org."]
+    features = Tokens(pa.array(texts)).features().tolist()
+    assert hashlib.sha256(repr(features).encode()).hexdigest().startswith("2ebe7bf503f74c46")
+    assert Tokens(pa.array([], pa.string())).features().shape == (len(features), 0)
+
+
+def test_the_templates_are_not_all_held_at_once():
+    tokens = Tokens(pa.array(["1." * 50_000]))
+    tracemalloc.start()
+    try:
+        features = tokens.features()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * features.nbytes
+
+
 def test_held_out_names_and_numbers_are_tagged(tagger):
     texts, expected = zip(*map(labelled_line, range(1000, 1200)))
     found = [[tuple(span.values()) for span in spans] for spans in tagger(pa.array(texts)).to_pylist()]
